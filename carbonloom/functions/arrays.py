@@ -5,5 +5,5 @@ from collections.abc import Mapping
 
 def names_where(conditions: Mapping[str, str]) -> str:
     """The names whose condition holds, in alphabetical order."""
-    names = ", ".join(f"if({conditions[name]}, '{name}', NULL)" for name in sorted(conditions))
-    return f"array_compact(CAST(array({names}) AS array<string>))"
+    names = ", ".join(f"if({conditions[name]}, '{name}', '')" for name in sorted(conditions))
+    return f"array_remove(array({names}), '')"

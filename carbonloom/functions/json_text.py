@@ -36,11 +36,6 @@ def holds_one_object(items: str) -> str:
     )
 
 
-def is_object(text: str) -> str:
-    """Whether ``text`` is exactly one well-formed JSON object."""
-    return f"exists(array({parse_framed(text)}), framed -> {holds_one_object('framed._items')})"
-
-
 def quote_long_numbers(text: str, keys: Sequence[str], prefix: str = "") -> str:
     """Put the long numbers under ``keys`` in quotes, so that the parser keeps every digit."""
     if not keys:

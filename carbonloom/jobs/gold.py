@@ -28,9 +28,10 @@ from carbonloom.warehouse.tables import (
 def _append_with_ids(warehouse: Warehouse, table: Table, id_column: str, new: DataFrame) -> None:
     """Append rows under the next free surrogate ids, without gaps."""
     with cached(new):
-        if not new.count():
+        row_count = new.count()
+        if not row_count:
             return
-        numbered = number_keys(new, table.key[0], warehouse.bucket_count(table))
+        numbered = number_keys(new, table.key[0], warehouse.bucket_count(table), row_count)
         next_id = f"{warehouse.highest(table, id_column)} + row_no"
         warehouse.append(table, numbered.selectExpr("*", f"{next_id} AS {id_column}"))
 

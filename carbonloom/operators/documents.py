@@ -1,6 +1,6 @@
 """JSON documents to typed columns, and JSON arrays to documents."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -45,6 +45,12 @@ def _declared_members(fields: Sequence[Field], depth: int = 0) -> list[str]:
     return members
 
 
+def _computed_once(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add costly columns under a generator. A projection would be copied into later filters."""
+    members = ", ".join(f"{value} AS {name}" for name, value in columns.items())
+    return df.selectExpr("*", f"inline(array(struct({members})))")
+
+
 def read_fields(df: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     """Add ``is_object`` and ``fields``, read from the JSON in column ``text`` with one parse.
 
@@ -55,23 +61,25 @@ def read_fields(df: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     framed = json_text.parse_framed(exact, _declared_members(fields))
     # The parser flags both broken JSON and a value of an unexpected type; look again at those few.
     well_formed = (
-        f"{json_text.holds_one_object('_items')}"
-        f" AND (_corrupt_record IS NULL OR {json_text.is_object(text)})"
+        f"{json_text.holds_one_object('_framed._items')}"
+        " AND (_framed._corrupt_record IS NULL"
+        f" OR {json_text.parse_framed(text)}._corrupt_record IS NULL)"
     )
+    texts = {
+        field: ".".join(["_document", *(f"`{key}`" for key in field.keys)]) for field in fields
+    }
+    numbers = [field for field in fields if field.type in CASTS]
     added = {"is_object": "_document IS NOT NULL"}
-    for field in fields:
-        value = ".".join(["_document", *(f"`{key}`" for key in field.keys)])
-        added[field.name] = value
-        if field.type in CASTS:
-            added[field.name] = CASTS[field.type](value)
-            added[field.bad_flag] = f"{value} IS NOT NULL AND {added[field.name]} IS NULL"
+    added |= {field.name: f"_{field.name}" if field in numbers else texts[field] for field in fields}
+    added |= {field.bad_flag: f"{texts[field]} IS NOT NULL AND _{field.name} IS NULL" for field in numbers}
+
+    parsed = _computed_once(df, {"_framed": framed})
+    parsed = _computed_once(parsed, {"_document": f"if({well_formed}, _framed._items[0], NULL)"})
+    if numbers:
+        casts = {f"_{field.name}": CASTS[field.type](texts[field]) for field in numbers}
+        parsed = _computed_once(parsed, casts)
     kept = [name for name in df.columns if name not in added]
-    # Under a generator the parse runs once; in a projection it would be copied into later filters.
-    return (
-        df.selectExpr(*kept, f"inline(array({framed}))")
-        .selectExpr("*", f"if({well_formed}, _items[0], NULL) AS _document")
-        .selectExpr(*kept, *(f"{value} AS {name}" for name, value in added.items()))
-    )
+    return parsed.selectExpr(*kept, *(f"{value} AS {name}" for name, value in added.items()))
 
 
 def explode_documents(df: DataFrame, text: str, key: str, exact_keys: Sequence[str]) -> DataFrame:
@@ -84,7 +92,7 @@ def explode_documents(df: DataFrame, text: str, key: str, exact_keys: Sequence[s
     elements = json_text.as_json_values("_elements", text, key)
     kept = [name for name in df.columns if name != text]
     return (
-        df.selectExpr("*", f"inline(array({parsed})) AS (_elements)")
+        _computed_once(df, {"_elements": f"{parsed}.{key}"})
         .selectExpr(*kept, f"posexplode({elements}) AS (pos, _element)")
         .selectExpr(*kept, "pos", f"{json_text.restore_numbers('_element')} AS raw_data")
     )

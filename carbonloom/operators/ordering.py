@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from carbonloom.operators.keys import aggregate, join_nullsafe
 from carbonloom.runtime import cached, materialize
 
+# Up to this many rows in all, one task is done sooner than the blocks can be planned.
+FEW_ROWS = 20_000
+
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
@@ -24,11 +27,9 @@ def _over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "")
 def _in_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``_block``, which numbers consecutive ranges of ``columns`` of about equal size.
 
-    The cuts come from a sample, so the result is written out: all its readers see the same cuts.
+    The cuts come from a sample, and differ from one evaluation to the next.
     """
-    with cached(df):
-        ranges = df.repartitionByRange(*columns)
-        return materialize(ranges.withColumn("_block", F.spark_partition_id()))
+    return df.repartitionByRange(*columns).withColumn("_block", F.spark_partition_id())
 
 
 def _accumulate(
@@ -63,7 +64,14 @@ def running_totals(
     df: DataFrame, amount: str, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``running_total`` and ``group_total`` of a non-null ``amount``, per group ``within``."""
-    return _accumulate(_in_ranges(df, [*within, *order]), amount, order, within)
+    rows = materialize(df)
+    if rows.count() > FEW_ROWS:
+        return _accumulate(materialize(_in_ranges(rows, [*within, *order])), amount, order, within)
+    return rows.selectExpr(
+        "*",
+        f"sum({amount}) {_over(within, order, _SO_FAR)} AS running_total",
+        f"sum({amount}) {_over(within)} AS group_total",
+    )
 
 
 def number_rows(df: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
@@ -72,14 +80,16 @@ def number_rows(df: DataFrame, order: Sequence[str], within: Sequence[str] = ())
     return numbered.drop("group_total").withColumnRenamed("running_total", "row_no")
 
 
-def number_keys(df: DataFrame, key: str, blocks: int) -> DataFrame:
-    """Add ``row_no`` to rows with a unique ``key``: gapless and repeatable, but in hash order.
+def number_keys(df: DataFrame, key: str, blocks: int, row_count: int) -> DataFrame:
+    """Add ``row_no`` to ``row_count`` rows with a unique ``key``: gapless, repeatable, in hash order.
 
     Hashing needs neither a sample nor a written copy. The blocks are the buckets of a table that is
     bucketed ``blocks`` ways by ``key``, so writing the result there makes one file per bucket.
     """
-    hashed = df.selectExpr("*", f"pmod(hash({key}), {blocks:d}) AS _block")
-    numbered = _accumulate(hashed, "1", [key], ())
+    block = f"pmod(hash({key}), {blocks:d})"
+    if row_count <= FEW_ROWS:
+        return df.selectExpr("*", f"bigint(row_number() {_over([], [block, key])}) AS row_no")
+    numbered = _accumulate(df.selectExpr("*", f"{block} AS _block"), "1", [key], ())
     return numbered.drop("group_total").withColumnRenamed("running_total", "row_no")
 
 
@@ -91,20 +101,21 @@ def value_runs(df: DataFrame, key: str, time: str, tiebreak: str, value: str) ->
     """
     piece = [key, "_block"]
     by_time = _over(piece, [time, tiebreak])
-    rows = (
-        _in_ranges(df.select(key, time, tiebreak, value), [key, time, tiebreak])
-        .selectExpr("*", f"int(NOT {value} <=> lag({value}) {by_time}) AS _new")
-        .selectExpr("*", f"sum(_new) {_over(piece, [time, tiebreak], _SO_FAR)} AS _run")
-    )
-    runs = materialize(
-        aggregate(
-            rows,
-            [*piece, "_run"],
-            f"first({value}) AS {value}",
-            f"min({time}) AS starts",
-            "count(*) AS row_count",
-        ).selectExpr("*", f"lead(starts) {_over(piece, ['_run'])} AS ends")
-    )
+    with cached(df.select(key, time, tiebreak, value)) as sampled_and_read:
+        rows = (
+            _in_ranges(sampled_and_read, [key, time, tiebreak])
+            .selectExpr("*", f"int(NOT {value} <=> lag({value}) {by_time}) AS _new")
+            .selectExpr("*", f"sum(_new) {_over(piece, [time, tiebreak], _SO_FAR)} AS _run")
+        )
+        runs = materialize(
+            aggregate(
+                rows,
+                [*piece, "_run"],
+                f"first({value}) AS {value}",
+                f"min({time}) AS starts",
+                "count(*) AS row_count",
+            ).selectExpr("*", f"lead(starts) {_over(piece, ['_run'])} AS ends")
+        )
 
     by_block = _over([key], ["_block"])
     # As above, only keys that cross a cut are broadcast. A run may go on across the cut.

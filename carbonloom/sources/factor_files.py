@@ -61,10 +61,9 @@ def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
         r"value RLIKE r'^\s*\[' AS opens_array",
         """concat('{"documents":', value, '}') AS content""",
     )
-    checked = files.selectExpr(
-        "file",
-        f"if(opens_array AND {json_text.is_object('content')}, content,"
-        " raise_error(concat('not a JSON array: ', file))) AS content",
+    refusal = "raise_error(concat('not a JSON array: ', file))"
+    checked = read_fields(files, "content", []).selectExpr(
+        "file", f"if(opens_array AND is_object, content, {refusal}) AS content"
     )
     documents = explode_documents(checked, "content", "documents", amount_keys(FACTORS.fields))
     return read_fields(documents, "raw_data", FACTORS.fields + DETAIL_FIELDS)
