@@ -1,6 +1,7 @@
 """CO2e compared across activities, regions and countries."""
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,18 @@ from carbonloom.plans.report import CHART_KEYS, REPORT_KEYS
 from carbonloom.runtime import materialize
 from carbonloom.settings import UNKNOWN_COUNTRY
 
+# Kilograms in a unit of mass, and kilowatt-hours in a unit of energy, by lower-case symbol.
+_KILOGRAMS = {"g": 0.001, "kg": 1.0, "t": 1000.0}
+_KILOWATT_HOURS = {
+    "kwh": 1.0,
+    "mwh": 1e3,
+    "gwh": 1e6,
+    "mj": 1 / 3.6,
+    "gj": 1e3 / 3.6,
+    "tj": 1e6 / 3.6,
+    "mmbtu": 293.07107,
+}
+
 
 def back_calculate_factors(estimates: DataFrame) -> DataFrame:
     """The factor that the estimates of each activity and year imply: a mean of their ratios."""
@@ -72,6 +85,26 @@ def rank_countries(facts: DataFrame) -> DataFrame:
     )
 
 
+def _converted(amount: str, unit: str, sizes: Mapping[str, float]) -> str:
+    cases = " ".join(f"WHEN '{symbol}' THEN {size!r}D" for symbol, size in sizes.items())
+    return f"double({amount}) * CASE lower(trim({unit})) {cases} END"
+
+
+def intensity_per_kwh(facts: DataFrame) -> DataFrame:
+    """The median kilograms of CO2e per kilowatt-hour, by country and year, across all units.
+
+    Unlike the chart, this does not mix tonnes with kilograms, and one wild value cannot move it.
+    ``converted`` counts the facts that have both measures in known units.
+    """
+    keys = ["country_name", "year"]
+    kilograms = _converted("co2e", "co2e_unit", _KILOGRAMS)
+    energy = _converted("activity_value", "activity_unit", _KILOWATT_HOURS)
+    rates = materialize(facts.selectExpr(*keys, f"try_divide({kilograms}, {energy}) AS rate"))
+    counts = aggregate(rates, keys, "count(*) AS fact_count", "count(rate) AS converted")
+    medians = exact_medians(rates, keys, "rate").selectExpr(*keys, "median AS kg_per_kwh")
+    return counts.join(medians, keys, "left")
+
+
 def drill_down(facts: DataFrame) -> DataFrame:
     """CO2e per area, where ``DE-KP-07`` counts toward ``DE``, ``DE-KP`` and itself.
 

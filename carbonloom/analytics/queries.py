@@ -23,6 +23,11 @@ def country_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.rank_countries(Snapshot(spark, data_dir).facts)
 
 
+def energy_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical kilograms of CO2e per kilowatt-hour of each country and year, units converted."""
+    return comparisons.intensity_per_kwh(Snapshot(spark, data_dir).facts)
+
+
 def region_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """CO2e along the hierarchy in the region codes, which the report merges into countries."""
     return comparisons.drill_down(Snapshot(spark, data_dir).facts)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from carbonloom.jobs.landing import land_estimates, land_pages, new_load_id, read_load
 from carbonloom.operators.documents import read_fields
 from carbonloom.operators.keys import aggregate
-from carbonloom.plans.feeds import FACTORS
-from carbonloom.plans.requests import LACKS_ACTIVITY, REQUEST_KEYS, chunk_requests
+from carbonloom.plans.feeds import ESTIMATES, FACTORS
+from carbonloom.plans.requests import LACKS_ACTIVITY, REQUEST_KEYS, chunk_requests, waiting_requests
 from carbonloom.runtime import materialize
 from carbonloom.settings import DEFAULT_OPTIONS, ExtractOptions
 from carbonloom.sources.paging import PAGE, PagedSearch
 from carbonloom.sources.replies import SEARCH, answer_chunks, chosen_calls
-from carbonloom.sources.service import Service
+from carbonloom.sources.service import LiveService, Service
 from carbonloom.warehouse import tables
 from carbonloom.warehouse.catalog import Warehouse
 from carbonloom.warehouse.revisions import RevisedTable
@@ -127,6 +127,22 @@ def _report_problems(runs: DataFrame) -> None:
             log.warning("%d energy factors of %s runs have no activity id", missing, status)
 
 
+def run_catch_up(
+    warehouse: Warehouse, service: LiveService, options: ExtractOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Send each distinct request of the silver energy factors that still lack an estimate, once."""
+    backlog = waiting_requests(
+        warehouse.read(tables.SILVER[ESTIMATES]), warehouse.read(tables.SILVER[FACTORS])
+    )
+    requests = backlog.selectExpr(
+        *REQUEST_KEYS,
+        "first_bronze_id AS bronze_id",
+        "'Energy' AS unit_type",
+        f"{service.run_id:d}L AS run_id",
+    )
+    return extract_estimates(warehouse, service, requests, options)
+
+
 def resume_search(
     warehouse: Warehouse,
     service: Service,

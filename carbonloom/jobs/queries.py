@@ -121,7 +121,8 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def rejected(feed: Feed) -> DataFrame:
         quarantine(warehouse, feed, shred(data.bronze(feed), feed))
-        return warehouse.read(tables.QUARANTINE[feed]).selectExpr(f"'{feed.name}' AS feed", "*")
+        stored = warehouse.read(tables.QUARANTINE[feed]).drop("checksum")
+        return stored.selectExpr(f"'{feed.name}' AS feed", "*")
 
     return union_all(run_together(spark, *(partial(rejected, feed) for feed in FEEDS)))
 

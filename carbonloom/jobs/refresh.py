@@ -7,7 +7,7 @@ says where its next refresh begins, and no fact can be counted twice.
 from pyspark.sql import DataFrame
 
 from carbonloom.functions.measures import MERGED_TOTALS, TOTALS
-from carbonloom.operators.keys import aggregate, join_nullsafe
+from carbonloom.operators.keys import aggregate
 from carbonloom.plans.report import CHART_KEYS, REPORT_COLUMNS, REPORT_KEYS, chart_bars
 from carbonloom.warehouse.catalog import Warehouse
 from carbonloom.warehouse.revisions import RevisedTable
@@ -16,9 +16,9 @@ from carbonloom.warehouse.tables import CHARTS, REPORT_TOTALS
 _LAST_FACT = "max(last_fact_id) AS last_fact_id"
 
 
-def stored_report(warehouse: Warehouse) -> DataFrame:
+def stored_report(warehouse: Warehouse, matching: DataFrame | None = None) -> DataFrame:
     """The report as of the last refresh; ``added_records`` came with a group's latest change."""
-    totals = RevisedTable(warehouse, REPORT_TOTALS).read()
+    totals = RevisedTable(warehouse, REPORT_TOTALS).read(matching)
     return totals.selectExpr(*REPORT_COLUMNS, "added_records", "last_fact_id")
 
 
@@ -33,7 +33,7 @@ def refresh_report(warehouse: Warehouse) -> int:
         "count(*) AS added_records",
         "max(fact_id) AS last_fact_id",
     )
-    touched = join_nullsafe(table.read().drop("added_records"), added, REPORT_KEYS, "left_semi")
+    touched = table.read(matching=added.select(*REPORT_KEYS)).drop("added_records")
     both = added.unionByName(touched, allowMissingColumns=True)
     table.upsert(
         aggregate(
@@ -52,7 +52,7 @@ def refresh_charts(warehouse: Warehouse) -> None:
     """Refresh the stored report, then redraw the bars whose report rows have changed."""
     refresh_report(warehouse)
     table = RevisedTable(warehouse, CHARTS)
-    report = stored_report(warehouse)
-    changed = report.where(f"last_fact_id > {warehouse.highest(CHARTS, 'last_fact_id')}")
-    stale = join_nullsafe(report, changed.select(*CHART_KEYS).distinct(), CHART_KEYS, "left_semi")
+    covered = warehouse.highest(CHARTS, "last_fact_id")
+    changed = warehouse.read(REPORT_TOTALS).where(f"last_fact_id > {covered}")
+    stale = stored_report(warehouse, matching=changed.select(*CHART_KEYS).distinct())
     table.upsert(chart_bars(stale, CHART_KEYS, "sum(record_count) AS record_count", _LAST_FACT))

@@ -32,7 +32,9 @@ def shredded(documents: DataFrame, feed: Feed) -> AbstractContextManager[DataFra
 def quarantine(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> None:
     """Set the invalid ``rows`` aside with their reason, each once."""
     warehouse.create(QUARANTINE[feed])
-    rejected = rows.where(f"NOT {IS_VALID}").withColumnRenamed("status", "reason")
+    rejected = rows.where(f"NOT {IS_VALID}").selectExpr(
+        "*", "status AS reason", "xxhash64(raw_data, fetched_at) AS checksum"
+    )
     warehouse.insert_absent(QUARANTINE[feed], rejected)
 
 

@@ -76,6 +76,12 @@ def selection_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.chart_selections(data.report, data.table("dashboard_selections"))
 
 
+def unserved_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars that viewers asked for and did not get, which shows what to extract next."""
+    data = Snapshot(spark, data_dir)
+    return report.find_unserved(data.facts, data.table("dashboard_selections"))
+
+
 def report_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """CO2e by country, sector and year with subtotals, never mixing CO2e units."""
     return report.roll_up(Snapshot(spark, data_dir).facts)

@@ -68,17 +68,17 @@ def list_options(report: DataFrame) -> DataFrame:
     )
 
 
+def _choices(selections: DataFrame) -> DataFrame:
+    return selections.selectExpr("*", "explode(country_names) AS country_name").drop("country_names")
+
+
 def chart_selections(report: DataFrame, selections: DataFrame) -> DataFrame:
     """The chart of every selection; one that matches nothing gets a single empty row.
 
     Each bar is computed once, however many viewers chose it, so a choice meets at most one row.
     """
-    chosen = selections.selectExpr(
-        "selection_id", "sector_name", "year", "explode(country_names) AS country_name"
-    )
-    bars = chosen.join(chart_bars(report, CHART_KEYS), CHART_KEYS).dropDuplicates(
-        ["selection_id", "country_name"]
-    )
+    matched = _choices(selections).join(chart_bars(report, CHART_KEYS), CHART_KEYS)
+    bars = matched.dropDuplicates(["selection_id", "country_name"])
     return (
         selections.select("selection_id")
         .distinct()
@@ -89,6 +89,17 @@ def chart_selections(report: DataFrame, selections: DataFrame) -> DataFrame:
     )
 
 
+def find_unserved(facts: DataFrame, selections: DataFrame) -> DataFrame:
+    """The sectors, years and countries that viewers chose but no fact has, and how often."""
+    wanted = aggregate(
+        _choices(selections).dropna(subset=CHART_KEYS),
+        CHART_KEYS,
+        "count(DISTINCT selection_id) AS selections",
+        "max(chosen_at) AS last_chosen",
+    )
+    return wanted.join(facts.select(*CHART_KEYS).distinct(), CHART_KEYS, "left_anti")
+
+
 def roll_up(facts: DataFrame) -> DataFrame:
     """CO2e per unit by country, sector and year (``level`` 3), with subtotals down to level 0."""
     keys = ["co2e_unit", "country_name", "sector_name", "year"]

@@ -55,6 +55,16 @@ def report_missing_activities(factors: DataFrame) -> int:
     return missing
 
 
+def waiting_requests(estimates: DataFrame, factors: DataFrame) -> DataFrame:
+    """The distinct requests of the silver energy factors that have no silver estimate."""
+    return aggregate(
+        factors.where(CAN_REQUEST).join(estimates, "factor_id", "left_anti"),
+        REQUEST_KEYS,
+        "count(*) AS waiting_factors",
+        "min(bronze_id) AS first_bronze_id",
+    )
+
+
 def assign_chunks(
     requests: DataFrame, order: Sequence[str], within: Sequence[str], chunk_size: int
 ) -> DataFrame:

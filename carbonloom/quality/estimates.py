@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from carbonloom.functions.measures import IMPLIED_FACTOR
 from carbonloom.operators.keys import aggregate, join_nullsafe
 from carbonloom.operators.medians import exact_medians
-from carbonloom.plans.requests import CAN_REQUEST, REQUEST_KEYS, assign_chunks
+from carbonloom.plans.requests import CAN_REQUEST, REQUEST_KEYS, assign_chunks, waiting_requests
 from carbonloom.runtime import materialize
 from carbonloom.settings import DEFAULT_OPTIONS, ExtractOptions
 
@@ -29,12 +29,7 @@ def plan_backlog(
     estimates: DataFrame, factors: DataFrame, options: ExtractOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The distinct requests of the energy factors that lack an estimate, oldest first, in chunks."""
-    requests = aggregate(
-        factors.where(CAN_REQUEST).join(estimates, "factor_id", "left_anti"),
-        REQUEST_KEYS,
-        "count(*) AS waiting_factors",
-        "min(bronze_id) AS first_bronze_id",
-    )
+    requests = waiting_requests(estimates, factors)
     return assign_chunks(requests, ["first_bronze_id"], [], options.chunk_size).drop("row_no")
 
 

@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carbonloom.plans.feeds import Feed
 from carbonloom.runtime import spread
@@ -35,8 +36,18 @@ class Dataset:
         self.spark = spark
         self.folder = folder
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+    def append_calls(self, name: str, calls: DataFrame, call_id: str) -> None:
+        """Add calls to a table, creating it if absent, with their ids moved above all saved ones."""
+        calls.limit(0).write.parquet(self.path(name), mode="ignore")
+        highest = self.table(name).agg(F.max(call_id)).first()[0] or 0
+        renumbered = calls.withColumn(call_id, F.col(call_id) + highest)
+        renumbered.write.parquet(self.path(name), mode="append")
 
     def bronze(self, feed: Feed) -> DataFrame:
         """The landed documents of a feed."""

@@ -20,7 +20,7 @@ import carbonloom.sources.client
 from carbonloom.runtime import materialize
 from carbonloom.settings import ExtractOptions
 from carbonloom.sources.client import ServiceClient
-from carbonloom.sources.dataset import SCHEMAS
+from carbonloom.sources.dataset import SCHEMAS, Dataset
 from carbonloom.sources.paging import with_progress
 from carbonloom.sources.replies import ESTIMATE, SEARCH, Endpoint
 
@@ -66,10 +66,12 @@ class LiveService:
 
     The calls are written to shared storage before anything reads them, so only a task that is
     retried calls twice. The rate limits, not the cluster, bound how many tasks call at once.
+    With ``archive``, the calls are also added to that dataset folder, to be audited or replayed.
     """
 
     client: ServiceClient
     run_id: int
+    archive: str | None = None
 
     def search(
         self, sectors: DataFrame, options: ExtractOptions, progress: DataFrame | None = None
@@ -84,7 +86,9 @@ class LiveService:
     def _call_for_each(
         self, work: DataFrame, make_calls: Callable[[dict], Iterator[dict]], endpoint: Endpoint
     ) -> DataFrame:
-        saved = StructType.fromDDL(SCHEMAS[f"{endpoint.name}_responses"])
+        spark = work.sparkSession
+        table = f"{endpoint.name}_responses"
+        saved = StructType.fromDDL(SCHEMAS[table])
         unnumbered = StructType([field for field in saved if field.name != endpoint.call_id])
         arrow_schema = to_arrow_schema(unnumbered)
 
@@ -94,6 +98,9 @@ class LiveService:
                     for call in make_calls(item):
                         yield pa.RecordBatch.from_pylist([call], arrow_schema)
 
-        calls = work.repartition(self.client.callers).mapInArrow(call_service, unnumbered)
-        call_id = F.monotonically_increasing_id().alias(endpoint.call_id)
-        return materialize(calls.select(call_id, "*"))
+        made = work.repartition(self.client.callers).mapInArrow(call_service, unnumbered)
+        call_id = (F.monotonically_increasing_id() + 1).alias(endpoint.call_id)
+        calls = materialize(made.select(call_id, "*"))
+        if self.archive:
+            Dataset(spark, self.archive).append_calls(table, calls, endpoint.call_id)
+        return calls

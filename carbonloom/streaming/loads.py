@@ -7,6 +7,7 @@ been seen is therefore looked up in the stored tables, not held in a state store
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from carbonloom.jobs.gold import load_dimensions, load_facts
@@ -63,9 +64,14 @@ def route_estimates(warehouse: Warehouse, estimates: DataFrame) -> DataStreamWri
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with shredded(batch, ESTIMATES) as rows:
             merge_rows(warehouse, ESTIMATES, rows)
-            kept = warehouse.read(silver)
-            lost = rows.where(IS_VALID).join(kept, list(duplicates.key), "left_anti")
-            warehouse.insert_absent(duplicates, lost)
+            # Older files hold only lower ids, so their statistics let the scans skip them.
+            is_recent = F.col("bronze_id") >= rows.agg(F.min("bronze_id")).first()[0]
+            routed = union_all(
+                warehouse.read(table).where(is_recent).select(*duplicates.key)
+                for table in (silver, duplicates)
+            )
+            repeats = rows.where(IS_VALID).join(routed, list(duplicates.key), "left_anti")
+            warehouse.append(duplicates, repeats)
 
     return estimates.writeStream.foreachBatch(apply)
 

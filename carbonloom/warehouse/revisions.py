@@ -27,10 +27,15 @@ class RevisedTable:
         """The number of writes so far that stored any row."""
         return max(self._live_revisions(), default=0)
 
-    def read(self) -> DataFrame:
-        """The current row of every key. Later writes do not show in the result."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current row of every key. Later writes do not show in the result.
+
+        ``matching`` holds key columns; only the rows that agree with one of its rows are resolved.
+        """
         live = self._live_revisions()
         rows = self.warehouse.read(self.table).where(F.col("revision").isin(live))
+        if matching is not None:
+            rows = join_nullsafe(rows, matching, matching.columns, "left_semi")
         if len(live) > 1:
             rows = first_per_key(rows, self.table.key, [F.desc("revision")])
         return rows.select(*self.columns)

@@ -169,8 +169,8 @@ QUARANTINE = {
         "silver",
         f"rejected_{feed.name}",
         "bronze_id bigint, reason string, bad_fields array<string>, raw_data string, "
-        "fetched_at timestamp",
-        ("bronze_id", "fetched_at", "raw_data"),
+        "fetched_at timestamp, checksum bigint",
+        ("bronze_id", "checksum"),
     )
     for feed in FEEDS
 }
