@@ -69,7 +69,7 @@ def compare_regions(estimates: DataFrame) -> DataFrame:
 
 
 def rank_countries(facts: DataFrame) -> DataFrame:
-    """Countries by the chart's mean CO2e in kg, cleanest first, beside the mean over their facts."""
+    """Countries by the chart's mean CO2e in kg, cleanest first, beside the mean over facts."""
     known = facts.where((F.col("co2e_unit") == "kg") & (F.col("country_name") != UNKNOWN_COUNTRY))
     groups = aggregate(known.where("co2e IS NOT NULL"), REPORT_KEYS, *TOTALS)
     countries = aggregate(groups, CHART_KEYS, f"avg({MEAN_CO2E}) AS chart_co2e", *MERGED_TOTALS)
@@ -119,7 +119,12 @@ def drill_down(facts: DataFrame) -> DataFrame:
         "sum(if(area = code, record_count, 0)) AS own_facts",
         *MERGED_TOTALS,
     ).selectExpr(
-        "area", *keys, "depth", "record_count AS fact_count", "own_facts", f"{MEAN_CO2E} AS avg_co2e"
+        "area",
+        *keys,
+        "depth",
+        "record_count AS fact_count",
+        "own_facts",
+        f"{MEAN_CO2E} AS avg_co2e",
     )
 
 

@@ -68,7 +68,8 @@ def predict_factors(factors: DataFrame, estimates: DataFrame) -> DataFrame:
     robust = f"sum(greatest(least({residual}, {_LIMIT}), -{_LIMIT})) / (count(*) + {_SHRINKAGE}D)"
     for feature in _EFFECTS:
         effect = plain if feature == "unit" else robust
-        effects = materialize(aggregate(training, ["model", feature], f"bigint({effect}) AS effect"))
+        by_value = aggregate(training, ["model", feature], f"bigint({effect}) AS effect")
+        effects = materialize(by_value)
         training = _add_effect(training, effects, feature)
         predicting = _add_effect(predicting, effects, feature)
 

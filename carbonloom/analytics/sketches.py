@@ -20,14 +20,17 @@ def catalog_growth(bronze_factors: DataFrame) -> DataFrame:
 
     The cumulative counts merge one sketch per week, so no id is read twice.
     """
-    # The sketch would skip an empty id; its hash is counted like any other.
     ids = (
         read_fields(bronze_factors, "raw_data", FACTORS.pick("factor_id"))
         .where("factor_id IS NOT NULL")
-        .selectExpr("sector", f"{utc_monday('fetched_at')} AS week_start", "xxhash64(factor_id) AS id")
+        .selectExpr("sector", f"{utc_monday('fetched_at')} AS week_start", "factor_id")
     )
     weeks = aggregate(
-        ids, ["sector", "week_start"], "count(*) AS records", f"hll_sketch_agg(id, {_HLL_BITS}) AS ids"
+        ids,
+        ["sector", "week_start"],
+        "count(*) AS records",
+        # The sketch would skip an empty id; its hash is counted like any other.
+        f"hll_sketch_agg(xxhash64(factor_id), {_HLL_BITS}) AS ids",
     )
     so_far = "hll_union_agg(ids) OVER (PARTITION BY sector ORDER BY week_start)"
     return weeks.selectExpr(

@@ -2,7 +2,8 @@
 WITH RECURSIVE named AS (
     SELECT
         activity_id, count(*) AS factors,
-        translate(trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS alias
+        translate(trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS alias
     FROM silver_factors_load WHERE activity_id IS NOT NULL GROUP BY ALL
 ),
 reached AS (

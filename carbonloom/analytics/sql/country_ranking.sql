@@ -6,7 +6,8 @@ WITH charted AS (
     GROUP BY ALL
 ),
 weighted AS (
-    SELECT sector_name, year, country_name, favg(co2e::DOUBLE) AS fact_co2e, count(co2e) AS fact_count
+    SELECT
+        sector_name, year, country_name, favg(co2e::DOUBLE) AS fact_co2e, count(co2e) AS fact_count
     FROM facts WHERE co2e_unit = 'kg' GROUP BY ALL
 )
 SELECT

@@ -194,7 +194,12 @@ def build_parser() -> ArgumentParser:
     )
     add(refresh)
     add(check)
-    add(export, folder, _argument("--year", type=int), _argument("--export-no", type=int, default=1))
+    add(
+        export,
+        folder,
+        _argument("--year", type=int),
+        _argument("--export-no", type=int, default=1),
+    )
     add(mirror)
     add(truncate, layer)
     add(reset, layer)

@@ -80,9 +80,8 @@ def run_extract(
 
     needed = ["factor_id", "unit_type", *REQUEST_KEYS]
     landed = read_load(warehouse, tables.BRONZE_FACTORS, load_id)
-    factors = materialize(
-        read_fields(landed, "raw_data", FACTORS.pick(*needed)).select("run_id", "bronze_id", *needed)
-    )
+    parsed = read_fields(landed, "raw_data", FACTORS.pick(*needed))
+    factors = materialize(parsed.select("run_id", "bronze_id", *needed))
     requests = extract_estimates(warehouse, service, factors, options, load_id)
     estimates = read_load(warehouse, tables.BRONZE_ESTIMATES, load_id)
 
@@ -122,7 +121,8 @@ def _summarise_runs(
 def _report_problems(runs: DataFrame) -> None:
     by_status = aggregate(runs, ["status"], "count(*)", "sum(missing_activity_ids)")
     for status, count, missing in by_status.collect():
-        log.log(logging.INFO if status == "complete" else logging.WARNING, "%d runs %s", count, status)
+        level = logging.INFO if status == "complete" else logging.WARNING
+        log.log(level, "%d runs %s", count, status)
         if missing:
             log.warning("%d energy factors of %s runs have no activity id", missing, status)
 

@@ -143,7 +143,7 @@ def factor_corrections_upsert(
 def bronze_truncate_reload(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF
 ) -> DataFrame:
-    """Bronze emptied and reloaded with batch 2 under ids from 1, while silver keeps both batches."""
+    """Bronze emptied and reloaded with batch 2 under ids from 1; silver keeps both batches."""
     first, second = split_batches(Dataset(spark, data_dir), cutoff, [FACTORS])
     warehouse = Warehouse.scratch(spark)
     first_load = datetime.now(UTC)
@@ -207,7 +207,7 @@ def report_incremental_refresh(
 
 
 def extract_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages stored by two attempts: one with each page's first try, one with its retries too."""
+    """The pages stored by two attempts: one sees each page's first try, one its retries too."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     responses = pinned(data.search_responses)

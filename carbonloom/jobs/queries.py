@@ -1,4 +1,4 @@
-"""Ready-made first loads: each runs a job into a scratch warehouse and reads back what it stored."""
+"""Ready-made first loads: each runs a job into a scratch warehouse and reads the result back."""
 
 from functools import partial
 
@@ -216,7 +216,7 @@ def gold_job(
 
 
 def emissions_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reporting view: CO2e and implied factor by country, sector, year, factor name and units."""
+    """The reporting view: CO2e and implied factor by country, sector, year, name and units."""
     return _with_gold(Dataset(spark, data_dir)).report()
 
 

@@ -1,5 +1,7 @@
 -- uses: paged_scan, records_landed, run_requests, chunk_replies
-WITH runs AS (SELECT run_id, bool_or(stop_reason = 'failed') AS failed FROM paged_scan GROUP BY ALL),
+WITH runs AS (
+    SELECT run_id, bool_or(stop_reason = 'failed') AS failed FROM paged_scan GROUP BY ALL
+),
 factors AS (
     SELECT run_id, count(*) AS landed, count(DISTINCT record ->> 'id') AS ids
     FROM records_landed GROUP BY ALL

@@ -4,7 +4,9 @@ WITH offers AS (
         AS content
     FROM typed_factors
     WHERE status = 'valid'
-    QUALIFY row_number() OVER (PARTITION BY factor_id, batch ORDER BY fetched_at DESC, bronze_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY factor_id, batch ORDER BY fetched_at DESC, bronze_id DESC
+    ) = 1
 )
 SELECT
     factor_id, activity_id, name, sector, category, source, region, year, unit_type, unit, factor,

@@ -1,4 +1,4 @@
--- uses: judged_documents
+-- uses: typed_documents
 SELECT feed, bronze_id, status AS reason, bad_fields, raw_data, fetched_at
-FROM judged_documents
+FROM typed_documents
 WHERE status <> 'valid'

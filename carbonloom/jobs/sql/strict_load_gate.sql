@@ -1,5 +1,7 @@
--- uses: judged_documents
-WITH dated AS (SELECT *, make_timestamp(epoch_us(fetched_at))::DATE AS load_date FROM judged_documents),
+-- uses: typed_documents
+WITH dated AS (
+    SELECT *, make_timestamp(epoch_us(fetched_at))::DATE AS load_date FROM typed_documents
+),
 days AS (
     SELECT
         feed, load_date, count(*) AS row_count, count(*) FILTER (status <> 'valid') AS bad_rows,

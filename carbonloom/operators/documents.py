@@ -51,33 +51,39 @@ def _computed_once(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return df.selectExpr("*", f"inline(array(struct({members})))")
 
 
+def _with_document(df: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
+    """Add ``_document``, a struct of the fields' texts, or null unless ``text`` is one object."""
+    exact = json_text.quote_long_numbers(text, amount_keys(fields))
+    framed = json_text.parse_framed(exact, _declared_members(fields))
+    # The parser flags both broken JSON and a value of an unexpected type; look again at those few.
+    is_intact = (
+        f"_framed._corrupt_record IS NULL OR {json_text.parse_framed(text)}._corrupt_record IS NULL"
+    )
+    is_object = f"{json_text.holds_one_object('_framed._items')} AND ({is_intact})"
+    parsed = _computed_once(df, {"_framed": framed})
+    return _computed_once(parsed, {"_document": f"if({is_object}, _framed._items[0], NULL)"})
+
+
 def read_fields(df: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     """Add ``is_object`` and ``fields``, read from the JSON in column ``text`` with one parse.
 
     A missing, null or unreadable value is null and costs no other field. All fields are null unless
     the text is exactly one JSON object. Fields replace columns of the same name.
     """
-    exact = json_text.quote_long_numbers(text, amount_keys(fields))
-    framed = json_text.parse_framed(exact, _declared_members(fields))
-    # The parser flags both broken JSON and a value of an unexpected type; look again at those few.
-    well_formed = (
-        f"{json_text.holds_one_object('_framed._items')}"
-        " AND (_framed._corrupt_record IS NULL"
-        f" OR {json_text.parse_framed(text)}._corrupt_record IS NULL)"
-    )
-    texts = {
-        field: ".".join(["_document", *(f"`{key}`" for key in field.keys)]) for field in fields
-    }
-    numbers = [field for field in fields if field.type in CASTS]
     added = {"is_object": "_document IS NOT NULL"}
-    added |= {field.name: f"_{field.name}" if field in numbers else texts[field] for field in fields}
-    added |= {field.bad_flag: f"{texts[field]} IS NOT NULL AND _{field.name} IS NULL" for field in numbers}
-
-    parsed = _computed_once(df, {"_framed": framed})
-    parsed = _computed_once(parsed, {"_document": f"if({well_formed}, _framed._items[0], NULL)"})
+    numbers = {}
+    for field in fields:
+        value = ".".join(["_document", *(f"`{key}`" for key in field.keys)])
+        if field.type in CASTS:
+            number = f"_{field.name}"
+            numbers[number] = CASTS[field.type](value)
+            added[field.bad_flag] = f"{value} IS NOT NULL AND {number} IS NULL"
+            value = number
+        added[field.name] = value
+
+    parsed = _with_document(df, text, fields)
     if numbers:
-        casts = {f"_{field.name}": CASTS[field.type](texts[field]) for field in numbers}
-        parsed = _computed_once(parsed, casts)
+        parsed = _computed_once(parsed, numbers)
     kept = [name for name in df.columns if name not in added]
     return parsed.selectExpr(*kept, *(f"{value} AS {name}" for name, value in added.items()))
 

@@ -81,7 +81,7 @@ def number_rows(df: DataFrame, order: Sequence[str], within: Sequence[str] = ())
 
 
 def number_keys(df: DataFrame, key: str, blocks: int, row_count: int) -> DataFrame:
-    """Add ``row_no`` to ``row_count`` rows with a unique ``key``: gapless, repeatable, in hash order.
+    """Add a gapless, repeatable ``row_no`` to ``row_count`` rows, in the hash order of ``key``.
 
     Hashing needs neither a sample nor a written copy. The blocks are the buckets of a table that is
     bucketed ``blocks`` ways by ``key``, so writing the result there makes one file per bucket.

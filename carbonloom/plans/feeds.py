@@ -71,7 +71,7 @@ FEEDS = (FACTORS, ESTIMATES)
 
 
 def shred(documents: DataFrame, feed: Feed) -> DataFrame:
-    """Add the typed columns of ``feed``, read from ``raw_data``, and judge every document.
+    """Add the typed columns of ``feed``, read from ``raw_data``, and validate every document.
 
     ``status`` is the first that applies of ``malformed_json``, ``null_id``, ``bad_cast`` and
     ``valid``. ``bad_fields`` names the numbers that are present but unusable; they come out null.

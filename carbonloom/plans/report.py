@@ -69,7 +69,8 @@ def list_options(report: DataFrame) -> DataFrame:
 
 
 def _choices(selections: DataFrame) -> DataFrame:
-    return selections.selectExpr("*", "explode(country_names) AS country_name").drop("country_names")
+    each_country = selections.selectExpr("*", "explode(country_names) AS country_name")
+    return each_country.drop("country_names")
 
 
 def chart_selections(report: DataFrame, selections: DataFrame) -> DataFrame:

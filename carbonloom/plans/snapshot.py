@@ -16,7 +16,7 @@ class Snapshot(Dataset):
     """What a first load of a dataset would store, without surrogate ids and audit times."""
 
     def rows(self, feed: Feed) -> DataFrame:
-        """All documents of a feed, typed and judged. Each use parses them anew."""
+        """All documents of a feed, typed and validated. Each use parses them anew."""
         return shred(self.bronze(feed), feed).drop("raw_data", "bad_fields")
 
     def silver(self, feed: Feed) -> DataFrame:

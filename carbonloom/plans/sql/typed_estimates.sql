@@ -1,4 +1,4 @@
--- Every estimate document typed and judged, with the batch that it belongs to in a two-step load.
+-- Every estimate document typed and validated, with its batch in a two-step load.
 -- uses: estimate_objects
 SELECT
     bronze_id, raw_data, fetched_at,

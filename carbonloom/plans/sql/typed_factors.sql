@@ -1,4 +1,4 @@
--- Every factor document typed and judged, with the batch that it belongs to in a two-step load.
+-- Every factor document typed and validated, with its batch in a two-step load.
 -- uses: factor_objects
 SELECT
     bronze_id, raw_data, fetched_at,
@@ -13,7 +13,8 @@ SELECT
     try_cast(regexp_extract(doc ->> 'year', '^ *([+-]?\d+) *$', 1) AS INTEGER) AS year,
     doc ->> 'unit_type' AS unit_type,
     doc ->> 'unit' AS unit,
-    try_cast(regexp_extract(doc ->> 'factor', '^ *([-+.\deE]+) *$', 1) AS DECIMAL(36, 18)) AS factor,
+    try_cast(regexp_extract(doc ->> 'factor', '^ *([-+.\deE]+) *$', 1) AS DECIMAL(36, 18))
+        AS factor,
     list_filter([
         if((doc ->> 'factor') IS NOT NULL AND factor IS NULL, 'factor', NULL),
         if((doc ->> 'year') IS NOT NULL AND year IS NULL, 'year', NULL)

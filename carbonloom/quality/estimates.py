@@ -28,7 +28,7 @@ def find_shared_requests(estimates: DataFrame, factors: DataFrame) -> DataFrame:
 def plan_backlog(
     estimates: DataFrame, factors: DataFrame, options: ExtractOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """The distinct requests of the energy factors that lack an estimate, oldest first, in chunks."""
+    """The requests of the energy factors that lack an estimate, oldest first, in chunks."""
     requests = waiting_requests(estimates, factors)
     return assign_chunks(requests, ["first_bronze_id"], [], options.chunk_size).drop("row_no")
 

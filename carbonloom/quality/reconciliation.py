@@ -92,10 +92,11 @@ def explain_unknown_regions(
     )
     first_letters = "upper(regexp_substr(region_code, '[A-Za-z]+'))"
     factor_regions = factors.selectExpr("region AS region_code")
+    factor_counts = aggregate(factor_regions, ["region_code"], "count(*) AS factors")
     return (
         unknown.selectExpr("region_code", f"{first_letters} AS alpha_2")
         .join(countries, "alpha_2", "left")
-        .join(aggregate(factor_regions, ["region_code"], "count(*) AS factors"), "region_code", "left")
+        .join(factor_counts, "region_code", "left")
         .join(aggregate(facts, ["region_code"], "count(*) AS facts"), "region_code", "left")
         .selectExpr(
             "region_code",

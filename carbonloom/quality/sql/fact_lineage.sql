@@ -1,9 +1,9 @@
--- uses: judged_documents, facts, silver_factors_load
+-- uses: typed_documents, facts, silver_factors_load
 WITH origins AS (
     SELECT
         feed, factor_id, min(bronze_id) AS bronze_id, arg_min(fetched_at, bronze_id) AS fetched_at,
         count(*) AS copies
-    FROM judged_documents WHERE status = 'valid' GROUP BY feed, factor_id
+    FROM typed_documents WHERE status = 'valid' GROUP BY feed, factor_id
 )
 SELECT
     source_system_key, kept.source,

@@ -5,7 +5,8 @@ WITH valid AS (
     FROM typed_factors WHERE status = 'valid'
 ),
 starts AS (
-    SELECT *, row_number() OVER by_time AS row_no, count(*) OVER (PARTITION BY factor_id) AS row_count
+    SELECT
+        *, row_number() OVER by_time AS row_no, count(*) OVER (PARTITION BY factor_id) AS row_count
     FROM valid
     WINDOW by_time AS (PARTITION BY factor_id ORDER BY fetched_at, bronze_id)
     QUALIFY content IS DISTINCT FROM lag(content) OVER by_time

@@ -1,4 +1,4 @@
--- uses: judged_documents, unmatched_estimates, silver_estimates_load
+-- uses: typed_documents, unmatched_estimates, silver_estimates_load
 SELECT stage, outcome, count(*) AS row_count
 FROM (
     SELECT
@@ -8,7 +8,7 @@ FROM (
             WHEN bronze_id = min(bronze_id) OVER (PARTITION BY feed, status, factor_id) THEN 'kept'
             ELSE 'duplicate'
         END AS outcome
-    FROM judged_documents
+    FROM typed_documents
     UNION ALL
     SELECT 'silver_estimates', coalesce(reason, 'loaded')
     FROM silver_estimates_load LEFT JOIN unmatched_estimates USING (factor_id)

@@ -1,7 +1,7 @@
--- uses: judged_documents
+-- uses: typed_documents
 WITH outer_members AS (
     SELECT feed, bronze_id, fetched_at, member.key AS path, member.type, member.value
-    FROM judged_documents, json_each(if(status = 'malformed_json', '{}', raw_data)) member
+    FROM typed_documents, json_each(if(status = 'malformed_json', '{}', raw_data)) member
 ),
 members AS (
     SELECT * EXCLUDE (value) FROM outer_members
@@ -16,6 +16,7 @@ SELECT
         WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
         ELSE lower(type)
     END AS json_type,
-    count(DISTINCT bronze_id) AS documents, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+    count(DISTINCT bronze_id) AS documents,
+    min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
 FROM members
 GROUP BY ALL

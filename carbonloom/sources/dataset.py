@@ -43,7 +43,7 @@ class Dataset:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def append_calls(self, name: str, calls: DataFrame, call_id: str) -> None:
-        """Add calls to a table, creating it if absent, with their ids moved above all saved ones."""
+        """Add calls to a table, which may be absent, with their ids moved above all saved ones."""
         calls.limit(0).write.parquet(self.path(name), mode="ignore")
         highest = self.table(name).agg(F.max(call_id)).first()[0] or 0
         renumbered = calls.withColumn(call_id, F.col(call_id) + highest)

@@ -4,7 +4,6 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbonloom.functions import json_text
 from carbonloom.operators.documents import Field, amount_keys, explode_documents, read_fields
 from carbonloom.operators.keys import aggregate
 from carbonloom.plans.feeds import FACTORS

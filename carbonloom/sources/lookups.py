@@ -15,7 +15,7 @@ def list_sectors(spark: SparkSession, names: Iterable[str] = SECTORS) -> DataFra
 
 
 def read_countries(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``alpha_2`` and ``country_name`` from Parquet, or from iso-codes' ``iso_3166-1.json``."""
+    """Read ``alpha_2`` and ``country_name`` from Parquet or from iso-codes' ``iso_3166-1.json``."""
     if not path.endswith(".json"):
         return spark.read.schema(SCHEMAS["countries"]).parquet(path)
     listed = spark.read.json(

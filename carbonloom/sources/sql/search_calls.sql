@@ -1,6 +1,6 @@
 -- The distinct search calls for the pinned version and public access; doc is null if unusable.
 SELECT DISTINCT
     response_id, run_id, sector, page,
-    CASE WHEN http_status = 200 AND json_type(try_cast(body AS JSON)) = 'OBJECT' THEN body END AS doc
+    if(http_status = 200 AND json_type(try_cast(body AS JSON)) = 'OBJECT', body, NULL) AS doc
 FROM search_responses
 WHERE data_version = '20.20' AND access_type = 'public'

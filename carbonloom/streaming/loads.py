@@ -48,7 +48,9 @@ def land_replies(warehouse: Warehouse, calls: DataFrame) -> DataStreamWriter:
     return calls.writeStream.foreachBatch(apply)
 
 
-def keep_factors(warehouse: Warehouse, factors: DataFrame, countries: DataFrame) -> DataStreamWriter:
+def keep_factors(
+    warehouse: Warehouse, factors: DataFrame, countries: DataFrame
+) -> DataStreamWriter:
     """Keep the silver factors, the region lookup and the quarantine up to date."""
     warehouse.create(tables.SILVER[FACTORS], tables.REGIONS)
     return factors.writeStream.foreachBatch(

@@ -18,7 +18,9 @@ from carbonloom.warehouse.catalog import Warehouse
 from carbonloom.warehouse.revisions import RevisedTable
 
 
-def watch_rejects(warehouse: Warehouse, estimates: DataFrame, minutes: int = 10) -> DataStreamWriter:
+def watch_rejects(
+    warehouse: Warehouse, estimates: DataFrame, minutes: int = 10
+) -> DataStreamWriter:
     """Keep the number of estimates, and of rejected ones, per period of fetch time."""
     table = RevisedTable(warehouse, tables.INGEST_WINDOWS)
     periods = aggregate(

@@ -1,4 +1,4 @@
-"""Ready-made replays: each streams a folder's tables through a job and reads back what it stored."""
+"""Ready-made replays: each streams a folder's tables through a job and reads the result back."""
 
 from pyspark.sql import DataFrame, SparkSession
 

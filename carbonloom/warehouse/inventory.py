@@ -47,7 +47,10 @@ def changes_since(warehouse: Warehouse, recorded: DataFrame) -> DataFrame:
         _fingerprints(warehouse).selectExpr("*", "false AS is_old")
     )
     copies = aggregate(
-        both, ["table_name", "fingerprint"], "count_if(is_old) AS old", "count_if(NOT is_old) AS new"
+        both,
+        ["table_name", "fingerprint"],
+        "count_if(is_old) AS old",
+        "count_if(NOT is_old) AS new",
     )
     totals = aggregate(
         copies,

@@ -9,6 +9,9 @@ from carbonloom.operators import ordering
 from carbonloom.warehouse.catalog import Warehouse
 from tests.builders import COUNTRIES, table
 
+# The tests run many short queries, which the JVM's optimising compiler would only slow down.
+_QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", _QUICK_JIT)
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

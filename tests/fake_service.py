@@ -10,7 +10,7 @@ def token():
 
 
 def send(request, timeout):
-    """Every sector has three factors on two pages. The third is refused when asked for in a crowd."""
+    """Every sector has three factors on two pages. A large chunk gets no estimate for the third."""
     if request.data is None:
         asked = parse_qs(urlsplit(request.full_url).query)
         ids = [f"{asked['sector'][0]}-{n}" for n in {"1": [1, 2], "2": [3]}[asked["page"][0]]]

@@ -28,7 +28,8 @@ def exact(data_dir, columns, source, rest=""):
 
 def test_catalog_growth_is_close_to_the_true_counts(spark, data_dir):
     week = "date_trunc('week', make_timestamp(epoch_us(fetched_at)))::DATE"
-    ids = exact(data_dir, f"sector, {week}, doc ->> 'id' AS id", "factor_objects", "WHERE id NOTNULL")
+    columns = f"sector, {week}, doc ->> 'id' AS id"
+    ids = exact(data_dir, columns, "factor_objects", "WHERE id NOTNULL")
     got = rows_of(queries.approx_catalog_growth(spark, data_dir))
     assert {row[:2] for row in got} == {row[:2] for row in ids}
     for sector, monday, records, in_week, so_far in got:
@@ -90,7 +91,8 @@ def test_sector_model_beats_the_most_common_sector(spark, data_dir):
     accuracy = (labelled.sector == labelled.predicted_sector).mean()
     baseline = labelled.sector.value_counts(normalize=True).max()
     assert accuracy >= baseline + 0.2
-    assert held_out_accuracy(suggestions).first() == pytest.approx((len(labelled), accuracy, baseline))
+    reported = held_out_accuracy(suggestions).first()
+    assert reported == pytest.approx((len(labelled), accuracy, baseline))
 
 
 def test_sector_model_never_learns_from_the_factor_it_predicts(spark):
@@ -113,7 +115,8 @@ def test_factor_model_halves_the_error_of_unit_medians(spark, data_dir):
     known = rows.dropna(subset="observed")
     typical = known.groupby("unit", dropna=False)["observed"].transform("median")
     error, baseline = (
-        (guess / known.observed).map(math.log).abs().median() for guess in (known.predicted, typical)
+        (guess / known.observed).map(math.log).abs().median()
+        for guess in (known.predicted, typical)
     )
     assert error <= baseline / 2
     assert held_out_error(predictions).first() == pytest.approx((len(known), error, baseline), 0.02)
@@ -135,7 +138,8 @@ def test_factor_model_never_learns_from_the_factor_it_predicts(spark):
 
 
 def test_aliases_link_by_trimmed_ascii_case_only(spark):
-    names = [("c", " Heat "), ("b", "heat"), ("b", "Steam"), ("a", "STEAM"), ("d", "Öl"), ("e", "öl")]
+    names = [("c", " Heat "), ("b", "heat"), ("b", "Steam"), ("a", "STEAM")]
+    names += [("d", "Öl"), ("e", "öl")]
     names += [("f", " "), ("g", ""), ("h", None), ("i", None), (None, "Heat")]
     documents = [factor(n, name, activity_id=activity) for n, (activity, name) in enumerate(names)]
     assert rows_of(group_aliases(shred(bronze(spark, documents), FACTORS))) == [
@@ -145,9 +149,11 @@ def test_aliases_link_by_trimmed_ascii_case_only(spark):
 
 
 def test_areas_may_be_empty_text(spark):
-    estimates = shred(bronze(spark, [estimate("a", region="-us"), estimate("b", region="")]), ESTIMATES)
+    documents = [estimate("a", region="-us"), estimate("b", region="")]
+    estimates = shred(bronze(spark, documents), ESTIMATES)
     areas = drill_down(estimates.withColumnRenamed("region", "region_code"))
-    assert rows_of(areas, "area", "depth", "fact_count", "own_facts") == [("", 0, 2, 1), ("-US", 1, 1, 1)]
+    counts = rows_of(areas, "area", "depth", "fact_count", "own_facts")
+    assert counts == [("", 0, 2, 1), ("-US", 1, 1, 1)]
 
 
 def test_extremes_are_told_apart_in_the_last_digit_and_ties_go_to_the_first_region(spark):

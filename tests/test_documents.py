@@ -33,12 +33,13 @@ def test_only_one_whole_object_is_well_formed(spark):
         '{"id": "a",}',
         '{"id": "a\\q, "year": 1}',
     ]
-    assert set(read(spark, malformed, "status", "factor_id", "year")) == {("malformed_json", None, None)}
+    verdicts = read(spark, malformed, "status", "factor_id", "year")
+    assert set(verdicts) == {("malformed_json", None, None)}
     well_formed = [' \n{"id": ""}\n', "{}", '{"ID": "a"}', '{"id": null}']
     assert read(spark, well_formed, "status") == ["valid", "null_id", "null_id", "null_id"]
 
 
-def test_damaged_documents_are_judged_as_a_strict_parser_would(spark):
+def test_damaged_documents_are_classed_as_a_strict_parser_would(spark):
     def is_object(text):
         try:
             return isinstance(json.loads(text), dict)
@@ -52,7 +53,8 @@ def test_damaged_documents_are_judged_as_a_strict_parser_would(spark):
         text = whole
         for _ in range(rng.randint(1, 2)):
             cut = rng.randrange(len(text))
-            text = text[:cut] + rng.choice(['', *'{}[]",:\\ 0e\n']) + text[cut + rng.randint(0, 3) :]
+            filler = rng.choice(["", *'{}[]",:\\ 0e\n'])
+            text = text[:cut] + filler + text[cut + rng.randint(0, 3) :]
         damaged.append(text)
     verdicts = read(spark, damaged, "status <> 'malformed_json'", feed=ESTIMATES)
     assert [text for text, ok in zip(damaged, verdicts) if ok != is_object(text)] == []
@@ -80,7 +82,8 @@ def test_amounts_are_exact_or_rejected(spark):
     }
     bad = ["1e18", "-3e+18", '"0,42"', '"NaN"', '""', '"1d"', '{"value": 1}', '"1e999999999"']
     documents = [f'{{"id": "a", "factor": {text}}}' for text in [*good, *bad]]
-    expected = [(Decimal(text), "valid") for text in good.values()] + [(None, "bad_cast")] * len(bad)
+    expected = [(Decimal(text), "valid") for text in good.values()]
+    expected += [(None, "bad_cast")] * len(bad)
     assert read(spark, documents, "factor", "status") == expected
 
 
@@ -140,7 +143,7 @@ def test_array_elements_stay_the_same_json(spark):
 
 
 def test_regions_are_named_by_the_text_before_the_first_hyphen(spark, countries):
-    expected = {"us": "United States", "US-CA": "United States", "DE-BY-X": "Germany", "NA": "Namibia"}
+    expected = {"ca": "Canada", "US-CA": "United States", "DE-BY-X": "Germany", "NA": "Namibia"}
     expected |= dict.fromkeys(["GLOBAL", "US_CA", " US", "-US", "ZZ-01", ""], "Unknown")
     codes = frame(spark, "region_code string", [(code,) for code in expected])
     assert dict(rows_of(name_regions(codes, countries))) == expected

@@ -14,7 +14,16 @@ from carbonloom.sources.replies import SEARCH, report_failures, summarise_calls
 from carbonloom.sources.service import SavedService
 from carbonloom.warehouse import tables
 from carbonloom.warehouse.revisions import RevisedTable
-from tests.builders import bronze, estimate, estimate_call, factor, page, rows_of, search_call, table
+from tests.builders import (
+    bronze,
+    estimate,
+    estimate_call,
+    factor,
+    page,
+    rows_of,
+    search_call,
+    table,
+)
 
 
 def test_each_scan_stops_for_the_first_reason_that_holds(spark, caplog):
@@ -28,7 +37,7 @@ def test_each_scan_stops_for_the_first_reason_that_holds(spark, caplog):
         "gap": ([page(50, 120), None, page(20, 120)], (1, 50, "failed")),
         "cut off": (['{"total_results": 1, "results": [{"id"'], (0, 0, "failed")),
     }
-    pages = [(n, body, name) for name, (bodies, _) in scans.items() for n, body in enumerate(bodies)]
+    pages = [(n, body, name) for name, scan in scans.items() for n, body in enumerate(scan[0])]
     calls = [search_call(id, n + 1, body, sector=name) for id, (n, body, name) in enumerate(pages)]
     calls += [
         calls[0],
@@ -54,7 +63,8 @@ def test_requests_are_cut_in_order(spark, in_blocks, count, sizes):
     skipped = [factor("x", unit_type="energy"), factor("y", activity_id=None)]
     documents = skipped + [factor(n, region=None, year=" 2020") for n in range(count)]
     options = ExtractOptions(data_version="7", energy=5, energy_unit="MJ")
-    chunks = chunk_requests(shred(bronze(spark, documents), FACTORS), ["bronze_id"], options=options)
+    factors = shred(bronze(spark, documents), FACTORS)
+    chunks = chunk_requests(factors, ["bronze_id"], options=options)
     bodies = [json.loads(body) for _, body in rows_of(chunks, "chunk_no", "request_body")]
     assert [len(body) for body in bodies] == sizes
     selector = {"data_version": "7", "region": None, "year": 2020}
@@ -102,7 +112,7 @@ def test_runs_land_or_fail_on_their_own(spark, warehouse, in_blocks, caplog):
     assert estimates == [(1, "act-f0"), (2, None), (3, "act-w")]
 
 
-def test_an_attempt_that_dies_before_its_progress_stores_no_page_twice(spark, warehouse, monkeypatch):
+def test_an_attempt_that_dies_stores_no_page_twice(spark, warehouse, monkeypatch):
     calls = [search_call(n, n, page(2, 6)) for n in (1, 2, 3)]
     sectors = list_sectors(spark, ["Energy"])
 
@@ -116,4 +126,5 @@ def test_an_attempt_that_dies_before_its_progress_stores_no_page_twice(spark, wa
         attempt(*calls)
     assert attempt(*calls[1:]) == []
     assert attempt(*calls) == []
-    assert rows_of(warehouse.read(tables.STORED_PAGES), "page", "attempt") == [(1, 1), (2, 2), (3, 2)]
+    stored = warehouse.read(tables.STORED_PAGES)
+    assert rows_of(stored, "page", "attempt") == [(1, 1), (2, 2), (3, 2)]

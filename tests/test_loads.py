@@ -87,10 +87,12 @@ def test_a_rerun_only_doubles_bronze(warehouse, load):
 def test_a_later_batch_adds_members_and_releases_waiting_estimates(warehouse, load, in_blocks):
     load(FACTOR_DOCUMENTS, ESTIMATE_DOCUMENTS)
     before = record_fingerprints(warehouse)
-    load([factor("f1", "Corrected"), factor("fX", sector=""), factor("new", region="AU", year=2019)])
+    newcomer = factor("new", region="AU", year=2019)
+    load([factor("f1", "Corrected"), factor("fX", sector=""), newcomer])
 
     assert changes_since(warehouse, before).where("rows_changed > 0").isEmpty()
-    assert rows_of(warehouse.read(tables.REGION_DIM), "region_dim_id", "region_code")[-1] == (8, "AU")
+    regions = warehouse.read(tables.REGION_DIM)
+    assert rows_of(regions, "region_dim_id", "region_code")[-1] == (8, "AU")
     sectors = warehouse.read(tables.SECTOR_DIM).where("source_system_key = 'upstream.'")
     assert rows_of(sectors, "sector_name") == [("",), (None,)]
     facts = rows_of(warehouse.facts(), "fact_id", "factor_id")
@@ -178,7 +180,8 @@ def test_refresh_counts_each_fact_once_and_sums_exactly(warehouse, load):
     assert rows_of(stored_report(warehouse).select(report.columns).drop("avg_factor")) == rows_of(
         report.drop("avg_factor")
     )
-    assert rows_of(stored_charts(warehouse)) == [("Energy", 2021, "United States", 0.25 / 401, 1, 401)]
+    bar = ("Energy", 2021, "United States", 0.25 / 401, 1, 401)
+    assert rows_of(stored_charts(warehouse)) == [bar]
 
 
 def test_stages_check_their_inputs_before_touching_anything(warehouse):

@@ -61,7 +61,9 @@ def test_every_key_of_the_star_is_checked(spark):
     )
     dimensions = {
         "region": members("region", "region_code string", (1, "US", "r"), (2, "US", "r")),
-        "sector": members("sector", "sector_name string", (1, None, "s"), (2, None, "s"), (3, "", "s")),
+        "sector": members(
+            "sector", "sector_name string", (1, None, "s"), (2, None, "s"), (3, "", "s")
+        ),
         "year": members("year", "year int", (1, 2021, "y"), (1, 2021, "y")),
     }
     assert rows_of(check_star(facts, dimensions)) == [

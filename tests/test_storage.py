@@ -80,7 +80,7 @@ def test_array_files_of_an_empty_table_read_as_empty(spark, tmp_path):
 def test_a_bad_value_in_a_file_costs_nothing_else(spark, tmp_path):
     documents = [
         factor("a", scopes="2", year_released="x", constituent_gases=[1], additional_indicators=5),
-        factor("b", scopes=["2", "1"], year_released=2020, constituent_gases={"co2": "?", "ch4": 2}),
+        factor("b", scopes=["2", "1"], year_released=2020, constituent_gases={"co2": "", "ch4": 2}),
     ]
     (tmp_path / "saved.json").write_text(json.dumps(documents, indent=2))
     columns = ["factor_id", "scopes", "year_released", "co2", "ch4", "additional_indicators"]

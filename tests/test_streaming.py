@@ -40,7 +40,7 @@ class Inbox:
 
 @pytest.fixture
 def run(tmp_path, monkeypatch):
-    """Run a job up to date; with ``dying_at``, let it die first just before it writes that table."""
+    """Run a job up to date; with ``dying_at``, let it first die as it goes to write that table."""
 
     def run_job(job, dying_at=None):
         checkpoint = str(tmp_path / "checkpoint")
@@ -63,7 +63,8 @@ def run(tmp_path, monkeypatch):
 def test_replay_delivers_every_row_once_and_in_order(spark):
     replay = Replay(spark.range(90), "id")
     batches = []
-    run_replay(replay.stream.writeStream.foreachBatch(lambda df, _: batches.append(rows_of(df))), replay)
+    job = replay.stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+    run_replay(job, replay)
     assert len(batches) == 3
     assert [id for batch in batches for (id,) in batch] == list(range(90))
 
