@@ -123,8 +123,8 @@ class Warehouse:
         return self.spark.table(self.report_view)
 
     def highest(self, table: Table, column: str) -> int:
-        """The highest stored id, or 0 in an empty table."""
-        return self.read(table).agg(F.max(column)).first()[0] or 0
+        """The highest stored id, or 0 if there is no positive one."""
+        return max(self.read(table).agg(F.max(column)).first()[0] or 0, 0)
 
     def partitions(self, table: Table) -> list[dict[str, str]]:
         """The partitions that the catalog lists for a table; no data is read."""
