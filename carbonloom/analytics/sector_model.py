@@ -34,9 +34,12 @@ def _train(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     words = aggregate(
         in_fold.selectExpr("*", MODELS_TRAINED), ["model", "sector", "word"], "sum(uses) AS uses"
     )
-    evidence = f"bigint(1e6 * log1p(uses / sector_size / {_UNSEEN}))"
-    return sectors, join_nullsafe(words, sectors, ["model", "sector"]).selectExpr(
-        "model", "word", "sector", "sector_size", f"{evidence} AS evidence"
+    evidence = f"bigint(1e6 * log1p(uses / sector_size / {_UNSEEN})) AS evidence"
+    # A word's list has at most one entry per listed sector.
+    return sectors, aggregate(
+        join_nullsafe(words, sectors, ["model", "sector"]),
+        ["model", "word"],
+        f"collect_list(struct(sector, sector_size, {evidence})) AS votes",
     )
 
 
@@ -52,11 +55,11 @@ def suggest_sectors(factors: DataFrame, sectors: DataFrame) -> DataFrame:
         )
     )
     names = aggregate(rows, ["name", "fold", "labelled", "sector"], "count(*) AS factors")
-    sizes, evidence = _train(names.where("labelled"))
+    sizes, words = _train(names.where("labelled"))
 
     asked = rows.selectExpr("name", "fold AS model").distinct().selectExpr("*", _WORDS)
     scores = aggregate(
-        asked.join(evidence, ["model", "word"]),
+        asked.join(words, ["model", "word"], "left").selectExpr("*", "inline_outer(votes)"),
         ["name", "model", "sector"],
         "sum(evidence) + bigint(1e6 * ln(max(sector_size))) AS score",
     )

@@ -22,7 +22,7 @@ from carbonloom.runtime import materialize
 from carbonloom.sources.client import TOKEN_VARIABLE, ServiceClient
 from carbonloom.sources.database import Database
 from carbonloom.sources.dataset import Dataset
-from carbonloom.sources.export import publish_facts, republish_year
+from carbonloom.sources.export import FactExport
 from carbonloom.sources.lookups import list_sectors, read_countries
 from carbonloom.sources.service import LiveService, SavedService, Service
 from carbonloom.warehouse.catalog import Warehouse
@@ -113,11 +113,8 @@ def check(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def export(warehouse: Warehouse, args: Namespace) -> None:
-    """Publish the facts in one folder per year, or publish one year again."""
-    if args.year is None:
-        publish_facts(warehouse.facts(), args.folder, args.export_no)
-    else:
-        republish_year(warehouse.facts(), args.folder, args.year, args.export_no)
+    """Publish the facts in a new folder, with one subfolder per year."""
+    FactExport(warehouse.facts(), args.folder)
 
 
 def mirror(warehouse: Warehouse, args: Namespace) -> None:
@@ -194,12 +191,7 @@ def build_parser() -> ArgumentParser:
     )
     add(refresh)
     add(check)
-    add(
-        export,
-        folder,
-        _argument("--year", type=int),
-        _argument("--export-no", type=int, default=1),
-    )
+    add(export, folder)
     add(mirror)
     add(truncate, layer)
     add(reset, layer)

@@ -3,6 +3,7 @@
 AMOUNT = "decimal(36,18)"
 
 _INTEGER = r"^ *+[+-]?[0-9]++ *+\z"
+_PLAIN = r"^[0-9]++\.?+[0-9]*+\z"
 _NUMBER = r"^ *+[+-]?([0-9]++(\.[0-9]*+)?|\.[0-9]++)([eE][+-]?[0-9]++)? *+\z"
 
 
@@ -20,10 +21,13 @@ def to_double(text: str) -> str:
 def to_amount(text: str) -> str:
     """A number below 1e18 in magnitude, rounded half away from zero to 18 places.
 
-    Vanishing values are settled first, because the cast would expand ``1e-999999999`` in full.
+    With an exponent, vanishing values are settled first: the cast would expand ``1e-999999999``.
     """
-    return f"""CASE WHEN {text} RLIKE r'{_NUMBER}' THEN
-        if(abs(try_cast({text} AS double)) < 1e-19, 0, try_cast({text} AS {AMOUNT})) END"""
+    value = f"try_cast({text} AS {AMOUNT})"
+    return f"""CASE
+        WHEN {text} RLIKE r'{_PLAIN}' THEN {value}
+        WHEN {text} RLIKE r'{_NUMBER}' THEN if(abs(try_cast({text} AS double)) < 1e-19, 0, {value})
+    END"""
 
 
 CASTS = {"int": to_int, "double": to_double, AMOUNT: to_amount}

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from carbonloom.jobs.landing import land_estimates, land_pages, new_load_id, read_load
+from carbonloom.jobs.landing import land_estimates, land_pages, read_load
 from carbonloom.operators.documents import read_fields
 from carbonloom.operators.keys import aggregate
 from carbonloom.plans.feeds import ESTIMATES, FACTORS
@@ -15,7 +15,7 @@ from carbonloom.sources.paging import PAGE, PagedSearch
 from carbonloom.sources.replies import SEARCH, answer_chunks, chosen_calls
 from carbonloom.sources.service import LiveService, Service
 from carbonloom.warehouse import tables
-from carbonloom.warehouse.catalog import Warehouse
+from carbonloom.warehouse.catalog import Warehouse, new_load_id
 from carbonloom.warehouse.revisions import RevisedTable
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def extract_estimates(
     load_id = load_id or new_load_id()
     warehouse.create(tables.REQUEST_CHUNKS)
     planned = chunk_requests(factors, ["bronze_id"], ["run_id"], options)
-    warehouse.write_partition(tables.REQUEST_CHUNKS, planned, load_id=load_id)
+    warehouse.append_load(tables.REQUEST_CHUNKS, planned, load_id)
     chunks = read_load(warehouse, tables.REQUEST_CHUNKS, load_id)
 
     calls = service.estimate(chunks)
@@ -87,7 +87,7 @@ def run_extract(
 
     warehouse.create(tables.EXTRACTION_RUNS)
     summary = _summarise_runs(runs, factors, requests, estimates)
-    warehouse.write_partition(tables.EXTRACTION_RUNS, summary, load_id=load_id)
+    warehouse.append_load(tables.EXTRACTION_RUNS, summary, load_id)
     stored = read_load(warehouse, tables.EXTRACTION_RUNS, load_id).drop("load_id")
     _report_problems(stored)
     return stored
@@ -151,9 +151,9 @@ def resume_search(
 ) -> DataFrame:
     """Make one attempt at the scans that stored progress does not show as finished.
 
-    The pages read are stored whole and never fetched again; replay them with ``SavedService`` to
-    land them. An attempt counts once its progress is stored, and one that dies before then is made
-    anew under the same number. Returns the scans that are still unfinished.
+    The pages read are stored whole and never fetched again. An attempt counts once its progress is
+    stored; one that dies before then is made anew under the same number. Returns the scans that are
+    still unfinished. When there are none, land the stored pages through a ``SavedService``.
     """
     warehouse.create(tables.STORED_PAGES)
     progress = RevisedTable(warehouse, tables.SCAN_PROGRESS)
@@ -163,7 +163,8 @@ def resume_search(
     search = PagedSearch(service.search(sectors, options, before), sectors, options, before)
     read = search.pages().select(*PAGE, "response_id", "records")
     pages = chosen_calls(search.responses, read, SEARCH)
-    warehouse.write_partition(tables.STORED_PAGES, pages, attempt=attempt)
+    warehouse.forget_partitions(tables.STORED_PAGES, attempt=attempt)
+    warehouse.append_load(tables.STORED_PAGES, pages, attempt=attempt)
     progress.upsert(search.scans())
 
     unfinished = progress.read().where("stop_reason = 'failed'")

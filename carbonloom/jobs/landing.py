@@ -3,9 +3,6 @@
 Each function lands one load under the ``load_id`` that it is given or makes up.
 """
 
-import uuid
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +16,6 @@ from carbonloom.warehouse.catalog import Warehouse
 from carbonloom.warehouse.tables import BRONZE, Table
 
 
-def new_load_id() -> str:
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-
-
 def read_load(warehouse: Warehouse, table: Table, load_id: str) -> DataFrame:
     """The rows that one load added to a bronze table."""
     return warehouse.read(table).where(F.col("load_id") == load_id)
@@ -42,7 +35,7 @@ def copy_documents(
     given = {*documents.columns, "loaded_at"}
     unknown = [f"NULL AS {name}" for name in table.types if name not in given]
     rows = documents.selectExpr("*", *unknown).withColumn("loaded_at", F.current_timestamp())
-    warehouse.write_partition(table, rows, load_id=load_id or new_load_id())
+    warehouse.append_load(table, rows, load_id)
 
 
 def land_documents(

@@ -53,9 +53,11 @@ def merge_rows(
 ) -> None:
     """Store the first valid row of every id that silver lacks, and quarantine the invalid rows.
 
-    Factor rows also extend the regions if ``countries`` is given.
+    ``rows`` come from ``shredded``. Factor rows also extend the regions if ``countries`` is given.
     """
     warehouse.create(SILVER[feed])
+    # Fills the cache, so that the writes below do not each parse the batch on idle executors.
+    rows.count()
     offered = first_valid(rows).withColumns(audit_times(at))
     steps = [
         partial(warehouse.insert_absent, SILVER[feed], offered),

@@ -53,14 +53,15 @@ def _computed_once(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def _with_document(df: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     """Add ``_document``, a struct of the fields' texts, or null unless ``text`` is one object."""
+    members = _declared_members(fields)
     exact = json_text.quote_long_numbers(text, amount_keys(fields))
-    framed = json_text.parse_framed(exact, _declared_members(fields))
-    # The parser flags both broken JSON and a value of an unexpected type; look again at those few.
-    is_intact = (
-        f"_framed._corrupt_record IS NULL OR {json_text.parse_framed(text)}._corrupt_record IS NULL"
-    )
+    framed = json_text.parse_framed(exact, members)
+    is_intact = "_framed._corrupt_record IS NULL"
+    if not all(member.endswith(": string") for member in members):
+        # The parser flags a value of an unexpected type as it does broken JSON; recheck those few.
+        is_intact += f" OR {json_text.parse_framed(text)}._corrupt_record IS NULL"
     is_object = f"{json_text.holds_one_object('_framed._items')} AND ({is_intact})"
-    parsed = _computed_once(df, {"_framed": framed})
+    parsed = df.selectExpr("*", f"{framed} AS _framed")
     return _computed_once(parsed, {"_document": f"if({is_object}, _framed._items[0], NULL)"})
 
 
@@ -88,17 +89,19 @@ def read_fields(df: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     return parsed.selectExpr(*kept, *(f"{value} AS {name}" for name, value in added.items()))
 
 
-def explode_documents(df: DataFrame, text: str, key: str, exact_keys: Sequence[str]) -> DataFrame:
+def explode_documents(
+    df: DataFrame, text: str, key: str, exact_keys: Sequence[str], otherwise: str = "NULL"
+) -> DataFrame:
     """Replace column ``text`` by ``pos`` and ``raw_data``: the elements of its array under ``key``.
 
     Every element comes out as JSON with all its members, and with every digit of the numbers under
-    ``exact_keys``. Without such an array there are no rows.
+    ``exact_keys``. Without such an array, the expression ``otherwise`` stands in for it.
     """
     parsed = json_text.parse(json_text.protect_numbers(text, exact_keys), f"{key} array<string>")
     elements = json_text.as_json_values("_elements", text, key)
     kept = [name for name in df.columns if name != text]
     return (
-        _computed_once(df, {"_elements": f"{parsed}.{key}"})
+        _computed_once(df, {"_elements": f"coalesce({parsed}.{key}, {otherwise})"})
         .selectExpr(*kept, f"posexplode({elements}) AS (pos, _element)")
         .selectExpr(*kept, "pos", f"{json_text.restore_numbers('_element')} AS raw_data")
     )

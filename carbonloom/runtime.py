@@ -23,15 +23,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _scratch_root(context: SparkContext, parent: str) -> str:
-    """Make this application's own folder, which goes away when the application exits."""
-    root = f"{parent}/carbonloom-{uuid.uuid4().hex}"
-    path = context._jvm.org.apache.hadoop.fs.Path(root)
+def make_folder(context: SparkContext, parent: str, label: str, temporary: bool = False) -> str:
+    """Make a new, uniquely named folder. A ``temporary`` one goes when the application exits."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
     file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return root
+    if temporary:
+        file_system.deleteOnExit(path)
+    return file_system.makeQualified(path).toString()
+
+
+@cache
+def _scratch_root(context: SparkContext, parent: str) -> str:
+    return make_folder(context, parent, "carbonloom", temporary=True)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -50,6 +55,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def own_commit() -> dict[str, str]:
+    """Options that give an append a staging folder of its own.
+
+    By default all appends to a folder stage in the same place, and Hadoop's committer publishes
+    whatever it finds there, including the finished tasks of an application that was killed.
+    """
+    return {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the length of a block; lost parts are recomputed."""

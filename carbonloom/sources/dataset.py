@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonloom.plans.feeds import Feed
-from carbonloom.runtime import spread
+from carbonloom.runtime import own_commit, spread
 
 SCHEMAS = {
     "raw_factors": "bronze_id bigint, sector string, raw_data string, fetched_at timestamp",
@@ -47,7 +47,7 @@ class Dataset:
         calls.limit(0).write.parquet(self.path(name), mode="ignore")
         highest = self.table(name).agg(F.max(call_id)).first()[0] or 0
         renumbered = calls.withColumn(call_id, F.col(call_id) + highest)
-        renumbered.write.parquet(self.path(name), mode="append")
+        renumbered.write.options(**own_commit()).parquet(self.path(name), mode="append")
 
     def bronze(self, feed: Feed) -> DataFrame:
         """The landed documents of a feed."""

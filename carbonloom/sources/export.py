@@ -19,15 +19,23 @@ def _writer(facts: DataFrame, export_no: int) -> DataFrameWriter:
     return marked.hint("rebalance", "year").write.partitionBy("year")
 
 
-def publish_facts(facts: DataFrame, folder: str, export_no: int = 1) -> None:
-    """Write all facts to ``folder``, which must not exist yet."""
-    _writer(facts, export_no).parquet(folder)
-
-
-def republish_year(facts: DataFrame, folder: str, year: int, export_no: int) -> None:
-    """Replace the folder of one year by that year's facts, once they are all written."""
-    writer = _writer(facts.where(F.col("year") == year), export_no)
-    writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
+class FactExport:
+    """Publishes ``facts`` as export 1 in ``folder``, which must not exist yet.
+
+    A year can be replaced only through the object that published it, so no one else's files can be
+    overwritten.
+    """
+
+    def __init__(self, facts: DataFrame, folder: str) -> None:
+        self._folder = folder
+        self._export_no = 1
+        _writer(facts, self._export_no).parquet(folder)
+
+    def republish_year(self, facts: DataFrame, year: int) -> None:
+        """Replace one year's folder by that year's ``facts``, once they are all written."""
+        self._export_no += 1
+        writer = _writer(facts.where(F.col("year") == year), self._export_no)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder, mode="overwrite")
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,13 +56,13 @@ def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
     name, since all its documents would otherwise go missing unnoticed.
     """
     files = spark.read.text(folder, wholetext=True).selectExpr(
-        "_metadata.file_path AS file",
-        r"value RLIKE r'^\s*\[' AS opens_array",
-        """concat('{"documents":', value, '}') AS content""",
+        "_metadata.file_path AS file", """concat('{"documents":', value, '}') AS content"""
     )
-    refusal = "raise_error(concat('not a JSON array: ', file))"
-    checked = read_fields(files, "content", []).selectExpr(
-        "file", f"if(opens_array AND is_object, content, {refusal}) AS content"
+    documents = explode_documents(
+        files,
+        "content",
+        "documents",
+        amount_keys(FACTORS.fields),
+        otherwise="raise_error(concat('not a JSON array: ', file))",
     )
-    documents = explode_documents(checked, "content", "documents", amount_keys(FACTORS.fields))
     return read_fields(documents, "raw_data", FACTORS.fields + DETAIL_FIELDS)

@@ -12,7 +12,7 @@ from carbonloom.sources import replies
 from carbonloom.sources.accounting import chunk_outcomes, numbered_records, page_progress
 from carbonloom.sources.database import Database, DatabaseTable
 from carbonloom.sources.dataset import Dataset
-from carbonloom.sources.export import publish_facts, read_export, republish_year
+from carbonloom.sources.export import FactExport, read_export
 from carbonloom.sources.factor_files import read_array_files, write_array_files
 from carbonloom.sources.paging import ORDER_IN_RUN, PAGE, PagedSearch, pinned
 from carbonloom.sources.replies import SEARCH
@@ -101,6 +101,5 @@ def fact_export(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFra
     """All facts published by year, after which one year is published again in place."""
     facts = materialize(Snapshot(spark, data_dir).facts)
     folder = scratch_path(spark, "fact-export")
-    publish_facts(facts, folder, export_no=1)
-    republish_year(facts, folder, year, export_no=2)
+    FactExport(facts, folder).republish_year(facts, year)
     return read_export(spark, folder)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carbonloom.operators.keys import join_nullsafe
 from carbonloom.plans.report import report_sql
-from carbonloom.runtime import scratch_path
+from carbonloom.runtime import make_folder, own_commit, scratch_path
 from carbonloom.warehouse import tables
 from carbonloom.warehouse.tables import Table
 
@@ -20,12 +20,20 @@ def audit_times(at: datetime | None = None) -> dict[str, Column]:
     return {"created": stamp, "modified": stamp}
 
 
+def new_load_id() -> str:
+    """A name for one load, which sorts by the time at which the load began."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 class Warehouse:
     """The databases ``<name>_bronze``, ``<name>_silver`` and ``<name>_gold``.
 
-    Their tables are managed by Spark, under ``location`` or the session's warehouse folder. One job
-    at a time may write a table. ``buckets`` applies to tables created from now on; aim at a few
-    hundred megabytes of silver per bucket. It defaults to the number of cores.
+    Each table has a folder of its own under ``location``, by default in the session's warehouse
+    folder. No stored file is ever deleted: an emptied or reset table moves on to a new folder. One
+    job at a time may write a table.
+
+    ``buckets`` applies to tables created from now on; aim at a few hundred megabytes of silver per
+    bucket. It defaults to the number of cores.
     """
 
     def __init__(
@@ -39,7 +47,7 @@ class Warehouse:
             raise ValueError(f"not a plain lower-case identifier: {name!r}")
         self.spark = spark
         self.name = name
-        self.location = location
+        self.location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}"
         self.buckets = buckets or spark.sparkContext.defaultParallelism
 
     @classmethod
@@ -74,30 +82,27 @@ class Warehouse:
         """Create tables and their databases where absent."""
         missing = [table for table in wanted if not self.exists(table)]
         for layer in {table.layer for table in missing}:
-            place = f"LOCATION {f'{self.location}/{layer}'!r}" if self.location else ""
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} {place}")
+            place = f"{self.location}/{layer}"
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.database(layer)} LOCATION {place!r}")
         for table in missing:
             layout = ""
             if table.bucketed:
                 key = table.key[0]
                 layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets:d} BUCKETS"
             elif table.partitioned_by:
-                layout = (
-                    "OPTIONS (partitionOverwriteMode 'dynamic')"
-                    f" PARTITIONED BY ({', '.join(table.partitioned_by)})"
-                )
+                layout = f"PARTITIONED BY ({', '.join(table.partitioned_by)})"
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({table.schema})"
-                f" USING parquet {layout}"
+                f" USING parquet {layout} LOCATION {self._new_folder(table)!r}"
             )
 
     def truncate(self, layer: str) -> None:
         """Empty all tables of a layer and keep their definitions. Ids start from 1 again."""
         for table in self._stored_tables(layer):
-            self.spark.sql(f"TRUNCATE TABLE {self.qualified(table)}")
-            for partition in self.partitions(table):
-                spec = ", ".join(f"{name} = '{value}'" for name, value in partition.items())
-                self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP PARTITION ({spec})")
+            self.forget_partitions(table)
+            self.spark.sql(
+                f"ALTER TABLE {self.qualified(table)} SET LOCATION {self._new_folder(table)!r}"
+            )
 
     def reset(self, layer: str) -> None:
         """Drop whichever tables of a layer exist, and set the layer up anew."""
@@ -141,7 +146,12 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
-        self._conform(table, rows).write.insertInto(self.qualified(table))
+        options = ", ".join(f"'{name}' = '{value}'" for name, value in own_commit().items())
+        rows.sparkSession.sql(
+            f"INSERT INTO {self.qualified(table)} WITH ({options})"
+            f" SELECT {', '.join(table.types)} FROM {{rows}}",
+            rows=rows,
+        )
 
     def insert_absent(self, table: Table, rows: DataFrame) -> None:
         """Add those of ``rows``, one per key, whose key the table lacks; null equals null.
@@ -155,17 +165,26 @@ class Warehouse:
         else:
             self.append(table, join_nullsafe(rows, stored, table.key, "left_anti"))
 
-    def write_partition(self, table: Table, rows: DataFrame, **partition: object) -> None:
-        """Store rows as one partition, which the catalog lists only once it is complete.
+    def append_load(
+        self, table: Table, rows: DataFrame, load_id: str | None = None, **partition: object
+    ) -> None:
+        """Store rows as a new partition, which the catalog lists only once it is complete.
 
-        What an interrupted write of that partition left behind is replaced. No rows, no partition.
+        ``partition`` gives the other partition columns, if any. No rows make no partition.
         """
-        placed = rows.withColumns({name: F.lit(value) for name, value in partition.items()})
-        self._conform(table, placed).write.insertInto(self.qualified(table), overwrite=True)
+        values = {**partition, "load_id": load_id or new_load_id()}
+        self.append(table, rows.withColumns({name: F.lit(values[name]) for name in values}))
+
+    def forget_partitions(self, table: Table, **values: object) -> None:
+        """Take the partitions that have these ``values`` out of the catalog; by default, all."""
+        for partition in self.partitions(table):
+            if all(partition[name] == str(value) for name, value in values.items()):
+                spec = ", ".join(f"{name} = '{value}'" for name, value in partition.items())
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP PARTITION ({spec})")
 
-    @staticmethod
-    def _conform(table: Table, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*table.types)
+    def _new_folder(self, table: Table) -> str:
+        layer = self.spark.catalog.getDatabase(self.database(table.layer))
+        return make_folder(self.spark.sparkContext, layer.locationUri, table.name)
 
     def _stored_tables(self, layer: str) -> list[Table]:
         """Dependent tables come first, so a reset that is cut short leaves nothing dangling."""

@@ -54,7 +54,7 @@ class RevisedTable:
 
     def _write(self, rows: DataFrame, is_full: bool) -> None:
         revision = self.revision + 1
-        self.warehouse.write_partition(self.table, rows, revision=revision, is_full=is_full)
+        self.warehouse.append_load(self.table, rows, revision=revision, is_full=is_full)
 
     def _live_revisions(self) -> list[int]:
         stored = self.warehouse.partitions(self.table)

@@ -42,8 +42,8 @@ def _by_load(name: str, schema: str) -> Table:
 
 def _revised(layer: str, name: str, schema: str, key: tuple[str, ...]) -> Table:
     """A table whose rows can change; see ``RevisedTable``."""
-    schema = f"{schema}, revision bigint, is_full boolean"
-    return Table(layer, name, schema, key, partitioned_by=("revision", "is_full"))
+    schema = f"{schema}, revision bigint, is_full boolean, load_id string"
+    return Table(layer, name, schema, key, partitioned_by=("revision", "is_full", "load_id"))
 
 
 def _typed(feed: Feed) -> str:
@@ -118,8 +118,8 @@ EXTRACTION_RUNS = _by_load(
 STORED_PAGES = Table(
     "bronze",
     "stored_pages",
-    f"{SCHEMAS['search_responses']}, records bigint, attempt int",
-    partitioned_by=("attempt",),
+    f"{SCHEMAS['search_responses']}, records bigint, attempt int, load_id string",
+    partitioned_by=("attempt", "load_id"),
 )
 SCAN_PROGRESS = _revised(
     "bronze",

@@ -1,6 +1,7 @@
 """The silver and gold loads, on a hand-made catalog."""
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -120,12 +121,14 @@ def test_quarantine_takes_a_document_once_even_after_ids_restart(spark, warehous
 
 
 @pytest.mark.parametrize("clear", ["truncate", "reset"])
-def test_clearing_a_layer_spares_the_others_and_restarts_its_ids(spark, warehouse, load, clear):
+def test_clearing_a_layer_restarts_its_ids_and_spares_all_else(spark, warehouse, load, clear):
     getattr(warehouse, clear)("gold")
     load([factor("f1")], [estimate("f1")])
     before = record_fingerprints(warehouse)
+    files = list(Path(warehouse.location).rglob("*.parquet"))
     getattr(warehouse, clear)("gold")
     getattr(warehouse, clear)("bronze")
+    assert files and all(file.exists() for file in files)
     counts = set(rows_of(count_rows(warehouse), "layer", "row_count"))
     assert counts == {("bronze", 0), ("silver", 1), ("gold", 0)}
 

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from carbonloom.functions.casts import AMOUNT
 from carbonloom.runtime import materialize, run_together, shared_folder
 from carbonloom.sources.database import Database, DatabaseTable
-from carbonloom.sources.export import EXPORT_SCHEMA, publish_facts, read_export, republish_year
+from carbonloom.sources.export import EXPORT_SCHEMA, FactExport, read_export
 from carbonloom.sources.factor_files import read_array_files, write_array_files
 from carbonloom.sources.lookups import read_countries
 from carbonloom.warehouse import tables
@@ -47,6 +47,17 @@ def test_a_table_keeps_its_buckets_when_opened_with_another_default(spark, wareh
     assert Warehouse(spark, warehouse.name, buckets=64).bucket_count(tables.FACT) == 2
 
 
+def test_an_append_ignores_what_a_killed_application_left(spark, warehouse, tmp_path):
+    def region(code):
+        return frame(spark, tables.REGIONS.schema, [(code, None)])
+
+    warehouse.create(tables.REGIONS)
+    [folder] = tmp_path.glob("warehouse/silver/regions-*")
+    region("left behind").write.parquet(str(folder / "_temporary/0/task_1_0001_m_000000"))
+    warehouse.append(tables.REGIONS, region("new"))
+    assert rows_of(warehouse.read(tables.REGIONS), "region_code") == [("new",)]
+
+
 def test_revised_table_shows_the_newest_row_and_skips_old_revisions(spark, warehouse):
     table = RevisedTable(warehouse, tables.SCAN_PROGRESS, full_every=2)
     schema = "run_id bigint, sector string, pages_read int, records bigint, stop_reason string"
@@ -107,13 +118,13 @@ def test_countries_can_come_from_the_iso_list(spark, tmp_path):
 def test_republishing_a_year_touches_no_other_folder(spark, tmp_path):
     facts = frame(spark, EXPORT_SCHEMA, [(f"k{year}", "", None, "", year) for year in (2020, 2021)])
     folder = tmp_path / "export"
-    publish_facts(facts, str(folder))
+    export = FactExport(facts, str(folder))
     untouched = set((folder / "year=2020").iterdir())
-    republish_year(facts, str(folder), 2021, export_no=2)
+    export.republish_year(facts, 2021)
     assert set((folder / "year=2020").iterdir()) == untouched
     assert rows_of(read_export(spark, str(folder)), "year", "export_no") == [(2020, 1), (2021, 2)]
     with pytest.raises(AnalysisException, match="already exists"):
-        publish_facts(facts, str(folder))
+        FactExport(facts, str(folder))
 
 
 def test_database_keeps_values_intact_and_skips_stored_keys(spark):

@@ -45,14 +45,14 @@ def run(tmp_path, monkeypatch):
     def run_job(job, dying_at=None):
         checkpoint = str(tmp_path / "checkpoint")
         if dying_at:
-            conform = Warehouse._conform
+            append = Warehouse.append
 
-            def die(target, rows):
+            def die(warehouse, target, rows):
                 assert target != dying_at, "killed for the test"
-                return conform(target, rows)
+                append(warehouse, target, rows)
 
             with monkeypatch.context() as patch:
-                patch.setattr(Warehouse, "_conform", staticmethod(die))
+                patch.setattr(Warehouse, "append", die)
                 with pytest.raises(StreamingQueryException, match="killed for the test"):
                     catch_up(job, checkpoint)
         catch_up(job, checkpoint)
