@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from carbonloom.functions.dates import utc_monday
 from carbonloom.operators.documents import read_fields
-from carbonloom.operators.keys import aggregate, first_per_key
+from carbonloom.operators.keys import MAX_RANK_LIMIT, aggregate, first_per_key
+from carbonloom.operators.ordering import number_rows
 from carbonloom.plans.feeds import FACTORS
 from carbonloom.runtime import materialize
 
@@ -75,8 +76,12 @@ def sample_for_audit(facts: DataFrame, size: int = 20, seed: int = 0) -> DataFra
     frame = materialize(
         facts.select("source_system_key", "sector_name", "region_code", "year", "co2e")
     )
-    lot = F.xxhash64(F.lit(seed), "source_system_key")
-    drawn = first_per_key(frame, ["sector_name"], [lot, "source_system_key"], size)
+    lots = frame.withColumn("lot", F.xxhash64(F.lit(seed), "source_system_key"))
+    order = ["lot", "source_system_key"]
+    if size <= MAX_RANK_LIMIT:
+        drawn = first_per_key(lots, ["sector_name"], order, size)
+    else:
+        drawn = number_rows(lots, order, ["sector_name"]).where(f"row_no <= {size:d}")
     sizes = aggregate(frame, ["sector_name"], "count(*) AS sector_facts")
     return drawn.join(sizes, "sector_name").selectExpr(
         *frame.columns, "sector_facts", f"sector_facts / least(sector_facts, {size:d}) AS weight"

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The largest rank limit that Spark, by default, applies before a shuffle.
+MAX_RANK_LIMIT = 1000
+
 
 def aggregate(df: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     """``groupBy(keys).agg(measures)``, with the measures given as SQL."""
@@ -22,8 +25,8 @@ def first_per_key(
 ) -> DataFrame:
     """The first ``count`` whole rows of every key.
 
-    Spark applies a rank limit of up to 1000 before the shuffle too (``WindowGroupLimit``), so each
-    input task sends on at most ``count`` rows of a key, however many copies it holds.
+    Up to ``MAX_RANK_LIMIT``, Spark plans a ``WindowGroupLimit`` before the shuffle, so each input
+    task sends on at most ``count`` rows of a key, however many copies it holds.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("_rank", rank).where(f"_rank <= {count:d}").drop("_rank")

@@ -38,13 +38,14 @@ def send_over_http(request: Request, timeout: float) -> tuple[int | None, str |
         return None, None
 
 
-def _envelope(call: dict) -> dict | None:
-    """The JSON object that a call returned, if the call is usable."""
+def _is_final(status: int | None, body: str | None) -> bool:
+    """Whether another try is pointless: the reply is usable, or the request itself was refused."""
+    if status != 200:
+        return status in range(400, 500) and status != 429
     try:
-        envelope = json.loads(call["body"]) if call["http_status"] == 200 else None
+        return isinstance(json.loads(body), dict)
     except ValueError:
-        return None
-    return envelope if isinstance(envelope, dict) else None
+        return False
 
 
 @dataclass(frozen=True)
@@ -65,29 +66,18 @@ class ServiceClient:
     token: Callable[[], str] = token_from_environment
     send: Callable[[Request, float], tuple[int | None, str | None]] = send_over_http
 
-    def scan(self, scan: dict, options: ExtractOptions) -> Iterator[dict]:
-        """Page through a sector, after the ``pages_before`` that it has read already."""
-        page, records = scan["pages_before"], scan["records_before"]
-        while True:
-            page += 1
-            asked = {
-                "sector": scan["sector"],
-                "page": page,
-                "results_per_page": options.page_size,
-                "data_version": options.data_version,
-                "access_type": options.access_type,
-            }
-            request = Request(f"{self.base_url}/search?{urlencode(asked)}")
-            calls = self._call(request, self.search_timeout, self.search_pause)
-            yield from ({"run_id": scan["run_id"], **asked, **call} for call in calls)
-
-            envelope = _envelope(calls[-1]) or {}
-            results, total = envelope.get("results"), envelope.get(options.total_field)
-            if not (results and isinstance(results, list) and isinstance(total, int)):
-                return
-            records += len(results)
-            if records >= min(total, options.record_cap):
-                return
+    def search(self, page: dict, options: ExtractOptions) -> Iterator[dict]:
+        """Get one page of a sector's factors."""
+        asked = {
+            "sector": page["sector"],
+            "page": page["page"],
+            "results_per_page": options.page_size,
+            "data_version": options.data_version,
+            "access_type": options.access_type,
+        }
+        request = Request(f"{self.base_url}/search?{urlencode(asked)}")
+        for call in self._call(request, self.search_timeout, self.search_pause):
+            yield {"run_id": page["run_id"], **asked, **call}
 
     def estimate(self, chunk: dict) -> Iterator[dict]:
         """Post one chunk of estimate requests."""
@@ -99,15 +89,12 @@ class ServiceClient:
         for call in self._call(request, self.estimate_timeout, self.estimate_pause):
             yield {"run_id": chunk["run_id"], "chunk_no": chunk["chunk_no"], **call}
 
-    def _call(self, request: Request, timeout: float, pause: float) -> list[dict]:
+    def _call(self, request: Request, timeout: float, pause: float) -> Iterator[dict]:
         request.add_unredirected_header("Authorization", f"Bearer {self.token()}")
-        calls = []
         for attempt in range(self.tries):
             sent_at = datetime.now(UTC)
             status, body = self.send(request, timeout)
-            calls.append({"http_status": status, "body": body, "fetched_at": sent_at})
+            yield {"http_status": status, "body": body, "fetched_at": sent_at}
             time.sleep(pause * self.callers * 2**attempt)
-            is_our_fault = status in range(400, 500) and status != 429
-            if is_our_fault or _envelope(calls[-1]) is not None:
-                break
-        return calls
+            if _is_final(status, body):
+                return

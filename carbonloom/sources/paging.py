@@ -93,6 +93,30 @@ def summarise_scans(pages: DataFrame) -> DataFrame:
     )
 
 
+def scans_going_on(pages: DataFrame) -> DataFrame:
+    """The progress of the scans that read every page asked for and still have not stopped."""
+    scans = aggregate(
+        pages,
+        SCAN,
+        "every(is_read AND stop_reason IS NULL) AS goes_on",
+        "max(page) AS pages_read",
+        "max(total_so_far) AS records",
+        "max_by(total_results, page) AS total_results",
+    )
+    return scans.where("goes_on").selectExpr("*", "string(NULL) AS stop_reason")
+
+
+def next_pages(scans: DataFrame, options: ExtractOptions, growth: int = 16) -> DataFrame:
+    """The pages that ``scans_going_on`` should ask for next, going by their reported totals.
+
+    A total may be far too high, so a scan grows to at most ``growth`` times its length at once.
+    """
+    missing = f"least(total_results, {options.record_cap:d}) - records"
+    needed = f"pages_read + ceil(({missing}) / {options.page_size:d})"
+    last = f"least({needed}, {growth:d}L * pages_read)"
+    return scans.selectExpr(*SCAN, f"explode(sequence(pages_read + 1, int({last}))) AS page")
+
+
 class PagedSearch:
     """Search replies as a source of pages and records, for the given sectors and options."""
 

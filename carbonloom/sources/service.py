@@ -17,12 +17,13 @@ from pyspark.sql.types import StructType
 
 import carbonloom.settings
 import carbonloom.sources.client
+from carbonloom.operators.keys import union_all
 from carbonloom.runtime import materialize
 from carbonloom.settings import ExtractOptions
 from carbonloom.sources.client import ServiceClient
 from carbonloom.sources.dataset import SCHEMAS, Dataset
-from carbonloom.sources.paging import with_progress
-from carbonloom.sources.replies import ESTIMATE, SEARCH, Endpoint
+from carbonloom.sources.paging import SCAN, next_pages, scans_going_on, walk_pages, with_progress
+from carbonloom.sources.replies import ESTIMATE, SEARCH, Endpoint, summarise_calls
 
 # The only modules that run on executors travel with the tasks, so executors need no installation.
 cloudpickle.register_pickle_by_value(carbonloom.settings)
@@ -76,8 +77,19 @@ class LiveService:
     def search(
         self, sectors: DataFrame, options: ExtractOptions, progress: DataFrame | None = None
     ) -> DataFrame:
+        """Fetch in waves, each shared out page by page, so that no task gets a whole sector."""
         scans = with_progress(sectors.selectExpr(f"{self.run_id:d}L AS run_id", "sector"), progress)
-        return self._call_for_each(scans, partial(self.client.scan, options=options), SEARCH)
+        wanted = scans.selectExpr(*SCAN, "pages_before + 1 AS page")
+        get_page = partial(self.client.search, options=options)
+        waves = []
+        while True:
+            waves.append(self._call_for_each(wanted, get_page, SEARCH))
+            summaries = summarise_calls(waves[-1], options)
+            pages = walk_pages(summaries, sectors, options.record_cap, progress)
+            progress = materialize(scans_going_on(pages))
+            if progress.isEmpty():
+                return union_all(waves)
+            wanted = next_pages(progress, options)
 
     def estimate(self, chunks: DataFrame) -> DataFrame:
         bodies = chunks.select(*ESTIMATE.request, "request_body")

@@ -9,13 +9,21 @@ def token():
     return "not-a-real-token"
 
 
+def _search(sector, page):
+    """Two factors to a page. A sector has three of them, unless its name says otherwise."""
+    if sector == "Down":
+        return 500, "{}"
+    ids = [f"{sector}-{n}" for n in range(1, 42 if sector == "Large" else 4)]
+    results = [{"id": id, "activity_id": id, "unit_type": "Energy"} for id in ids]
+    total = 10**12 if sector == "Boastful" else len(ids)
+    return 200, json.dumps({"total_results": total, "results": results[2 * page - 2 : 2 * page]})
+
+
 def send(request, timeout):
-    """Every sector has three factors on two pages. A large chunk gets no estimate for the third."""
+    """In a chunk of more than two requests, each sector's third factor gets no estimate."""
     if request.data is None:
         asked = parse_qs(urlsplit(request.full_url).query)
-        ids = [f"{asked['sector'][0]}-{n}" for n in {"1": [1, 2], "2": [3]}[asked["page"][0]]]
-        results = [{"id": id, "activity_id": id, "unit_type": "Energy"} for id in ids]
-        return 200, json.dumps({"total_results": 3, "results": results})
+        return _search(asked["sector"][0], int(asked["page"][0]))
     ids = [item["emission_factor"]["activity_id"] for item in json.loads(request.data)]
     answered = [id for id in ids if len(ids) < 3 or not id.endswith("3")]
     return 200, json.dumps({"results": [{"emission_factor": {"id": id}} for id in answered]})

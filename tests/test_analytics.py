@@ -83,6 +83,7 @@ def test_audit_sample_is_repeatable_and_weighted(spark, data_dir):
         assert (len(weights), sum(weights)) == (min(size, 20), pytest.approx(size))
     assert rows_of(sample_for_audit(facts.repartition(3))) == sample
     assert rows_of(sample_for_audit(facts, seed=1)) != sample
+    assert sample_for_audit(facts, size=1001).count() == sum(min(n, 1001) for n in sizes.values())
 
 
 def test_sector_model_beats_the_most_common_sector(spark, data_dir):

@@ -16,12 +16,16 @@ from carbonloom.sources import client
 from carbonloom.sources.client import ServiceClient
 from carbonloom.sources.dataset import Dataset
 from carbonloom.sources.lookups import list_sectors
+from carbonloom.sources.paging import PagedSearch
 from carbonloom.sources.service import LiveService
 from tests import fake_service
-from tests.builders import page, rows_of
+from tests.builders import frame, page, rows_of
 
 URL = "https://service.invalid/v1"
-SCAN = {"run_id": 1, "sector": "Farming/Fishing", "pages_before": 0, "records_before": 0}
+PAGE = {"run_id": 1, "sector": "Farming/Fishing", "page": 2}
+FAKE = ServiceClient(
+    URL, search_pause=0, estimate_pause=0, token=fake_service.token, send=fake_service.send
+)
 
 cloudpickle.register_pickle_by_value(fake_service)
 
@@ -48,11 +52,10 @@ def pauses(monkeypatch):
 
 
 def test_search_sends_token_and_parameters_and_pauses(pauses):
-    script = Script(page(50, 120), page(50, 120), page(20, 120))
-    calls = list(ServiceClient(URL, callers=1, send=script).scan(SCAN, DEFAULT_OPTIONS))
-    assert [call["page"] for call in calls] == [1, 2, 3]
-    assert pauses == [0.2] * 3
-    request, timeout = script.sent[1]
+    script = Script(page(50, 120))
+    [call] = ServiceClient(URL, callers=1, send=script).search(PAGE, DEFAULT_OPTIONS)
+    assert (call["http_status"], pauses) == (200, [0.2])
+    [(request, timeout)] = script.sent
     assert (request.get_method(), timeout) == ("GET", 30)
     assert request.get_header("Authorization") == f"Bearer {fake_service.token()}"
     assert urlsplit(request.full_url).path == "/v1/search"
@@ -66,25 +69,12 @@ def test_search_sends_token_and_parameters_and_pauses(pauses):
 
 
 @pytest.mark.parametrize(
-    "answers, pages",
-    [
-        ([page(50, None)], [1]),
-        ([page(50, 120), page(0, 120)], [1, 2]),
-        ([page(50, 120), page(50, 120)], [1, 2]),
-        ([(429, "{}"), (200, "{cut"), page(1, 1)], [1, 1, 1]),
-        ([(None, None)] * 3, [1, 1, 1]),
-        ([(401, "{}")], [1]),
-    ],
+    "answers", [[(429, "{}"), (200, "{cut"), (200, "{}")], [(None, None)] * 3, [(401, "{}")]]
 )
-def test_scan_makes_no_needless_call(pauses, answers, pages):
-    service = ServiceClient(URL, send=Script(*answers))
-    assert [call["page"] for call in service.scan(SCAN, ExtractOptions(record_cap=60))] == pages
-
-
-def test_scan_resumes_after_the_pages_already_read(pauses):
-    halted = {**SCAN, "pages_before": 2, "records_before": 100}
-    calls = ServiceClient(URL, send=Script(page(20, 120))).scan(halted, DEFAULT_OPTIONS)
-    assert [call["page"] for call in calls] == [3]
+def test_only_calls_that_may_yet_succeed_are_tried_again(pauses, answers):
+    calls = ServiceClient(URL, callers=1, send=Script(*answers)).search(PAGE, DEFAULT_OPTIONS)
+    assert [(call["http_status"], call["body"]) for call in calls] == answers
+    assert pauses == [0.2, 0.4, 0.8][: len(answers)]
 
 
 def test_callers_share_the_rate_limit(pauses):
@@ -112,17 +102,34 @@ def test_network_errors_become_records(monkeypatch, error, expected):
     assert client.send_over_http(Request(URL), 1) == expected
 
 
-def test_live_run_lands_is_archived_and_can_catch_up(spark, warehouse, countries, tmp_path):
-    fake = ServiceClient(
-        URL, search_pause=0, estimate_pause=0, token=fake_service.token, send=fake_service.send
+def test_waves_fetch_what_each_scan_needs_and_no_page_twice(spark):
+    sectors = list_sectors(spark, ["Energy", "Large", "Boastful", "Down", "Halted", "Done"])
+    progress = frame(
+        spark,
+        "run_id bigint, sector string, pages_read int, records bigint, stop_reason string",
+        [(1, "Halted", 1, 2, "failed"), (1, "Done", 2, 3, "total")],
     )
+    options = ExtractOptions(page_size=2)
+    calls = LiveService(FAKE, run_id=1).search(sectors, options, progress)
+    made = dict(rows_of(calls.groupBy("sector").count()))
+    assert made == {"Energy": 2, "Large": 21, "Boastful": 16, "Down": 3, "Halted": 1}
+    assert rows_of(PagedSearch(calls, sectors, options, progress).scans().drop("run_id")) == [
+        ("Boastful", 3, 3, "empty"),
+        ("Down", 0, 0, "failed"),
+        ("Energy", 2, 3, "total"),
+        ("Halted", 2, 3, "total"),
+        ("Large", 21, 41, "total"),
+    ]
+
+
+def test_live_run_lands_is_archived_and_can_catch_up(spark, warehouse, countries, tmp_path):
     archive = str(tmp_path / "archive")
     sectors = list_sectors(spark, ["Energy", "Water"])
-    runs = run_extract(warehouse, LiveService(fake, 7, archive), sectors)
+    runs = run_extract(warehouse, LiveService(FAKE, 7, archive), sectors)
     assert rows_of(runs) == [(7, "complete", 6, 6, 6, 4, 0)]
 
     run_transform(warehouse, countries)
-    assert rows_of(run_catch_up(warehouse, LiveService(fake, 8, archive))) == [(8, 2, False)]
+    assert rows_of(run_catch_up(warehouse, LiveService(FAKE, 8, archive))) == [(8, 2, False)]
     saved = Dataset(spark, archive)
     assert saved.search_responses.count() == 4
     assert [run for _, run in rows_of(saved.estimate_responses, "call_id", "run_id")] == [7, 8]
