@@ -30,7 +30,7 @@ def apply_corrections(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
         WHEN stored <=> {content} THEN 'unchanged'
         ELSE 'updated'
     END"""
-    with shredded(documents, FACTORS) as rows:
+    with shredded(warehouse.spark, documents, FACTORS) as rows:
         quarantine(warehouse, FACTORS, rows)
         offered = first_valid(rows, [F.desc("fetched_at"), F.desc("bronze_id")])
         decided = materialize(

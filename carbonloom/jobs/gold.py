@@ -10,7 +10,7 @@ from carbonloom.operators.keys import join_nullsafe
 from carbonloom.operators.ordering import number_keys
 from carbonloom.plans.feeds import ESTIMATES, FACTORS
 from carbonloom.plans.star import lineage, match_estimates, sector_members, year_members
-from carbonloom.runtime import cached, run_together
+from carbonloom.runtime import run_together, staged
 from carbonloom.settings import SOURCE_SYSTEM_CODE
 from carbonloom.warehouse.catalog import Warehouse, audit_times
 from carbonloom.warehouse.tables import (
@@ -27,13 +27,11 @@ from carbonloom.warehouse.tables import (
 
 def _append_with_ids(warehouse: Warehouse, table: Table, id_column: str, new: DataFrame) -> None:
     """Append rows under the next free surrogate ids, without gaps."""
-    next_id = f"{warehouse.highest(table, id_column)} + row_no"
-    with cached(new):
-        row_count = new.count()
-        if not row_count:
-            return
-        numbered = number_keys(new, table.key[0], warehouse.bucket_count(table), row_count)
-        warehouse.append(table, numbered.selectExpr("*", f"{next_id} AS {id_column}"))
+    with staged(warehouse.spark, new) as rows:
+        if row_count := rows.count():
+            numbered = number_keys(rows, table.key[0], warehouse.bucket_count(table), row_count)
+            next_id = f"{warehouse.highest(table, id_column)} + row_no"
+            warehouse.append(table, numbered.selectExpr("*", f"{next_id} AS {id_column}"))
 
 
 def _members(warehouse: Warehouse, dimension: Table) -> DataFrame:

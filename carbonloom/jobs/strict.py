@@ -25,7 +25,7 @@ def load_strictly(warehouse: Warehouse, feed: Feed, documents: DataFrame) -> Dat
     """
     at = datetime.now(UTC)
     warehouse.create(SILVER[feed])
-    with shredded(documents, feed) as rows:
+    with shredded(warehouse.spark, documents, feed) as rows:
         dated = rows.selectExpr("*", _LOAD_DATE)
         verdicts = materialize(
             aggregate(

@@ -5,28 +5,29 @@ from contextlib import AbstractContextManager
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonloom.plans.feeds import FACTORS, FEEDS, IS_VALID, Feed, shred
 from carbonloom.plans.silver import first_valid, name_regions, region_codes
-from carbonloom.runtime import cached, run_together
+from carbonloom.runtime import run_together, staged
 from carbonloom.warehouse.catalog import Warehouse, audit_times
 from carbonloom.warehouse.tables import BRONZE, QUARANTINE, REGIONS, SILVER, TRANSFORMED_LOADS
 
 
-def shredded(documents: DataFrame, feed: Feed) -> AbstractContextManager[DataFrame]:
+def shredded(
+    spark: SparkSession, documents: DataFrame, feed: Feed
+) -> AbstractContextManager[DataFrame]:
     """Parse a batch once for all the tables it feeds. Only invalid rows keep their ``raw_data``."""
-    return cached(
-        shred(documents, feed).selectExpr(
-            "bronze_id",
-            "fetched_at",
-            "status",
-            "bad_fields",
-            *feed.columns,
-            f"if({IS_VALID}, NULL, raw_data) AS raw_data",
-        )
+    rows = shred(documents, feed).selectExpr(
+        "bronze_id",
+        "fetched_at",
+        "status",
+        "bad_fields",
+        *feed.columns,
+        f"if({IS_VALID}, NULL, raw_data) AS raw_data",
     )
+    return staged(spark, rows)
 
 
 def quarantine(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> None:
@@ -53,11 +54,9 @@ def merge_rows(
 ) -> None:
     """Store the first valid row of every id that silver lacks, and quarantine the invalid rows.
 
-    ``rows`` come from ``shredded``. Factor rows also extend the regions if ``countries`` is given.
+    Factor rows also extend the regions if ``countries`` is given.
     """
     warehouse.create(SILVER[feed])
-    # Fills the cache, so that the writes below do not each parse the batch on idle executors.
-    rows.count()
     offered = first_valid(rows).withColumns(audit_times(at))
     steps = [
         partial(warehouse.insert_absent, SILVER[feed], offered),
@@ -79,7 +78,7 @@ def load_silver(
     warehouse.create(*(SILVER[feed] for feed in batch))
 
     def load(feed: Feed) -> None:
-        with shredded(batch[feed], feed) as rows:
+        with shredded(warehouse.spark, batch[feed], feed) as rows:
             merge_rows(warehouse, feed, rows, countries, at)
 
     run_together(warehouse.spark, *(partial(load, feed) for feed in batch))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonloom.operators.keys import aggregate, join_nullsafe
-from carbonloom.runtime import cached, materialize
+from carbonloom.runtime import materialize, staged
 
 # Up to this many rows in all, one task is done sooner than the blocks can be planned.
 FEW_ROWS = 20_000
@@ -101,9 +101,9 @@ def value_runs(df: DataFrame, key: str, time: str, tiebreak: str, value: str) ->
     """
     piece = [key, "_block"]
     by_time = _over(piece, [time, tiebreak])
-    with cached(df.select(key, time, tiebreak, value)) as sampled_and_read:
+    with staged(df.sparkSession, df.select(key, time, tiebreak, value)) as narrow:
         rows = (
-            _in_ranges(sampled_and_read, [key, time, tiebreak])
+            _in_ranges(narrow, [key, time, tiebreak])
             .selectExpr("*", f"int(NOT {value} <=> lag({value}) {by_time}) AS _new")
             .selectExpr("*", f"sum(_new) {_over(piece, [time, tiebreak], _SO_FAR)} AS _run")
         )

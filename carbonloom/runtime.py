@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,15 +24,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _hadoop_path(context: SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system that holds ``path``, be it HDFS, an object store or a disk, and the path."""
+    located = context._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(context._jsc.hadoopConfiguration()), located
+
+
 def make_folder(context: SparkContext, parent: str, label: str, temporary: bool = False) -> str:
     """Make a new, uniquely named folder. A ``temporary`` one goes when the application exits."""
-    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-    path = context._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
-    file_system.mkdirs(path)
+    file_system, folder = _hadoop_path(context, f"{parent}/{label}-{uuid.uuid4().hex}")
+    file_system.mkdirs(folder)
     if temporary:
-        file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+        file_system.deleteOnExit(folder)
+    return file_system.makeQualified(folder).toString()
 
 
 @cache
@@ -44,15 +49,29 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_root(spark.sparkContext, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
+def _write_and_read(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table in shared storage, and read on from there.
 
     The result has no lineage and survives lost executors. Its readers scan only the columns they
     need, and Spark knows its true size when it decides whether to broadcast it.
     """
-    path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write_and_read(df, scratch_path(df.sparkSession, "table"), df.sparkSession)
+
+
+@contextmanager
+def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that endless jobs leave nothing behind."""
+    path = scratch_path(spark, "stage")
+    try:
+        yield _write_and_read(df, path, spark)
+    finally:
+        file_system, made_here = _hadoop_path(spark.sparkContext, path)
+        file_system.delete(made_here, True)
 
 
 def own_commit() -> dict[str, str]:
@@ -64,16 +83,6 @@ def own_commit() -> dict[str, str]:
     return {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the length of a block; lost parts are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def spread(scan: DataFrame, row_id: str) -> DataFrame:
     """Share out a file scan that has too few splits to keep half of the cores parsing.
 

@@ -16,7 +16,7 @@ from carbonloom.jobs.refresh import refresh_charts
 from carbonloom.jobs.transform import load_silver, merge_rows, shredded
 from carbonloom.operators.keys import union_all
 from carbonloom.plans.feeds import ESTIMATES, FACTORS, IS_VALID
-from carbonloom.runtime import cached, run_together
+from carbonloom.runtime import run_together, staged
 from carbonloom.settings import SOURCE_SYSTEM_CODE
 from carbonloom.sources.replies import ESTIMATE, first_replies, summarise_calls
 from carbonloom.warehouse import tables
@@ -41,7 +41,7 @@ def land_replies(warehouse: Warehouse, calls: DataFrame) -> DataStreamWriter:
         warehouse.append(tables.ANSWERED_CHUNKS, new)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        with cached(summarise_calls(batch)) as summaries:
+        with staged(warehouse.spark, summarise_calls(batch)) as summaries:
             steps = (partial(step, batch, summaries) for step in (set_aside, land))
             run_together(warehouse.spark, *steps)
 
@@ -64,7 +64,7 @@ def route_estimates(warehouse: Warehouse, estimates: DataFrame) -> DataStreamWri
     warehouse.create(silver, duplicates, tables.QUARANTINE[ESTIMATES])
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        with shredded(batch, ESTIMATES) as rows:
+        with shredded(warehouse.spark, batch, ESTIMATES) as rows:
             merge_rows(warehouse, ESTIMATES, rows)
             # Older files hold only lower ids, so their statistics let the scans skip them.
             is_recent = F.col("bronze_id") >= rows.agg(F.min("bronze_id")).first()[0]
