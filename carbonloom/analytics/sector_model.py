@@ -71,7 +71,8 @@ def suggest_sectors(factors: DataFrame, sectors: DataFrame) -> DataFrame:
     untrained = F.when(has_examples, sectors.selectExpr("min(sector)").scalar())
     return (
         join_nullsafe(rows.withColumnRenamed("fold", "model"), best, ["name", "model"], "left")
-        .join(common, "model", "left")
+        # One row per fold.
+        .join(F.broadcast(common), "model", "left")
         .withColumn("predicted_sector", F.coalesce("best", "common", untrained))
         .select("factor_id", "sector", "labelled", "predicted_sector")
     )

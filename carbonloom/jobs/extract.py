@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from carbonloom.jobs.landing import land_estimates, land_pages, read_load
 from carbonloom.operators.documents import read_fields
-from carbonloom.operators.keys import aggregate
+from carbonloom.operators.keys import aggregate, join_nullsafe
 from carbonloom.plans.feeds import ESTIMATES, FACTORS
 from carbonloom.plans.requests import LACKS_ACTIVITY, REQUEST_KEYS, chunk_requests, waiting_requests
 from carbonloom.runtime import materialize
@@ -55,7 +55,8 @@ def extract_estimates(
     calls = service.estimate(chunks)
     replies = materialize(answer_chunks(chunks.drop("request_body"), calls))
     unanswered = replies.where("call_id IS NULL").select("run_id").distinct()
-    land_estimates(warehouse, calls, replies.join(unanswered, "run_id", "left_anti"), load_id)
+    complete = join_nullsafe(replies, unanswered, ["run_id"], "left_anti")
+    land_estimates(warehouse, calls, complete, load_id)
     return aggregate(
         replies,
         ["run_id"],

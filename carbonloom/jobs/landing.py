@@ -57,8 +57,9 @@ def _numbered_results(
 ) -> DataFrame:
     """The documents in ``replies`` with the next free ids, which follow from the replies' sizes."""
     sizes = replies.select(*order, endpoint.call_id, "records")
-    documents = reply_documents(calls, running_totals(sizes, "records", order), endpoint)
-    before = f"{_highest_id(warehouse, endpoint.feed)} + running_total - records"
+    placed = running_totals(sizes, {"records": "records"}, order)
+    documents = reply_documents(calls, placed, endpoint)
+    before = f"{_highest_id(warehouse, endpoint.feed)} + records_so_far - records"
     return documents.selectExpr(
         "*", f"{before} + pos + 1 AS bronze_id", f"{endpoint.call_id} AS origin_id"
     )

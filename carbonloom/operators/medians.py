@@ -14,8 +14,8 @@ def exact_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     Spark's own ``median`` holds all distinct values of a group in the memory of one task. This
     counts the distinct values, ranks them across tasks, and keeps the one or two in the middle.
     """
-    counts = aggregate(df.where(f"{value} IS NOT NULL"), [*keys, value], "count(*) AS _copies")
-    middle = running_totals(counts, "_copies", [value], keys).where(
-        "2 * running_total >= group_total AND 2 * (running_total - _copies) <= group_total"
+    counts = aggregate(df.where(f"{value} IS NOT NULL"), [*keys, value], "count(*) AS copies")
+    middle = running_totals(counts, {"rows": "copies"}, [value], keys).where(
+        "2 * rows_so_far >= rows_in_all AND 2 * (rows_so_far - copies) <= rows_in_all"
     )
-    return aggregate(middle, keys, f"avg({value}) AS median", "max(group_total) AS value_count")
+    return aggregate(middle, keys, f"avg({value}) AS median", "max(rows_in_all) AS value_count")

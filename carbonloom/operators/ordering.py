@@ -4,7 +4,7 @@ A plain window sorts a whole group in one task. Here the rows are cut into block
 inside each block, and one summary row per block carries the result across the cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from carbonloom.operators.keys import aggregate, join_nullsafe
 from carbonloom.runtime import materialize, staged
 
 # Up to this many rows in all, one task is done sooner than the blocks can be planned.
-FEW_ROWS = 20_000
+FEW_ROWS = 5_000
 
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
@@ -32,65 +32,68 @@ def _in_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.repartitionByRange(*columns).withColumn("_block", F.spark_partition_id())
 
 
-def _accumulate(
-    blocks: DataFrame, amount: str, order: Sequence[str], within: Sequence[str]
+def _windowed(
+    df: DataFrame, amounts: Mapping[str, str], order: Sequence[str], within: Sequence[str]
 ) -> DataFrame:
-    """Replace ``_block`` by ``running_total`` and ``group_total``."""
-    piece = [*within, "_block"]
-    # Only groups that cross a cut are kept: at most two rows per block, so safe to broadcast.
-    carried = (
-        aggregate(blocks, piece, f"sum({amount}) AS _sum")
-        .selectExpr(
-            *piece,
-            f"sum(_sum) {_over(within, ['_block'], _SO_FAR)} - _sum AS _before",
-            f"sum(_sum) {_over(within)} - _sum AS _elsewhere",
-            f"count(*) {_over(within)} AS _pieces",
-        )
-        .where("_pieces > 1")
-    )
-    inside = blocks.selectExpr(
+    """Running totals with each group in one task."""
+    so_far, in_all = _over(within, order, _SO_FAR), _over(within)
+    return df.selectExpr(
         "*",
-        f"sum({amount}) {_over(piece, order, _SO_FAR)} AS _so_far",
-        f"sum({amount}) {_over(piece)} AS _here",
+        *(f"sum({amount}) {so_far} AS {name}_so_far" for name, amount in amounts.items()),
+        *(f"sum({amount}) {in_all} AS {name}_in_all" for name, amount in amounts.items()),
     )
+
+
+def _across_blocks(
+    blocks: DataFrame, amounts: Mapping[str, str], order: Sequence[str], within: Sequence[str]
+) -> DataFrame:
+    """Running totals inside each ``_block``, raised by what the group has in its other blocks."""
+    piece = [*within, "_block"]
+    sums = aggregate(blocks, piece, *(f"sum({amounts[name]}) AS _{name}" for name in amounts))
+    per_block = {"_pieces": "1"} | {f"_{name}": f"_{name}" for name in amounts}
+    # Only groups that cross a cut are kept: at most two rows per block, so safe to broadcast.
+    carried = _windowed(sums, per_block, ["_block"], within).where("_pieces_in_all > 1")
+    # Hashing the few block numbers would pile several blocks on one task and leave others idle.
+    inside = _windowed(blocks.repartitionByRange("_block"), amounts, order, piece)
     return join_nullsafe(inside, F.broadcast(carried), piece, "left").selectExpr(
         *(name for name in blocks.columns if name != "_block"),
-        "_so_far + coalesce(_before, 0) AS running_total",
-        "_here + coalesce(_elsewhere, 0) AS group_total",
+        *(
+            f"{name}_{total} + coalesce(_{name}_{total} - _{name}, 0) AS {name}_{total}"
+            for total in ("so_far", "in_all")
+            for name in amounts
+        ),
     )
 
 
 def running_totals(
-    df: DataFrame, amount: str, order: Sequence[str], within: Sequence[str] = ()
+    df: DataFrame, amounts: Mapping[str, str], order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``running_total`` and ``group_total`` of a non-null ``amount``, per group ``within``."""
+    """Add ``<name>_so_far`` and ``<name>_in_all`` of each non-null amount, per group ``within``."""
     rows = materialize(df)
-    if rows.count() > FEW_ROWS:
-        return _accumulate(materialize(_in_ranges(rows, [*within, *order])), amount, order, within)
-    return rows.selectExpr(
-        "*",
-        f"sum({amount}) {_over(within, order, _SO_FAR)} AS running_total",
-        f"sum({amount}) {_over(within)} AS group_total",
-    )
+    if rows.count() <= FEW_ROWS:
+        return _windowed(rows, amounts, order, within)
+    return _across_blocks(materialize(_in_ranges(rows, [*within, *order])), amounts, order, within)
+
+
+def _as_row_numbers(counted: DataFrame) -> DataFrame:
+    return counted.drop("rows_in_all").withColumnRenamed("rows_so_far", "row_no")
 
 
 def number_rows(df: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``row_no``: 1, 2, 3 and so on in ``order``, per group ``within``."""
-    numbered = running_totals(df, "1", order, within)
-    return numbered.drop("group_total").withColumnRenamed("running_total", "row_no")
+    return _as_row_numbers(running_totals(df, {"rows": "1"}, order, within))
 
 
 def number_keys(df: DataFrame, key: str, blocks: int, row_count: int) -> DataFrame:
     """Add a gapless, repeatable ``row_no`` to ``row_count`` rows, in the hash order of ``key``.
 
-    Hashing needs neither a sample nor a written copy. The blocks are the buckets of a table that is
-    bucketed ``blocks`` ways by ``key``, so writing the result there makes one file per bucket.
+    The blocks are the buckets of a table that is bucketed ``blocks`` ways by the unique ``key``, so
+    writing the result there makes one file per bucket.
     """
-    block = f"pmod(hash({key}), {blocks:d})"
+    hashed = df.selectExpr("*", f"pmod(hash({key}), {blocks:d}) AS _block")
     if row_count <= FEW_ROWS:
-        return df.selectExpr("*", f"bigint(row_number() {_over([], [block, key])}) AS row_no")
-    numbered = _accumulate(df.selectExpr("*", f"{block} AS _block"), "1", [key], ())
-    return numbered.drop("group_total").withColumnRenamed("running_total", "row_no")
+        return _as_row_numbers(_windowed(hashed, {"rows": "1"}, ["_block", key], ())).drop("_block")
+    return _as_row_numbers(_across_blocks(hashed, {"rows": "1"}, [key], ()))
 
 
 def value_runs(df: DataFrame, key: str, time: str, tiebreak: str, value: str) -> DataFrame:

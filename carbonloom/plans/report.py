@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carbonloom.functions.measures import MEAN_CO2E, MEAN_FACTOR, MERGED_TOTALS, TOTALS
-from carbonloom.operators.keys import aggregate
+from carbonloom.operators.keys import aggregate, join_nullsafe
 from carbonloom.settings import DEFAULT_SELECTION, Selection
 
 CHART_KEYS = ["sector_name", "year", "country_name"]
@@ -69,8 +69,9 @@ def list_options(report: DataFrame) -> DataFrame:
 
 
 def _choices(selections: DataFrame) -> DataFrame:
+    """One row per chosen country. A choice with a null in it can match nothing."""
     each_country = selections.selectExpr("*", "explode(country_names) AS country_name")
-    return each_country.drop("country_names")
+    return each_country.drop("country_names").dropna(subset=CHART_KEYS)
 
 
 def chart_selections(report: DataFrame, selections: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def chart_selections(report: DataFrame, selections: DataFrame) -> DataFrame:
 
     Each bar is computed once, however many viewers chose it, so a choice meets at most one row.
     """
-    matched = _choices(selections).join(chart_bars(report, CHART_KEYS), CHART_KEYS)
+    matched = join_nullsafe(_choices(selections), chart_bars(report, CHART_KEYS), CHART_KEYS)
     bars = matched.dropDuplicates(["selection_id", "country_name"])
     return (
         selections.select("selection_id")
@@ -93,7 +94,7 @@ def chart_selections(report: DataFrame, selections: DataFrame) -> DataFrame:
 def find_unserved(facts: DataFrame, selections: DataFrame) -> DataFrame:
     """The sectors, years and countries that viewers chose but no fact has, and how often."""
     wanted = aggregate(
-        _choices(selections).dropna(subset=CHART_KEYS),
+        _choices(selections),
         CHART_KEYS,
         "count(DISTINCT selection_id) AS selections",
         "max(chosen_at) AS last_chosen",

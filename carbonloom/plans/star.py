@@ -7,6 +7,7 @@ broadcasts a side whose measured size allows it, and otherwise shuffles and spli
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carbonloom.operators.keys import join_nullsafe
 from carbonloom.settings import SOURCE_SYSTEM_CODE
 
 FACT_COLUMNS = [
@@ -57,13 +58,14 @@ def _look_up(
     catalog = factors.selectExpr(
         "factor_id", "name AS emission_factor_name", "sector AS sector_name", "1 AS _has_factor"
     )
-    return (
+    rows = (
         estimates.drop("emission_factor_name")
         .withColumnRenamed("region", "region_code")
         .join(catalog, "factor_id", "left")
-        .join(regions.selectExpr("*", "1 AS _has_region"), "region_code", "left")
-        .join(years.selectExpr("*", "1 AS _has_year"), "year", "left")
     )
+    # Neither lookup has a null key, so a null region or year still matches nothing.
+    rows = join_nullsafe(rows, regions.selectExpr("*", "1 AS _has_region"), ["region_code"], "left")
+    return join_nullsafe(rows, years.selectExpr("*", "1 AS _has_year"), ["year"], "left")
 
 
 def match_estimates(

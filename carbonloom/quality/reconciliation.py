@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from carbonloom.operators.keys import aggregate
+from carbonloom.operators.keys import aggregate, join_nullsafe
 from carbonloom.plans.feeds import IS_VALID
 from carbonloom.plans.requests import IS_ENERGY
 from carbonloom.plans.silver import country_code, first_valid, region_codes
@@ -70,10 +70,9 @@ def trace_facts(factor_rows: DataFrame, estimate_rows: DataFrame) -> DataFrame:
 def measure_coverage(estimates: DataFrame, factors: DataFrame, regions: DataFrame) -> DataFrame:
     """By country and sector: factors, and those that can have, have and report an estimate."""
     outcomes = estimate_outcomes(estimates, factors, regions).select("factor_id", "outcome")
+    catalog = factors.join(outcomes, "factor_id", "left").withColumnRenamed("region", "region_code")
     counts = aggregate(
-        factors.join(outcomes, "factor_id", "left")
-        .withColumnRenamed("region", "region_code")
-        .join(regions, "region_code", "left"),
+        join_nullsafe(catalog, regions, ["region_code"], "left"),
         ["country_name", "sector"],
         "count(*) AS factors",
         f"count_if({IS_ENERGY}) AS energy_factors",

@@ -10,7 +10,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonloom.operators.keys import aggregate
+from carbonloom.operators.keys import aggregate, join_nullsafe
+from carbonloom.operators.ordering import running_totals
 from carbonloom.runtime import materialize
 from carbonloom.settings import DEFAULT_OPTIONS, ExtractOptions
 from carbonloom.sources.replies import SEARCH, first_replies, reply_documents, summarise_calls
@@ -42,7 +43,7 @@ def with_progress(rows: DataFrame, progress: DataFrame | None) -> DataFrame:
         "stop_reason <> 'failed' AS _finished",
     )
     return (
-        rows.join(before, SCAN, "left")
+        join_nullsafe(rows, before, SCAN, "left")
         .where("_finished IS NOT TRUE")
         .drop("_finished")
         .fillna(0, ["pages_before", "records_before"])
@@ -58,26 +59,28 @@ def walk_pages(
     scans go on from where it says they halted.
     """
     pages = with_progress(first_replies(summaries, SEARCH).join(sectors, "sector"), progress)
-    # No scan reads more pages than the cap allows records, which bounds the rows in one window.
-    in_scan = f"PARTITION BY run_id, sector, (page - 1L) DIV {record_cap:d} ORDER BY page"
-    so_far = f"OVER ({in_scan} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-    earlier = f"OVER ({in_scan} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     answered = "response_id IS NOT NULL AND page > pages_before"
+    amounts = {"pages": f"int({answered})", "records": f"if({answered}, records, 0)"}
     stop_reason = f"""CASE
-        WHEN NOT _no_gap THEN NULL
+        WHEN NOT no_gap THEN NULL
         WHEN total_so_far >= {record_cap:d} THEN 'cap'
         WHEN total_so_far >= coalesce(total_results, 0) THEN 'total'
         WHEN records = 0 THEN 'empty'
     END"""
-    return (
-        pages.selectExpr(
-            "*",
-            f"{answered} AND page = pages_before + count_if({answered}) {so_far} AS _no_gap",
-            f"records_before + sum(if({answered}, records, 0)) {so_far} AS total_so_far",
+    counted = (
+        running_totals(pages, amounts, ["page"], SCAN)
+        .selectExpr(
+            *pages.columns,
+            f"{answered} AND page = pages_before + pages_so_far AS no_gap",
+            "records_before + records_so_far AS total_so_far",
         )
         .selectExpr("*", f"{stop_reason} AS stop_reason")
-        .selectExpr("*", f"_no_gap AND count(stop_reason) {earlier} = 0 AS is_read")
-        .drop("_no_gap")
+    )
+    stops = aggregate(counted.where("stop_reason IS NOT NULL"), SCAN, "min(page) AS last_page")
+    return (
+        join_nullsafe(counted, stops, SCAN, "left")
+        .selectExpr("*", "no_gap AND page <= coalesce(last_page, page) AS is_read")
+        .drop("no_gap", "last_page")
     )
 
 

@@ -15,9 +15,8 @@ class Statements:
 
     def __init__(self, *more_folders: Path) -> None:
         folders = (Path(__file__).parent, *more_folders)
-        self._texts = {
-            path.stem: path.read_text() for folder in folders for path in folder.rglob("*.sql")
-        }
+        files = (path for folder in folders for path in folder.rglob("*.sql"))
+        self._texts = {path.stem: path.read_text(encoding="utf-8") for path in files}
 
     def __contains__(self, name: str) -> bool:
         return name in self._texts

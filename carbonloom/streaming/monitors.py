@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from carbonloom.operators.keys import aggregate
+from carbonloom.operators.keys import aggregate, join_nullsafe
 from carbonloom.plans.feeds import ESTIMATES, shred
 from carbonloom.settings import DEFAULT_OPTIONS, ExtractOptions
 from carbonloom.sources.paging import SCAN, pinned, summarise_scans, walk_pages
@@ -98,7 +98,7 @@ def watch_scans(
         summaries = summarise_calls(batch, options).dropDuplicates(["response_id"])
         warehouse.insert_absent(tables.SEARCH_CALLS, summaries)
         touched = batch.select(*SCAN).distinct()
-        calls = warehouse.read(tables.SEARCH_CALLS).join(touched, SCAN, "left_semi")
+        calls = join_nullsafe(warehouse.read(tables.SEARCH_CALLS), touched, SCAN, "left_semi")
         table.upsert(
             summarise_scans(walk_pages(calls, sectors, options.record_cap)).selectExpr(
                 "*",

@@ -26,7 +26,7 @@ from tests.builders import (
 )
 
 
-def test_each_scan_stops_for_the_first_reason_that_holds(spark, caplog):
+def test_each_scan_stops_for_the_first_reason_that_holds(spark, any_size, caplog):
     scans = {
         "total": ([page(50, 120), page(5, 120), page(4, 59), page(9, 120)], (3, 59, "total")),
         "no total": ([page(50, None), page(50, 120)], (1, 50, "total")),

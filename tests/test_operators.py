@@ -15,12 +15,6 @@ from tests.builders import frame, rows_of
 KEYS = ["a", "hot", "m", None, "z"]
 
 
-@pytest.fixture(params=["one task", "blocks"])
-def any_size(request):
-    if request.param == "blocks":
-        request.getfixturevalue("in_blocks")
-
-
 def skewed_rows(values):
     rng = random.Random(1)
     return [(rng.choices(KEYS, [1, 30, 1, 6, 1])[0], n, rng.choice(values)) for n in range(500)]
@@ -28,13 +22,13 @@ def skewed_rows(values):
 
 def test_running_totals(spark, any_size):
     rows = skewed_rows(range(5))
-    got = running_totals(frame(spark, "k string, n int, v int", rows), "v", ["n"], ["k"])
+    got = running_totals(frame(spark, "k string, n int, v int", rows), {"v": "v"}, ["n"], ["k"])
     expected = []
     for key in KEYS:
         own = [row for row in rows if row[0] == key]
         totals = list(accumulate(row[2] for row in own))
         expected += [(row[1], total, totals[-1]) for row, total in zip(own, totals)]
-    assert rows_of(got, "n", "running_total", "group_total") == sorted(expected)
+    assert rows_of(got, "n", "v_so_far", "v_in_all") == sorted(expected)
 
 
 def test_rows_are_numbered_without_gaps(spark, any_size):
