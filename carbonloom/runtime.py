@@ -5,12 +5,15 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which outlives any executor."""
@@ -45,8 +48,30 @@ def _scratch_root(context: SparkContext, parent: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in shared storage, valid for the life of the application."""
-    return f"{_scratch_root(spark.sparkContext, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """An unused path in shared storage, valid until the ``scratch_scope`` or application ends."""
+    parent = _scope.get() or _scratch_root(spark.sparkContext, shared_folder(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def _short_lived_path(spark: SparkSession, label: str) -> Iterator[str]:
+    path = scratch_path(spark, label)
+    try:
+        yield path
+    finally:
+        file_system, made_here = _hadoop_path(spark.sparkContext, path)
+        file_system.delete(made_here, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made in a block when it ends, as an endless job must per batch."""
+    with _short_lived_path(spark, "scope") as path:
+        outer = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def _write_and_read(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
@@ -65,13 +90,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, so that endless jobs leave nothing behind."""
-    path = scratch_path(spark, "stage")
-    try:
+    """``materialize`` for the length of a block; other tables made in the block outlast it."""
+    with _short_lived_path(spark, "stage") as path:
         yield _write_and_read(df, path, spark)
-    finally:
-        file_system, made_here = _hadoop_path(spark.sparkContext, path)
-        file_system.delete(made_here, True)
 
 
 def own_commit() -> dict[str, str]:
@@ -95,6 +116,8 @@ def spread(scan: DataFrame, row_id: str) -> DataFrame:
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side; a failure is raised once all have ended."""
+    # Each step gets its own copy of the caller's job group and scratch scope.
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, step) for step in inheriting]
     return [future.result() for future in futures]

@@ -14,9 +14,9 @@ from carbonloom.jobs.gold import load_dimensions, load_facts
 from carbonloom.jobs.landing import land_estimates
 from carbonloom.jobs.refresh import refresh_charts
 from carbonloom.jobs.transform import load_silver, merge_rows, shredded
-from carbonloom.operators.keys import union_all
+from carbonloom.operators.keys import join_nullsafe, union_all
 from carbonloom.plans.feeds import ESTIMATES, FACTORS, IS_VALID
-from carbonloom.runtime import run_together, staged
+from carbonloom.runtime import materialize, run_together, scratch_scope
 from carbonloom.settings import SOURCE_SYSTEM_CODE
 from carbonloom.sources.replies import ESTIMATE, first_replies, summarise_calls
 from carbonloom.warehouse import tables
@@ -29,7 +29,8 @@ def land_replies(warehouse: Warehouse, calls: DataFrame) -> DataStreamWriter:
     chunk = list(ESTIMATE.request)
 
     def set_aside(batch: DataFrame, summaries: DataFrame) -> None:
-        failed = batch.join(summaries.where("failure IS NOT NULL"), "call_id", "left_semi")
+        failures = summaries.where("failure IS NOT NULL").select("call_id")
+        failed = join_nullsafe(batch, failures, ["call_id"], "left_semi")
         warehouse.insert_absent(tables.FAILED_CALLS, failed.dropDuplicates(["call_id"]))
 
     def land(batch: DataFrame, summaries: DataFrame) -> None:
@@ -41,7 +42,8 @@ def land_replies(warehouse: Warehouse, calls: DataFrame) -> DataStreamWriter:
         warehouse.append(tables.ANSWERED_CHUNKS, new)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        with staged(warehouse.spark, summarise_calls(batch)) as summaries:
+        with scratch_scope(warehouse.spark):
+            summaries = materialize(summarise_calls(batch))
             steps = (partial(step, batch, summaries) for step in (set_aside, land))
             run_together(warehouse.spark, *steps)
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from carbonloom.operators.keys import aggregate, join_nullsafe
 from carbonloom.plans.feeds import ESTIMATES, shred
+from carbonloom.runtime import scratch_scope
 from carbonloom.settings import DEFAULT_OPTIONS, ExtractOptions
 from carbonloom.sources.paging import SCAN, pinned, summarise_scans, walk_pages
 from carbonloom.sources.replies import summarise_calls
@@ -17,6 +18,9 @@ from carbonloom.warehouse import tables
 from carbonloom.warehouse.catalog import Warehouse
 from carbonloom.warehouse.revisions import RevisedTable
 
+# Enough for those counters; the rows are counted before the shuffle, by as many tasks as read them.
+STATE_PARTITIONS = 4
+
 
 def watch_rejects(
     warehouse: Warehouse, estimates: DataFrame, minutes: int = 10
@@ -99,12 +103,13 @@ def watch_scans(
         warehouse.insert_absent(tables.SEARCH_CALLS, summaries)
         touched = batch.select(*SCAN).distinct()
         calls = join_nullsafe(warehouse.read(tables.SEARCH_CALLS), touched, SCAN, "left_semi")
-        table.upsert(
-            summarise_scans(walk_pages(calls, sectors, options.record_cap)).selectExpr(
+        with scratch_scope(warehouse.spark):
+            scans = summarise_scans(walk_pages(calls, sectors, options.record_cap))
+            status = scans.selectExpr(
                 "*",
                 "stop_reason <> 'failed' AS complete",
                 "if(stop_reason = 'failed', pages_read + 1, NULL) AS waiting_for",
             )
-        )
+            table.upsert(status)
 
     return pinned(responses, options).writeStream.foreachBatch(apply)

@@ -82,7 +82,8 @@ def stream_ingest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and reject rate of arriving estimates in ten-minute periods of fetch time."""
     warehouse = Warehouse.scratch(spark)
     estimates = Replay(Dataset(spark, data_dir).bronze(ESTIMATES), "bronze_id")
-    run_replay(monitors.watch_rejects(warehouse, estimates.stream), estimates)
+    job = monitors.watch_rejects(warehouse, estimates.stream)
+    run_replay(job, estimates, partitions=monitors.STATE_PARTITIONS)
     return RevisedTable(warehouse, tables.INGEST_WINDOWS).read()
 
 
@@ -90,7 +91,8 @@ def stream_load_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sector's extraction sessions, recovered from streamed fetch times."""
     warehouse = Warehouse.scratch(spark)
     factors = Replay(Dataset(spark, data_dir).table("raw_factors").drop("raw_data"), "bronze_id")
-    run_replay(monitors.watch_sessions(warehouse, factors.stream), factors)
+    job = monitors.watch_sessions(warehouse, factors.stream)
+    run_replay(job, factors, partitions=monitors.STATE_PARTITIONS)
     return RevisedTable(warehouse, tables.LOAD_SESSIONS).read()
 
 

@@ -1,12 +1,16 @@
-"""Backfilling a streaming job from a stored table."""
+"""Starting streaming jobs, and backfilling them from stored tables."""
 
 from collections.abc import Iterator
+from threading import Lock
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from carbonloom.runtime import run_together, scratch_path
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTINGS_LOCK = Lock()
+
 
 class Replay:
     """Offers the rows of ``table``, unchanged, as a file ``stream`` that fills slice by slice.
@@ -32,19 +36,38 @@ class Replay:
         return in_slice is not None
 
 
-def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
+def start(
+    spark: SparkSession, job: DataStreamWriter, partitions: int | None = None
+) -> StreamingQuery:
+    """Start a job, with ``partitions`` shuffle partitions if given instead of the session's.
+
+    A stateful job commits one state store per partition in every batch, however little they hold.
+    """
+    with _SETTINGS_LOCK:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, partitions or usual)
+        try:
+            return job.start()
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
+
+
+def catch_up(
+    spark: SparkSession, job: DataStreamWriter, checkpoint: str, partitions: int | None = None
+) -> None:
     """Start a streaming job from its checkpoint, process all that has arrived, and stop."""
-    query = job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    job = job.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    query = start(spark, job, partitions)
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def run_replay(job: DataStreamWriter, *replays: Replay) -> None:
+def run_replay(job: DataStreamWriter, *replays: Replay, partitions: int | None = None) -> None:
     """Take a job through all slices of its ``replays``, stopping and restarting it after each."""
     spark = replays[0].spark
     checkpoint = scratch_path(spark, "checkpoint")
-    catch_up(job, checkpoint)
+    catch_up(spark, job, checkpoint, partitions)
     while any(run_together(spark, *(replay.deliver for replay in replays))):
-        catch_up(job, checkpoint)
+        catch_up(spark, job, checkpoint, partitions)

@@ -9,7 +9,7 @@ from carbonloom.sources.dataset import SCHEMAS
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in SCHEMAS:
         connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection

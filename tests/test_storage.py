@@ -2,13 +2,14 @@
 
 import json
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from carbonloom.functions.casts import AMOUNT
-from carbonloom.runtime import materialize, run_together, shared_folder
+from carbonloom.runtime import materialize, run_together, scratch_scope, shared_folder
 from carbonloom.sources.database import Database, DatabaseTable
 from carbonloom.sources.export import EXPORT_SCHEMA, FactExport, read_export
 from carbonloom.sources.factor_files import read_array_files, write_array_files
@@ -24,6 +25,18 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_frees_only_the_tables_made_inside_it(spark):
+    def table_file():
+        return Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+
+    before = table_file()
+    with scratch_scope(spark):
+        inside = [table_file(), *run_together(spark, table_file)]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.exists() and table_file().exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

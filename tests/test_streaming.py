@@ -39,7 +39,7 @@ class Inbox:
 
 
 @pytest.fixture
-def run(tmp_path, monkeypatch):
+def run(spark, tmp_path, monkeypatch):
     """Run a job up to date; with ``dying_at``, let it first die as it goes to write that table."""
 
     def run_job(job, dying_at=None):
@@ -54,8 +54,8 @@ def run(tmp_path, monkeypatch):
             with monkeypatch.context() as patch:
                 patch.setattr(Warehouse, "append", die)
                 with pytest.raises(StreamingQueryException, match="killed for the test"):
-                    catch_up(job, checkpoint)
-        catch_up(job, checkpoint)
+                    catch_up(spark, job, checkpoint)
+        catch_up(spark, job, checkpoint)
 
     return run_job
 
@@ -64,7 +64,9 @@ def test_replay_delivers_every_row_once_and_in_order(spark):
     replay = Replay(spark.range(90), "id")
     batches = []
     job = replay.stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
-    run_replay(job, replay)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    run_replay(job, replay, partitions=1)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
     assert len(batches) == 3
     assert [id for batch in batches for (id,) in batch] == list(range(90))
 
