@@ -159,6 +159,7 @@ def adjust_for_activity_mix(facts: DataFrame, iterations: int = 10) -> DataFrame
             .selectExpr("inline(cells)", "name_effect")
         )
         model = aggregate(fitted, ["country_name"], "sum(y - n * name_effect) / sum(n)").collect()
+        # One literal for the whole model; Spark folds it into a constant map.
         effects = F.from_json(F.lit(json.dumps(dict(model))), "map<string,double>")
 
     overall = names.selectExpr("sum(name_y) / sum(name_n)").scalar()

@@ -79,7 +79,21 @@ def sector_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     return sector_model.suggest_and_report(data.silver(FACTORS), data.sectors)
 
 
+def sector_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the sector model is right on factors it did not see, beside a constant guess."""
+    data = Snapshot(spark, data_dir)
+    suggestions = sector_model.suggest_sectors(data.silver(FACTORS), data.sectors)
+    return sector_model.held_out_accuracy(suggestions)
+
+
 def hidden_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted implied factor for every energy factor, with or without a usable estimate."""
     data = Snapshot(spark, data_dir)
     return factor_model.predict_and_report(data.silver(FACTORS), data.silver(ESTIMATES))
+
+
+def factor_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off the factor model is on factors it did not see, beside each unit's median."""
+    data = Snapshot(spark, data_dir)
+    predictions = factor_model.predict_factors(data.silver(FACTORS), data.silver(ESTIMATES))
+    return factor_model.held_out_error(predictions)

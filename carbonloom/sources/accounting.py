@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from carbonloom.operators.documents import read_fields
 from carbonloom.operators.keys import aggregate
+from carbonloom.operators.ordering import running_totals
 from carbonloom.plans.feeds import ESTIMATES, FACTORS
-from carbonloom.runtime import materialize
 from carbonloom.sources.paging import PAGE, SCAN, PagedSearch
 from carbonloom.sources.replies import ESTIMATE, answer_chunks, reply_documents
 
@@ -45,7 +45,12 @@ def chunk_outcomes(chunks: DataFrame, calls: DataFrame) -> DataFrame:
     A reply may be shorter than its chunk, so requests are matched by activity id, not by position.
     """
     asked = chunks.selectExpr(*CHUNK, "request_count", "requests.activity_id AS asked")
-    answered = materialize(answer_chunks(asked, calls))
+    answered = running_totals(
+        answer_chunks(asked, calls).fillna(0, "records"),
+        {"total": "records"},
+        ["chunk_no"],
+        ["run_id"],
+    )
     documents = reply_documents(calls, answered.select(*CHUNK, "call_id"), ESTIMATE)
     results = aggregate(
         read_fields(documents, "raw_data", ESTIMATES.pick("factor_id", "activity_id")),
@@ -53,19 +58,14 @@ def chunk_outcomes(chunks: DataFrame, calls: DataFrame) -> DataFrame:
         "count_if(factor_id IS NULL) AS refusals",
         "collect_set(activity_id) AS returned",
     )
-    # The record cap bounds the chunks of a run, and the window sees a few numbers of each.
-    so_far = "OVER (PARTITION BY run_id ORDER BY chunk_no)"
-    return (
-        answered.join(results, CHUNK, "left")
-        .selectExpr(
-            "run_id",
-            "int(chunk_no) AS chunk_no",
-            "request_count",
-            "call_id",
-            "coalesce(records, 0) AS result_count",
-            "coalesce(refusals, 0) AS refusals",
-            "bigint(size(filter(asked, id -> array_contains(returned, id) IS NOT TRUE)))"
-            " AS unanswered",
-        )
-        .selectExpr("*", f"sum(result_count) {so_far} AS total_so_far")
+    unanswered = "size(filter(asked, id -> array_contains(returned, id) IS NOT TRUE))"
+    return answered.join(results, CHUNK, "left").selectExpr(
+        "run_id",
+        "int(chunk_no) AS chunk_no",
+        "request_count",
+        "call_id",
+        "records AS result_count",
+        "coalesce(refusals, 0) AS refusals",
+        f"bigint({unanswered}) AS unanswered",
+        "total_so_far",
     )

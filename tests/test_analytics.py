@@ -7,8 +7,8 @@ import pytest
 
 from carbonloom.analytics import queries
 from carbonloom.analytics.comparisons import compare_regions, drill_down
-from carbonloom.analytics.factor_model import held_out_error, predict_factors
-from carbonloom.analytics.sector_model import held_out_accuracy, suggest_sectors
+from carbonloom.analytics.factor_model import predict_factors
+from carbonloom.analytics.sector_model import suggest_sectors
 from carbonloom.analytics.series import group_aliases
 from carbonloom.analytics.sketches import catalog_growth, frequent_activities, sample_for_audit
 from carbonloom.plans.feeds import ESTIMATES, FACTORS, shred
@@ -92,7 +92,7 @@ def test_sector_model_beats_the_most_common_sector(spark, data_dir):
     accuracy = (labelled.sector == labelled.predicted_sector).mean()
     baseline = labelled.sector.value_counts(normalize=True).max()
     assert accuracy >= baseline + 0.2
-    reported = held_out_accuracy(suggestions).first()
+    reported = queries.sector_model_accuracy(spark, data_dir).first()
     assert reported == pytest.approx((len(labelled), accuracy, baseline))
 
 
@@ -120,7 +120,8 @@ def test_factor_model_halves_the_error_of_unit_medians(spark, data_dir):
         for guess in (known.predicted, typical)
     )
     assert error <= baseline / 2
-    assert held_out_error(predictions).first() == pytest.approx((len(known), error, baseline), 0.02)
+    reported = queries.factor_model_error(spark, data_dir).first()
+    assert reported == pytest.approx((len(known), error, baseline), 0.02)
 
 
 def test_factor_model_never_learns_from_the_factor_it_predicts(spark):
