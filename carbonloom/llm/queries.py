@@ -1,24 +1,44 @@
 """Each operator applied, with production parameters, to a whole table of a folder."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonloom.llm.detectors import DETECTORS
 from carbonloom.llm.expressions import word_count
+from carbonloom.llm.language import fit_text_model, fuse_evidence, weigh_texts
+from carbonloom.llm.lm_scoring import score_corpus
+from carbonloom.llm.markup import read_pages
 from carbonloom.llm.mixing import plan_mix, repeating_weights
+from carbonloom.llm.near_duplicates import Similarity, find_near_duplicates
+from carbonloom.llm.packing import pack_documents, with_checksums
 from carbonloom.llm.personal_data import find_personal_data
+from carbonloom.llm.quality_classifier import score_quality
 from carbonloom.llm.quality_rules import BASE_RULES, COUNTS, apply_rules
 from carbonloom.llm.sharding import assign_shards, shard_of
 from carbonloom.llm.tables import read_table
+from carbonloom.llm.vector_duplicates import find_vector_duplicates
 from carbonloom.runtime import materialize
 
 SHARDS = 24
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def tokenizer_file(folder: str | None = None) -> Path:
+    """The production tokenizer in ``folder``, by default the one named by ``TOKENIZER_DIR``."""
+    return Path(folder or os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def weak_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learnt from heuristic votes alone, and whether it is kept."""
+    return score_quality(_texts(spark, data_dir)).drop("text")
+
+
 def rendezvous_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, and the shard that it would have with one shard more."""
     digests = _texts(spark, data_dir).selectExpr(
@@ -40,6 +60,11 @@ def rule_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def set_sketch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, which share 85% of their three-word shingles."""
+    return find_near_duplicates(_texts(spark, data_dir), Similarity(shingle_words=3, percent=85))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data of every document: counts and a digest of the certain spans, and all spans."""
     kinds = ", ".join(f"'{detector.kind}'" for detector in DETECTORS)
@@ -61,6 +86,16 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pivot_index_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's group of near copies, at a cosine of 0.9, and its number of links."""
+    return find_vector_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in windows of 2048 tokens, with a checksum."""
+    return with_checksums(pack_documents(_texts(spark, data_dir), tokenizer_file())).drop("token_ids")
+
+
 def systematic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the sources, as large as the corpus, takes from every document."""
     documents = read_table(spark, data_dir, "documents")
@@ -68,3 +103,23 @@ def systematic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(sized, repeating_weights(SOURCE_WEIGHTS), size="size").selectExpr(
         "doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source"
     )
+
+
+def language_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page and every document; a row has a ``page_id`` or a ``doc_id``.
+
+    The text model learns from the labelled documents. Pages add their markup and their address.
+    Documents have neither, and their source stands in for a host.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    pages = read_pages(read_table(spark, data_dir, "pages")).drop("url", "html")
+    plain = documents.selectExpr("doc_id", "text", "source AS host")
+    model = fit_text_model(documents)
+    weighed = weigh_texts(plain.unionByName(pages, allowMissingColumns=True), model)
+    return fuse_evidence(weighed.select("doc_id", "page_id", "host", "declared", "likelihoods"), model.languages)
+
+
+def hidden_markov_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model learnt from nine tenths of them."""
+    held_out = "crc32(string(doc_id)) % 10 <=> 0 AS held_out"
+    return score_corpus(_texts(spark, data_dir).selectExpr("*", held_out), "NOT held_out")
