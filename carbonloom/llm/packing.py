@@ -32,7 +32,7 @@ from carbonloom.llm.tasks import (
     text_portions,
     to_binary,
 )
-from carbonloom.llm.tokens import encode_texts, id_type, load_tokenizer
+from carbonloom.llm.tokens import Tokenizer
 from carbonloom.llm.words import TERMS, count_per_text, split_words
 
 # The usual parameters of BM25: how soon repeats of a word stop counting, and how much length does.
@@ -42,7 +42,7 @@ _K1, _B = 1.2, 0.75
 _SLOT_BITS = 20
 _SLOT_SHIFT = 32 - _SLOT_BITS
 
-_TOKENIZED_AT_ONCE = 2**24
+_TOKENIZED_AT_ONCE = 2**20
 _PIECES = (
     "doc_id bigint, occurrence bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, token_ids binary"
@@ -112,26 +112,31 @@ class _Index:
 
     def __init__(self, shard: pa.Table, idf: np.ndarray) -> None:
         terms, sizes = from_binary(shard["terms"], np.uint32)
-        weights = idf[terms >> _SLOT_SHIFT] * from_binary(shard["impacts"], np.uint8)[0]
-        by_term = np.sort(terms.astype(np.uint64) << 32 | np.arange(len(terms), dtype=np.uint64))
-        order = (by_term & 0xFFFFFFFF).view(np.int64)
-        _, self.list_sizes = count_sorted(by_term >> 32)
+        # Each posting's place and term, sorted as the lower and upper half of one number.
+        postings = np.stack([np.arange(len(terms), dtype="<u4"), terms], axis=1)
+        postings.view("<u8").ravel().sort()
+        order = postings[:, 0].astype(np.intp)
+        listed, self.list_sizes = count_sorted(postings[:, 1])
         self.list_starts = offsets_of(self.list_sizes)
-        self.docs = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
-        self.weights = weights[order]
+        # A word that only one document holds finds no neighbour.
+        self.idf = idf.take(listed >> _SLOT_SHIFT) * (self.list_sizes > 1)
+        self.impacts = from_binary(shard["impacts"], np.uint8)[0]
+        self.docs = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes).take(order)
+        self.weights = np.repeat(self.idf, self.list_sizes)
+        self.weights *= self.impacts.take(order)
 
         self.bounds = offsets_of(sizes).tolist()
         self.lists = np.empty(len(terms), np.int32)
-        self.lists[order] = np.repeat(np.arange(len(self.list_sizes)), self.list_sizes)
-        self.worth_asking = weights * (self.list_sizes > 1)[self.lists]
+        self.lists[order] = np.repeat(np.arange(len(listed), dtype=np.int32), self.list_sizes)
 
     def neighbours(self, seed: int, unused: np.ndarray, query_terms: int) -> Iterator[int]:
         """The unused documents that hold one of the seed's strongest shared terms, best first."""
         own = slice(self.bounds[seed], self.bounds[seed + 1])
         asked = self.lists[own]
         if len(asked) > query_terms:
-            asked = asked[np.argpartition(self.worth_asking[own], -query_terms)[-query_terms:]]
-        hits = ranges(self.list_starts[asked], self.list_sizes[asked])
+            strengths = self.idf.take(asked) * self.impacts[own]
+            asked = asked.take(strengths.argpartition(-query_terms)[-query_terms:])
+        hits = ranges(self.list_starts.take(asked), self.list_sizes.take(asked))
         scores = np.bincount(self.docs[hits], self.weights[hits], len(unused)) * unused
         while scores[best := int(scores.argmax())] > 0:
             scores[best] = 0
@@ -210,12 +215,12 @@ def pack_documents(
     )
     frequencies = context.broadcast(statistics.frequencies)
     idf = context.broadcast(_idf(statistics.frequencies, total_docs))
-    encoding = load_tokenizer(tokenizer_path)
-    tokenizer, dtype = context.broadcast(encoding), id_type(encoding)
+    loaded = Tokenizer(tokenizer_path)
+    tokenizer, dtype = context.broadcast(loaded), loaded.id_type
 
     @F.arrow_udf("token_ids binary, terms binary, impacts binary, topic bigint, crowd float")
     def prepare(texts: pa.Array) -> pa.Array:
-        ids = [encode_texts(t, tokenizer.value) for t in text_portions(texts, _TOKENIZED_AT_ONCE)]
+        ids = list(map(tokenizer.value.encode, text_portions(texts, _TOKENIZED_AT_ONCE)))
         described = [_describe(part, idf.value, mean_words) for part in text_portions(texts)]
         columns = [pa.concat_arrays(parts) for parts in (ids, *zip(*described))]
         crowd = pa.array(frequencies.value).take(pc.shift_right(columns[-1], _SLOT_SHIFT))
@@ -229,7 +234,8 @@ def pack_documents(
     # shard, as a large group of copies would, they are dealt out over that many more shards.
     load = f"greatest(bytes / {packing.shard_bytes}, 1 / {packing.shard_docs})"
     salt = f"pmod(xxhash64(doc_id), greatest(1, ceil(8 * crowd * {load})))"
-    prepared = docs.select("doc_id", F.octet_length("text").alias("bytes"), prepare("text").alias("own"))
+    own = prepare(F.make_valid_utf8("text")).alias("own")
+    prepared = docs.select("doc_id", F.octet_length("text").alias("bytes"), own)
     return (
         prepared.select("doc_id", "bytes", "own.*")
         .withColumn("shard", F.expr(f"pmod(xxhash64(topic, {salt}), {shards})"))

@@ -1,14 +1,17 @@
-"""Token ids of whole texts, with each distinct word of a batch encoded only once."""
+"""Token ids of whole texts, with the merges run only for words that were not met lately."""
 
 import json
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+from numpy.lib.stride_tricks import sliding_window_view
 
 from carbonloom.llm.tasks import from_binary, offsets_of, to_binary
+from carbonloom.llm.words import STRIDE, scramble
 
 # How a byte-level pre-tokenizer splits a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -19,65 +22,103 @@ _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 # Stands between words that are encoded in one call. It is a Unicode noncharacter.
 _FENCE = "\ufdd1"
 
+# A worker remembers the last short word that hashed to each of this many slots, with its ids.
+_SLOTS = 2**20
+_SLOT_BYTES, _SLOT_IDS = 16, 8
 
-def load_tokenizer(path: str | Path) -> tiktoken.Encoding:
-    """Load a byte-level BPE file of the ``tokenizers`` library, whose ids this one reproduces.
 
-    The merges are run by ``tiktoken``, which is several times quicker.
-    """
-    stored = json.loads(Path(path).read_text(encoding="utf-8"))
-    splitter = stored["pre_tokenizer"] or {}
-    if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or stored["normalizer"]:
-        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    hidden = (byte for byte in range(256) if byte not in _PRINTABLE)
-    as_latin = dict(enumerate(hidden, 256))
-    added = {token["content"]: token["id"] for token in stored["added_tokens"]}
-    ranks = {
-        token.translate(as_latin).encode("latin-1"): rank
-        for token, rank in stored["model"]["vocab"].items()
-        if token not in added
-    }
-    fence = {_FENCE: max([*ranks.values(), *added.values()]) + 1}
-    return tiktoken.Encoding(
-        Path(path).name, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added | fence
-    )
-
-
-def id_type(tokenizer: tiktoken.Encoding) -> type:
-    """The narrowest type that holds all of a tokenizer's ids."""
-    return np.uint16 if tokenizer.max_token_value < 2**16 else np.uint32
-
-
-def _encode_words(words: pa.Array, tokenizer: tiktoken.Encoding) -> pa.Array:
-    """The ids of each word as bytes: in one call, unless a word holds the fence itself."""
-    listed = pa.LargeListArray.from_arrays([0, len(words)], words)
-    text = pc.binary_join(listed, pa.scalar(_FENCE.encode(), words.type))[0].as_py()
-    text = text.decode(errors="replace") + _FENCE
-    if text.count(_FENCE) != len(words):
-        allowed = tokenizer.special_tokens_set - {_FENCE}
-        each = (
-            tokenizer.encode(word.decode(errors="replace"), allowed_special=allowed, disallowed_special=())
-            for word in words.to_pylist()
-        )
-        return pa.array([np.array(ids, id_type(tokenizer)).tobytes() for ids in each], pa.binary())
-    ids = tokenizer.encode_to_numpy(text, allowed_special="all")
-    is_fence = ids == tokenizer.max_token_value
-    sizes = np.diff(np.flatnonzero(is_fence), prepend=-1) - 1
-    return to_binary(ids[~is_fence].astype(id_type(tokenizer)), sizes)
+def _as_rows(column: pa.Array, dtype: type, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Binary values as rows that are padded with set bits, and which of them fit ``width``."""
+    values, sizes = from_binary(column, dtype)
+    rows = sliding_window_view(np.pad(values, (0, width)), width)[offsets_of(sizes)[:-1]]
+    padding = np.triu(np.full((width + 1, width), np.iinfo(dtype).max, dtype))
+    return rows | padding.take(sizes, axis=0, mode="clip"), sizes <= width
 
 
-def encode_texts(texts: pa.Array, tokenizer: tiktoken.Encoding) -> pa.Array:
-    """The ids of texts without nulls, as bytes of ``id_type``.
+class Tokenizer:
+    """Gives the ids of a byte-level BPE file of the ``tokenizers`` library.
 
-    No token reaches from a visible character into a following space, so texts can be cut there.
+    The merges are run by ``tiktoken``, which is several times quicker. ``id_type`` is the narrowest
+    type that holds all ids.
     """
-    data, sizes = from_binary(texts, np.uint8)
-    firsts = offsets_of(sizes)
-    is_cut = np.zeros(len(data) + 1, dtype=bool)
-    is_cut[1:-1] = (data[1:] == 32) & (data[:-1] - 33 < 94)
-    is_cut[firsts] = True
-    cuts = np.flatnonzero(is_cut)
-    words = to_binary(data, np.diff(cuts)).dictionary_encode()
-    encoded = _encode_words(words.dictionary, tokenizer).take(words.indices)
-    ids, per_word = from_binary(encoded, id_type(tokenizer))
-    return to_binary(ids, np.diff(offsets_of(per_word)[np.searchsorted(cuts, firsts)]))
+
+    def __init__(self, path: str | Path) -> None:
+        stored = json.loads(Path(path).read_text(encoding="utf-8"))
+        split = stored["pre_tokenizer"] or {}
+        if split.get("type") != "ByteLevel" or split["add_prefix_space"] or stored["normalizer"]:
+            raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
+        hidden = (byte for byte in range(256) if byte not in _PRINTABLE)
+        as_latin = dict(enumerate(hidden, 256))
+        added = {token["content"]: token["id"] for token in stored["added_tokens"]}
+        ranks = {
+            token.translate(as_latin).encode("latin-1"): rank
+            for token, rank in stored["model"]["vocab"].items()
+            if token not in added
+        }
+        self._fence_id = max([*ranks.values(), *added.values()]) + 1
+        self._merges = tiktoken.Encoding(
+            Path(path).name,
+            pat_str=_SPLIT,
+            mergeable_ranks=ranks,
+            special_tokens=added | {_FENCE: self._fence_id},
+        )
+        self._added = set(added)
+        self.id_type = np.uint16 if self._fence_id < 2**16 else np.uint32
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of valid UTF-8 texts without nulls, as bytes of ``id_type``.
+
+        No token reaches from a visible character into a following space, so texts are cut there.
+        """
+        data, sizes = from_binary(texts, np.uint8)
+        firsts = offsets_of(sizes)
+        is_cut = np.zeros(len(data) + 1, dtype=bool)
+        is_cut[1:-1] = ((data[1:] == 32) | (data[1:] == 10)) & (data[:-1] - 33 < 94)
+        # Nor does one reach from a letter into a comma or a full stop.
+        is_cut[1:-1] |= ((data[1:] == 44) | (data[1:] == 46)) & (data[:-1] - 97 < 26)
+        is_cut[firsts] = True
+        cuts = np.flatnonzero(is_cut)
+        words = to_binary(data, np.diff(cuts)).dictionary_encode()
+        encoded = self._look_up(words.dictionary).take(words.indices)
+        ids, per_word = from_binary(encoded, self.id_type)
+        return to_binary(ids, np.diff(offsets_of(per_word)[np.searchsorted(cuts, firsts)]))
+
+    @cached_property
+    def _memory(self) -> tuple[np.ndarray, np.ndarray]:
+        """Words and ids by slot. No word of valid UTF-8 holds the padding byte."""
+        blank = np.full((_SLOTS, _SLOT_BYTES), 255, np.uint8)
+        return blank.view(np.uint64), np.zeros((_SLOTS, _SLOT_IDS), self.id_type)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        known_words, known_ids = self._memory
+        spelled, is_short = _as_rows(words, np.uint8, _SLOT_BYTES)
+        keys = spelled.view(np.uint64)
+        slots = (scramble(keys[:, 0] * STRIDE + keys[:, 1]) & (_SLOTS - 1)).view(np.int64)
+        differences = known_words.take(slots, axis=0) ^ keys
+        is_new = ~is_short | (differences[:, 0] | differences[:, 1] != 0)
+        rows = known_ids.take(slots, axis=0)
+        filled = rows != np.iinfo(self.id_type).max
+        recalled = to_binary(rows[filled], np.bitwise_count(filled.view(np.uint64)).ravel())
+
+        merged = self._merge(words.filter(is_new))
+        rows, has_few = _as_rows(merged, self.id_type, _SLOT_IDS)
+        new = np.flatnonzero(is_new)
+        fitting = np.flatnonzero(has_few & is_short[new])
+        taken, winners = np.unique(slots[new[fitting]], return_index=True)
+        known_words[taken], known_ids[taken] = keys[new[fitting[winners]]], rows[fitting[winners]]
+        return pc.replace_with_mask(recalled, is_new, merged)
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """The ids of each word as bytes: in one call, unless a word holds the fence itself."""
+        fenced = pc.binary_join_element_wise(words, b"", _FENCE.encode())
+        text = from_binary(fenced, np.uint8)[0].tobytes().decode()
+        if text.count(_FENCE) != len(words):
+            return pa.array(map(self._merge_alone, words.to_pylist()), pa.binary())
+        ids = self._merges.encode_to_numpy(text, allowed_special="all")
+        is_fence = ids == self._fence_id
+        sizes = np.diff(np.flatnonzero(is_fence), prepend=-1) - 1
+        return to_binary(ids[~is_fence].astype(self.id_type), sizes)
+
+    def _merge_alone(self, word: bytes) -> bytes:
+        ids = self._merges.encode(word.decode(), allowed_special=self._added, disallowed_special=())
+        return np.array(ids, self.id_type).tobytes()

@@ -8,18 +8,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from tokenizers import Tokenizer
+import tokenizers
 
 from carbonloom.llm.packing import Packing, assemble_windows, pack_documents
 from carbonloom.llm.queries import retrieval_packing, tokenizer_file
-from carbonloom.llm.tokens import encode_texts, load_tokenizer
+from carbonloom.llm.tokens import Tokenizer
 from tests.builders import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
 def plain_ids():
-    tokenizer = Tokenizer.from_file(str(tokenizer_file()))
+    tokenizer = tokenizers.Tokenizer.from_file(str(tokenizer_file()))
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -35,12 +35,14 @@ def window_sizes(pieces):
 @pytest.mark.parametrize("rare", ["", "\ufdd1"])
 def test_ids_are_those_of_the_tokenizers_library(plain_ids, rare):
     rng = random.Random(1)
-    parts = [*"ab1.'é😀語 \n\t\x85\u00a0\u2003\x1c", "'s", "'ll", "  ", " the", "<|endoftext|>", rare]
+    parts = [*"ab1.,'é😀語 \n\t\x85\u00a0\u2003\x1c", "'s", "'ll", "  ", " the", "<|endoftext|>", rare]
     texts = [text or "" for text in ODD_TEXTS]
     texts += ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3000)]
-    encoded = encode_texts(pa.array(texts), load_tokenizer(tokenizer_file()))
-    got = [np.frombuffer(ids, np.uint16).tolist() for ids in encoded.to_pylist()]
-    assert got == [plain_ids(text) for text in texts]
+    tokenizer = Tokenizer(tokenizer_file())
+    for batch in (texts[:1000], texts, texts[-5:], [""]):
+        encoded = tokenizer.encode(pa.array(batch)).to_pylist()
+        got = [np.frombuffer(ids, np.uint16).tolist() for ids in encoded]
+        assert got == [plain_ids(text) for text in batch]
 
 
 def test_every_id_lies_in_exactly_one_piece(spark, plain_ids):
