@@ -85,14 +85,15 @@ def _proposals(detector: Detector, kind: int) -> str:
     return f"if({detector.hint}, {let('matches', matches, spans)}, array())"
 
 
-def _with_candidates(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
-    """Wrapped rows with ``text`` and ``candidates``, under a generator so that nothing copies them."""
+def _candidates(detectors: Sequence[Detector]) -> str:
+    """The spans that all ``detectors`` propose in ``text``."""
     kinds = _kinds(detectors)
     proposals = ", ".join(_proposals(one, kinds.index(one.kind)) for one in detectors)
-    has_digit = f"{count_characters('text', '0123456789')} > 0"
-    return wrap(docs, text="make_valid_utf8(coalesce(text, ''))").selectExpr(
-        "*", f"explode(transform(array({has_digit}), has_digit -> concat({proposals}))) AS candidates"
-    )
+    return let("has_digit", f"{count_characters('text', '0123456789')} > 0", f"concat({proposals})")
+
+
+def _with_text(docs: DataFrame) -> DataFrame:
+    return wrap(docs, text="make_valid_utf8(coalesce(text, ''))")
 
 
 @dataclass(frozen=True)
@@ -129,7 +130,7 @@ def fit_span_classifier(
 ) -> SpanClassifier:
     """Learn from all spans proposed in ``docs``. With none, the believed accuracies decide."""
     kinds, believed = _kinds(detectors), np.array(list(LABELLERS.values()))
-    spans = _with_candidates(docs.select("text"), detectors).selectExpr("inline(candidates)")
+    spans = _with_text(docs.select("text")).selectExpr(f"inline({_candidates(detectors)})")
     patterns = spans.groupBy("kind", "signs").count().collect()
     table = np.array(sorted([kind, count, *signs] for kind, signs, count in patterns), dtype=int)
     table = table.reshape(-1, 2 + len(LABELLERS) + len(_TRAITS))
@@ -170,10 +171,13 @@ def _accepted(classifier: SpanClassifier, threshold: float) -> str:
 
 
 def _with_spans(docs: DataFrame, classifier: SpanClassifier | None, threshold: float) -> DataFrame:
+    """Wrapped rows with ``text`` and ``spans``, under a generator so that nothing copies them.
+
+    There must be only one: Spark loses fields of ``row`` when it prunes them under two generators.
+    """
     classifier = classifier or fit_span_classifier(docs)
-    return _with_candidates(docs, classifier.detectors).selectExpr(
-        "row", "text", f"explode(array({_accepted(classifier, threshold)})) AS spans"
-    )
+    spans = let("candidates", _candidates(classifier.detectors), _accepted(classifier, threshold))
+    return _with_text(docs).selectExpr("*", f"explode(array({spans})) AS spans")
 
 
 def find_personal_data(

@@ -69,6 +69,8 @@ def assert_columns_survive(result: DataFrame, *replaced: str) -> None:
     assert len({name.lower() for name in result.columns}) == len(result.columns)
     row = result.first().asDict()
     assert all(row[name] == "mine" for name in CLASHING if name.lower() not in replaced)
+    added = [name for name in result.columns if name not in CLASHING or name in replaced]
+    assert result.select("turn", "salt", "rate", *added).first()[:3] == ("mine",) * 3
 
 
 def smallest_reachable(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
