@@ -1,15 +1,16 @@
 """``from_json`` made strict about what it accepts and exact about the numbers it reads."""
 
+import secrets
 from collections.abc import Sequence
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_END = "_end_of_document"
 
-# A JSON number of 14 or more characters may not survive the trip through a double.
-_LONG_NUMBER = r"(?=[-+.0-9eE]{14})-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# Drawn anew in every process, so that no document can hold one by chance or by design.
+ITEMS, _END, _MARK = (f"_{secrets.token_hex(7)}_" for _ in range(3))
 
-# A Unicode noncharacter, which marks the numbers that travel through the parser as text.
-_MARK = "\ufdd0"
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
+_UP_TO_A_FRACTION = rf"""(?:[^"0-9-]+|{_STRING}|-?[0-9]++(?![.eE]))*+"""
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+[,}\]])"
 
 
 def parse(text: str, schema: str) -> str:
@@ -18,43 +19,49 @@ def parse(text: str, schema: str) -> str:
 
 
 def parse_framed(text: str, members: Sequence[str] = ()) -> str:
-    """Parse ``text`` as the first of two ``_items``, the second being an end marker.
+    """Parse ``text`` as the first of two ``ITEMS``, the second being an end marker.
 
     On its own, ``from_json`` ignores whatever follows the first value. Here it reaches the marker
     only if nothing does. ``members`` are the struct fields to read, such as ``"id: string"``.
     """
     item = ", ".join([*members, f"{_END}: boolean"])
-    framed = f"""concat('{{"_items":[', {text}, ',{{"{_END}":true}}]}}')"""
-    return parse(framed, f"_items array<struct<{item}>>, _corrupt_record string")
+    framed = f"""concat('{{"{ITEMS}":[', {text}, ',{{"{_END}":true}}]}}')"""
+    return parse(framed, f"{ITEMS} array<struct<{item}>>, _corrupt_record string")
 
 
 def holds_one_object(items: str) -> str:
-    """Whether the ``_items`` of ``parse_framed`` are one object and the end marker."""
+    """Whether the ``ITEMS`` of ``parse_framed`` are one object and the end marker."""
     return (
         f"(size({items}) <=> 2 AND get({items}, 0) IS NOT NULL"
         f" AND get({items}, 1).{_END} IS NOT NULL)"
     )
 
 
-def quote_long_numbers(text: str, keys: Sequence[str], prefix: str = "") -> str:
-    """Put the long numbers under ``keys`` in quotes, so that the parser keeps every digit."""
-    if not keys:
-        return text
-    # One search per key: a pattern that starts with a literal skips through the text quickly.
-    found = " OR ".join(rf"""{text} RLIKE r'"{key}"\s*+:\s*+{_LONG_NUMBER}'""" for key in keys)
-    member = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_LONG_NUMBER})'
-    return f"""if({found}, regexp_replace({text}, r'{member}', '$1"{prefix}$2"'), {text})"""
+def protect_numbers(text: str) -> str:
+    """Turn every number with a fraction or an exponent into a marked string.
+
+    The parser would pass it through a double; it keeps strings and integers to the last digit. Each
+    match goes on where the last one ended, so nothing inside a string is touched.
+    """
+    pattern = rf"\G({_UP_TO_A_FRACTION})({_FRACTION})"
+    return f"""regexp_replace({text}, r'{pattern}', '$1"{_MARK}$2"')"""
 
 
-def protect_numbers(text: str, keys: Sequence[str]) -> str:
-    """Quote long numbers in a way that ``restore_numbers`` undoes."""
-    return quote_long_numbers(text, keys, _MARK)
+def restore_number(value: str) -> str:
+    """Undo ``protect_numbers`` for a parsed ``value`` that is of use only if it is a number."""
+    return f"replace({value}, '{_MARK}')"
 
 
-def restore_numbers(text: str) -> str:
-    """Turn the numbers quoted by ``protect_numbers`` back into JSON numbers."""
-    unquoted = f"""regexp_replace({text}, '"{_MARK}([-+.0-9eE]+)"', '$1')"""
-    return f"if(contains({text}, '{_MARK}'), {unquoted}, {text})"
+def restore_numbers(value: str, kind: str = "string") -> str:
+    """Undo ``protect_numbers`` in a parsed text, or in the texts of an array or a map."""
+    if kind == "array<string>":
+        return f"transform({value}, item -> {restore_numbers('item')})"
+    if kind == "map<string,string>":
+        return f"transform_values({value}, (name, item) -> {restore_numbers('item')})"
+    if kind != "string":
+        return value
+    unquoted = f"""regexp_replace({value}, '"{_MARK}([^"]*)"', '$1')"""
+    return f"if(contains({value}, '{_MARK}'), {restore_number(unquoted)}, {value})"
 
 
 def as_json_values(items: str, text: str, key: str) -> str:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from carbonloom.functions import json_text
-from carbonloom.functions.casts import AMOUNT, CASTS
+from carbonloom.functions.casts import CASTS
 
 
 @dataclass(frozen=True)
@@ -27,11 +27,6 @@ class Field:
         return f"bad_{self.name}"
 
 
-def amount_keys(fields: Sequence[Field]) -> list[str]:
-    """The JSON keys whose numbers must be read to the last digit."""
-    return [field.keys[-1] for field in fields if field.type == AMOUNT]
-
-
 def _declared_members(fields: Sequence[Field], depth: int = 0) -> list[str]:
     """The nested schema of ``fields``. Numbers are declared as text, to be cast strictly."""
     members = []
@@ -51,53 +46,55 @@ def _computed_once(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return df.selectExpr("*", f"inline(array(struct({members})))")
 
 
-def _with_document(df: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
+def _with_document(df: DataFrame, text: str, fields: Sequence[Field], exact: bool) -> DataFrame:
     """Add ``_document``, a struct of the fields' texts, or null unless ``text`` is one object."""
     members = _declared_members(fields)
-    exact = json_text.quote_long_numbers(text, amount_keys(fields))
-    framed = json_text.parse_framed(exact, members)
+    framed = json_text.parse_framed(json_text.protect_numbers(text) if exact else text, members)
     is_intact = "_framed._corrupt_record IS NULL"
     if not all(member.endswith(": string") for member in members):
         # The parser flags a value of an unexpected type as it does broken JSON; recheck those few.
         is_intact += f" OR {json_text.parse_framed(text)}._corrupt_record IS NULL"
-    is_object = f"{json_text.holds_one_object('_framed._items')} AND ({is_intact})"
+    items = f"_framed.{json_text.ITEMS}"
+    is_object = f"{json_text.holds_one_object(items)} AND ({is_intact})"
     parsed = df.selectExpr("*", f"{framed} AS _framed")
-    return _computed_once(parsed, {"_document": f"if({is_object}, _framed._items[0], NULL)"})
+    return _computed_once(parsed, {"_document": f"if({is_object}, {items}[0], NULL)"})
 
 
-def read_fields(df: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
+def read_fields(df: DataFrame, text: str, fields: Sequence[Field], exact: bool = True) -> DataFrame:
     """Add ``is_object`` and ``fields``, read from the JSON in column ``text`` with one parse.
 
     A missing, null or unreadable value is null and costs no other field. All fields are null unless
-    the text is exactly one JSON object. Fields replace columns of the same name.
+    the text is exactly one JSON object. Fields replace columns of the same name. Every number keeps
+    all its digits; a caller who only counts elements saves a pass by not asking for ``exact`` ones.
     """
     added = {"is_object": "_document IS NOT NULL"}
-    numbers = {}
+    digits, numbers = {}, {}
     for field in fields:
         value = ".".join(["_document", *(f"`{key}`" for key in field.keys)])
         if field.type in CASTS:
             number = f"_{field.name}"
-            numbers[number] = CASTS[field.type](value)
+            digits[f"{number}_digits"] = json_text.restore_number(value)
+            numbers[number] = CASTS[field.type](f"{number}_digits")
             added[field.bad_flag] = f"{value} IS NOT NULL AND {number} IS NULL"
-            value = number
-        added[field.name] = value
+            added[field.name] = number
+        else:
+            added[field.name] = json_text.restore_numbers(value, field.type) if exact else value
 
-    parsed = _with_document(df, text, fields)
+    parsed = _with_document(df, text, fields, exact and bool(fields))
     if numbers:
+        parsed = parsed.selectExpr("*", *(f"{value} AS {name}" for name, value in digits.items()))
         parsed = _computed_once(parsed, numbers)
     kept = [name for name in df.columns if name not in added]
     return parsed.selectExpr(*kept, *(f"{value} AS {name}" for name, value in added.items()))
 
 
-def explode_documents(
-    df: DataFrame, text: str, key: str, exact_keys: Sequence[str], otherwise: str = "NULL"
-) -> DataFrame:
+def explode_documents(df: DataFrame, text: str, key: str, otherwise: str = "NULL") -> DataFrame:
     """Replace column ``text`` by ``pos`` and ``raw_data``: the elements of its array under ``key``.
 
-    Every element comes out as JSON with all its members, and with every digit of the numbers under
-    ``exact_keys``. Without such an array, the expression ``otherwise`` stands in for it.
+    Every element comes out as JSON with all its members, and with every digit of its numbers.
+    Without such an array, the expression ``otherwise`` stands in for it.
     """
-    parsed = json_text.parse(json_text.protect_numbers(text, exact_keys), f"{key} array<string>")
+    parsed = json_text.parse(json_text.protect_numbers(text), f"{key} array<string>")
     elements = json_text.as_json_values("_elements", text, key)
     kept = [name for name in df.columns if name != text]
     return (

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbonloom.operators.documents import Field, amount_keys, explode_documents, read_fields
+from carbonloom.operators.documents import Field, explode_documents, read_fields
 from carbonloom.operators.keys import aggregate
 from carbonloom.plans.feeds import FACTORS
 
@@ -59,10 +59,6 @@ def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
         "_metadata.file_path AS file", """concat('{"documents":', value, '}') AS content"""
     )
     documents = explode_documents(
-        files,
-        "content",
-        "documents",
-        amount_keys(FACTORS.fields),
-        otherwise="raise_error(concat('not a JSON array: ', file))",
+        files, "content", "documents", otherwise="raise_error(concat('not a JSON array: ', file))"
     )
     return read_fields(documents, "raw_data", FACTORS.fields + DETAIL_FIELDS)

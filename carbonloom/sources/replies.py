@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from carbonloom.operators.documents import Field, amount_keys, explode_documents, read_fields
+from carbonloom.operators.documents import Field, explode_documents, read_fields
 from carbonloom.operators.keys import aggregate
 from carbonloom.plans.feeds import ESTIMATES, FACTORS, Feed
 from carbonloom.settings import DEFAULT_OPTIONS, ExtractOptions
@@ -43,7 +43,7 @@ def summarise_calls(calls: DataFrame, options: ExtractOptions = DEFAULT_OPTIONS)
         WHEN NOT is_object THEN 'unreadable_body'
     END"""
     return (
-        read_fields(calls, "body", envelope)
+        read_fields(calls, "body", envelope, exact=False)
         .selectExpr("*", "coalesce(array_size(results), 0L) AS records", f"{failure} AS failure")
         .drop("body", "results", "is_object")
     )
@@ -75,7 +75,7 @@ def reply_documents(calls: DataFrame, chosen: DataFrame, endpoint: Endpoint) ->
     """``chosen`` with a row per element of its replies' results: ``pos`` and ``raw_data``."""
     bodies = calls.select(endpoint.call_id, *endpoint.request, "http_status", "fetched_at", "body")
     replies = chosen_calls(bodies, chosen, endpoint).drop("http_status")
-    return explode_documents(replies, "body", "results", amount_keys(endpoint.feed.fields))
+    return explode_documents(replies, "body", "results")
 
 
 def answer_chunks(chunks: DataFrame, calls: DataFrame) -> DataFrame:

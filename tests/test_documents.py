@@ -4,6 +4,8 @@ import json
 import random
 from decimal import ROUND_HALF_UP, Context, Decimal
 
+import pytest
+
 from carbonloom.functions.json_text import with_member
 from carbonloom.operators.documents import explode_documents
 from carbonloom.plans.feeds import ESTIMATES, FACTORS, shred
@@ -28,6 +30,11 @@ def test_only_one_whole_object_is_well_formed(spark):
         '{"id": "a"}{"id": "b"}',
         '{"id": "a"},{"id": "b"}',
         '{"id": "a"},{}]}',
+        '{"id": "a"},{"_end_of_document": true}]}',
+        '{"id": "a"}],"_items":[{"id": "b"}',
+        '{"id": "a", 1.5: 2}',
+        '{"id": "a", "factor": 01.5}',
+        '{"id": "a", "factor": 1.}',
         "{'id': 'a'}",
         '{"id": "a", "factor": NaN}',
         '{"id": "a",}',
@@ -99,6 +106,37 @@ def test_random_amounts_keep_every_digit(spark):
     assert read(spark, [f'{{"factor":{text}}}' for text in texts], "factor") == expected
 
 
+@pytest.mark.parametrize(
+    "feed, document, name, amount",
+    [
+        (FACTORS, r'{"id": %s, "name": %s, "f\u0061ctor": %s}', "name", "factor"),
+        (
+            ESTIMATES,
+            r'{"emission_factor": {"id": %s, "name": %s}, "co2\u0065": %s}',
+            "emission_factor_name",
+            "co2e",
+        ),
+    ],
+)
+def test_numbers_are_exact_whatever_their_key_or_length(spark, feed, document, name, amount):
+    values = [
+        ("12345678901234567890.5", '{"factor":0.12345678901234567}', "999999999999999999.5"),
+        ("12345678901234567891.5", '[1.50,"2.5",1e400]', "0.123456789012345678"),
+        ("1e2", "0.10", "1.5"),
+    ]
+    got = read(spark, [document % row for row in values], "factor_id", name, amount, feed=feed)
+    assert got == [(id, label, Decimal(number)) for id, label, number in values]
+
+    whole = document % values[0]
+    marked = [f'{whole[:-1]},"_end_of_document":"x"}}', f'{whole},{{"_end_of_document":true}}]}}']
+    assert read(spark, marked, "status", feed=feed) == ["valid", "malformed_json"]
+
+
+def test_a_long_document_needs_no_deep_stack(spark):
+    document = {"notes": ['a"b', 1, 2.5] * 50_000, "text": "\\" * 200_000, "id": "a", "factor": 0.5}
+    assert read(spark, [document], "status", "factor") == [("valid", Decimal("0.5"))]
+
+
 def test_text_is_unescaped_and_otherwise_unchanged(spark):
     documents = [r'{"id": " Kühl\/ung "}', '{"id": 7}', '{"id": [1]}', '{"id": 1, "id": 2}']
     assert read(spark, documents, "factor_id") == [" Kühl/ung ", "7", "[1]", "2"]
@@ -123,11 +161,13 @@ def test_bad_fields_are_listed_even_without_an_id(spark):
 def test_array_elements_stay_the_same_json(spark):
     elements = """[
         {"id": "a", "year": 2021.0, "factor": 0.12345678901234567891, "unknown": null},
+        {"uncertainty": 0.12345678901234567891, "gases": {"co2": 123456789012345678.25}},
+        {"ch4": 1e400, "f\\u0061ctor": -0.0, "note": "not 1.5, a \\"2.50\\"]"}, 1.10, [2E-5 ],
         {}, null, "later", "{\\"id\\": \\"b\\"}", 7, [1, "x"], true
     ]"""
     bodies = [f'{{"results": {elements}}}', "{}", '{"results": null}', '{"results": {"id": 1}}']
     calls = frame(spark, "body string", [(body,) for body in bodies])
-    documents = explode_documents(calls, "body", "results", ["factor"])
+    documents = explode_documents(calls, "body", "results")
     tagged = with_member("raw_data", "_sector", """'A "quoted" sector'""")
 
     def exactly(text):
