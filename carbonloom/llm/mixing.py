@@ -55,9 +55,11 @@ def source_targets(sources: DataFrame, share: float, max_copies: int) -> DataFra
     final amount per weight is the largest that any number of full sources leaves to the rest.
     """
     weighted = sources.where("weight > 0").selectExpr("*", "source_size / weight AS room")
-    summed = running_totals(weighted, {"size": "source_size", "weight": "weight"}, ["room", "source"])
-    left = f"{share!r}D * size_in_all - {max_copies:d} * (size_so_far - source_size)"
-    level = summed.selectExpr(f"max(({left}) / (weight_in_all - weight_so_far + weight))").first()[0]
+    amounts = {"size": "source_size", "weight": "weight"}
+    budget = share * sources.agg(F.sum("source_size")).scalar()
+    left = budget - max_copies * F.expr("size_so_far - source_size")
+    per_weight = left / F.expr("weight_in_all - weight_so_far + weight")
+    [level] = running_totals(weighted, amounts, ["room", "source"]).agg(F.max(per_weight)).first()
     target = f"least(double({max_copies:d} * source_size), {level or 0.0!r}D * greatest(weight, 0))"
     return sources.selectExpr("*", f"{target} AS target")
 
