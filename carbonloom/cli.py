@@ -5,16 +5,18 @@ import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from carbonloom import settings
-from carbonloom.jobs.dashboard import run_dashboard
-from carbonloom.jobs.extract import run_catch_up, run_extract
+from carbonloom.jobs.catch_up import catch_up_from_replies, run_catch_up
+from carbonloom.jobs.compaction import run_compaction
+from carbonloom.jobs.dashboard import publish_dashboard, run_dashboard
+from carbonloom.jobs.extract import ExtractionFailed, require_success, resume_extract, run_extract
 from carbonloom.jobs.gold import run_gold
 from carbonloom.jobs.landing import land_documents
 from carbonloom.jobs.mirror import run_mirror
 from carbonloom.jobs.refresh import refresh_charts
-from carbonloom.jobs.stages import run_stages
+from carbonloom.jobs.restatement import run_restatement
 from carbonloom.jobs.transform import run_transform
 from carbonloom.plans.feeds import FEEDS
 from carbonloom.quality.integrity import check_warehouse
@@ -22,7 +24,7 @@ from carbonloom.runtime import materialize
 from carbonloom.sources.client import TOKEN_VARIABLE, ServiceClient
 from carbonloom.sources.database import Database
 from carbonloom.sources.dataset import Dataset
-from carbonloom.sources.export import FactExport
+from carbonloom.sources.export import publish_facts, republish_year
 from carbonloom.sources.lookups import list_sectors, read_countries
 from carbonloom.sources.service import LiveService, SavedService, Service
 from carbonloom.warehouse.catalog import Warehouse
@@ -34,11 +36,26 @@ def _options(args: Namespace) -> settings.ExtractOptions:
     return settings.ExtractOptions(data_version=args.data_version, record_cap=args.record_cap)
 
 
+def _live_service(args: Namespace, run_id: int) -> LiveService:
+    return LiveService(ServiceClient(args.url.rstrip("/"), args.callers), run_id, args.archive)
+
+
 def _service(spark: SparkSession, args: Namespace) -> Service:
-    if args.saved:
-        saved = Dataset(spark, args.saved)
-        return SavedService(saved.search_responses, saved.estimate_responses)
-    return LiveService(ServiceClient(args.url.rstrip("/"), args.callers), args.run_id, args.archive)
+    if args.url:
+        return _live_service(args, args.run_id if args.resume is None else args.resume)
+    saved = Dataset(spark, args.saved)
+    service = SavedService(saved.search_responses, saved.estimate_responses)
+    return service if args.resume is None else service.of_run(args.resume)
+
+
+def _extract(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    service, sectors = _service(warehouse.spark, args), list_sectors(warehouse.spark, args.sectors)
+    if args.resume is None:
+        runs = run_extract(warehouse, service, sectors, _options(args), resumable=True)
+    else:
+        runs = resume_extract(warehouse, service, args.resume, sectors, _options(args))
+    runs.show(args.rows)
+    return runs
 
 
 def setup(warehouse: Warehouse, args: Namespace) -> None:
@@ -53,17 +70,23 @@ def land(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def extract(warehouse: Warehouse, args: Namespace) -> None:
-    """Land factors and estimates from the live service or from saved calls."""
-    spark = warehouse.spark
-    sectors = list_sectors(spark, args.sectors)
-    run_extract(warehouse, _service(spark, args), sectors, _options(args)).show(args.rows)
+    """Land factors and estimates from the live service or from saved calls; fail if a run does."""
+    require_success(_extract(warehouse, args))
 
 
 def catch_up(warehouse: Warehouse, args: Namespace) -> None:
-    """Ask the live service for the estimates that silver's energy factors still lack."""
+    """Get the estimates that silver's energy factors still lack, and reload silver and gold."""
     if args.saved:
-        raise SystemExit("catch-up needs the live service: give --url")
-    run_catch_up(warehouse, _service(warehouse.spark, args), _options(args)).show(args.rows)
+        replies = Dataset(warehouse.spark, args.saved).table("request_replies")
+        countries = read_countries(warehouse.spark, args.countries)
+        sent = catch_up_from_replies(warehouse, replies, countries, _options(args), args.source_code)
+        sent.groupBy().sum("waiting_factors", "gained_estimates", "gained_facts").show()
+        return
+    runs = run_catch_up(warehouse, _live_service(args, args.run_id), _options(args))
+    runs.show(args.rows)
+    transform(warehouse, args)
+    gold(warehouse, args)
+    require_success(runs)
 
 
 def transform(warehouse: Warehouse, args: Namespace) -> None:
@@ -77,25 +100,36 @@ def gold(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def run(warehouse: Warehouse, args: Namespace) -> None:
-    """Run extract, transform and gold in order."""
-    spark = warehouse.spark
-    run_stages(
-        warehouse,
-        service=_service(spark, args),
-        sectors=list_sectors(spark, args.sectors),
-        countries=read_countries(spark, args.countries),
-        options=_options(args),
-        source_code=args.source_code,
-    )
+    """Run extract, transform and gold in order; fail at the end if an extraction run did."""
+    runs = _extract(warehouse, args)
+    transform(warehouse, args)
+    gold(warehouse, args)
+    require_success(runs)
+
+
+def restate(warehouse: Warehouse, args: Namespace) -> None:
+    """Update, add and withdraw facts to follow the corrections in later documents."""
+    countries = read_countries(warehouse.spark, args.countries)
+    run_restatement(warehouse, countries, args.source_code).groupBy("action").count().show()
 
 
 def dashboard(warehouse: Warehouse, args: Namespace) -> None:
-    """Show the chart and its report rows, or the filter options if nothing matches."""
-    selection = settings.Selection(tuple(args.country), args.sector, args.year)
-    shown = run_dashboard(warehouse, selection)
-    options = shown.options.orderBy("facet", "sort_order", "value")
-    for table in [options] if shown.is_empty else [shown.chart, shown.rows]:
-        table.show(args.rows, truncate=60)
+    """Show the filter options, the chart and its report rows, and save them in full if asked to."""
+    shown = run_dashboard(warehouse, settings.Selection(tuple(args.country), args.sector, args.year))
+    if args.output:
+        shown.write(args.output)
+    for table in (shown.options.orderBy("facet", "sort_order", "value"), shown.chart, shown.rows):
+        table.show(args.rows, truncate=False)
+
+
+def publish(warehouse: Warehouse, args: Namespace) -> None:
+    """Write the dashboard's options, and its table and chart for every sector and year."""
+    publish_dashboard(warehouse, args.folder, args.country)
+
+
+def compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge each table's small files, and give it as many buckets as its size calls for."""
+    run_compaction(warehouse)
 
 
 def refresh(warehouse: Warehouse, args: Namespace) -> None:
@@ -113,12 +147,15 @@ def check(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def export(warehouse: Warehouse, args: Namespace) -> None:
-    """Publish the facts in a new folder, with one subfolder per year."""
-    FactExport(warehouse.facts(), args.folder)
+    """Publish the facts in a new folder, with one subfolder per year, or one year of it anew."""
+    if args.year is None:
+        publish_facts(warehouse.facts(), args.folder)
+    else:
+        republish_year(warehouse.facts(), args.folder, args.year)
 
 
 def mirror(warehouse: Warehouse, args: Namespace) -> None:
-    """Copy the new silver and gold rows to the database that the environment names."""
+    """Copy silver and gold, with keys and report, to the database that the environment names."""
     database = Database.from_environment()
     if database is None:
         raise SystemExit("set DB_URL, or DB_HOST and DB_NAME")
@@ -146,7 +183,7 @@ def _service_arguments() -> ArgumentParser:
     parser.add_argument("--callers", type=int, default=ServiceClient.callers)
     parser.add_argument("--sectors", nargs="+", default=settings.SECTORS)
     parser.add_argument("--data-version", default=defaults.data_version)
-    parser.add_argument("--record-cap", type=int, default=defaults.record_cap)
+    parser.add_argument("--record-cap", type=int, help="stop each sector here; by default, never")
     return parser
 
 
@@ -160,7 +197,8 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="carbonloom", description=__doc__)
     parser.add_argument("--warehouse", default="carbon", help="prefix of the three databases")
     parser.add_argument("--location", help="where new databases keep their tables")
-    parser.add_argument("--buckets", type=int, help="buckets of new silver and fact tables")
+    parser.add_argument("--buckets", type=int, help="buckets that silver and the facts start with")
+    parser.add_argument("--file-bytes", type=int, help="what one file or bucket should hold")
     parser.add_argument("--rows", type=int, default=250, help="rows to print of a result")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -173,25 +211,30 @@ def build_parser() -> ArgumentParser:
     service = _service_arguments()
     countries = _argument("--countries", required=True, help="Parquet table or iso_3166-1.json")
     source_code = _argument("--source-code", default=settings.SOURCE_SYSTEM_CODE)
+    resume = _argument("--resume", type=int, metavar="RUN_ID", help="finish this failed run")
     folder = _argument("folder")
     layer = _argument("layer", choices=LAYERS)
 
     add(setup)
     add(land, folder)
-    add(extract, service)
-    add(catch_up, service)
+    add(extract, service, resume)
+    add(catch_up, service, countries, source_code)
     add(transform, countries)
     add(gold, source_code)
-    add(run, service, countries, source_code)
+    add(run, service, resume, countries, source_code)
+    add(restate, countries, source_code)
     add(
         dashboard,
         _argument("--country", nargs="*", default=chosen.countries),
         _argument("--sector", default=chosen.sector),
         _argument("--year", type=int, default=chosen.year),
+        _argument("--output", metavar="FOLDER", help="save the three results here, as Parquet"),
     )
+    add(publish, folder, _argument("--country", nargs="*", help="by default, all"))
+    add(compact)
     add(refresh)
     add(check)
-    add(export, folder)
+    add(export, folder, _argument("--year", type=int, help="replace this year of the export"))
     add(mirror)
     add(truncate, layer)
     add(reset, layer)
@@ -204,4 +247,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("carbonloom").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("carbonloom").enableHiveSupport().getOrCreate()
-    args.action(Warehouse(spark, args.warehouse, args.location, args.buckets), args)
+    warehouse = Warehouse(spark, args.warehouse, args.location, args.buckets, args.file_bytes)
+    try:
+        args.action(warehouse, args)
+    except ExtractionFailed as failure:
+        raise SystemExit(str(failure)) from None

@@ -1,12 +1,16 @@
-"""The data behind the dashboard."""
+"""The data behind the dashboard, for one selection or published in full for other tools."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carbonloom.plans.report import chart_bars, list_options, slice_report
-from carbonloom.runtime import materialize
+from carbonloom.operators.keys import union_all
+from carbonloom.plans.report import CHART_KEYS, chart_bars, list_options, slice_report
+from carbonloom.runtime import materialize, run_together
 from carbonloom.settings import DEFAULT_SELECTION, Selection
 from carbonloom.warehouse.catalog import Warehouse
 
@@ -22,6 +26,15 @@ class Dashboard:
     chart: DataFrame
     is_empty: bool
 
+    def write(self, folder: str) -> None:
+        """Save all three results in full, as the new Parquet tables of a folder."""
+        _write_parts(folder, option=self.options, table=self.rows, chart=self.chart)
+
+
+def _write_parts(folder: str, **parts: DataFrame) -> None:
+    writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in parts.items()]
+    run_together(parts["option"].sparkSession, *writes)
+
 
 def run_dashboard(warehouse: Warehouse, selection: Selection = DEFAULT_SELECTION) -> Dashboard:
     """Answer one selection from the reporting view. One that matches nothing is no error."""
@@ -32,3 +45,39 @@ def run_dashboard(warehouse: Warehouse, selection: Selection = DEFAULT_SELECTION
         log.warning("the report has no rows for %s", selection)
     chart = chart_bars(rows, ["country_name"]).orderBy("country_name")
     return Dashboard(list_options(report), rows, chart, is_empty)
+
+
+def _empty_pages(report: DataFrame, rows: DataFrame) -> DataFrame:
+    """The pairs of an offered sector and an offered year that none of ``rows`` has."""
+    years = report.agg(F.collect_set("year")).scalar()
+    pages = report.select("sector_name").distinct().withColumn("years", years)
+    offered = pages.selectExpr("sector_name", "explode(years) AS year")
+    return offered.join(rows.select(*offered.columns).distinct(), offered.columns, "left_anti")
+
+
+def publish_dashboard(
+    warehouse: Warehouse, folder: str, countries: Collection[str] | None = None
+) -> None:
+    """Write every page of the dashboard, for all or some ``countries``, as new Parquet tables.
+
+    ``option`` has the filter options, whatever is selected. A page is an offered sector and year. It
+    has its report rows in ``table`` and its bars in ``chart``, or else a notice in ``no_data``.
+    """
+    report = materialize(warehouse.report())
+    rows = report if countries is None else report.where(F.col("country_name").isin([*countries]))
+    chart = chart_bars(rows, CHART_KEYS).drop("report_rows")
+    notices = _empty_pages(report, rows)
+    _write_parts(folder, option=list_options(report), table=rows, chart=chart, no_data=notices)
+
+
+def read_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """A published dashboard as one table: ``part``, then the report's columns where it has them."""
+    names = ("table", "chart", "no_data", "option")
+    parts = {name: spark.read.parquet(f"{folder}/{name}") for name in names}
+    parts["option"] = parts["option"].selectExpr(
+        "if(facet = 'country', value, NULL) AS country_name",
+        "if(facet = 'sector', value, NULL) AS sector_name",
+        "int(if(facet = 'year', value, NULL)) AS year",
+    )
+    named = (rows.selectExpr(f"'{name}' AS part", "*") for name, rows in parts.items())
+    return union_all(named, fill=True)

@@ -3,35 +3,38 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from carbonloom.jobs.landing import land_estimates, land_pages, read_load
-from carbonloom.operators.documents import read_fields
+from carbonloom.jobs.landing import land_estimates, land_pages
 from carbonloom.operators.keys import aggregate, join_nullsafe
-from carbonloom.plans.feeds import ESTIMATES, FACTORS
-from carbonloom.plans.requests import LACKS_ACTIVITY, REQUEST_KEYS, chunk_requests, waiting_requests
+from carbonloom.plans.requests import LACKS_ACTIVITY, chunk_requests
 from carbonloom.runtime import materialize
 from carbonloom.settings import DEFAULT_OPTIONS, ExtractOptions
 from carbonloom.sources.paging import PAGE, PagedSearch
 from carbonloom.sources.replies import SEARCH, answer_chunks, chosen_calls
-from carbonloom.sources.service import LiveService, Service
+from carbonloom.sources.service import Service
 from carbonloom.warehouse import tables
-from carbonloom.warehouse.catalog import Warehouse, new_load_id
+from carbonloom.warehouse.catalog import Warehouse
 from carbonloom.warehouse.revisions import RevisedTable
 
 log = logging.getLogger(__name__)
 
+# What is recorded of the first call that a failed run needed and got no usable reply to.
+FAILED_CALL = ["feed", "sector", "call_no", "tries", "http_status", "cause"]
 
-def extract_factors(
-    warehouse: Warehouse,
-    service: Service,
-    sectors: DataFrame,
-    options: ExtractOptions = DEFAULT_OPTIONS,
-    load_id: str | None = None,
-) -> DataFrame:
-    """Land the factors of every run in which no scan fails. Returns ``search_failed`` per run."""
-    search = PagedSearch(service.search(sectors, options), sectors, options)
-    land_pages(warehouse, search.responses, search.sound_pages(), load_id)
-    return aggregate(search.scans(), ["run_id"], "any(stop_reason = 'failed') AS search_failed")
+_NAMED_FAILURES = 20
+
+
+class ExtractionFailed(Exception):
+    """Some runs did not complete. All that could be landed has been."""
+
+
+def store_chunks(warehouse: Warehouse, factors: DataFrame, options: ExtractOptions) -> DataFrame:
+    """Store the request chunks of each ``run_id``'s energy ``factors``, in ``bronze_id`` order."""
+    table = tables.REQUEST_CHUNKS
+    warehouse.create(table)
+    planned = chunk_requests(factors, ["bronze_id"], ["run_id"], options)
+    return warehouse.read(table, warehouse.append(table, planned))
 
 
 def extract_estimates(
@@ -39,109 +42,141 @@ def extract_estimates(
     service: Service,
     factors: DataFrame,
     options: ExtractOptions = DEFAULT_OPTIONS,
-    load_id: str | None = None,
 ) -> DataFrame:
-    """Request estimates for the energy ``factors`` of each ``run_id``, in ``bronze_id`` order.
+    """Request estimates for the energy ``factors`` of each run, and land the answers.
 
     The requests are stored before they are sent. A run's estimates land only if all its chunks are
-    answered. Returns ``requests`` and ``estimates_failed`` per run.
+    answered. Returns ``requests``, ``estimates_landed`` and the first ``failed_chunk`` per run.
     """
-    load_id = load_id or new_load_id()
-    warehouse.create(tables.REQUEST_CHUNKS)
-    planned = chunk_requests(factors, ["bronze_id"], ["run_id"], options)
-    warehouse.append_load(tables.REQUEST_CHUNKS, planned, load_id)
-    chunks = read_load(warehouse, tables.REQUEST_CHUNKS, load_id)
-
+    chunks = store_chunks(warehouse, factors, options)
     calls = service.estimate(chunks)
     replies = materialize(answer_chunks(chunks.drop("request_body"), calls))
     unanswered = replies.where("call_id IS NULL").select("run_id").distinct()
     complete = join_nullsafe(replies, unanswered, ["run_id"], "left_anti")
-    land_estimates(warehouse, calls, complete, load_id)
+    landed = land_estimates(warehouse, calls, complete)
+    failed = "struct(chunk_no AS call_no, coalesce(tries, 0) AS tries, last_status)"
     return aggregate(
         replies,
         ["run_id"],
         "sum(request_count) AS requests",
-        "any(call_id IS NULL) AS estimates_failed",
-    )
+        f"min({failed}) FILTER (WHERE call_id IS NULL) AS failed_chunk",
+    ).join(aggregate(landed, ["run_id"], "count(*) AS estimates_landed"), "run_id", "left")
+
+
+def record_runs(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
+    """Store and report the outcome of ``runs``. What a run did not get to counts as 0."""
+    table = tables.EXTRACTION_RUNS
+    warehouse.create(table)
+    if "failed_page" not in runs.columns:
+        page = "struct<sector: string, call_no: int, tries: bigint, last_status: int>"
+        runs = runs.withColumn("failed_page", F.lit(None).cast(page))
+    outcome = {
+        "status": """nvl2(failed_page, 'search_failed',
+            nvl2(failed_chunk, 'estimates_failed', 'complete'))""",
+        "feed": "nvl2(failed_page, 'search', nvl2(failed_chunk, 'estimate', NULL))",
+        "sector": "failed_page.sector",
+        "call_no": "coalesce(failed_page.call_no, failed_chunk.call_no)",
+        "tries": "coalesce(failed_page.tries, failed_chunk.tries)",
+        "http_status": "coalesce(failed_page.last_status, failed_chunk.last_status)",
+    }
+    cause = """CASE
+        WHEN feed IS NULL THEN NULL
+        WHEN tries = 0 THEN 'no_call'
+        WHEN http_status IS NULL THEN 'timeout'
+        WHEN http_status <> 200 THEN 'http_error'
+        ELSE 'bad_body'
+    END AS cause"""
+    counts = {
+        name: f"coalesce({name}, 0)" if name in runs.columns else "0"
+        for name in table.types
+        if name not in ("status", *FAILED_CALL)
+    }
+    described = runs.selectExpr(*(f"{sql} AS {name}" for name, sql in (counts | outcome).items()))
+    stored = warehouse.read(table, warehouse.append(table, described.selectExpr("*", cause)))
+    _report_problems(stored)
+    return stored
 
 
-def run_extract(
-    warehouse: Warehouse,
-    service: Service,
-    sectors: DataFrame,
-    options: ExtractOptions = DEFAULT_OPTIONS,
-) -> DataFrame:
-    """Run the whole extraction, and return the status and landed rows of each run.
+def _report_problems(runs: DataFrame) -> None:
+    measures = ("count(*)", "sum(missing_activity_ids)", "count_if(capped_scans > 0)")
+    for status, count, missing, capped in aggregate(runs, ["status"], *measures).collect():
+        level = logging.INFO if status == "complete" else logging.WARNING
+        log.log(level, "%d runs %s", count, status)
+        if missing:
+            log.warning("%d energy factors of %s runs have no activity id", missing, status)
+        if capped:
+            log.warning("%d %s runs reached the record cap and may lack records", capped, status)
 
-    A run is ``complete``, ``estimates_failed`` (its factors stay) or ``search_failed`` (nothing
-    lands). A failed run does not hold up the others. The result is also kept in bronze.
-    """
-    load_id = new_load_id()
-    runs = extract_factors(warehouse, service, sectors, options, load_id)
-
-    needed = ["factor_id", "unit_type", *REQUEST_KEYS]
-    landed = read_load(warehouse, tables.BRONZE_FACTORS, load_id)
-    parsed = read_fields(landed, "raw_data", FACTORS.pick(*needed))
-    factors = materialize(parsed.select("run_id", "bronze_id", *needed))
-    requests = extract_estimates(warehouse, service, factors, options, load_id)
-    estimates = read_load(warehouse, tables.BRONZE_ESTIMATES, load_id)
-
-    warehouse.create(tables.EXTRACTION_RUNS)
-    summary = _summarise_runs(runs, factors, requests, estimates)
-    warehouse.append_load(tables.EXTRACTION_RUNS, summary, load_id)
-    stored = read_load(warehouse, tables.EXTRACTION_RUNS, load_id).drop("load_id")
-    _report_problems(stored)
-    return stored
+
+def require_success(runs: DataFrame) -> None:
+    """Raise ``ExtractionFailed`` unless all ``runs`` are complete, naming the first failed calls."""
+    failed = runs.where("status <> 'complete'").select("run_id", *FAILED_CALL)
+    if count := failed.count():
+        named = (
+            " ".join(f"{name}={value}" for name, value in run.asDict().items() if value is not None)
+            for run in failed.orderBy("run_id").take(_NAMED_FAILURES)
+        )
+        where = tables.EXTRACTION_RUNS.label
+        raise ExtractionFailed("\n".join([f"{count} runs failed; all are in {where}", *named]))
 
 
-def _summarise_runs(
-    runs: DataFrame, factors: DataFrame, requests: DataFrame, estimates: DataFrame
+def _finish_runs(
+    warehouse: Warehouse,
+    service: Service,
+    runs: DataFrame,
+    factors: DataFrame,
+    options: ExtractOptions,
 ) -> DataFrame:
-    factor_counts = aggregate(
+    """Estimate the ``factors`` that ``runs`` have landed, and record how each run ended."""
+    counts = aggregate(
         factors,
         ["run_id"],
         "count(*) AS factors_landed",
         "count(DISTINCT factor_id) AS distinct_factors",
         f"count_if({LACKS_ACTIVITY}) AS missing_activity_ids",
     )
-    estimate_counts = aggregate(estimates, ["run_id"], "count(*) AS estimates_landed")
-    status = """CASE
-        WHEN search_failed THEN 'search_failed'
-        WHEN estimates_failed THEN 'estimates_failed'
-        ELSE 'complete'
-    END"""
-    return (
-        runs.join(factor_counts, "run_id", "left")
-        .join(requests, "run_id", "left")
-        .join(estimate_counts, "run_id", "left")
-        .selectExpr("*", f"{status} AS status")
-        .fillna(0)
-    )
+    estimated = extract_estimates(warehouse, service, factors, options)
+    outcomes = runs.join(counts, "run_id", "left").join(estimated, "run_id", "left")
+    return record_runs(warehouse, outcomes)
 
 
-def _report_problems(runs: DataFrame) -> None:
-    by_status = aggregate(runs, ["status"], "count(*)", "sum(missing_activity_ids)")
-    for status, count, missing in by_status.collect():
-        level = logging.INFO if status == "complete" else logging.WARNING
-        log.log(level, "%d runs %s", count, status)
-        if missing:
-            log.warning("%d energy factors of %s runs have no activity id", missing, status)
+def run_extract(
+    warehouse: Warehouse,
+    service: Service,
+    sectors: DataFrame,
+    options: ExtractOptions = DEFAULT_OPTIONS,
+    resumable: bool = False,
+) -> DataFrame:
+    """Run the whole extraction, and return each run's status, landed rows and failed call.
 
+    A run is ``complete``, ``estimates_failed`` (its factors stay) or ``search_failed`` (nothing
+    lands). A failed run does not hold up the others, and a ``resumable`` one keeps the pages that it
+    has read for ``resume_extract``. The result is also kept in bronze.
+    """
+    search = PagedSearch(service.search(sectors, options), sectors, options)
+    if resumable:
+        _keep_attempt(warehouse, search, search.runs().where("failed_page IS NOT NULL"))
+    factors = land_pages(warehouse, search.responses, search.sound_pages())
+    return _finish_runs(warehouse, service, search.runs(), factors, options)
 
-def run_catch_up(
-    warehouse: Warehouse, service: LiveService, options: ExtractOptions = DEFAULT_OPTIONS
-) -> DataFrame:
-    """Send each distinct request of the silver energy factors that still lack an estimate, once."""
-    backlog = waiting_requests(
-        warehouse.read(tables.SILVER[ESTIMATES]), warehouse.read(tables.SILVER[FACTORS])
-    )
-    requests = backlog.selectExpr(
-        *REQUEST_KEYS,
-        "first_bronze_id AS bronze_id",
-        "'Energy' AS unit_type",
-        f"{service.run_id:d}L AS run_id",
-    )
-    return extract_estimates(warehouse, service, requests, options)
+
+def _keep_attempt(warehouse: Warehouse, search: PagedSearch, runs: DataFrame | None = None) -> None:
+    """Store the pages that a search has read and how far each scan got, for all or some ``runs``.
+
+    An attempt counts once its progress is stored. One that dies before then is made anew under the
+    same number.
+    """
+    table, progress = tables.STORED_PAGES, RevisedTable(warehouse, tables.SCAN_PROGRESS)
+    warehouse.create(table)
+    attempt = progress.revision + 1
+    read, scans = search.pages().select(*PAGE, "response_id", "copies", "records"), search.scans()
+    if runs is not None:
+        read, scans = (rows.join(runs, "run_id", "left_semi") for rows in (read, scans))
+    abandoned = [part for part in warehouse.partitions(table) if int(part["attempt"]) == attempt]
+    warehouse.forget_partitions(table, abandoned)
+    pages = chosen_calls(search.responses, read, SEARCH)
+    warehouse.append(table, pages.withColumn("attempt", F.lit(attempt)))
+    progress.upsert(scans)
 
 
 def resume_search(
@@ -152,23 +187,53 @@ def resume_search(
 ) -> DataFrame:
     """Make one attempt at the scans that stored progress does not show as finished.
 
-    The pages read are stored whole and never fetched again. An attempt counts once its progress is
-    stored; one that dies before then is made anew under the same number. Returns the scans that are
-    still unfinished. When there are none, land the stored pages through a ``SavedService``.
+    The pages read are stored whole and never fetched again. Returns the scans that are still
+    unfinished.
     """
-    warehouse.create(tables.STORED_PAGES)
+    _attempt_search(warehouse, service, sectors, options)
     progress = RevisedTable(warehouse, tables.SCAN_PROGRESS)
-    attempt = progress.revision + 1
-    before = progress.read() if attempt > 1 else None
-
-    search = PagedSearch(service.search(sectors, options, before), sectors, options, before)
-    read = search.pages().select(*PAGE, "response_id", "records")
-    pages = chosen_calls(search.responses, read, SEARCH)
-    warehouse.forget_partitions(tables.STORED_PAGES, attempt=attempt)
-    warehouse.append_load(tables.STORED_PAGES, pages, attempt=attempt)
-    progress.upsert(search.scans())
-
     unfinished = progress.read().where("stop_reason = 'failed'")
     if count := unfinished.count():
-        log.warning("%d scans are unfinished after attempt %d", count, attempt)
+        log.warning("%d scans are unfinished after attempt %d", count, progress.revision)
     return unfinished
+
+
+def _attempt_search(
+    warehouse: Warehouse, service: Service, sectors: DataFrame, options: ExtractOptions
+) -> PagedSearch:
+    progress = RevisedTable(warehouse, tables.SCAN_PROGRESS)
+    before = progress.read() if progress.revision else None
+    search = PagedSearch(service.search(sectors, options, before), sectors, options, before)
+    _keep_attempt(warehouse, search)
+    return search
+
+
+def resume_extract(
+    warehouse: Warehouse,
+    service: Service,
+    run_id: int,
+    sectors: DataFrame,
+    options: ExtractOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Finish a run that failed, from a ``service`` for that run, and return its new outcome.
+
+    No stored page is fetched again, and no landed factor is landed again. A complete run is left
+    as it is.
+    """
+    own = F.col("run_id") == run_id
+    warehouse.create(tables.EXTRACTION_RUNS, tables.BRONZE_FACTORS)
+    earlier = warehouse.read(tables.EXTRACTION_RUNS).where(own)
+    if not (complete := earlier.where("status = 'complete'")).isEmpty():
+        return complete
+    if not (landed := warehouse.read(tables.BRONZE_FACTORS).where(own)).isEmpty():
+        run = earlier.selectExpr(f"{run_id:d}L AS run_id", "max(capped_scans) AS capped_scans")
+        return _finish_runs(warehouse, service, run, landed, options)
+
+    search = _attempt_search(warehouse, service, sectors, options)
+    progress = RevisedTable(warehouse, tables.SCAN_PROGRESS).read().where(own)
+    if halted := progress.where("stop_reason = 'failed'").count():
+        raise ExtractionFailed(f"run {run_id} still has {halted} unfinished scans")
+    pages = warehouse.read(tables.STORED_PAGES).where(own).select(*search.responses.columns)
+    whole = PagedSearch(pages, sectors, options)
+    factors = land_pages(warehouse, pages, whole.sound_pages())
+    return _finish_runs(warehouse, service, whole.runs(), factors, options)

@@ -1,4 +1,8 @@
-"""The gold stage: silver tables to three dimensions and the fact table."""
+"""The gold stage: silver tables to three dimensions and the fact table.
+
+A load pays for what is new. It takes members from the new factors, and offers the new estimates
+together with a stored table of those that are still waiting for their match.
+"""
 
 from datetime import UTC, datetime
 from functools import partial
@@ -9,9 +13,10 @@ from pyspark.sql import functions as F
 from carbonloom.operators.keys import join_nullsafe
 from carbonloom.operators.ordering import number_keys
 from carbonloom.plans.feeds import ESTIMATES, FACTORS
-from carbonloom.plans.star import lineage, match_estimates, sector_members, year_members
+from carbonloom.plans.star import estimate_outcomes, lineage, sector_members, year_members
 from carbonloom.runtime import run_together, staged
 from carbonloom.settings import SOURCE_SYSTEM_CODE
+from carbonloom.warehouse.arrivals import Arrivals
 from carbonloom.warehouse.catalog import Warehouse, audit_times
 from carbonloom.warehouse.tables import (
     DIMENSIONS,
@@ -20,25 +25,36 @@ from carbonloom.warehouse.tables import (
     REGIONS,
     SECTOR_DIM,
     SILVER,
+    WAITING_ESTIMATES,
+    WITHDRAWN_FACTS,
     YEAR_DIM,
     Table,
 )
 
+MEMBERS_OF_FACTORS = {SECTOR_DIM: sector_members, YEAR_DIM: year_members}
 
-def _append_with_ids(warehouse: Warehouse, table: Table, id_column: str, new: DataFrame) -> None:
-    """Append rows under the next free surrogate ids, without gaps."""
-    with staged(warehouse.spark, new) as rows:
-        if row_count := rows.count():
-            numbered = number_keys(rows, table.key[0], warehouse.bucket_count(table), row_count)
-            next_id = f"{warehouse.highest(table, id_column)} + row_no"
-            warehouse.append(table, numbered.selectExpr("*", f"{next_id} AS {id_column}"))
+QUALIFIES = "outcome = 'loaded' AND sector_dim_id IS NOT NULL"
 
 
-def _members(warehouse: Warehouse, dimension: Table) -> DataFrame:
-    if dimension == REGION_DIM:
-        return warehouse.read(REGIONS)
-    factors = warehouse.read(SILVER[FACTORS])
-    return sector_members(factors) if dimension == SECTOR_DIM else year_members(factors)
+def add_members(
+    warehouse: Warehouse,
+    dimension: Table,
+    members: DataFrame,
+    source_code: str = SOURCE_SYSTEM_CODE,
+    at: datetime | None = None,
+) -> None:
+    """Add those of the distinct ``members`` that a dimension lacks, under the next free ids."""
+    stored, member_id = warehouse.read(dimension), f"{dimension.name}_id"
+    absent = join_nullsafe(members, stored.select(*dimension.key), dimension.key, "left_anti")
+    with staged(warehouse.spark, absent) as new:
+        if new.isEmpty():
+            return
+        highest = stored.agg(F.greatest(F.max(member_id), F.lit(0))).scalar()
+        described = lineage(dimension.key[0], source_code) | audit_times(at)
+        numbered = number_keys(new, dimension.key[0], warehouse.buckets)
+        warehouse.append(
+            dimension, numbered.withColumns({member_id: highest + F.col("row_no"), **described})
+        )
 
 
 def load_dimension(
@@ -49,10 +65,14 @@ def load_dimension(
 ) -> None:
     """Add the members that silver has and the dimension lacks. Stored members keep their ids."""
     warehouse.create(dimension)
-    stored = warehouse.read(dimension).select(*dimension.key)
-    new = join_nullsafe(_members(warehouse, dimension), stored, dimension.key, "left_anti")
-    described = new.withColumns(lineage(dimension.key[0], source_code) | audit_times(at))
-    _append_with_ids(warehouse, dimension, f"{dimension.name}_id", described)
+    if dimension == REGION_DIM:
+        add_members(warehouse, dimension, warehouse.read(REGIONS), source_code, at)
+        return
+    factors = Arrivals(warehouse, SILVER[FACTORS], warehouse.notes(dimension))
+    if factors.loads:
+        members = MEMBERS_OF_FACTORS[dimension](factors.rows())
+        add_members(warehouse, dimension, members, source_code, at)
+        warehouse.keep_notes(dimension, factors.bookmark)
 
 
 def load_dimensions(
@@ -64,28 +84,71 @@ def load_dimensions(
     run_together(warehouse.spark, *(partial(load, dimension) for dimension in DIMENSIONS.values()))
 
 
+def with_dimension_ids(
+    warehouse: Warehouse, estimates: DataFrame, factors: DataFrame, years: DataFrame
+) -> DataFrame:
+    """Every estimate with the ids of its members, if found, and whether it ``QUALIFIES`` as a fact.
+
+    ``years`` are the rows of the year dimension that count.
+    """
+    regions = warehouse.read(REGION_DIM).select("region_dim_id", "region_code")
+    judged = estimate_outcomes(estimates, factors, regions, years.select("year_dim_id", "year"))
+    sectors = warehouse.read(SECTOR_DIM).select("sector_dim_id", "sector_name")
+    return join_nullsafe(judged, sectors, ["sector_name"], "left")
+
+
+def _open_estimates(
+    warehouse: Warehouse, estimates: Arrivals, facts: Arrivals, source_code: str
+) -> DataFrame:
+    """The new and the waiting estimates, but for those that have or had a fact.
+
+    Only the ``facts`` stored since the last finished load can be theirs: as a rule, none.
+    """
+    offered = estimates.rows().select(*WAITING_ESTIMATES.types)
+    if estimates.is_resumed:
+        offered = (
+            offered.unionByName(warehouse.read(WAITING_ESTIMATES))
+            .repartition(warehouse.bucket_count(SILVER[FACTORS]), "factor_id")
+            .dropDuplicates(["factor_id"])
+        )
+    settled = [facts.rows()]
+    if warehouse.exists(WITHDRAWN_FACTS):
+        settled.append(warehouse.read(WITHDRAWN_FACTS))
+    for keys in settled:
+        own = keys.where(F.col("source_system_code") == source_code)
+        offered = offered.join(own, "factor_id", "left_anti")
+    return offered
+
+
 def load_facts(
     warehouse: Warehouse, source_code: str = SOURCE_SYSTEM_CODE, at: datetime | None = None
 ) -> None:
     """Add a fact for every silver estimate that has none yet and now qualifies.
 
-    An estimate that found no match before gets another chance each time. Estimates, factors and
-    facts are bucketed alike by factor id, so only the new facts are shuffled.
+    An estimate that finds no match waits, and gets another chance each time. The factors are
+    bucketed by their id and stay where they are.
     """
-    warehouse.create(FACT)
-    loaded = warehouse.read(FACT).where(F.col("source_system_code") == source_code)
-    waiting = warehouse.read(SILVER[ESTIMATES]).join(loaded, "factor_id", "left_anti")
-    matched = match_estimates(
-        waiting,
-        warehouse.read(SILVER[FACTORS]),
-        warehouse.read(REGION_DIM).select("region_dim_id", "region_code"),
-        warehouse.read(YEAR_DIM).select("year_dim_id", "year"),
-        source_code,
-    )
-    sectors = warehouse.read(SECTOR_DIM).select("sector_dim_id", "sector_name")
-    new = matched.join(sectors, "sector_name").withColumns(audit_times(at))
-    columns = [name for name in FACT.types if name != "fact_id"]
-    _append_with_ids(warehouse, FACT, "fact_id", new.select(*columns))
+    warehouse.create(FACT, WAITING_ESTIMATES)
+    notes = warehouse.notes(WAITING_ESTIMATES)
+    facts = Arrivals(warehouse, FACT, notes)
+    estimates = Arrivals(warehouse, SILVER[ESTIMATES], notes)
+    if not (facts.is_resumed and estimates.is_resumed and notes["source_code"] == source_code):
+        facts, estimates = (Arrivals(warehouse, table, {}) for table in (FACT, SILVER[ESTIMATES]))
+
+    offered = _open_estimates(warehouse, estimates, facts, source_code)
+    factors, years = warehouse.read(SILVER[FACTORS]), warehouse.read(YEAR_DIM)
+    with staged(warehouse.spark, with_dimension_ids(warehouse, offered, factors, years)) as judged:
+        new = judged.where(QUALIFIES)
+        if count := new.count():
+            warehouse.make_room(FACT, judged)
+            last_id = warehouse.last_id(FACT)
+            added = {"fact_id": last_id + F.col("row_no")} | lineage("factor_id", source_code)
+            numbered = number_keys(new, "factor_id", warehouse.bucket_count(FACT))
+            warehouse.append(FACT, numbered.withColumns(added | audit_times(at)), last_id + count)
+        waiting = judged.where(f"NOT ({QUALIFIES})").withColumnRenamed("region_code", "region")
+        warehouse.rewrite(WAITING_ESTIMATES, waiting)
+    bookmarks = estimates.bookmark | Arrivals(warehouse, FACT, {}).bookmark
+    warehouse.keep_notes(WAITING_ESTIMATES, {"source_code": source_code, **bookmarks})
 
 
 def run_gold(

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonloom.jobs.compaction import count_files, run_compaction
 from carbonloom.jobs.corrections import apply_corrections, current_factors
 from carbonloom.jobs.extract import resume_search
 from carbonloom.jobs.gold import load_dimensions, run_gold
@@ -18,14 +19,17 @@ from carbonloom.jobs.refresh import refresh_report, stored_report
 from carbonloom.jobs.transform import load_silver, run_transform
 from carbonloom.operators.documents import read_fields
 from carbonloom.operators.keys import aggregate, join_nullsafe, union_all
+from carbonloom.operators.ordering import even_ranges
 from carbonloom.plans.feeds import ESTIMATES, FACTORS, FEEDS, Feed
 from carbonloom.plans.star import FACT_COLUMNS
 from carbonloom.runtime import materialize, run_together
+from carbonloom.settings import REPLAY_OPTIONS
 from carbonloom.sources.dataset import Dataset
 from carbonloom.sources.paging import PAGE, pinned
 from carbonloom.sources.service import SavedService
 from carbonloom.warehouse import tables
 from carbonloom.warehouse.catalog import Warehouse
+from carbonloom.warehouse.inventory import changes_since, count_rows, record_fingerprints
 
 CUTOFF = datetime(2025, 4, 1, tzinfo=UTC)
 
@@ -206,6 +210,41 @@ def report_incremental_refresh(
     return report.selectExpr("*", f"{change} AS change")
 
 
+def warehouse_compaction(
+    spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF, file_bytes: int | None = None
+) -> DataFrame:
+    """Each table's rows and files around a compaction, between three small loads and batch 2."""
+    data = Dataset(spark, data_dir)
+    first, second = split_batches(data, cutoff)
+    warehouse = Warehouse.scratch(spark)
+
+    def load(batch: Batch) -> None:
+        run_together(spark, *(partial(copy_documents, warehouse, *part) for part in batch.items()))
+        run_transform(warehouse, data.countries)
+        run_gold(warehouse)
+
+    for ranges in zip(*(even_ranges(first[feed], "bronze_id", 3) for feed in FEEDS)):
+        load({feed: first[feed].where(own) for feed, own in zip(FEEDS, ranges)})
+    rows, files = record_fingerprints(warehouse), materialize(count_files(warehouse))
+    run_compaction(warehouse, file_bytes)
+    compared = materialize(
+        changes_since(warehouse, rows)
+        .join(files.toDF("table_name", "files_before"), "table_name")
+        .join(count_files(warehouse), "table_name")
+    )
+    load(second)
+    final = count_rows(warehouse).where("kind = 'table'")
+    return compared.join(final, F.expr("table_name = layer || '.' || object_name")).selectExpr(
+        "table_name",
+        "rows_before",
+        "rows_now AS rows_after",
+        "rows_changed",
+        "row_count AS rows_final",
+        "files_before",
+        "files AS files_after",
+    )
+
+
 def extract_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages stored by two attempts: one sees each page's first try, one its retries too."""
     data = Dataset(spark, data_dir)
@@ -213,6 +252,6 @@ def extract_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = pinned(data.search_responses)
     earliest = aggregate(responses, PAGE, "min(response_id) AS response_id")
     first_tries = responses.join(earliest, "response_id", "left_semi")
-    resume_search(warehouse, SavedService(first_tries), data.sectors)
-    resume_search(warehouse, SavedService(responses), data.sectors)
+    resume_search(warehouse, SavedService(first_tries), data.sectors, REPLAY_OPTIONS)
+    resume_search(warehouse, SavedService(responses), data.sectors, REPLAY_OPTIONS)
     return warehouse.read(tables.STORED_PAGES).select(*PAGE, "attempt", "response_id", "records")

@@ -1,6 +1,6 @@
 """Appending documents to bronze. Nothing is validated, and repeats stay.
 
-Each function lands one load under the ``load_id`` that it is given or makes up.
+Each function lands one load, and returns its rows as they are stored.
 """
 
 from pyspark.sql import DataFrame
@@ -13,75 +13,67 @@ from carbonloom.plans.feeds import ESTIMATES, FACTORS, Feed
 from carbonloom.sources.paging import LANDING_ORDER
 from carbonloom.sources.replies import ESTIMATE, SEARCH, Endpoint, reply_documents
 from carbonloom.warehouse.catalog import Warehouse
-from carbonloom.warehouse.tables import BRONZE, Table
-
-
-def read_load(warehouse: Warehouse, table: Table, load_id: str) -> DataFrame:
-    """The rows that one load added to a bronze table."""
-    return warehouse.read(table).where(F.col("load_id") == load_id)
-
-
-def _highest_id(warehouse: Warehouse, feed: Feed) -> int:
-    warehouse.create(BRONZE[feed])
-    return warehouse.highest(BRONZE[feed], "bronze_id")
+from carbonloom.warehouse.tables import BRONZE
 
 
 def copy_documents(
-    warehouse: Warehouse, feed: Feed, documents: DataFrame, load_id: str | None = None
-) -> None:
-    """Land documents under the ``bronze_id`` that they already have."""
+    warehouse: Warehouse, feed: Feed, documents: DataFrame, last_id: int | None = None
+) -> DataFrame:
+    """Land documents under the ``bronze_id`` that they already have, ``last_id`` at the most."""
     table = BRONZE[feed]
     warehouse.create(table)
     given = {*documents.columns, "loaded_at"}
     unknown = [f"NULL AS {name}" for name in table.types if name not in given]
     rows = documents.selectExpr("*", *unknown).withColumn("loaded_at", F.current_timestamp())
-    warehouse.append_load(table, rows, load_id)
+    return warehouse.read(table, warehouse.append(table, rows, last_id))
 
 
-def land_documents(
-    warehouse: Warehouse, feed: Feed, documents: DataFrame, load_id: str | None = None
-) -> None:
+def land_numbered(warehouse: Warehouse, feed: Feed, documents: DataFrame, count: int) -> DataFrame:
+    """Land documents above all stored ids, in the order of ``row_no``, which is 1 to ``count``."""
+    warehouse.create(BRONZE[feed])
+    last_id = warehouse.last_id(BRONZE[feed])
+    numbered = documents.withColumn("bronze_id", last_id + F.col("row_no"))
+    return copy_documents(warehouse, feed, numbered, last_id + count)
+
+
+def land_documents(warehouse: Warehouse, feed: Feed, documents: DataFrame) -> DataFrame:
     """Land documents under the next free ids, in the order of their old ids (``origin_id``).
 
     Only the ids are sorted and numbered; the documents join them afterwards.
     """
     old = documents.drop("origin_id").withColumnRenamed("bronze_id", "origin_id")
-    ids = number_rows(old.select("origin_id"), ["origin_id"]).selectExpr(
-        "origin_id", f"{_highest_id(warehouse, feed)} + row_no AS bronze_id"
-    )
-    copy_documents(warehouse, feed, old.join(ids, "origin_id"), load_id)
+    numbers = number_rows(old.select("origin_id"), ["origin_id"])
+    return land_numbered(warehouse, feed, old.join(numbers, "origin_id"), old.count())
+
+
+def with_shown_fields(documents: DataFrame, feed: Feed) -> DataFrame:
+    """Add the fields of ``raw_data`` that bronze also shows as columns."""
+    return read_fields(documents, "raw_data", feed.pick(*BRONZE[feed].types))
 
 
 def _numbered_results(
-    warehouse: Warehouse, calls: DataFrame, replies: DataFrame, endpoint: Endpoint, order: list[str]
-) -> DataFrame:
-    """The documents in ``replies`` with the next free ids, which follow from the replies' sizes."""
-    sizes = replies.select(*order, endpoint.call_id, "records")
+    calls: DataFrame, replies: DataFrame, endpoint: Endpoint, order: list[str]
+) -> tuple[DataFrame, int]:
+    """The documents in ``replies`` and their count. The replies' sizes give each its ``row_no``."""
+    sizes = replies.select(*order, endpoint.call_id, "copies", "records")
     placed = running_totals(sizes, {"records": "records"}, order)
-    documents = reply_documents(calls, placed, endpoint)
-    before = f"{_highest_id(warehouse, endpoint.feed)} + records_so_far - records"
-    return documents.selectExpr(
-        "*", f"{before} + pos + 1 AS bronze_id", f"{endpoint.call_id} AS origin_id"
+    documents = reply_documents(calls, placed, endpoint).selectExpr(
+        "*", "records_so_far - records + pos + 1 AS row_no", f"{endpoint.call_id} AS origin_id"
     )
+    any_reply = placed.select("records_in_all").first()
+    return documents, any_reply.records_in_all if any_reply else 0
 
 
-def land_pages(
-    warehouse: Warehouse, responses: DataFrame, pages: DataFrame, load_id: str | None = None
-) -> None:
+def land_pages(warehouse: Warehouse, responses: DataFrame, pages: DataFrame) -> DataFrame:
     """Land the factors on search ``pages``, each tagged with the sector that was asked for."""
-    tagged = (
-        _numbered_results(warehouse, responses, pages, SEARCH, LANDING_ORDER)
-        .withColumnRenamed("sector", "requested_sector")
-        .withColumn("raw_data", F.expr(with_member("raw_data", "_sector", "requested_sector")))
+    records, count = _numbered_results(responses, pages, SEARCH, LANDING_ORDER)
+    tagged = records.withColumnRenamed("sector", "requested_sector").withColumn(
+        "raw_data", F.expr(with_member("raw_data", "_sector", "requested_sector"))
     )
-    documents = read_fields(tagged, "raw_data", FACTORS.pick(FACTORS.promoted))
-    copy_documents(warehouse, FACTORS, documents, load_id)
+    return land_numbered(warehouse, FACTORS, with_shown_fields(tagged, FACTORS), count)
 
 
-def land_estimates(
-    warehouse: Warehouse, calls: DataFrame, replies: DataFrame, load_id: str | None = None
-) -> None:
+def land_estimates(warehouse: Warehouse, calls: DataFrame, replies: DataFrame) -> DataFrame:
     """Land the results of estimate ``replies``, refusals included."""
-    results = _numbered_results(warehouse, calls, replies, ESTIMATE, ["run_id", "chunk_no"])
-    documents = read_fields(results, "raw_data", ESTIMATES.pick(ESTIMATES.promoted))
-    copy_documents(warehouse, ESTIMATES, documents, load_id)
+    results, count = _numbered_results(calls, replies, ESTIMATE, ["run_id", "chunk_no"])
+    return land_numbered(warehouse, ESTIMATES, with_shown_fields(results, ESTIMATES), count)

@@ -4,10 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carbonloom.jobs.dashboard import run_dashboard
-from carbonloom.jobs.extract import extract_factors, run_extract
+from carbonloom.jobs.catch_up import catch_up_from_replies
+from carbonloom.jobs.dashboard import publish_dashboard, read_dashboard, run_dashboard
+from carbonloom.jobs.extract import FAILED_CALL, run_extract
 from carbonloom.jobs.gold import load_dimension, run_gold
-from carbonloom.jobs.landing import copy_documents
+from carbonloom.jobs.landing import copy_documents, land_pages
+from carbonloom.jobs.mirror import mirrored_report, run_mirror
+from carbonloom.jobs.restatement import run_restatement
 from carbonloom.jobs.stages import run_stages
 from carbonloom.jobs.strict import load_strictly
 from carbonloom.jobs.transform import load_silver, merge_regions, quarantine, run_transform
@@ -15,15 +18,17 @@ from carbonloom.operators.documents import read_fields
 from carbonloom.operators.keys import aggregate, union_all
 from carbonloom.plans.feeds import ESTIMATES, FACTORS, FEEDS, Feed, shred
 from carbonloom.plans.star import FACT_COLUMNS
-from carbonloom.runtime import materialize, run_together
+from carbonloom.runtime import materialize, run_together, scratch_path
 from carbonloom.settings import (
-    DEFAULT_OPTIONS,
     DEFAULT_SELECTION,
+    REPLAY_OPTIONS,
     SOURCE_SYSTEM_CODE,
     ExtractOptions,
     Selection,
 )
+from carbonloom.sources.database import Database
 from carbonloom.sources.dataset import Dataset
+from carbonloom.sources.paging import PagedSearch
 from carbonloom.sources.service import SavedService
 from carbonloom.warehouse import tables
 from carbonloom.warehouse.catalog import Warehouse
@@ -62,25 +67,37 @@ def _with_gold(data: Dataset, source_code: str = SOURCE_SYSTEM_CODE) -> Warehous
     return warehouse
 
 
+def _with_all_layers(data: Dataset) -> Warehouse:
+    warehouse = _with_bronze(data, Warehouse.scratch(data.spark))
+    run_stages(warehouse, ["transform", "gold"], countries=data.countries)
+    return warehouse
+
+
 def _saved_service(data: Dataset) -> SavedService:
     return SavedService(data.search_responses, data.estimate_responses)
 
 
 def extract_job(
-    spark: SparkSession, data_dir: str, options: ExtractOptions = DEFAULT_OPTIONS
+    spark: SparkSession, data_dir: str, options: ExtractOptions = REPLAY_OPTIONS
 ) -> DataFrame:
     """The status and landed rows of every saved run, replayed through the whole extraction."""
     data = Dataset(spark, data_dir)
     runs = run_extract(Warehouse.scratch(spark), _saved_service(data), data.sectors, options)
-    return runs.drop("missing_activity_ids")
+    return runs.drop("missing_activity_ids", "capped_scans", *FAILED_CALL)
+
+
+def extract_failure_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each saved run would let its command succeed, and if not, the call that failed it."""
+    data = Dataset(spark, data_dir)
+    runs = run_extract(Warehouse.scratch(spark), _saved_service(data), data.sectors, REPLAY_OPTIONS)
+    return runs.selectExpr("run_id", "status = 'complete' AS succeeded", *FAILED_CALL)
 
 
 def bronze_factors_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factors that the saved runs land in bronze, with where each came from."""
     data = Dataset(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
-    extract_factors(warehouse, SavedService(data.search_responses), data.sectors)
-    landed = warehouse.read(tables.BRONZE_FACTORS)
+    search = PagedSearch(data.search_responses, data.sectors, REPLAY_OPTIONS)
+    landed = land_pages(Warehouse.scratch(spark), search.responses, search.sound_pages())
     return read_fields(landed, "raw_data", FACTORS.pick("factor_id", "name")).select(
         "run_id", "requested_sector", "page", "pos", "bronze_id", "sector", "factor_id", "name"
     )
@@ -90,7 +107,7 @@ def bronze_estimates_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimates that the complete saved runs land in bronze, with where each came from."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    run_extract(warehouse, _saved_service(data), data.sectors)
+    run_extract(warehouse, _saved_service(data), data.sectors, REPLAY_OPTIONS)
     landed = warehouse.read(tables.BRONZE_ESTIMATES)
     return read_fields(landed, "raw_data", ESTIMATES.pick("factor_id")).select(
         "run_id", "chunk_no", "pos", "bronze_id", "activity_id", "factor_id"
@@ -227,12 +244,62 @@ def dashboard_job(
     return run_dashboard(_with_gold(Dataset(spark, data_dir)), selection).chart
 
 
+def dashboard_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The options, tables, charts and no-data notices of all dashboard pages, read from files."""
+    folder = scratch_path(spark, "dashboard")
+    publish_dashboard(_with_gold(Dataset(spark, data_dir)), folder)
+    return read_dashboard(spark, folder)
+
+
+def database_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report as a relational database computes it, after gold was copied there twice.
+
+    The database is the one that the environment names. Without one it is embedded in this process,
+    which works in local mode only.
+    """
+    warehouse = _with_gold(Dataset(spark, data_dir))
+    database = Database.from_environment() or Database.embedded()
+    run_mirror(warehouse, database, ["gold"])
+    run_mirror(warehouse, database, ["gold"])
+    return mirrored_report(spark, database)
+
+
+def estimate_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request of the estimate backlog, with its saved reply and what its factors gained."""
+    data = Dataset(spark, data_dir)
+    replies = data.table("request_replies")
+    return catch_up_from_replies(_with_all_layers(data), replies, data.countries)
+
+
+def fact_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact stored before or after upstream corrections were applied, and what they did."""
+    data = Dataset(spark, data_dir)
+    warehouse = _with_all_layers(data)
+    key, *content = FACT_COLUMNS
+
+    def stored(side: str) -> DataFrame:
+        return warehouse.facts().selectExpr(key, f"struct({', '.join(content)}) AS {side}")
+
+    old = materialize(stored("old"))
+    actions = run_restatement(warehouse, data.countries)
+    return (
+        actions.join(old, key, "left")
+        .join(stored("new"), key, "left")
+        .selectExpr("*", "coalesce(new, old) AS shown")
+        .selectExpr(key, "action", "shown.*", "old.co2e AS old_co2e")
+    )
+
+
 def end_to_end_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report after all stages have added the saved runs to the documents already landed."""
     data = Dataset(spark, data_dir)
     warehouse = _with_bronze(data, Warehouse.scratch(spark))
     return run_stages(
-        warehouse, service=_saved_service(data), sectors=data.sectors, countries=data.countries
+        warehouse,
+        service=_saved_service(data),
+        sectors=data.sectors,
+        countries=data.countries,
+        options=REPLAY_OPTIONS,
     )
 
 

@@ -25,9 +25,9 @@ def stored_report(warehouse: Warehouse, matching: DataFrame | None = None) -> Da
 def refresh_report(warehouse: Warehouse) -> int:
     """Fold new facts into the groups they touch. Returns the last fact id covered before."""
     table = RevisedTable(warehouse, REPORT_TOTALS)
-    covered = warehouse.highest(REPORT_TOTALS, "last_fact_id")
+    covered = table.highest("last_fact_id")
     added = aggregate(
-        warehouse.facts().where(f"fact_id > {covered}"),
+        warehouse.facts(after=covered),
         REPORT_KEYS,
         *TOTALS,
         "count(*) AS added_records",
@@ -52,7 +52,13 @@ def refresh_charts(warehouse: Warehouse) -> None:
     """Refresh the stored report, then redraw the bars whose report rows have changed."""
     refresh_report(warehouse)
     table = RevisedTable(warehouse, CHARTS)
-    covered = warehouse.highest(CHARTS, "last_fact_id")
-    changed = warehouse.read(REPORT_TOTALS).where(f"last_fact_id > {covered}")
+    covered = table.highest("last_fact_id")
+    changed = RevisedTable(warehouse, REPORT_TOTALS).versions().where(f"last_fact_id > {covered}")
     stale = stored_report(warehouse, matching=changed.select(*CHART_KEYS).distinct())
     table.upsert(chart_bars(stale, CHART_KEYS, "sum(record_count) AS record_count", _LAST_FACT))
+
+
+def discard_copies(warehouse: Warehouse) -> None:
+    """Empty the stored charts and report, so that the next refresh starts from all facts."""
+    for table in filter(warehouse.exists, (CHARTS, REPORT_TOTALS)):
+        warehouse.empty(table)

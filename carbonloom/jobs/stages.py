@@ -24,7 +24,10 @@ def run_stages(
     options: ExtractOptions = DEFAULT_OPTIONS,
     source_code: str = SOURCE_SYSTEM_CODE,
 ) -> DataFrame:
-    """Set up whatever is missing, run all stages or the chosen ones, and return the report."""
+    """Set up whatever is missing, run all stages or the chosen ones, and return the report.
+
+    A failed extraction run is recorded in bronze, and holds up no stage.
+    """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {STAGES}")
     if "extract" in stages and (service is None or sectors is None):

@@ -6,13 +6,13 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from carbonloom.plans.feeds import FACTORS, FEEDS, IS_VALID, Feed, shred
 from carbonloom.plans.silver import first_valid, name_regions, region_codes
 from carbonloom.runtime import run_together, staged
+from carbonloom.warehouse.arrivals import Arrivals
 from carbonloom.warehouse.catalog import Warehouse, audit_times
-from carbonloom.warehouse.tables import BRONZE, QUARANTINE, REGIONS, SILVER, TRANSFORMED_LOADS
+from carbonloom.warehouse.tables import BRONZE, QUARANTINE, REGIONS, SILVER
 
 
 def shredded(
@@ -57,6 +57,7 @@ def merge_rows(
     Factor rows also extend the regions if ``countries`` is given.
     """
     warehouse.create(SILVER[feed])
+    warehouse.make_room(SILVER[feed], rows)
     offered = first_valid(rows).withColumns(audit_times(at))
     steps = [
         partial(warehouse.insert_absent, SILVER[feed], offered),
@@ -91,26 +92,11 @@ def run_transform(warehouse: Warehouse, countries: DataFrame, at: datetime | Non
     stop at any point the next run finishes the work.
     """
     warehouse.setup("bronze", "silver")
-    warehouse.create(TRANSFORMED_LOADS)
-    pending = _pending_loads(warehouse)
-    if not pending:
-        return
-    batch = {
-        feed: warehouse.read(BRONZE[feed]).where(F.col("load_id").isin(loads))
-        for feed, loads in pending.items()
+    landed = {
+        feed: Arrivals(warehouse, BRONZE[feed], warehouse.notes(SILVER[feed])) for feed in FEEDS
     }
-    load_silver(warehouse, batch, countries, at)
-    done = [f"{feed.name}/{load_id}" for feed, loads in pending.items() for load_id in loads]
-    ticks = warehouse.spark.range(1, numPartitions=1).select(F.explode(F.lit(done)).alias("load"))
-    warehouse.append(TRANSFORMED_LOADS, ticks)
-
-
-def _pending_loads(warehouse: Warehouse) -> dict[Feed, list[str]]:
-    """Compares two lists with one entry per load, whatever the size of the loads."""
-    done = {row.load for row in warehouse.read(TRANSFORMED_LOADS).collect()}
-    pending = {}
-    for feed in FEEDS:
-        landed = [partition["load_id"] for partition in warehouse.partitions(BRONZE[feed])]
-        if loads := [load_id for load_id in landed if f"{feed.name}/{load_id}" not in done]:
-            pending[feed] = loads
-    return pending
+    batch = {feed: new.rows() for feed, new in landed.items() if new.loads}
+    if batch:
+        load_silver(warehouse, batch, countries, at)
+    for feed in batch:
+        warehouse.keep_notes(SILVER[feed], landed[feed].bookmark)

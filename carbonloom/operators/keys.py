@@ -15,9 +15,9 @@ def aggregate(df: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     return df.groupBy(*keys).agg(*map(F.expr, measures))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same column names, repeats kept."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """All rows of the frames, by column name. With ``fill``, a column that one lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=fill), frames)
 
 
 def first_per_key(

@@ -5,6 +5,7 @@ inside each block, and one summary row per block carries the result across the c
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,6 @@ from pyspark.sql import functions as F
 from carbonloom.operators.keys import aggregate, join_nullsafe
 from carbonloom.runtime import materialize, staged
 
-# Up to this many rows in all, one task is done sooner than the blocks can be planned.
-FEW_ROWS = 5_000
-
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
@@ -24,6 +22,16 @@ def _over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "")
     return f"OVER ({partition_by} {order_by} {frame})"
 
 
+def even_ranges(df: DataFrame, column: str, count: int) -> list[str]:
+    """Conditions for ``count`` consecutive ranges of an integer column, with about equal rows.
+
+    They are plain comparisons, by which Parquet skips the row groups of the other ranges.
+    """
+    cuts = df.approxQuantile(column, [n / count for n in range(count)], 0.01) or [0] * count
+    bounds = [-(2**63), *(min(int(cut) + 1, 2**63 - 1) for cut in cuts[1:]), 2**63]
+    return [f"{column} >= {low}L AND {column} <= {end - 1}L" for low, end in pairwise(bounds)]
+
+
 def _in_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``_block``, which numbers consecutive ranges of ``columns`` of about equal size.
 
@@ -44,35 +52,48 @@ def _windowed(
     )
 
 
-def _across_blocks(
+def _inside_blocks(
     blocks: DataFrame, amounts: Mapping[str, str], order: Sequence[str], within: Sequence[str]
 ) -> DataFrame:
-    """Running totals inside each ``_block``, raised by what the group has in its other blocks."""
-    piece = [*within, "_block"]
-    sums = aggregate(blocks, piece, *(f"sum({amounts[name]}) AS _{name}" for name in amounts))
-    per_block = {"_pieces": "1"} | {f"_{name}": f"_{name}" for name in amounts}
+    """Running totals that start anew in each ``_block``."""
+    # Hashing the few block numbers would pile several blocks on one task and leave others idle.
+    return _windowed(blocks.repartitionByRange("_block"), amounts, order, [*within, "_block"])
+
+
+def _across_blocks(
+    inside: DataFrame, sums: DataFrame, names: Sequence[str], within: Sequence[str]
+) -> DataFrame:
+    """Raise the totals ``inside`` each block by what the group has in its other blocks.
+
+    ``sums`` has one row per group and block, with its total of each amount as ``_<name>``.
+    """
+    per_block = {"_pieces": "1"} | {f"_{name}": f"_{name}" for name in names}
     # Only groups that cross a cut are kept: at most two rows per block, so safe to broadcast.
     carried = _windowed(sums, per_block, ["_block"], within).where("_pieces_in_all > 1")
-    # Hashing the few block numbers would pile several blocks on one task and leave others idle.
-    inside = _windowed(blocks.repartitionByRange("_block"), amounts, order, piece)
-    return join_nullsafe(inside, F.broadcast(carried), piece, "left").selectExpr(
-        *(name for name in blocks.columns if name != "_block"),
-        *(
-            f"{name}_{total} + coalesce(_{name}_{total} - _{name}, 0) AS {name}_{total}"
-            for total in ("so_far", "in_all")
-            for name in amounts
-        ),
+    raised = {
+        f"{name}_{total}": f"coalesce(_{name}_{total} - _{name}, 0)"
+        for total in ("so_far", "in_all")
+        for name in names
+    }
+    return join_nullsafe(inside, F.broadcast(carried), [*within, "_block"], "left").selectExpr(
+        *(name for name in inside.columns if name not in ("_block", *raised)),
+        *(f"{total} + {elsewhere} AS {total}" for total, elsewhere in raised.items()),
     )
 
 
 def running_totals(
     df: DataFrame, amounts: Mapping[str, str], order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``<name>_so_far`` and ``<name>_in_all`` of each non-null amount, per group ``within``."""
-    rows = materialize(df)
-    if rows.count() <= FEW_ROWS:
-        return _windowed(rows, amounts, order, within)
-    return _across_blocks(materialize(_in_ranges(rows, [*within, *order])), amounts, order, within)
+    """Add ``<name>_so_far`` and ``<name>_in_all`` of each non-null amount, per group ``within``.
+
+    ``df`` is read a second time to sample the cuts, so store one that is costly to compute.
+    """
+    blocks = _in_ranges(df, [*within, *order])
+    inside = materialize(_inside_blocks(blocks, {**amounts, "_rows": "1"}, order, within))
+    sums = inside.where("_rows_so_far = 1").selectExpr(
+        *within, "_block", *(f"{name}_in_all AS _{name}" for name in amounts)
+    )
+    return _across_blocks(inside.drop("_rows_so_far", "_rows_in_all"), sums, list(amounts), within)
 
 
 def _as_row_numbers(counted: DataFrame) -> DataFrame:
@@ -84,16 +105,16 @@ def number_rows(df: DataFrame, order: Sequence[str], within: Sequence[str] = ())
     return _as_row_numbers(running_totals(df, {"rows": "1"}, order, within))
 
 
-def number_keys(df: DataFrame, key: str, blocks: int, row_count: int) -> DataFrame:
-    """Add a gapless, repeatable ``row_no`` to ``row_count`` rows, in the hash order of ``key``.
+def number_keys(df: DataFrame, key: str, blocks: int) -> DataFrame:
+    """Add a gapless, repeatable ``row_no``, in the hash order of ``key``.
 
     The blocks are the buckets of a table that is bucketed ``blocks`` ways by the unique ``key``, so
     writing the result there makes one file per bucket.
     """
     hashed = df.selectExpr("*", f"pmod(hash({key}), {blocks:d}) AS _block")
-    if row_count <= FEW_ROWS:
-        return _as_row_numbers(_windowed(hashed, {"rows": "1"}, ["_block", key], ())).drop("_block")
-    return _as_row_numbers(_across_blocks(hashed, {"rows": "1"}, [key], ()))
+    inside = _inside_blocks(hashed, {"rows": "1"}, [key], ())
+    sums = aggregate(hashed, ["_block"], "count(*) AS _rows")
+    return _as_row_numbers(_across_blocks(inside, sums, ["rows"], ()))
 
 
 def value_runs(df: DataFrame, key: str, time: str, tiebreak: str, value: str) -> DataFrame:

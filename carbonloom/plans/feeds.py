@@ -13,11 +13,10 @@ IS_VALID = "status = 'valid'"
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of document: the typed fields read from it, and the one that bronze also shows."""
+    """A kind of document: its name, and the typed fields read from it."""
 
     name: str
     fields: tuple[Field, ...]
-    promoted: str
 
     @property
     def columns(self) -> list[str]:
@@ -47,7 +46,6 @@ FACTORS = Feed(
         Field("unit"),
         Field("factor", AMOUNT),
     ),
-    promoted="sector",
 )
 
 ESTIMATES = Feed(
@@ -64,7 +62,6 @@ ESTIMATES = Feed(
         Field("activity_value", AMOUNT, "activity_data.activity_value"),
         Field("activity_unit", path="activity_data.activity_unit"),
     ),
-    promoted="activity_id",
 )
 
 FEEDS = (FACTORS, ESTIMATES)

@@ -25,14 +25,14 @@ def shred_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 def _energy_factors(data: Dataset) -> DataFrame:
     columns = ["unit_type", *requests.REQUEST_KEYS]
     factors = read_fields(data.bronze(FACTORS), "raw_data", FACTORS.pick(*columns))
-    return factors.where(requests.IS_ENERGY).select("bronze_id", *columns)
+    return materialize(factors.where(requests.IS_ENERGY).select("bronze_id", *columns))
 
 
 def estimate_requests(
     spark: SparkSession, data_dir: str, options: ExtractOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The standard estimate request of every landed energy factor."""
-    factors = materialize(_energy_factors(Dataset(spark, data_dir)))
+    factors = _energy_factors(Dataset(spark, data_dir))
     requests.report_missing_activities(factors)
     return requests.build_requests(factors, options).select(
         "bronze_id",

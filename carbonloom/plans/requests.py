@@ -55,14 +55,15 @@ def report_missing_activities(factors: DataFrame) -> int:
     return missing
 
 
-def waiting_requests(estimates: DataFrame, factors: DataFrame) -> DataFrame:
-    """The distinct requests of the silver energy factors that have no silver estimate."""
-    return aggregate(
-        factors.where(CAN_REQUEST).join(estimates, "factor_id", "left_anti"),
-        REQUEST_KEYS,
-        "count(*) AS waiting_factors",
-        "min(bronze_id) AS first_bronze_id",
-    )
+def unestimated(estimates: DataFrame, factors: DataFrame) -> DataFrame:
+    """The silver energy factors that can be asked about and have no silver estimate."""
+    return factors.where(CAN_REQUEST).join(estimates, "factor_id", "left_anti")
+
+
+def distinct_requests(waiting: DataFrame) -> DataFrame:
+    """Each request of the ``waiting`` factors once, with their number and the oldest one's id."""
+    measures = ("count(*) AS waiting_factors", "min(bronze_id) AS first_bronze_id")
+    return aggregate(waiting, REQUEST_KEYS, *measures)
 
 
 def assign_chunks(

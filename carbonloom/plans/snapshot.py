@@ -1,6 +1,7 @@
 """The layers computed straight from bronze documents, for analyses that need no warehouse."""
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -8,10 +9,39 @@ from carbonloom.plans.feeds import ESTIMATES, FACTORS, Feed, shred
 from carbonloom.plans.report import build_report
 from carbonloom.plans.silver import first_valid, name_regions, region_codes
 from carbonloom.plans.star import FACT_COLUMNS, match_estimates, year_members
-from carbonloom.runtime import materialize
+from carbonloom.runtime import materialize, run_together
 from carbonloom.sources.dataset import Dataset
 
 
+class Catalog(NamedTuple):
+    """What estimates are matched against. Each part is computed once and has a measured size.
+
+    Spark can therefore broadcast the regions and years from the start if they are small, instead of
+    shuffling all estimates by those hot keys.
+    """
+
+    factors: DataFrame
+    regions: DataFrame
+    years: DataFrame
+
+    @classmethod
+    def of(cls, factor_rows: DataFrame, countries: DataFrame | None = None) -> "Catalog":
+        """The catalog of shredded factor documents. Regions are named if ``countries`` is given."""
+
+        def factors_and_years() -> tuple[DataFrame, DataFrame]:
+            factors = materialize(first_valid(factor_rows))
+            return factors, materialize(year_members(factors))
+
+        def named_regions() -> DataFrame:
+            codes = region_codes(factor_rows)
+            return materialize(codes if countries is None else name_regions(codes, countries))
+
+        (factors, years), regions = run_together(
+            factor_rows.sparkSession, factors_and_years, named_regions
+        )
+        return cls(factors, regions, years)
+
+
 class Snapshot(Dataset):
     """What a first load of a dataset would store, without surrogate ids and audit times."""
 
@@ -29,22 +59,12 @@ class Snapshot(Dataset):
         return materialize(self.rows(FACTORS))
 
     @cached_property
-    def factors(self) -> DataFrame:
-        return first_valid(self.factor_rows)
-
-    @cached_property
-    def region_codes(self) -> DataFrame:
-        return region_codes(self.factor_rows)
-
-    @cached_property
-    def regions(self) -> DataFrame:
-        return name_regions(self.region_codes, self.countries)
+    def catalog(self) -> Catalog:
+        return Catalog.of(self.factor_rows, self.countries)
 
     @cached_property
     def facts(self) -> DataFrame:
-        years = year_members(self.factors)
-        matched = match_estimates(self.silver(ESTIMATES), self.factors, self.regions, years)
-        return matched.select(*FACT_COLUMNS)
+        return match_estimates(self.silver(ESTIMATES), *self.catalog).select(*FACT_COLUMNS)
 
     @cached_property
     def report(self) -> DataFrame:

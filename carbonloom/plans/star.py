@@ -84,11 +84,13 @@ def match_estimates(
     )
 
 
-def estimate_outcomes(estimates: DataFrame, factors: DataFrame, regions: DataFrame) -> DataFrame:
+def estimate_outcomes(
+    estimates: DataFrame, factors: DataFrame, regions: DataFrame, years: DataFrame
+) -> DataFrame:
     """Every estimate with its ``outcome``: ``loaded``, or why the fact load leaves it out."""
     reasons = " ".join(f"WHEN {need} IS NULL THEN '{reason}'" for reason, need in _NEEDS.items())
     return (
-        _look_up(estimates, factors, regions, year_members(factors))
+        _look_up(estimates, factors, regions, years)
         .selectExpr("*", f"CASE {reasons} ELSE 'loaded' END AS outcome")
         .drop("_has_factor", "_has_region", "_has_year")
     )

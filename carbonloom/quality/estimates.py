@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame
 from carbonloom.functions.measures import IMPLIED_FACTOR
 from carbonloom.operators.keys import aggregate, join_nullsafe
 from carbonloom.operators.medians import exact_medians
-from carbonloom.plans.requests import CAN_REQUEST, REQUEST_KEYS, assign_chunks, waiting_requests
+from carbonloom.plans.requests import (
+    CAN_REQUEST,
+    REQUEST_KEYS,
+    assign_chunks,
+    distinct_requests,
+    unestimated,
+)
 from carbonloom.runtime import materialize
 from carbonloom.settings import DEFAULT_OPTIONS, ExtractOptions
 
@@ -29,7 +35,7 @@ def plan_backlog(
     estimates: DataFrame, factors: DataFrame, options: ExtractOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The requests of the energy factors that lack an estimate, oldest first, in chunks."""
-    requests = waiting_requests(estimates, factors)
+    requests = distinct_requests(unestimated(estimates, factors))
     return assign_chunks(requests, ["first_bronze_id"], [], options.chunk_size).drop("row_no")
 
 
@@ -58,9 +64,11 @@ def compare_with_published(
     implied = estimates.selectExpr(
         "factor_id", f"{IMPLIED_FACTOR} AS implied", "concat(co2e_unit, '/', activity_unit) AS per"
     )
+    # The slack outweighs the rounding of doubles, so a difference of exactly the tolerance agrees.
+    bound = tolerance * (1 + 1e-12)
     verdict = f"""CASE
         WHEN (unit = per) IS NOT TRUE THEN 'other_unit'
-        WHEN abs(implied - published) <= {tolerance!r}D * abs(double(published)) THEN 'agrees'
+        WHEN abs(implied - published) <= {bound!r}D * abs(double(published)) THEN 'agrees'
         ELSE 'differs'
     END"""
     return (

@@ -1,14 +1,17 @@
 """Ready-made quality checks over a folder of input tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carbonloom.operators.keys import union_all
 from carbonloom.plans.feeds import ESTIMATES, FACTORS, FEEDS, shred
 from carbonloom.plans.silver import first_valid
-from carbonloom.plans.snapshot import Snapshot
+from carbonloom.plans.snapshot import Catalog, Snapshot
 from carbonloom.quality import changes, estimates, payloads, reconciliation
 from carbonloom.quality.calls import call_health
-from carbonloom.runtime import materialize
+from carbonloom.runtime import materialize, run_together
+from carbonloom.settings import REPLAY_OPTIONS
 from carbonloom.sources.client import ESTIMATE_PAUSE, SEARCH_PAUSE
 from carbonloom.sources.dataset import Dataset
 from carbonloom.sources.paging import LANDING_ORDER, PagedSearch
@@ -52,7 +55,7 @@ def factor_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The factors of the saved runs, not landed yet, compared with those in silver."""
     data = Snapshot(spark, data_dir)
-    search = PagedSearch(data.search_responses, data.sectors)
+    search = PagedSearch(data.search_responses, data.sectors, REPLAY_OPTIONS)
     position = f"struct({', '.join(LANDING_ORDER)}, pos) AS position"
     records = search.records(search.sound_pages()).selectExpr("raw_data", position)
     new = first_valid(shred(records, FACTORS), ["position"])
@@ -62,13 +65,14 @@ def catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every bronze row and every silver estimate."""
     data = Snapshot(spark, data_dir)
-    return reconciliation.reconcile_layers(data.factor_rows, materialize(data.rows(ESTIMATES)))
+    parsed = run_together(spark, *(partial(materialize, data.rows(feed)) for feed in FEEDS))
+    return reconciliation.reconcile_layers(*parsed)
 
 
 def unmatched_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver estimates that the fact load leaves out, and why."""
     data = Snapshot(spark, data_dir)
-    return reconciliation.find_unmatched(data.silver(ESTIMATES), data.factors, data.region_codes)
+    return reconciliation.find_unmatched(data.silver(ESTIMATES), Catalog.of(data.factor_rows))
 
 
 def fact_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +84,14 @@ def fact_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the catalog reaches the report, by country and sector."""
     data = Snapshot(spark, data_dir)
-    return reconciliation.measure_coverage(data.silver(ESTIMATES), data.factors, data.regions)
+    return reconciliation.measure_coverage(data.silver(ESTIMATES), data.catalog)
 
 
 def unknown_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region codes behind the report's unknown country."""
     data = Snapshot(spark, data_dir)
     return reconciliation.explain_unknown_regions(
-        data.region_codes, data.countries, data.factors, data.facts
+        data.catalog.regions, data.countries, data.catalog.factors, data.facts
     )
 
 

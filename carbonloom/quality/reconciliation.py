@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from carbonloom.operators.keys import aggregate, join_nullsafe
 from carbonloom.plans.feeds import IS_VALID
 from carbonloom.plans.requests import IS_ENERGY
-from carbonloom.plans.silver import country_code, first_valid, region_codes
-from carbonloom.plans.star import estimate_outcomes, match_estimates, year_members
+from carbonloom.plans.silver import country_code, first_valid
+from carbonloom.plans.snapshot import Catalog
+from carbonloom.plans.star import estimate_outcomes, match_estimates
 
 
 def _bronze_outcomes(rows: DataFrame, stage: str) -> DataFrame:
@@ -20,9 +21,7 @@ def _bronze_outcomes(rows: DataFrame, stage: str) -> DataFrame:
 
 def reconcile_layers(factor_rows: DataFrame, estimate_rows: DataFrame) -> DataFrame:
     """Count bronze rows as kept, duplicate or rejected, and kept estimates as loaded or not."""
-    outcomes = estimate_outcomes(
-        first_valid(estimate_rows), first_valid(factor_rows), region_codes(factor_rows)
-    )
+    outcomes = estimate_outcomes(first_valid(estimate_rows), *Catalog.of(factor_rows))
     silver = aggregate(outcomes, ["outcome"], "count(*) AS row_count")
     return (
         _bronze_outcomes(factor_rows, "bronze_factors")
@@ -31,10 +30,10 @@ def reconcile_layers(factor_rows: DataFrame, estimate_rows: DataFrame) -> DataFr
     )
 
 
-def find_unmatched(estimates: DataFrame, factors: DataFrame, regions: DataFrame) -> DataFrame:
+def find_unmatched(estimates: DataFrame, catalog: Catalog) -> DataFrame:
     """The silver estimates that get no fact, each with the first reason why."""
     return (
-        estimate_outcomes(estimates, factors, regions)
+        estimate_outcomes(estimates, *catalog)
         .where("outcome <> 'loaded'")
         .selectExpr("factor_id", "outcome AS reason", "region_code AS region", "year", "co2e")
     )
@@ -42,20 +41,20 @@ def find_unmatched(estimates: DataFrame, factors: DataFrame, regions: DataFrame)
 
 def trace_facts(factor_rows: DataFrame, estimate_rows: DataFrame) -> DataFrame:
     """The bronze factor and estimate behind each fact, and how many valid copies each had."""
-
-    def kept(rows: DataFrame, side: str, *columns: str) -> DataFrame:
-        origin = [f"bronze_id AS {side}_bronze_id", f"fetched_at AS {side}_fetched_at"]
-        return aggregate(
-            rows.where(IS_VALID),
-            ["factor_id"],
-            f"min_by(struct({', '.join([*origin, *columns])}), bronze_id) AS kept",
-            f"count(*) AS {side}_copies",
-        ).select("factor_id", "kept.*", f"{side}_copies")
-
-    factors = kept(factor_rows, "factor", "source", "name", "sector", "year")
-    estimates = kept(estimate_rows, "estimate", "region", "year")
-    facts = match_estimates(estimates, factors, region_codes(factor_rows), year_members(factors))
-    return facts.join(factors, "factor_id").select(
+    catalog = Catalog.of(factor_rows)
+    kept = "bronze_id AS estimate_bronze_id, fetched_at AS estimate_fetched_at, region, year"
+    estimates = aggregate(
+        estimate_rows.where(IS_VALID),
+        ["factor_id"],
+        f"min_by(struct({kept}), bronze_id) AS kept",
+        "count(*) AS estimate_copies",
+    ).select("factor_id", "kept.*", "estimate_copies")
+    copies = aggregate(factor_rows.where(IS_VALID), ["factor_id"], "count(*) AS factor_copies")
+    origins = catalog.factors.selectExpr(
+        "factor_id", "source", "bronze_id AS factor_bronze_id", "fetched_at AS factor_fetched_at"
+    )
+    facts = match_estimates(estimates, *catalog).join(copies, "factor_id")
+    return facts.join(origins, "factor_id").select(
         "source_system_key",
         "source",
         "factor_bronze_id",
@@ -67,12 +66,13 @@ def trace_facts(factor_rows: DataFrame, estimate_rows: DataFrame) -> DataFrame:
     )
 
 
-def measure_coverage(estimates: DataFrame, factors: DataFrame, regions: DataFrame) -> DataFrame:
+def measure_coverage(estimates: DataFrame, catalog: Catalog) -> DataFrame:
     """By country and sector: factors, and those that can have, have and report an estimate."""
-    outcomes = estimate_outcomes(estimates, factors, regions).select("factor_id", "outcome")
-    catalog = factors.join(outcomes, "factor_id", "left").withColumnRenamed("region", "region_code")
+    outcomes = estimate_outcomes(estimates, *catalog).select("factor_id", "outcome")
+    factors = catalog.factors.join(outcomes, "factor_id", "left")
+    placed = factors.withColumnRenamed("region", "region_code")
     counts = aggregate(
-        join_nullsafe(catalog, regions, ["region_code"], "left"),
+        join_nullsafe(placed, catalog.regions, ["region_code"], "left"),
         ["country_name", "sector"],
         "count(*) AS factors",
         f"count_if({IS_ENERGY}) AS energy_factors",

@@ -95,6 +95,11 @@ def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(df, path, spark)
 
 
+def stored_bytes(df: DataFrame) -> int:
+    """The size of the files of a table that ``materialize`` or ``staged`` has written."""
+    return int(df._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def own_commit() -> dict[str, str]:
     """Options that give an append a staging folder of its own.
 
@@ -118,6 +123,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side; a failure is raised once all have ended."""
     # Each step gets its own copy of the caller's job group and scratch scope.
     inheriting = [inheritable_thread_target(spark)(step) for step in steps]
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         futures = [pool.submit(copy_context().run, step) for step in inheriting]
     return [future.result() for future in futures]

@@ -31,21 +31,22 @@ SECTORS = (
 class ExtractOptions:
     """What an extraction asks the service for.
 
-    ``record_cap`` is a soft limit per sector: the page that reaches it is kept whole. Every energy
-    factor is estimated for the same ``energy``, which makes regions comparable.
+    ``record_cap``, if given, is a soft limit per sector: the page that reaches it is kept whole.
+    Every energy factor is estimated for the same ``energy``, which makes regions comparable.
     """
 
     data_version: str = "20.20"
     access_type: str = "public"
     page_size: int = 50
-    record_cap: int = 9_999_999
+    record_cap: int | None = None
     total_field: str = "total_results"
     energy: int = 1000
     energy_unit: str = "kWh"
     chunk_size: int = 100
 
     def __post_init__(self) -> None:
-        if min(self.page_size, self.record_cap, self.chunk_size) < 1:
+        sizes = (self.page_size, self.record_cap, self.chunk_size)
+        if any(size is not None and size < 1 for size in sizes):
             raise ValueError("page_size, record_cap and chunk_size must be positive")
 
 
@@ -60,3 +61,6 @@ class Selection:
 
 DEFAULT_OPTIONS = ExtractOptions()
 DEFAULT_SELECTION = Selection()
+
+# The ready-made queries replay saved runs under the cap with which those runs were made.
+REPLAY_OPTIONS = ExtractOptions(record_cap=9_999_999)

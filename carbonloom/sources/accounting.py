@@ -51,7 +51,7 @@ def chunk_outcomes(chunks: DataFrame, calls: DataFrame) -> DataFrame:
         ["chunk_no"],
         ["run_id"],
     )
-    documents = reply_documents(calls, answered.select(*CHUNK, "call_id"), ESTIMATE)
+    documents = reply_documents(calls, answered.select(*CHUNK, "call_id", "copies"), ESTIMATE)
     results = aggregate(
         read_fields(documents, "raw_data", ESTIMATES.pick("factor_id", "activity_id")),
         CHUNK,

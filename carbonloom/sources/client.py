@@ -3,7 +3,7 @@
 import json
 import os
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
@@ -19,6 +19,9 @@ TOKEN_VARIABLE = "EMISSIONS_API_KEY"
 SEARCH_PAUSE = 0.2
 ESTIMATE_PAUSE = 0.5
 
+# A time slot is this much longer than the pause, which leaves a caller time to wake up.
+_LEEWAY = 0.25
+
 
 def token_from_environment() -> str:
     """Read the bearer token on the executor, which keeps it out of plans and event logs."""
@@ -38,22 +41,28 @@ def send_over_http(request: Request, timeout: float) -> tuple[int | None, str |
         return None, None
 
 
-def _is_final(status: int | None, body: str | None) -> bool:
-    """Whether another try is pointless: the reply is usable, or the request itself was refused."""
-    if status != 200:
-        return status in range(400, 500) and status != 429
+def _reply(call: dict) -> dict | None:
+    """The JSON object that a call was answered with, if it was."""
     try:
-        return isinstance(json.loads(body), dict)
+        reply = json.loads(call["body"]) if call["http_status"] == 200 else None
     except ValueError:
-        return False
+        return None
+    return reply if isinstance(reply, dict) else None
+
+
+def _is_final(call: dict) -> bool:
+    """Whether another try is pointless: the reply is usable, or the request itself was refused."""
+    status = call["http_status"]
+    return (status in range(400, 500) and status != 429) or _reply(call) is not None
 
 
 @dataclass(frozen=True)
 class ServiceClient:
     """Makes calls and returns a record of each, failed or not; Spark decides what they mean.
 
-    ``callers`` tasks call at once, each pausing that many times longer, so together they keep to
-    the pauses. A call that may succeed later is tried up to ``tries`` times, with growing pauses.
+    The clock is cut into slots, which belong to the ``callers`` tasks in turn. So together they keep
+    to the pauses, as far as their clocks agree. A call that may succeed later is tried up to
+    ``tries`` times, with growing pauses.
     """
 
     base_url: str
@@ -66,35 +75,57 @@ class ServiceClient:
     token: Callable[[], str] = token_from_environment
     send: Callable[[Request, float], tuple[int | None, str | None]] = send_over_http
 
-    def search(self, page: dict, options: ExtractOptions) -> Iterator[dict]:
-        """Get one page of a sector's factors."""
-        asked = {
-            "sector": page["sector"],
-            "page": page["page"],
-            "results_per_page": options.page_size,
-            "data_version": options.data_version,
-            "access_type": options.access_type,
-        }
-        request = Request(f"{self.base_url}/search?{urlencode(asked)}")
-        for call in self._call(request, self.search_timeout, self.search_pause):
-            yield {"run_id": page["run_id"], **asked, **call}
-
-    def estimate(self, chunk: dict) -> Iterator[dict]:
-        """Post one chunk of estimate requests."""
-        request = Request(
-            f"{self.base_url}/estimate/batch",
-            data=chunk["request_body"].encode(),
-            headers={"Content-Type": "application/json"},
-        )
-        for call in self._call(request, self.estimate_timeout, self.estimate_pause):
-            yield {"run_id": chunk["run_id"], "chunk_no": chunk["chunk_no"], **call}
-
-    def _call(self, request: Request, timeout: float, pause: float) -> Iterator[dict]:
+    def search(self, pages: Iterable[dict], caller: int, options: ExtractOptions) -> Iterator[dict]:
+        """Get pages of factors, in rising order. A scan is dropped at an empty or failed page."""
+        ended = set()
+        for page in pages:
+            scan = page["run_id"], page["sector"]
+            if scan in ended:
+                continue
+            asked = {
+                "sector": page["sector"],
+                "page": page["page"],
+                "results_per_page": options.page_size,
+                "data_version": options.data_version,
+                "access_type": options.access_type,
+            }
+            request = Request(f"{self.base_url}/search?{urlencode(asked)}")
+            for call in self._call(request, caller, self.search_timeout, self.search_pause):
+                yield {"run_id": page["run_id"], **asked, **call}
+            if not (_reply(call) or {}).get("results"):
+                ended.add(scan)
+
+    def estimate(self, chunks: Iterable[dict], caller: int) -> Iterator[dict]:
+        """Post chunks of estimate requests."""
+        for chunk in chunks:
+            request = Request(
+                f"{self.base_url}/estimate/batch",
+                data=chunk["request_body"].encode(),
+                headers={"Content-Type": "application/json"},
+            )
+            for call in self._call(request, caller, self.estimate_timeout, self.estimate_pause):
+                yield {"run_id": chunk["run_id"], "chunk_no": chunk["chunk_no"], **call}
+
+    def _await_slot(self, caller: int, pause: float) -> datetime:
+        """Sleep until a slot of this caller opens. One that wakes too late waits for its next."""
+        slot = pause * (1 + _LEEWAY)
+        cycle, now = slot * self.callers, time.time()
+        while pause:
+            opens = now + cycle - (now - caller * slot) % cycle
+            time.sleep(opens - now)
+            now = time.time()
+            if now - opens < 0.99 * pause * _LEEWAY:
+                break
+        return datetime.fromtimestamp(now, UTC)
+
+    def _call(self, request: Request, caller: int, timeout: float, pause: float) -> Iterator[dict]:
         request.add_unredirected_header("Authorization", f"Bearer {self.token()}")
         for attempt in range(self.tries):
-            sent_at = datetime.now(UTC)
+            sent_at = self._await_slot(caller, pause)
             status, body = self.send(request, timeout)
-            yield {"http_status": status, "body": body, "fetched_at": sent_at}
-            time.sleep(pause * self.callers * 2**attempt)
-            if _is_final(status, body):
+            call = {"http_status": status, "body": body, "fetched_at": sent_at}
+            yield call
+            if _is_final(call):
+                time.sleep(pause * _LEEWAY)
                 return
+            time.sleep(pause * self.callers * 2**attempt)

@@ -20,6 +20,10 @@ SCHEMAS = {
         "call_id bigint, run_id bigint, chunk_no int, http_status int, body string, "
         "fetched_at timestamp"
     ),
+    "request_replies": (
+        "reply_id bigint, activity_id string, region string, year int, data_version string, "
+        "energy int, energy_unit string, http_status int, body string, fetched_at timestamp"
+    ),
     "dashboard_selections": (
         "selection_id bigint, country_names array<string>, sector_name string, year int, "
         "chosen_at timestamp"
@@ -42,12 +46,15 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def append_calls(self, name: str, calls: DataFrame, call_id: str) -> None:
-        """Add calls to a table, which may be absent, with their ids moved above all saved ones."""
-        calls.limit(0).write.parquet(self.path(name), mode="ignore")
-        highest = self.table(name).agg(F.max(call_id)).first()[0] or 0
-        renumbered = calls.withColumn(call_id, F.col(call_id) + highest)
-        renumbered.write.options(**own_commit()).parquet(self.path(name), mode="append")
+    def last_call(self, name: str, call_id: str) -> int:
+        """The highest id in a table of calls, or 0. An absent table is created."""
+        nothing = self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
+        nothing.write.parquet(self.path(name), mode="ignore")
+        return self.table(name).agg(F.max(call_id)).first()[0] or 0
+
+    def append_calls(self, name: str, calls: DataFrame) -> None:
+        """Add calls, under the ids that they have, to a table."""
+        calls.write.options(**own_commit()).parquet(self.path(name), mode="append")
 
     def bronze(self, feed: Feed) -> DataFrame:
         """The landed documents of a feed."""

@@ -1,10 +1,19 @@
-"""Facts published for other teams: one Parquet folder per year, with no ids to resolve."""
+"""Facts published for other teams: one Parquet folder per year, with no ids to resolve.
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+Every publication of a year is a subfolder of its own, ``year=2021/publication=<name>``. It counts
+once it is listed in the ``manifest`` folder, where the highest ``export_no`` of a year wins. So any
+later job can replace a year, readers see the old rows or the new ones, and no file is deleted.
+"""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonloom.functions.casts import AMOUNT
+from carbonloom.operators.keys import aggregate
 from carbonloom.plans.star import FACT_COLUMNS
+from carbonloom.runtime import own_commit
 
 EXPORT_SCHEMA = (
     "source_system_key string, region_code string, country_name string, sector_name string, "
@@ -12,32 +21,47 @@ EXPORT_SCHEMA = (
     f"activity_value {AMOUNT}, activity_unit string, export_no int"
 )
 
+# A year that was published without facts has no publication.
+_MANIFEST_SCHEMA = "year int, export_no int, publication string"
+
 
-def _writer(facts: DataFrame, export_no: int) -> DataFrameWriter:
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
+
+
+def _write_facts(facts: DataFrame, folder: str, export_no: int, mode: str) -> str:
     """Rebalancing gives a small year one file and still splits a large year over many tasks."""
-    marked = facts.select(*FACT_COLUMNS, F.lit(export_no).alias("export_no"))
-    return marked.hint("rebalance", "year").write.partitionBy("year")
+    name = f"{export_no}-{uuid.uuid4().hex}"
+    marks = {"export_no": F.lit(export_no), "publication": F.lit(name)}
+    by_year = facts.select(*FACT_COLUMNS).hint("rebalance", "year").withColumns(marks)
+    by_year.write.options(**own_commit()).parquet(folder, mode, ["year", "publication"])
+    return name
+
 
+def _list_years(years: DataFrame, folder: str, export_no: int, publication: str | None) -> None:
+    entry = {"export_no": F.lit(export_no), "publication": F.lit(publication).cast("string")}
+    listed = years.repartition(1).withColumns(entry)
+    listed.write.options(**own_commit()).parquet(f"{folder}/manifest", mode="append")
 
-class FactExport:
-    """Publishes ``facts`` as export 1 in ``folder``, which must not exist yet.
 
-    A year can be replaced only through the object that published it, so no one else's files can be
-    overwritten.
-    """
+def publish_facts(facts: DataFrame, folder: str) -> None:
+    """Publish ``facts`` as export 1 in ``folder``, which must not exist yet."""
+    publication = _write_facts(facts, folder, 1, "errorifexists")
+    written = facts.sparkSession.read.schema(EXPORT_SCHEMA).parquet(folder)
+    _list_years(written.select("year").distinct(), folder, 1, publication)
 
-    def __init__(self, facts: DataFrame, folder: str) -> None:
-        self._folder = folder
-        self._export_no = 1
-        _writer(facts, self._export_no).parquet(folder)
 
-    def republish_year(self, facts: DataFrame, year: int) -> None:
-        """Replace one year's folder by that year's ``facts``, once they are all written."""
-        self._export_no += 1
-        writer = _writer(facts.where(F.col("year") == year), self._export_no)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder, mode="overwrite")
+def republish_year(facts: DataFrame, folder: str, year: int) -> None:
+    """Replace one year of an export by that year's ``facts``, even if there are none."""
+    spark, own = facts.sparkSession, facts.where(F.col("year") == year)
+    export_no = (_manifest(spark, folder).agg(F.max("export_no")).first()[0] or 1) + 1
+    publication = None if own.isEmpty() else _write_facts(own, folder, export_no, "append")
+    _list_years(spark.sql(f"SELECT int({year:d}) AS year"), folder, export_no, publication)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The published facts. A filter on ``year`` opens only that year's folder."""
-    return spark.read.schema(EXPORT_SCHEMA).parquet(folder).select(*FACT_COLUMNS, "export_no")
+    """The current publication of every year. A filter on ``year`` opens only that year's folder."""
+    current = aggregate(_manifest(spark, folder), ["year"], "max_by(publication, export_no)")
+    paths = [f"{folder}/year={year}/publication={name}" for year, name in current.collect() if name]
+    reader = spark.read.schema(EXPORT_SCHEMA).option("basePath", folder)
+    return reader.parquet(*paths).select(*FACT_COLUMNS, "export_no")

@@ -1,7 +1,7 @@
 """Paging through search results, decided for all scans at once.
 
 A scan is one run's walk through one sector. It reads pages from 1 upward and stops after the first
-page that reaches the record cap, reaches the reported total or is empty. It has failed if a page
+page that reaches any record cap, reaches the reported total or is empty. It has failed if a page
 that it needs has no usable reply.
 """
 
@@ -51,7 +51,10 @@ def with_progress(rows: DataFrame, progress: DataFrame | None) -> DataFrame:
 
 
 def walk_pages(
-    summaries: DataFrame, sectors: DataFrame, record_cap: int, progress: DataFrame | None = None
+    summaries: DataFrame,
+    sectors: DataFrame,
+    record_cap: int | None = None,
+    progress: DataFrame | None = None,
 ) -> DataFrame:
     """One row per page that was asked for, saying whether its scan reads it (``is_read``).
 
@@ -63,7 +66,7 @@ def walk_pages(
     amounts = {"pages": f"int({answered})", "records": f"if({answered}, records, 0)"}
     stop_reason = f"""CASE
         WHEN NOT no_gap THEN NULL
-        WHEN total_so_far >= {record_cap:d} THEN 'cap'
+        WHEN total_so_far >= {record_cap or "NULL"} THEN 'cap'
         WHEN total_so_far >= coalesce(total_results, 0) THEN 'total'
         WHEN records = 0 THEN 'empty'
     END"""
@@ -84,7 +87,7 @@ def walk_pages(
     )
 
 
-def summarise_scans(pages: DataFrame) -> DataFrame:
+def summarise_scans(pages: DataFrame, *more: str) -> DataFrame:
     """``pages_read``, ``records``, ``stop_reason`` and ``unread_pages`` of every scan."""
     return aggregate(
         pages,
@@ -93,6 +96,7 @@ def summarise_scans(pages: DataFrame) -> DataFrame:
         "max(if(is_read, total_so_far, records_before)) AS records",
         "coalesce(max(stop_reason) FILTER (WHERE is_read), 'failed') AS stop_reason",
         "int(count_if(response_id IS NOT NULL AND NOT is_read)) AS unread_pages",
+        *more,
     )
 
 
@@ -112,9 +116,10 @@ def scans_going_on(pages: DataFrame) -> DataFrame:
 def next_pages(scans: DataFrame, options: ExtractOptions, growth: int = 16) -> DataFrame:
     """The pages that ``scans_going_on`` should ask for next, going by their reported totals.
 
-    A total may be far too high, so a scan grows to at most ``growth`` times its length at once.
+    A total may be far too high, so a scan lists at most ``growth`` times its length at once. The
+    callers give up on the listed pages at the first that is empty.
     """
-    missing = f"least(total_results, {options.record_cap:d}) - records"
+    missing = f"least(total_results, {options.record_cap or 'NULL'}) - records"
     needed = f"pages_read + ceil(({missing}) / {options.page_size:d})"
     last = f"least({needed}, {growth:d}L * pages_read)"
     return scans.selectExpr(*SCAN, f"explode(sequence(pages_read + 1, int({last}))) AS page")
@@ -133,18 +138,38 @@ class PagedSearch:
         self.responses = pinned(responses, options)
         summaries = summarise_calls(self.responses, options)
         self._walk = materialize(walk_pages(summaries, sectors, options.record_cap, progress))
-        cut_short = self.pages().where("total_results IS NULL").count()
+        endings = ("count_if(total_results IS NULL)", "count_if(stop_reason = 'cap')")
+        cut_short, capped = self._walk.where("is_read").selectExpr(*endings).first()
         if cut_short:
             log.warning("%d scans ended on a page without %s", cut_short, options.total_field)
+        if capped:
+            log.warning("%d scans stopped at the cap of %d records", capped, options.record_cap)
 
     def scans(self) -> DataFrame:
         """How far each scan got, and why it stopped."""
         return summarise_scans(self._walk).drop("unread_pages")
 
+    def runs(self) -> DataFrame:
+        """Each run's ``capped_scans``, and the ``failed_page`` of its first failed scan, if any."""
+        tried = "struct(page, tries, last_status)"
+        scans = summarise_scans(
+            self._walk,
+            "max(scan_order) AS scan_order",
+            f"min({tried}) FILTER (WHERE NOT is_read AND page > pages_before) AS unread",
+        ).selectExpr("*", "if(unread.page = pages_read + 1, unread, NULL) AS needed")
+        failed = """struct(scan_order, sector, pages_read + 1 AS call_no,
+            coalesce(needed.tries, 0) AS tries, needed.last_status AS last_status)"""
+        return aggregate(
+            scans,
+            ["run_id"],
+            "count_if(stop_reason = 'cap') AS capped_scans",
+            f"min({failed}) FILTER (WHERE stop_reason = 'failed') AS failed_page",
+        )
+
     def pages(self) -> DataFrame:
         """The pages read, including those before a failure."""
         return self._walk.where("is_read").select(
-            *PAGE, "scan_order", "response_id", "records", "total_so_far", "total_results"
+            *PAGE, "scan_order", "response_id", "copies", "records", "total_so_far", "total_results"
         )
 
     def sound_pages(self) -> DataFrame:

@@ -7,23 +7,23 @@ from carbonloom.plans.feeds import ESTIMATES, FACTORS
 from carbonloom.plans.requests import REQUEST_KEYS, chunk_requests
 from carbonloom.plans.snapshot import Snapshot
 from carbonloom.runtime import materialize, scratch_path
-from carbonloom.settings import DEFAULT_OPTIONS, ExtractOptions
+from carbonloom.settings import REPLAY_OPTIONS, ExtractOptions
 from carbonloom.sources import replies
 from carbonloom.sources.accounting import chunk_outcomes, numbered_records, page_progress
 from carbonloom.sources.database import Database, DatabaseTable
 from carbonloom.sources.dataset import Dataset
-from carbonloom.sources.export import FactExport, read_export
+from carbonloom.sources.export import publish_facts, read_export, republish_year
 from carbonloom.sources.factor_files import read_array_files, write_array_files
 from carbonloom.sources.paging import ORDER_IN_RUN, PAGE, PagedSearch, pinned
 from carbonloom.sources.replies import SEARCH
 
 
-def _search(data: Dataset, options: ExtractOptions = DEFAULT_OPTIONS) -> PagedSearch:
+def _search(data: Dataset, options: ExtractOptions = REPLAY_OPTIONS) -> PagedSearch:
     return PagedSearch(data.search_responses, data.sectors, options)
 
 
 def search_page_read(
-    spark: SparkSession, data_dir: str, options: ExtractOptions = DEFAULT_OPTIONS
+    spark: SparkSession, data_dir: str, options: ExtractOptions = REPLAY_OPTIONS
 ) -> DataFrame:
     """The records of every saved search page that has a usable reply, whatever paging would do."""
     responses = pinned(Dataset(spark, data_dir).search_responses, options)
@@ -37,7 +37,7 @@ def search_page_read(
 
 
 def paged_scan(
-    spark: SparkSession, data_dir: str, options: ExtractOptions = DEFAULT_OPTIONS
+    spark: SparkSession, data_dir: str, options: ExtractOptions = REPLAY_OPTIONS
 ) -> DataFrame:
     """How far every run paged through every sector, and why it stopped."""
     return _search(Dataset(spark, data_dir), options).scans()
@@ -60,7 +60,7 @@ def batch_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     search = _search(data)
     records = search.records(search.sound_pages())
     factors = read_fields(records, "raw_data", FACTORS.pick("unit_type", *REQUEST_KEYS))
-    chunks = chunk_requests(factors, [*ORDER_IN_RUN, "pos"], ["run_id"])
+    chunks = chunk_requests(materialize(factors.drop("raw_data")), [*ORDER_IN_RUN, "pos"], ["run_id"])
     return chunk_outcomes(chunks, data.estimate_responses)
 
 
@@ -101,5 +101,6 @@ def fact_export(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFra
     """All facts published by year, after which one year is published again in place."""
     facts = materialize(Snapshot(spark, data_dir).facts)
     folder = scratch_path(spark, "fact-export")
-    FactExport(facts, folder).republish_year(facts, year)
+    publish_facts(facts, folder)
+    republish_year(facts, folder, year)
     return read_export(spark, folder)

@@ -1,7 +1,7 @@
 """Choosing among the saved calls to an endpoint, and taking the documents out of the chosen ones.
 
-Bodies are large, so all choices are made on a narrow summary of each call. A body is shuffled at
-most once, by the id of its call, on the way to being split into documents.
+Bodies are large, so all choices are made on a narrow summary of each call. A body is shuffled only
+if the chosen calls are too many to broadcast, or if its call was saved twice.
 """
 
 import logging
@@ -26,6 +26,11 @@ class Endpoint:
     request: tuple[str, ...]
     feed: Feed
 
+    @property
+    def table(self) -> str:
+        """The name under which a dataset keeps the calls."""
+        return f"{self.name}_responses"
+
 
 SEARCH = Endpoint("search", "response_id", ("run_id", "sector", "page"), FACTORS)
 ESTIMATE = Endpoint("estimate", "call_id", ("run_id", "chunk_no"), ESTIMATES)
@@ -58,17 +63,38 @@ def report_failures(summaries: DataFrame, endpoint: Endpoint) -> dict[str, int]:
     return counts
 
 
+def runs_spanned(calls: DataFrame) -> str:
+    """A condition on ``run_id`` by which a table kept by run skips what ``calls`` cannot touch."""
+    first, last = calls.selectExpr("min(run_id)", "max(run_id)").first()
+    return "false" if first is None else f"run_id BETWEEN {first:d}L AND {last:d}L"
+
+
 def first_replies(summaries: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """One row per request: the summary of its earliest usable call, or nulls if all failed."""
-    reply = f"if(failure IS NULL, struct({endpoint.call_id}, records, total_results), NULL)"
-    earliest = aggregate(summaries, endpoint.request, f"min({reply}) AS reply")
-    return earliest.select(*endpoint.request, "reply.*")
+    """One row per request: the summary of its earliest usable call, or nulls if all failed.
+
+    ``copies`` says how often that call was saved. ``tries`` counts all calls made for the request,
+    and ``last_status`` is the HTTP status of the last.
+    """
+    call = [endpoint.call_id, "http_status", "failure", "records", "total_results"]
+    calls = aggregate(summaries, [*endpoint.request, *call], "count(*) AS copies")
+    reply = f"struct({endpoint.call_id}, records, total_results, copies)"
+    return aggregate(
+        calls,
+        endpoint.request,
+        f"min(if(failure IS NULL, {reply}, NULL)) AS reply",
+        "count(*) AS tries",
+        f"max_by(http_status, {endpoint.call_id}) AS last_status",
+    ).select(*endpoint.request, "reply.*", "tries", "last_status")
 
 
 def chosen_calls(calls: DataFrame, chosen: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """The whole rows of the ``chosen`` calls, each once, with the other columns of ``chosen``."""
+    """The whole rows of the ``chosen`` replies, each once, with the other columns of ``chosen``.
+
+    Only the bodies of the few chosen calls that were saved twice are shuffled to be told apart.
+    """
     call = [endpoint.call_id, *endpoint.request]
-    return calls.where("http_status = 200").dropDuplicates(call).join(chosen, call)
+    joined = calls.where("http_status = 200").join(chosen, call)
+    return joined.where("copies = 1").union(joined.where("copies > 1").dropDuplicates(call))
 
 
 def reply_documents(calls: DataFrame, chosen: DataFrame, endpoint: Endpoint) -> DataFrame:

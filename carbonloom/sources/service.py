@@ -3,14 +3,14 @@
 Both kinds answer with tables of saved calls, so everything after the call itself is the same code.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,6 +47,11 @@ class SavedService:
     search_responses: DataFrame
     estimate_responses: DataFrame | None = None
 
+    def of_run(self, run_id: int) -> "SavedService":
+        """The calls of one run alone."""
+        saved = (self.search_responses, self.estimate_responses)
+        return SavedService(*(calls.where(F.col("run_id") == run_id) for calls in saved if calls))
+
     def search(
         self, sectors: DataFrame, options: ExtractOptions, progress: DataFrame | None = None
     ) -> DataFrame:
@@ -67,7 +72,8 @@ class LiveService:
 
     The calls are written to shared storage before anything reads them, so only a task that is
     retried calls twice. The rate limits, not the cluster, bound how many tasks call at once.
-    With ``archive``, the calls are also added to that dataset folder, to be audited or replayed.
+    With ``archive``, the calls are also added to that dataset folder, under the same ids, to be
+    audited or replayed.
     """
 
     client: ServiceClient
@@ -80,39 +86,51 @@ class LiveService:
         """Fetch in waves, each shared out page by page, so that no task gets a whole sector."""
         scans = with_progress(sectors.selectExpr(f"{self.run_id:d}L AS run_id", "sector"), progress)
         wanted = scans.selectExpr(*SCAN, "pages_before + 1 AS page")
-        get_page = partial(self.client.search, options=options)
-        waves = []
+        get_pages = partial(self.client.search, options=options)
+        waves, last_id = [], self._last_archived(sectors.sparkSession, SEARCH)
         while True:
-            waves.append(self._call_for_each(wanted, get_page, SEARCH))
+            waves.append(self._make_calls(wanted, get_pages, SEARCH, last_id))
             summaries = summarise_calls(waves[-1], options)
             pages = walk_pages(summaries, sectors, options.record_cap, progress)
             progress = materialize(scans_going_on(pages))
             if progress.isEmpty():
                 return union_all(waves)
             wanted = next_pages(progress, options)
+            last_id = waves[-1].agg(F.max(SEARCH.call_id)).first()[0]
 
     def estimate(self, chunks: DataFrame) -> DataFrame:
         bodies = chunks.select(*ESTIMATE.request, "request_body")
-        return self._call_for_each(bodies, self.client.estimate, ESTIMATE)
-
-    def _call_for_each(
-        self, work: DataFrame, make_calls: Callable[[dict], Iterator[dict]], endpoint: Endpoint
+        last_id = self._last_archived(chunks.sparkSession, ESTIMATE)
+        return self._make_calls(bodies, self.client.estimate, ESTIMATE, last_id)
+
+    def _last_archived(self, spark: SparkSession, endpoint: Endpoint) -> int:
+        if self.archive is None:
+            return 0
+        return Dataset(spark, self.archive).last_call(endpoint.table, endpoint.call_id)
+
+    def _make_calls(
+        self,
+        work: DataFrame,
+        call_all: Callable[[Iterable[dict], int], Iterator[dict]],
+        endpoint: Endpoint,
+        last_id: int,
     ) -> DataFrame:
-        spark = work.sparkSession
-        table = f"{endpoint.name}_responses"
-        saved = StructType.fromDDL(SCHEMAS[table])
-        unnumbered = StructType([field for field in saved if field.name != endpoint.call_id])
-        arrow_schema = to_arrow_schema(unnumbered)
+        """Deal pages or chunks out to the callers in turn; their calls get ids above ``last_id``."""
+        callers, call_id = self.client.callers, endpoint.call_id
+        schema = StructType.fromDDL(SCHEMAS[endpoint.table])
+        arrow_schema = to_arrow_schema(schema)
 
         def call_service(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for item in batch.to_pylist():
-                    for call in make_calls(item):
-                        yield pa.RecordBatch.from_pylist([call], arrow_schema)
-
-        made = work.repartition(self.client.callers).mapInArrow(call_service, unnumbered)
-        call_id = (F.monotonically_increasing_id() + 1).alias(endpoint.call_id)
-        calls = materialize(made.select(call_id, "*"))
+            caller = TaskContext.get().partitionId()
+            items = (item for batch in batches for item in batch.to_pylist())
+            for made, call in enumerate(call_all(items, caller)):
+                numbered = {call_id: last_id + 1 + made * callers + caller, **call}
+                yield pa.RecordBatch.from_pylist([numbered], arrow_schema)
+
+        *series, number = endpoint.request
+        turn = F.expr(f"int(pmod(bigint(hash({', '.join(series)})) + {number}, {callers:d}))")
+        dealt = work.repartitionById(callers, turn).sortWithinPartitions(*endpoint.request)
+        calls = materialize(dealt.mapInArrow(call_service, schema))
         if self.archive:
-            Dataset(spark, self.archive).append_calls(table, calls, endpoint.call_id)
+            Dataset(work.sparkSession, self.archive).append_calls(endpoint.table, calls)
         return calls

@@ -14,37 +14,45 @@ from carbonloom.jobs.gold import load_dimensions, load_facts
 from carbonloom.jobs.landing import land_estimates
 from carbonloom.jobs.refresh import refresh_charts
 from carbonloom.jobs.transform import load_silver, merge_rows, shredded
-from carbonloom.operators.keys import join_nullsafe, union_all
+from carbonloom.operators.keys import aggregate, join_nullsafe, union_all
 from carbonloom.plans.feeds import ESTIMATES, FACTORS, IS_VALID
 from carbonloom.runtime import materialize, run_together, scratch_scope
 from carbonloom.settings import SOURCE_SYSTEM_CODE
-from carbonloom.sources.replies import ESTIMATE, first_replies, summarise_calls
+from carbonloom.sources.replies import ESTIMATE, first_replies, runs_spanned, summarise_calls
 from carbonloom.warehouse import tables
+from carbonloom.warehouse.arrivals import Arrivals
 from carbonloom.warehouse.catalog import Warehouse
 
 
 def land_replies(warehouse: Warehouse, calls: DataFrame) -> DataStreamWriter:
     """Land the first usable reply to each chunk in bronze, and set the failed calls aside."""
-    warehouse.create(tables.BRONZE_ESTIMATES, tables.ANSWERED_CHUNKS, tables.FAILED_CALLS)
+    bronze, answered = tables.BRONZE_ESTIMATES, tables.ANSWERED_CHUNKS
+    warehouse.create(bronze, answered, tables.FAILED_CALLS)
     chunk = list(ESTIMATE.request)
 
-    def set_aside(batch: DataFrame, summaries: DataFrame) -> None:
+    def set_aside(batch: DataFrame, summaries: DataFrame, runs: str) -> None:
         failures = summaries.where("failure IS NOT NULL").select("call_id")
         failed = join_nullsafe(batch, failures, ["call_id"], "left_semi")
-        warehouse.insert_absent(tables.FAILED_CALLS, failed.dropDuplicates(["call_id"]))
-
-    def land(batch: DataFrame, summaries: DataFrame) -> None:
+        warehouse.insert_absent(tables.FAILED_CALLS, failed.dropDuplicates(["call_id"]), runs)
+
+    def land(batch: DataFrame, summaries: DataFrame, runs: str) -> None:
+        # Only after a stop between the two writes below, or after another job has landed estimates,
+        # does bronze have loads whose chunks are not marked as answered.
+        unmarked = Arrivals(warehouse, bronze, warehouse.notes(answered))
+        if unmarked.loads:
+            landed = aggregate(unmarked.rows().where("pos = 0"), chunk, "min(origin_id) AS call_id")
+            warehouse.insert_absent(answered, landed)
         replies = first_replies(summaries.where("failure IS NULL"), ESTIMATE)
-        new = replies.join(warehouse.read(tables.ANSWERED_CHUNKS), chunk, "left_anti")
-        # After a stop between the two writes, bronze has chunks that are not marked as answered.
-        landed = warehouse.read(tables.BRONZE_ESTIMATES).where("pos = 0")
-        land_estimates(warehouse, batch, new.join(landed, chunk, "left_anti"))
-        warehouse.append(tables.ANSWERED_CHUNKS, new)
+        new = materialize(replies.join(warehouse.read(answered).where(runs), chunk, "left_anti"))
+        land_estimates(warehouse, batch, new)
+        warehouse.append(answered, new.hint("rebalance", "run_id"))
+        warehouse.keep_notes(answered, Arrivals(warehouse, bronze, {}).bookmark)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
             summaries = materialize(summarise_calls(batch))
-            steps = (partial(step, batch, summaries) for step in (set_aside, land))
+            runs = runs_spanned(summaries)
+            steps = (partial(step, batch, summaries, runs) for step in (set_aside, land))
             run_together(warehouse.spark, *steps)
 
     return calls.writeStream.foreachBatch(apply)
@@ -90,7 +98,7 @@ def build_star(
     """Keep silver and gold up to date from both feeds.
 
     The two streams run as one query, so that each table has a single writer. An estimate waits in
-    silver until its factor, region and year have arrived.
+    a stored table until its factor, region and year have arrived.
     """
     warehouse.setup("silver", "gold")
     streams = {FACTORS: factors, ESTIMATES: estimates}

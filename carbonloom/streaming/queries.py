@@ -8,6 +8,7 @@ from carbonloom.jobs.transform import load_silver
 from carbonloom.operators.keys import union_all
 from carbonloom.plans.feeds import ESTIMATES, FACTORS, shred
 from carbonloom.plans.star import FACT_COLUMNS
+from carbonloom.settings import REPLAY_OPTIONS
 from carbonloom.sources.dataset import Dataset
 from carbonloom.streaming import loads, monitors
 from carbonloom.streaming.replay import Replay, run_replay
@@ -101,5 +102,6 @@ def stream_scan_status(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
     responses = Replay(data.search_responses, "response_id")
-    run_replay(monitors.watch_scans(warehouse, responses.stream, data.sectors), responses)
+    job = monitors.watch_scans(warehouse, responses.stream, data.sectors, REPLAY_OPTIONS)
+    run_replay(job, responses)
     return RevisedTable(warehouse, tables.SCAN_STATUS).read()

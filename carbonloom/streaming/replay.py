@@ -1,11 +1,11 @@
 """Starting streaming jobs, and backfilling them from stored tables."""
 
-from collections.abc import Iterator
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from carbonloom.operators.ordering import even_ranges
 from carbonloom.runtime import run_together, scratch_path
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -15,16 +15,14 @@ _SETTINGS_LOCK = Lock()
 class Replay:
     """Offers the rows of ``table``, unchanged, as a file ``stream`` that fills slice by slice.
 
-    The slices are consecutive ranges of the numeric column ``order``, of about equal size.
+    The slices are consecutive ranges of the integer column ``order``, of about equal size.
     """
 
     def __init__(self, table: DataFrame, order: str, slices: int = 3) -> None:
         self.spark = table.sparkSession
         self._table = table
         self._inbox = scratch_path(self.spark, "inbox")
-        cuts = table.approxQuantile(order, [n / slices for n in range(1, slices + 1)], 0.01)[:-1]
-        slice_no = " + ".join(["0", *(f"int({order} > {cut!r}D)" for cut in cuts)])
-        self._undelivered: Iterator[str] = (f"{slice_no} = {n}" for n in range(len(cuts) + 1))
+        self._undelivered = iter(even_ranges(table, order, slices))
         self.deliver()
         self.stream = self.spark.readStream.schema(table.schema).parquet(self._inbox)
 

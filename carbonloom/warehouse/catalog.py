@@ -1,7 +1,11 @@
-"""Creating, reading, appending to and resetting the tables of one warehouse."""
+"""Creating, reading, appending to, rewriting and resetting the tables of one warehouse."""
 
+import json
+import math
 import re
 import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +13,16 @@ from pyspark.sql import functions as F
 
 from carbonloom.operators.keys import join_nullsafe
 from carbonloom.plans.report import report_sql
-from carbonloom.runtime import make_folder, own_commit, scratch_path
+from carbonloom.runtime import make_folder, own_commit, scratch_path, stored_bytes
 from carbonloom.warehouse import tables
 from carbonloom.warehouse.tables import Table
 
+# Session settings: the buckets that a table starts with, and the bytes that one file should hold.
+BUCKETS_SETTING = "spark.carbonloom.buckets"
+FILE_BYTES_SETTING = "spark.carbonloom.fileBytes"
+
+_NOTES = "carbonloom.notes"
+
 
 def audit_times(at: datetime | None = None) -> dict[str, Column]:
     """``created`` and ``modified`` for the rows that a load inserts; by default, now."""
@@ -20,20 +30,20 @@ def audit_times(at: datetime | None = None) -> dict[str, Column]:
     return {"created": stamp, "modified": stamp}
 
 
-def new_load_id() -> str:
-    """A name for one load, which sorts by the time at which the load began."""
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+def _successor(table: Table) -> Table:
+    """The table under which a rewrite is built, before it takes over the name."""
+    return replace(table, name=f"{table.name}_next")
 
 
 class Warehouse:
     """The databases ``<name>_bronze``, ``<name>_silver`` and ``<name>_gold``.
 
     Each table has a folder of its own under ``location``, by default in the session's warehouse
-    folder. No stored file is ever deleted: an emptied or reset table moves on to a new folder. One
-    job at a time may write a table.
+    folder. No stored file is ever deleted: an emptied, reset or rewritten table moves on to a new
+    folder. One job at a time may write a table.
 
-    ``buckets`` applies to tables created from now on; aim at a few hundred megabytes of silver per
-    bucket. It defaults to the number of cores.
+    Bucketed tables start with ``buckets``, and get more as soon as a load would overfill them: about
+    one per ``file_bytes``. Both default to session settings, and never depend on the cluster.
     """
 
     def __init__(
@@ -42,13 +52,15 @@ class Warehouse:
         name: str = "carbon",
         location: str | None = None,
         buckets: int | None = None,
+        file_bytes: int | None = None,
     ) -> None:
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"not a plain lower-case identifier: {name!r}")
         self.spark = spark
         self.name = name
         self.location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}"
-        self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self.buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, "4"))
+        self.file_bytes = file_bytes or int(spark.conf.get(FILE_BYTES_SETTING, str(2**27)))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -79,30 +91,27 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.qualified(table))
 
     def create(self, *wanted: Table) -> None:
-        """Create tables and their databases where absent."""
+        """Create tables and their databases where absent, or finish a rewrite that was cut short."""
         missing = [table for table in wanted if not self.exists(table)]
         for layer in {table.layer for table in missing}:
             place = f"{self.location}/{layer}"
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.database(layer)} LOCATION {place!r}")
         for table in missing:
-            layout = ""
-            if table.bucketed:
-                key = table.key[0]
-                layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets:d} BUCKETS"
-            elif table.partitioned_by:
-                layout = f"PARTITIONED BY ({', '.join(table.partitioned_by)})"
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({table.schema})"
-                f" USING parquet {layout} LOCATION {self._new_folder(table)!r}"
-            )
+            if self.exists(_successor(table)):
+                self._alter(_successor(table), f"RENAME TO {self.qualified(table)}")
+            else:
+                self._define(table, self.buckets)
+
+    def empty(self, table: Table) -> None:
+        """Empty a table and keep its definition. Its ids start from 1 again."""
+        self.keep_notes(table, {})
+        self.forget_partitions(table, self.partitions(table))
+        self._alter(table, f"SET LOCATION {self._new_folder(table)!r}")
 
     def truncate(self, layer: str) -> None:
-        """Empty all tables of a layer and keep their definitions. Ids start from 1 again."""
+        """Empty all tables of a layer."""
         for table in self._stored_tables(layer):
-            self.forget_partitions(table)
-            self.spark.sql(
-                f"ALTER TABLE {self.qualified(table)} SET LOCATION {self._new_folder(table)!r}"
-            )
+            self.empty(table)
 
     def reset(self, layer: str) -> None:
         """Drop whichever tables of a layer exist, and set the layer up anew."""
@@ -112,87 +121,191 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {self.qualified(table)}")
         self.setup(layer)
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows stored now, including those that another session has just written."""
+    def read(self, table: Table, loads: Sequence[str] | None = None) -> DataFrame:
+        """The rows stored now, even by another session; or only those of consecutive ``loads``."""
         self.spark.catalog.refreshTable(self.qualified(table))
-        return self.spark.table(self.qualified(table))
+        chosen = ""
+        if loads is not None:
+            chosen = f"WHERE load_id BETWEEN '{loads[0]}' AND '{loads[-1]}'" if loads else "LIMIT 0"
+        columns = ", ".join(table.types)
+        return self.spark.sql(f"SELECT {columns} FROM {self.qualified(table)} {chosen}")
+
+    def facts(self, after: int | None = None) -> DataFrame:
+        """The stored facts, with region, country, sector and year read through their ids.
 
-    def facts(self) -> DataFrame:
-        """The stored facts, with region, country, sector and year read through their ids."""
+        With ``after``, only the facts that have a higher id; older loads are not opened.
+        """
         self._refresh_star()
-        return self.spark.sql(self._star_join())
+        newer = "" if after is None else f" WHERE last_id > {after:d} AND fact_id > {after:d}"
+        return self.spark.sql(self._star_join() + newer)
 
     def report(self) -> DataFrame:
         """The reporting view."""
         self._refresh_star()
         return self.spark.table(self.report_view)
 
-    def highest(self, table: Table, column: str) -> int:
-        """The highest stored id, or 0 if there is no positive one."""
-        return max(self.read(table).agg(F.max(column)).first()[0] or 0, 0)
+    def files(self, table: Table) -> DataFrame:
+        """``file_path`` and ``file_size`` of every file that holds rows of a table."""
+        self.spark.catalog.refreshTable(self.qualified(table))
+        stored = self.spark.table(self.qualified(table))
+        return stored.select("_metadata.file_path", "_metadata.file_size").distinct()
 
     def partitions(self, table: Table) -> list[dict[str, str]]:
         """The partitions that the catalog lists for a table; no data is read."""
-        if not table.partitioned_by:
+        if not table.partitioned_by and not table.by_load:
             return []
         listed = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
         return [dict(part.split("=", 1) for part in row.partition.split("/")) for row in listed]
 
-    def bucket_count(self, table: Table) -> int:
-        """The number of buckets that a table was created with, else that of the warehouse."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)}").collect()
-        counts = [int(row.data_type) for row in details if row.col_name == "Num Buckets"]
-        return counts[0] if counts else self.buckets
+    def loads(self, table: Table) -> list[str]:
+        """The names of a table's loads since it was last rewritten, oldest first."""
+        return sorted(partition["load_id"] for partition in self.partitions(table))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, matching columns by name."""
-        options = ", ".join(f"'{name}' = '{value}'" for name, value in own_commit().items())
-        rows.sparkSession.sql(
-            f"INSERT INTO {self.qualified(table)} WITH ({options})"
-            f" SELECT {', '.join(table.types)} FROM {{rows}}",
-            rows=rows,
-        )
+    def last_id(self, table: Table) -> int:
+        """The highest ``serial`` id that a table has given out, or 0; no data is read."""
+        return max((int(partition["last_id"]) for partition in self.partitions(table)), default=0)
+
+    def bucket_count(self, table: Table) -> int:
+        """The number of buckets of a table, else the number that new tables get."""
+        if not table.bucketed:
+            return self.buckets
+        [details] = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").first()
+        return int(json.loads(details)["num_buckets"])
+
+    def notes(self, table: Table) -> dict[str, str | None]:
+        """What the job that fills a table has noted on it. Emptying the table clears this."""
+        listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
+        return json.loads(dict(listed).get(_NOTES, "{}"))
+
+    def keep_notes(self, table: Table, notes: Mapping[str, str | None]) -> None:
+        """Replace all notes on a table in one step."""
+        self._alter(table, f"SET TBLPROPERTIES ('{_NOTES}' = {json.dumps(notes)!r})")
+
+    def append(self, table: Table, rows: DataFrame, last_id: int | None = None) -> list[str]:
+        """Add rows, matching columns by name. Returns the load, if any, for ``read`` to find them.
+
+        ``last_id`` is the highest ``serial`` id among the rows, for a caller who knows it already.
+        No rows make no partition.
+        """
+        if table.serial and last_id is None:
+            last_id = rows.agg(F.max(table.serial)).first()[0]
+        load = self._next_load(table, last_id or 0)
+        self._insert(table, rows, load)
+        return [load["load_id"]] if load else []
 
-    def insert_absent(self, table: Table, rows: DataFrame) -> None:
+    def insert_absent(self, table: Table, rows: DataFrame, among: str = "true") -> None:
         """Add those of ``rows``, one per key, whose key the table lacks; null equals null.
 
         Stored rows never change and only their keys are read, so a load can simply be run again.
+        ``among`` narrows the search to the partitions that can hold those keys.
         """
-        stored = self.read(table).select(*table.key)
+        stored = self.read(table).where(among).select(*table.key)
         if table.bucketed:
             aligned = rows.repartition(self.bucket_count(table), *table.key)
             self.append(table, aligned.join(stored, list(table.key), "left_anti"))
         else:
-            self.append(table, join_nullsafe(rows, stored, table.key, "left_anti"))
+            absent = join_nullsafe(rows, stored, table.key, "left_anti")
+            if table.partitioned_by:
+                absent = absent.hint("rebalance", *table.partitioned_by)
+            self.append(table, absent)
 
-    def append_load(
-        self, table: Table, rows: DataFrame, load_id: str | None = None, **partition: object
-    ) -> None:
-        """Store rows as a new partition, which the catalog lists only once it is complete.
+    def rewrite(self, table: Table, rows: DataFrame, new_ids: int = 0) -> None:
+        """Make ``rows``, which take ``new_ids`` more ids, the whole content of a table.
+
+        The table moves to a new folder, and keeps its notes. Its readers meet all rows as new.
+        """
+        self.create(table)
+        last_id = self.last_id(table) + new_ids if table.serial else 0
+        self._swap(table, rows, self.bucket_count(table), self._next_load(table, last_id))
+
+    def reshape(self, table: Table, files: int) -> None:
+        """Move a table, unchanged, to a new folder of so many ``files``, or buckets if it has any.
 
-        ``partition`` gives the other partition columns, if any. No rows make no partition.
+        All loads become one that has the name of the newest, so a bookmark on that stays good.
         """
-        values = {**partition, "load_id": load_id or new_load_id()}
-        self.append(table, rows.withColumns({name: F.lit(values[name]) for name in values}))
+        rows = self.read(table)
+        if not table.bucketed:
+            # Files that each hold a range of ids can be skipped by their statistics.
+            rows = rows.repartitionByRange(files, rows.columns[0], F.xxhash64(*rows.columns[:2]))
+        newest = max(self.partitions(table), key=lambda load: load["load_id"], default=None)
+        self._swap(table, rows, files, newest or self._next_load(table, 0))
 
-    def forget_partitions(self, table: Table, **values: object) -> None:
-        """Take the partitions that have these ``values`` out of the catalog; by default, all."""
-        for partition in self.partitions(table):
-            if all(partition[name] == str(value) for name, value in values.items()):
-                spec = ", ".join(f"{name} = '{value}'" for name, value in partition.items())
-                self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP PARTITION ({spec})")
+    def make_room(self, table: Table, batch: DataFrame) -> None:
+        """Give a table more buckets if the stored ``batch`` would fill them over twice.
+
+        The number at least doubles each time, so a growing table is rewritten only a few times.
+        """
+        needed = math.ceil(stored_bytes(batch) / self.file_bytes)
+        if needed > 2 and needed > 2 * self.bucket_count(table):
+            self.reshape(table, needed)
+
+    def forget_partitions(self, table: Table, partitions: Sequence[Mapping[str, str]]) -> None:
+        """Take some of a table's ``partitions`` out of the catalog."""
+        for partition in partitions:
+            spec = ", ".join(f"{name} = '{value}'" for name, value in partition.items())
+            self._alter(table, f"DROP PARTITION ({spec})")
+
+    def _next_load(self, table: Table, last_id: int) -> dict[str, str]:
+        if not table.by_load:
+            return {}
+        stored = self.partitions(table)
+        number = max((int(load["load_id"].split("-")[0]) for load in stored), default=0) + 1
+        name = {"load_id": f"{number:010d}-{uuid.uuid4().hex[:12]}"}
+        if not table.serial:
+            return name
+        return name | {"last_id": str(max(0, last_id, *(int(load["last_id"]) for load in stored)))}
+
+    def _insert(self, table: Table, rows: DataFrame, load: Mapping[str, str]) -> None:
+        options = ", ".join(f"'{name}' = '{value}'" for name, value in own_commit().items())
+        named = (f"{kind}('{load[name]}') AS {name}" for name, kind in table.load_types.items())
+        rows.sparkSession.sql(
+            f"INSERT INTO {self.qualified(table)} WITH ({options})"
+            f" BY NAME SELECT {', '.join([*table.types, *named])} FROM {{rows}}",
+            rows=rows,
+        )
+
+    def _swap(self, table: Table, rows: DataFrame, buckets: int, load: Mapping[str, str]) -> None:
+        """The old table goes only once the new one is complete, so ``create`` always finds one."""
+        successor = _successor(table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(successor)}")
+        self._define(successor, buckets)
+        self.keep_notes(successor, self.notes(table))
+        if table.bucketed:
+            rows = rows.repartition(buckets, *table.key)
+        self._insert(successor, rows, load)
+        self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+        self._alter(successor, f"RENAME TO {self.qualified(table)}")
+
+    def _alter(self, table: Table, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} {change}")
+
+    def _define(self, table: Table, buckets: int) -> None:
+        columns = ", ".join(map(" ".join, (table.types | table.load_types).items()))
+        layout = ""
+        if partitioning := [*table.partitioned_by, *table.load_types]:
+            layout += f" PARTITIONED BY ({', '.join(partitioning)})"
+        if table.bucketed:
+            key = table.key[0]
+            layout += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets:d} BUCKETS"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns})"
+            f" USING parquet{layout} LOCATION {self._new_folder(table)!r}"
+        )
 
     def _new_folder(self, table: Table) -> str:
         layer = self.spark.catalog.getDatabase(self.database(table.layer))
-        return make_folder(self.spark.sparkContext, layer.locationUri, table.name)
+        label = table.name.removesuffix("_next")
+        return make_folder(self.spark.sparkContext, layer.locationUri, label)
 
     def _stored_tables(self, layer: str) -> list[Table]:
         """Dependent tables come first, so a reset that is cut short leaves nothing dangling."""
         database = self.database(layer)
         return [
-            table
+            version
             for table in reversed(tables.ALL_TABLES)
-            if self.database(table.layer) == database and self.exists(table)
+            if self.database(table.layer) == database
+            for version in (_successor(table), table)
+            if self.exists(version)
         ]
 
     def _star_join(self) -> str:
@@ -200,8 +313,9 @@ class Warehouse:
             f"JOIN {self.qualified(dimension)} USING ({dimension.name}_id)"
             for dimension in tables.DIMENSIONS.values()
         )
+        own = ", ".join(f"fact.{name}" for name in tables.FACT.types)
         return (
-            "SELECT fact.*, region_code, country_name, sector_name, year"
+            f"SELECT {own}, region_code, country_name, sector_name, year"
             f" FROM {self.qualified(tables.FACT)} AS fact {joins}"
         )
 

@@ -33,13 +33,21 @@ class RevisedTable:
         ``matching`` holds key columns; only the rows that agree with one of its rows are resolved.
         """
         live = self._live_revisions()
-        rows = self.warehouse.read(self.table).where(F.col("revision").isin(live))
+        rows = self._stored(live)
         if matching is not None:
             rows = join_nullsafe(rows, matching, matching.columns, "left_semi")
         if len(live) > 1:
             rows = first_per_key(rows, self.table.key, [F.desc("revision")])
         return rows.select(*self.columns)
 
+    def versions(self) -> DataFrame:
+        """The current rows together with those that they replaced since the last full revision."""
+        return self._stored(self._live_revisions()).select(*self.columns)
+
+    def highest(self, column: str) -> int:
+        """The highest value, or 0, of a column that every write raises. Only the last is read."""
+        return self._stored(self._live_revisions()[-1:]).agg(F.max(column)).first()[0] or 0
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key."""
         if len(self._live_revisions()) < self.full_every:
@@ -50,11 +58,19 @@ class RevisedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, unless there are none."""
+        # What an earlier full revision superseded has had no reader for a long time.
+        live = self._live_revisions()
+        stored = self.warehouse.partitions(self.table)
+        superseded = [part for part in stored if int(part["revision"]) not in live]
+        self.warehouse.forget_partitions(self.table, superseded)
         self._write(rows, is_full=True)
 
+    def _stored(self, revisions: list[int]) -> DataFrame:
+        return self.warehouse.read(self.table).where(F.col("revision").isin(revisions))
+
     def _write(self, rows: DataFrame, is_full: bool) -> None:
-        revision = self.revision + 1
-        self.warehouse.append_load(self.table, rows, revision=revision, is_full=is_full)
+        marks = {"revision": F.lit(self.revision + 1), "is_full": F.lit(is_full)}
+        self.warehouse.append(self.table, rows.withColumns(marks))
 
     def _live_revisions(self) -> list[int]:
         stored = self.warehouse.partitions(self.table)

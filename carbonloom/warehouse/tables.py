@@ -17,6 +17,10 @@ class Table:
     ``schema`` lists ``name type`` pairs, separated by a comma and a space. Parquet enforces no
     ``key``; the loads keep it unique. A ``bucketed`` table is bucketed by its key, which is one
     column without nulls, so that merges and joins on it leave the stored rows where they are.
+
+    In a table kept ``by_load``, every append is a partition of its own: readers see it whole or not
+    at all, and can take in just the new ones. If the table has a ``serial`` id, each partition also
+    names the highest one so far, so the next free id is known without reading a row.
     """
 
     layer: str
@@ -25,25 +29,38 @@ class Table:
     key: tuple[str, ...] = ()
     bucketed: bool = False
     partitioned_by: tuple[str, ...] = ()
+    by_load: bool = False
+    serial: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
         return dict(column.split(" ", 1) for column in self.schema.split(", "))
 
+    @property
+    def load_types(self) -> dict[str, str]:
+        """The partition columns that name a load. They say where a row lies, and are not its data."""
+        if not self.by_load:
+            return {}
+        return {"load_id": "string"} | ({"last_id": "bigint"} if self.serial else {})
+
     @property
     def label(self) -> str:
         return f"{self.layer}.{self.name}"
 
 
-def _by_load(name: str, schema: str) -> Table:
-    """A bronze table with one partition per load, which readers see whole or not at all."""
-    return Table("bronze", name, f"{schema}, load_id string", partitioned_by=("load_id",))
+def _by_load(name: str, schema: str, serial: str | None = None) -> Table:
+    return Table("bronze", name, schema, by_load=True, serial=serial)
+
+
+def _by_run(name: str, schema: str, key: tuple[str, ...]) -> Table:
+    """A table of calls, of which a micro-batch reads only the runs that it touches."""
+    return Table("bronze", name, schema, key, partitioned_by=("run_id",))
 
 
 def _revised(layer: str, name: str, schema: str, key: tuple[str, ...]) -> Table:
     """A table whose rows can change; see ``RevisedTable``."""
-    schema = f"{schema}, revision bigint, is_full boolean, load_id string"
-    return Table(layer, name, schema, key, partitioned_by=("revision", "is_full", "load_id"))
+    schema = f"{schema}, revision bigint, is_full boolean"
+    return Table(layer, name, schema, key, partitioned_by=("revision", "is_full"), by_load=True)
 
 
 def _typed(feed: Feed) -> str:
@@ -57,14 +74,18 @@ _SCAN = ("run_id", "sector")
 # origin_id is the saved call, or the row of another bronze table, that a document came from.
 _LANDED = "raw_data string, fetched_at timestamp, loaded_at timestamp, origin_id bigint"
 
+# An extraction also notes, beside each factor, the fields that its estimate request is built from.
 BRONZE_FACTORS = _by_load(
     "emission_factors",
     f"bronze_id bigint, sector string, {_LANDED}, "
-    "run_id bigint, requested_sector string, page int, pos int",
+    "run_id bigint, requested_sector string, page int, pos int, "
+    "factor_id string, unit_type string, activity_id string, region string, year int",
+    "bronze_id",
 )
 BRONZE_ESTIMATES = _by_load(
     "estimates",
     f"bronze_id bigint, activity_id string, {_LANDED}, run_id bigint, chunk_no int, pos int",
+    "bronze_id",
 )
 BRONZE = {FACTORS: BRONZE_FACTORS, ESTIMATES: BRONZE_ESTIMATES}
 
@@ -76,6 +97,7 @@ SILVER = {
         f"{_typed(feed)}, bronze_id bigint, fetched_at timestamp, {_AUDIT}",
         ("factor_id",),
         bucketed=True,
+        by_load=True,
     )
     for feed in FEEDS
 }
@@ -98,6 +120,8 @@ FACT = Table(
     f"activity_value {AMOUNT}, activity_unit string, {_LINEAGE}",
     ("factor_id",),
     bucketed=True,
+    by_load=True,
+    serial="fact_id",
 )
 DIMENSIONS = {"region": REGION_DIM, "sector": SECTOR_DIM, "year": YEAR_DIM}
 
@@ -113,13 +137,15 @@ REQUEST_CHUNKS = _by_load(
 EXTRACTION_RUNS = _by_load(
     "extraction_runs",
     "run_id bigint, status string, factors_landed bigint, distinct_factors bigint, "
-    "requests bigint, estimates_landed bigint, missing_activity_ids bigint",
+    "requests bigint, estimates_landed bigint, missing_activity_ids bigint, capped_scans bigint, "
+    "feed string, sector string, call_no int, tries bigint, http_status int, cause string",
 )
 STORED_PAGES = Table(
     "bronze",
     "stored_pages",
-    f"{SCHEMAS['search_responses']}, records bigint, attempt int, load_id string",
-    partitioned_by=("attempt", "load_id"),
+    f"{SCHEMAS['search_responses']}, records bigint, attempt int",
+    partitioned_by=("attempt",),
+    by_load=True,
 )
 SCAN_PROGRESS = _revised(
     "bronze",
@@ -127,17 +153,13 @@ SCAN_PROGRESS = _revised(
     "run_id bigint, sector string, pages_read int, records bigint, stop_reason string",
     _SCAN,
 )
-FAILED_CALLS = Table("bronze", "failed_estimate_calls", SCHEMAS["estimate_responses"], ("call_id",))
-ANSWERED_CHUNKS = Table(
-    "bronze",
-    "answered_chunks",
-    "run_id bigint, chunk_no int, call_id bigint, records bigint",
-    ("run_id", "chunk_no"),
+FAILED_CALLS = _by_run("failed_estimate_calls", SCHEMAS["estimate_responses"], ("call_id",))
+ANSWERED_CHUNKS = _by_run(
+    "answered_chunks", "run_id bigint, chunk_no int, call_id bigint", ("run_id", "chunk_no")
 )
-SEARCH_CALLS = Table(
-    "bronze",
+SEARCH_CALLS = _by_run(
     "search_calls",
-    "response_id bigint, run_id bigint, sector string, page int, "
+    "response_id bigint, run_id bigint, sector string, page int, http_status int, "
     "failure string, records bigint, total_results bigint",
     ("response_id",),
 )
@@ -180,11 +202,23 @@ DUPLICATE_ESTIMATES = Table(
     f"{_typed(ESTIMATES)}, bronze_id bigint, fetched_at timestamp",
     ("bronze_id", "fetched_at", "factor_id"),
 )
-TRANSFORMED_LOADS = Table("silver", "transformed_loads", "load string", ("load",))
 CURRENT_FACTORS = _revised(
     "silver", "current_factors", f"{_typed(FACTORS)}, {_AUDIT}", ("factor_id",)
 )
 
+WAITING_ESTIMATES = Table(
+    "gold",
+    "waiting_estimates",
+    f"factor_id string, region string, year int, co2e {AMOUNT}, co2e_unit string, "
+    f"activity_value {AMOUNT}, activity_unit string",
+    ("factor_id",),
+)
+WITHDRAWN_FACTS = Table(
+    "gold",
+    "withdrawn_facts",
+    "factor_id string, source_system_code string",
+    ("factor_id", "source_system_code"),
+)
 REPORT_TOTALS = _revised(
     "gold",
     "report_totals",
@@ -217,8 +251,9 @@ ALL_TABLES = (
     LOAD_SESSIONS,
     *QUARANTINE.values(),
     DUPLICATE_ESTIMATES,
-    TRANSFORMED_LOADS,
     CURRENT_FACTORS,
+    WAITING_ESTIMATES,
+    WITHDRAWN_FACTS,
     REPORT_TOTALS,
     CHARTS,
 )

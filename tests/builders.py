@@ -1,7 +1,9 @@
 """Small inputs for the tests. All documents and calls here are made up."""
 
 import json
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +28,14 @@ def at(**delay: float) -> datetime:
     return START + timedelta(**delay)
 
 
+def arrow_table(schema: str, rows) -> pa.Table:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+
+
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """A DataFrame of tuples, handed over as Arrow so that no Python worker has to start."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(arrow_schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema), schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def table(spark: SparkSession, name: str, rows) -> DataFrame:
@@ -44,6 +49,20 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
+@contextmanager
+def unreadable(files):
+    """Blank out a test's own Parquet files for a while, so that any job which opens one fails."""
+    contents = {path: path.read_bytes() for path in (Path(f.removeprefix("file:")) for f in files)}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def factor(id, name="Grid", sector="Energy", region="US", year=2021, **more) -> dict:
     described = {"id": id, "name": name, "sector": sector, "region": region, "year": year}
     return {"activity_id": f"act-{id}", "unit_type": "Energy", **described, **more}
@@ -58,13 +77,13 @@ def estimate(id, co2e=400, region="US", year=2021, value=1000, unit="kWh", co2e_
     }
 
 
-def _text(document) -> str | None:
+def as_text(document) -> str | None:
     return document if document is None or isinstance(document, str) else json.dumps(document)
 
 
 def bronze(spark: SparkSession, documents, first_id=1, fetched_at=START) -> DataFrame:
     """Bronze rows with rising ids. A document given as text is taken as it is."""
-    rows = [(first_id + n, _text(document), fetched_at) for n, document in enumerate(documents)]
+    rows = [(first_id + n, as_text(document), fetched_at) for n, document in enumerate(documents)]
     return frame(spark, "bronze_id bigint, raw_data string, fetched_at timestamp", rows)
 
 
@@ -74,11 +93,15 @@ def page(size: int, total: int | None, first: int = 0) -> dict:
 
 
 def search_call(response_id, page_no, body, run=1, sector="Energy", status=200, version="20.20"):
-    return (response_id, run, sector, page_no, 50, version, "public", status, _text(body), START)
+    return (response_id, run, sector, page_no, 50, version, "public", status, as_text(body), START)
 
 
 def estimate_call(call_id, chunk_no, body, run=1, status=200, fetched_at=START):
-    return (call_id, run, chunk_no, status, _text(body), fetched_at)
+    return (call_id, run, chunk_no, status, as_text(body), fetched_at)
+
+
+def reply(reply_id, activity_id, body, region="US", status=200, energy=1000):
+    return (reply_id, activity_id, region, 2021, "20.20", energy, "kWh", status, as_text(body), START)
 
 
 # A catalog and its estimates, with one row for each rule of the loads.

@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from carbonloom.operators import ordering
+from carbonloom.jobs.landing import land_documents
+from carbonloom.jobs.stages import run_stages
+from carbonloom.plans.feeds import ESTIMATES, FACTORS
 from carbonloom.warehouse.catalog import Warehouse
-from tests.builders import COUNTRIES, table
+from tests.builders import COUNTRIES, START, bronze, table
 
 # The tests run many short queries, which the JVM's optimising compiler would only slow down.
 _QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -35,6 +37,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -48,6 +52,18 @@ def countries(spark):
     return table(spark, "countries", COUNTRIES)
 
 
+@pytest.fixture
+def load(spark, warehouse, countries):
+    """Land documents, take them through silver and gold, and return the report."""
+
+    def run(factors=(), estimates=(), fetched_at=START):
+        land_documents(warehouse, FACTORS, bronze(spark, factors, fetched_at=fetched_at))
+        land_documents(warehouse, ESTIMATES, bronze(spark, estimates, fetched_at=fetched_at))
+        return run_stages(warehouse, ["transform", "gold"], countries=countries)
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Change ``spark.sql.*`` settings for the length of one test."""
@@ -64,13 +80,12 @@ def configure(spark):
 
 
 @pytest.fixture
-def in_blocks(configure, monkeypatch):
-    """Make the ordering operators treat a few rows as they would treat billions."""
-    monkeypatch.setattr(ordering, "FEW_ROWS", 0)
+def in_blocks(configure):
+    """Make the ordering operators cut a few rows into several blocks, as they would billions."""
     configure({"adaptive.coalescePartitions.enabled": "false", "shuffle.partitions": "9"})
 
 
-@pytest.fixture(params=["one task", "blocks"])
+@pytest.fixture(params=["one block", "blocks"])
 def any_size(request):
     if request.param == "blocks":
         request.getfixturevalue("in_blocks")

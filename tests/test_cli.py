@@ -6,29 +6,53 @@ from carbonloom import cli
 from carbonloom.jobs.mirror import mirrored
 from carbonloom.sources.database import Database
 from carbonloom.sources.export import read_export
-from carbonloom.warehouse.tables import FACT
+from carbonloom.warehouse.tables import BRONZE_FACTORS, FACT
 from tests.builders import COUNTRIES, estimate, estimate_call, page, rows_of, search_call, table
 
 
-def test_commands(spark, warehouse, tmp_path, capsys, monkeypatch):
-    inputs = {
-        "search_responses": [search_call(1, 1, page(2, 2))],
-        "estimate_responses": [estimate_call(1, 0, {"results": [estimate("f0", 123.5)]})],
-        "countries": COUNTRIES,
-    }
+@pytest.fixture
+def command(warehouse, capsys):
+    def run(*words):
+        cli.main(["--warehouse", warehouse.name, "--location", warehouse.location, *map(str, words)])
+        return capsys.readouterr().out
+
+    return run
+
+
+def save(spark, folder, **inputs):
     for name, rows in inputs.items():
-        table(spark, name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+        table(spark, name, rows).write.parquet(str(folder / f"{name}.parquet"))
+
+
+def test_a_failed_run_fails_the_command_and_can_be_resumed(spark, warehouse, tmp_path, command):
+    refused = [search_call(1, 1, page(1, 2)), search_call(2, 2, "{}", status=401)]
+    save(spark, tmp_path / "first", search_responses=refused, estimate_responses=[])
+    with pytest.raises(SystemExit, match="run_id=1 .* call_no=2 .* http_status=401"):
+        command("extract", "--saved", tmp_path / "first")
+
+    rest = [search_call(3, 2, page(1, 2, first=1)), search_call(4, 1, page(5, 5), run=2)]
+    save(spark, tmp_path, search_responses=rest, estimate_responses=[estimate_call(1, 0, {})])
+    assert "complete" in command("extract", "--saved", tmp_path, "--resume", 1)
+    assert rows_of(warehouse.read(BRONZE_FACTORS), "factor_id") == [("f0",), ("f1",)]
 
-    def command(*words):
-        args = cli.build_parser().parse_args([str(word) for word in words])
-        args.action(warehouse, args)
-        return capsys.readouterr().out
 
+def test_commands(spark, warehouse, tmp_path, command, monkeypatch):
+    save(
+        spark,
+        tmp_path,
+        search_responses=[search_call(1, 1, page(2, 2))],
+        estimate_responses=[estimate_call(1, 0, {"results": [estimate("f0", 123.5)]})],
+        countries=COUNTRIES,
+    )
     command("run", "--saved", tmp_path, "--countries", tmp_path / "countries.parquet")
-    assert "123.5" in command("dashboard")
+    shown = command("dashboard", "--output", tmp_path / "shown")
+    assert "123.5" in shown and "facet" in shown
+    parts = [tmp_path / "shown" / part for part in ("option", "table", "chart")]
+    assert [spark.read.parquet(str(part)).count() for part in parts] == [3, 1, 1]
     assert "facet" in command("dashboard", "--year", 1900)
     command("export", tmp_path / "export")
-    assert read_export(spark, str(tmp_path / "export")).count() == 1
+    command("export", tmp_path / "export", "--year", 2021)
+    assert rows_of(read_export(spark, str(tmp_path / "export")), "export_no") == [(2,)]
 
     database = Database.embedded()
     monkeypatch.setenv("DB_URL", database.url)

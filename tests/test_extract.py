@@ -4,7 +4,14 @@ import json
 
 import pytest
 
-from carbonloom.jobs.extract import resume_search, run_extract
+from carbonloom.jobs.extract import (
+    FAILED_CALL,
+    ExtractionFailed,
+    require_success,
+    resume_extract,
+    resume_search,
+    run_extract,
+)
 from carbonloom.plans.feeds import FACTORS, shred
 from carbonloom.plans.requests import chunk_requests
 from carbonloom.settings import ExtractOptions
@@ -98,7 +105,15 @@ def test_runs_land_or_fail_on_their_own(spark, warehouse, in_blocks, caplog):
     sectors = list_sectors(spark, ["Water", "Energy"])
     runs = run_extract(warehouse, service, sectors, ExtractOptions(chunk_size=2))
 
-    assert rows_of(runs) == [
+    assert rows_of(runs, "run_id", *FAILED_CALL) == [
+        (1, None, None, None, None, None, None),
+        (2, "estimate", None, 1, 0, None, "no_call"),
+        (3, "search", "Water", 1, 1, None, "timeout"),
+    ]
+    with pytest.raises(ExtractionFailed, match="(?s)2 runs failed.*run_id=3.*sector=Water"):
+        require_success(runs)
+    require_success(runs.where("run_id = 1"))
+    assert rows_of(runs.drop("capped_scans", *FAILED_CALL)) == [
         (1, "complete", 5, 4, 3, 3, 1),
         (2, "estimates_failed", 3, 3, 3, 0, 0),
         (3, "search_failed", 0, 0, 0, 0, 0),
@@ -128,3 +143,60 @@ def test_an_attempt_that_dies_stores_no_page_twice(spark, warehouse, monkeypatch
     assert attempt(*calls) == []
     stored = warehouse.read(tables.STORED_PAGES)
     assert rows_of(stored, "page", "attempt") == [(1, 1), (2, 2), (3, 2)]
+
+
+def saved(spark, searches, answers=()):
+    return SavedService(
+        table(spark, "search_responses", searches), table(spark, "estimate_responses", answers)
+    )
+
+
+def test_only_a_cap_that_was_asked_for_drops_records_and_it_is_recorded(spark, warehouse, caplog):
+    assert ExtractOptions().record_cap is None
+    calls = [search_call(n, n, page(1, 9, n)) for n in range(1, 10)]
+    service = saved(spark, calls, [estimate_call(1, 0, {})])
+    run_extract(warehouse, service, list_sectors(spark, ["Energy"]), ExtractOptions(record_cap=1))
+    stored = warehouse.read(tables.EXTRACTION_RUNS)
+    assert rows_of(stored, "status", "factors_landed", "capped_scans") == [("complete", 1, 1)]
+    assert "1 scans stopped at the cap" in caplog.text and "may lack records" in caplog.text
+
+
+def test_a_failed_run_names_its_first_needed_call_and_that_calls_last_try(spark, warehouse):
+    searches = [
+        search_call(1, 1, None, status=500),
+        search_call(2, 1, page(1, 2), sector="Water"),
+        *[search_call(3, 2, None, sector="Water", status=429)] * 2,
+        search_call(4, 2, '{"results": [', sector="Water"),
+        search_call(5, 2, page(1, 2), sector="Water", version="19"),
+        search_call(6, 1, page(1, 3), run=2),
+        search_call(7, 3, None, run=2, status=502),
+        search_call(8, 1, None, run=3, status=None),
+        search_call(9, 1, page(1, 1), run=3),
+    ]
+    answers = [estimate_call(n, 0, "{}", 3, status) for n, status in enumerate([None, 401])]
+    sectors = list_sectors(spark, ["Water", "Energy"])
+    runs = run_extract(warehouse, saved(spark, searches, answers), sectors)
+    assert rows_of(runs, "run_id", *FAILED_CALL) == [
+        (1, "search", "Water", 2, 2, 200, "bad_body"),
+        (2, "search", "Energy", 2, 0, None, "no_call"),
+        (3, "estimate", None, 0, 2, 401, "http_error"),
+    ]
+
+
+def test_a_stopped_run_is_finished_and_lands_every_digit_once(spark, warehouse):
+    numbers = '"uncertainty":0.12345678901234567891,"co2":123456789012345678.25,"ch4":1e400'
+    last = f'{{"total_results": 3, "results": [{{{numbers}}}]}}'
+    sectors = list_sectors(spark, ["Energy"])
+    run_extract(warehouse, saved(spark, [search_call(1, 1, page(2, 3))]), sectors, resumable=True)
+
+    def resume(searches, answers=()):
+        runs = resume_extract(warehouse, saved(spark, searches, answers), 1, sectors)
+        return rows_of(runs, "status", "factors_landed", "estimates_landed")
+
+    with pytest.raises(ExtractionFailed, match="1 unfinished"):
+        resume([search_call(2, 2, None, status=500)])
+    assert resume([search_call(3, 2, last)]) == [("estimates_failed", 3, 0)]
+    assert resume([], [estimate_call(1, 0, last)]) == resume([]) == [("complete", 3, 1)]
+    factors = rows_of(warehouse.read(tables.BRONZE_FACTORS), "bronze_id", "raw_data")
+    assert len(factors) == 3 and factors[-1] == (3, f'{{{numbers},"_sector":"Energy"}}')
+    assert rows_of(warehouse.read(tables.BRONZE_ESTIMATES), "raw_data") == [(f"{{{numbers}}}",)]

@@ -2,6 +2,9 @@
 
 import io
 import json
+import random
+from dataclasses import replace
+from itertools import pairwise
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 from urllib.request import Request
@@ -9,15 +12,19 @@ from urllib.request import Request
 import pytest
 from pyspark import cloudpickle
 
-from carbonloom.jobs.extract import run_catch_up, run_extract
+from carbonloom.jobs.catch_up import run_catch_up
+from carbonloom.jobs.extract import run_extract
 from carbonloom.jobs.transform import run_transform
+from carbonloom.quality.calls import call_health
 from carbonloom.settings import DEFAULT_OPTIONS, ExtractOptions
 from carbonloom.sources import client
 from carbonloom.sources.client import ServiceClient
 from carbonloom.sources.dataset import Dataset
 from carbonloom.sources.lookups import list_sectors
 from carbonloom.sources.paging import PagedSearch
+from carbonloom.sources.replies import SEARCH
 from carbonloom.sources.service import LiveService
+from carbonloom.warehouse.tables import BRONZE_ESTIMATES, BRONZE_FACTORS
 from tests import fake_service
 from tests.builders import frame, page, rows_of
 
@@ -43,18 +50,35 @@ class Script:
         return answer if isinstance(answer, tuple) else (200, json.dumps(answer))
 
 
+class Clock:
+    """Passes time without waiting, and oversleeps by up to ``jitter`` seconds."""
+
+    def __init__(self):
+        self.now, self.jitter, self.rng = 1000.01, 0, random.Random(1)
+
+    def time(self):
+        return self.now
+
+    def sleep(self, seconds):
+        self.now += seconds + self.rng.uniform(0, self.jitter)
+
+
 @pytest.fixture
-def pauses(monkeypatch):
-    slept = []
-    monkeypatch.setattr(client.time, "sleep", slept.append)
+def clock(monkeypatch):
+    monkeypatch.setattr(client, "time", Clock())
     monkeypatch.setenv(client.TOKEN_VARIABLE, fake_service.token())
-    return slept
+    return client.time
 
 
-def test_search_sends_token_and_parameters_and_pauses(pauses):
+def pauses(calls):
+    times = sorted(call["fetched_at"] for call in calls)
+    return [(later - earlier).total_seconds() for earlier, later in pairwise(times)]
+
+
+def test_search_sends_token_and_parameters(clock):
     script = Script(page(50, 120))
-    [call] = ServiceClient(URL, callers=1, send=script).search(PAGE, DEFAULT_OPTIONS)
-    assert (call["http_status"], pauses) == (200, [0.2])
+    [call] = ServiceClient(URL, callers=1, send=script).search([PAGE], 0, DEFAULT_OPTIONS)
+    assert call["http_status"] == 200
     [(request, timeout)] = script.sent
     assert (request.get_method(), timeout) == ("GET", 30)
     assert request.get_header("Authorization") == f"Bearer {fake_service.token()}"
@@ -71,19 +95,31 @@ def test_search_sends_token_and_parameters_and_pauses(pauses):
 @pytest.mark.parametrize(
     "answers", [[(429, "{}"), (200, "{cut"), (200, "{}")], [(None, None)] * 3, [(401, "{}")]]
 )
-def test_only_calls_that_may_yet_succeed_are_tried_again(pauses, answers):
-    calls = ServiceClient(URL, callers=1, send=Script(*answers)).search(PAGE, DEFAULT_OPTIONS)
+def test_only_calls_that_may_yet_succeed_are_tried_again(clock, answers):
+    caller = ServiceClient(URL, callers=1, send=Script(*answers))
+    calls = list(caller.search([PAGE, {**PAGE, "page": 3}], 0, DEFAULT_OPTIONS))
     assert [(call["http_status"], call["body"]) for call in calls] == answers
-    assert pauses == [0.2, 0.4, 0.8][: len(answers)]
+    assert all(pause >= least for pause, least in zip(pauses(calls), [0.2, 0.4]))
 
 
-def test_callers_share_the_rate_limit(pauses):
-    script = Script({"results": []})
-    chunk = {"run_id": 1, "chunk_no": 0, "request_body": "[]"}
-    list(ServiceClient(URL, callers=4, send=script).estimate(chunk))
+def test_callers_share_the_rate_limit_even_if_they_oversleep(clock):
+    script = Script(*[{"results": []}] * 200)
+    chunks = [{"run_id": 1, "chunk_no": n, "request_body": "[]"} for n in range(50)]
+    calls = []
+    for caller in range(4):
+        clock.now, clock.jitter = 1000.01, 0.3
+        calls += ServiceClient(URL, callers=4, send=script).estimate(chunks, caller)
     request, timeout = script.sent[0]
     assert (request.get_method(), request.full_url) == ("POST", f"{URL}/estimate/batch")
-    assert (request.data, timeout, pauses) == (b"[]", 60, [4 * 0.5])
+    assert (request.data, timeout) == (b"[]", 60)
+    assert len(calls) == 200 and 0.5 <= min(pauses(calls)) < 0.625
+
+
+def test_four_callers_make_no_hasty_call(spark):
+    service = LiveService(replace(FAKE, search_pause=client.SEARCH_PAUSE), run_id=1)
+    calls = service.search(list_sectors(spark, ["A", "B", "C", "D", "E", "F"]), DEFAULT_OPTIONS)
+    health = call_health(calls, SEARCH, client.SEARCH_PAUSE)
+    assert rows_of(health, "calls", "hasty_calls") == [(12, 0)]
 
 
 @pytest.mark.parametrize(
@@ -112,7 +148,7 @@ def test_waves_fetch_what_each_scan_needs_and_no_page_twice(spark):
     options = ExtractOptions(page_size=2)
     calls = LiveService(FAKE, run_id=1).search(sectors, options, progress)
     made = dict(rows_of(calls.groupBy("sector").count()))
-    assert made == {"Energy": 2, "Large": 21, "Boastful": 16, "Down": 3, "Halted": 1}
+    assert made == {"Energy": 2, "Large": 21, "Boastful": 2 + FAKE.callers, "Down": 3, "Halted": 1}
     assert rows_of(PagedSearch(calls, sectors, options, progress).scans().drop("run_id")) == [
         ("Boastful", 3, 3, "empty"),
         ("Down", 0, 0, "failed"),
@@ -126,10 +162,16 @@ def test_live_run_lands_is_archived_and_can_catch_up(spark, warehouse, countries
     archive = str(tmp_path / "archive")
     sectors = list_sectors(spark, ["Energy", "Water"])
     runs = run_extract(warehouse, LiveService(FAKE, 7, archive), sectors)
-    assert rows_of(runs) == [(7, "complete", 6, 6, 6, 4, 0)]
+    assert rows_of(runs)[0][:8] == (7, "complete", 6, 6, 6, 4, 0, 0)
 
     run_transform(warehouse, countries)
-    assert rows_of(run_catch_up(warehouse, LiveService(FAKE, 8, archive))) == [(8, 2, False)]
+    caught_up = run_catch_up(warehouse, LiveService(FAKE, 8, archive))
+    assert rows_of(caught_up, "run_id", "requests", "status") == [(8, 2, "complete")]
     saved = Dataset(spark, archive)
     assert saved.search_responses.count() == 4
     assert [run for _, run in rows_of(saved.estimate_responses, "call_id", "run_id")] == [7, 8]
+    searched = rows_of(saved.search_responses, "response_id", "sector", "page")
+    origins = rows_of(warehouse.read(BRONZE_FACTORS), "origin_id", "requested_sector", "page")
+    assert set(origins) == set(searched) and len({id for id, *_ in searched}) == 4
+    estimated = rows_of(saved.estimate_responses, "call_id", "run_id")
+    assert set(rows_of(warehouse.read(BRONZE_ESTIMATES), "origin_id", "run_id")) == set(estimated)

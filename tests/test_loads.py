@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from carbonloom.jobs import transform
+from carbonloom.jobs import gold, transform
 from carbonloom.jobs.corrections import apply_corrections, current_factors
 from carbonloom.jobs.dashboard import run_dashboard
 from carbonloom.jobs.gold import run_gold
@@ -14,10 +14,12 @@ from carbonloom.jobs.refresh import refresh_charts, stored_charts, stored_report
 from carbonloom.jobs.stages import run_stages
 from carbonloom.jobs.strict import load_strictly
 from carbonloom.plans.feeds import ESTIMATES, FACTORS
+from carbonloom.plans.snapshot import Catalog
 from carbonloom.quality.integrity import check_warehouse
 from carbonloom.quality.reconciliation import find_unmatched
 from carbonloom.settings import Selection
 from carbonloom.warehouse import tables
+from carbonloom.warehouse.catalog import Warehouse
 from carbonloom.warehouse.inventory import changes_since, count_rows, record_fingerprints
 from tests.builders import (
     ESTIMATE_DOCUMENTS,
@@ -27,19 +29,10 @@ from tests.builders import (
     estimate,
     factor,
     rows_of,
+    unreadable,
 )
 
 
-@pytest.fixture
-def load(spark, warehouse, countries):
-    def run(factors=(), estimates=()):
-        land_documents(warehouse, FACTORS, bronze(spark, factors))
-        land_documents(warehouse, ESTIMATES, bronze(spark, estimates))
-        return run_stages(warehouse, ["transform", "gold"], countries=countries)
-
-    return run
-
-
 def test_first_load_gives_the_known_report_and_chart(warehouse, load):
     report = load(FACTOR_DOCUMENTS, ESTIMATE_DOCUMENTS)
     tiny = Decimal("0.0004")
@@ -59,8 +52,9 @@ def test_first_load_gives_the_known_report_and_chart(warehouse, load):
     assert run_dashboard(warehouse, Selection(countries=())).is_empty
     assert run_dashboard(warehouse, Selection(sector="energy")).is_empty
 
-    stored = (tables.SILVER[ESTIMATES], tables.SILVER[FACTORS], tables.REGIONS)
-    assert rows_of(find_unmatched(*map(warehouse.read, stored)), "factor_id", "reason") == [
+    catalog = Catalog(*map(warehouse.read, (tables.SILVER[FACTORS], tables.REGIONS, tables.YEAR_DIM)))
+    unmatched = find_unmatched(warehouse.read(tables.SILVER[ESTIMATES]), catalog)
+    assert rows_of(unmatched, "factor_id", "reason") == [
         ("f7", "no_sector"),
         ("f8", "no_region"),
         ("f9", "no_year"),
@@ -112,6 +106,58 @@ def test_transform_reads_only_new_loads(spark, warehouse, countries, monkeypatch
     assert [rows_of(batch[FACTORS], "bronze_id") for batch in seen] == [[(1,)], [(2,)]]
 
 
+def test_a_later_gold_load_offers_only_new_and_waiting_estimates(warehouse, load, monkeypatch):
+    load([factor("a"), factor("b")], [estimate("a"), estimate("waits")])
+    old_files = {
+        file
+        for table in (tables.SILVER[ESTIMATES], tables.FACT)
+        for file in warehouse.read(table).inputFiles()
+    }
+    offered, match = [], gold.with_dimension_ids
+
+    def spy(warehouse, estimates, *rest):
+        offered.extend(rows_of(estimates, "factor_id"))
+        return match(warehouse, estimates, *rest)
+
+    monkeypatch.setattr(gold, "with_dimension_ids", spy)
+    transform.load_silver(warehouse, {ESTIMATES: bronze(warehouse.spark, [estimate("b")])})
+    with unreadable(old_files):
+        run_gold(warehouse)
+    assert offered == [("b",), ("waits",)]
+    assert rows_of(warehouse.read(tables.WAITING_ESTIMATES), "factor_id") == [("waits",)]
+    assert rows_of(warehouse.facts(), "fact_id", "factor_id") == [(1, "a"), (2, "b")]
+
+
+def test_a_half_written_fact_load_is_finished_by_the_next(warehouse, load, monkeypatch):
+    load([factor("first")], [estimate("first"), estimate("f0")])
+    append = Warehouse.append
+
+    def store_half(self, table, rows, last_id=None):
+        if table == tables.FACT:
+            append(self, table, rows.where("fact_id <= 4"))
+            raise ZeroDivisionError
+        return append(self, table, rows, last_id)
+
+    ids = [f"f{n}" for n in range(6)]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Warehouse, "append", store_half)
+        load([*map(factor, ids)], [*map(estimate, ids)])
+    at_stop = rows_of(warehouse.read(tables.FACT))
+    run_gold(warehouse)
+    facts = warehouse.read(tables.FACT)
+    assert len(at_stop) == 4 and rows_of(facts)[:4] == at_stop
+    assert rows_of(facts, "fact_id") == [(id,) for id in range(1, 8)]
+    assert rows_of(facts, "factor_id") == [(id,) for id in [*ids, "first"]]
+
+
+def test_an_estimate_that_a_reset_removed_waits_no_longer(warehouse, load):
+    load([factor("a")], [estimate("a"), estimate("gone")])
+    warehouse.truncate("bronze")
+    warehouse.reset("silver")
+    load([factor("a"), factor("gone"), factor("b")], [estimate("a"), estimate("b")])
+    assert rows_of(warehouse.facts(), "fact_id", "factor_id") == [(1, "a"), (2, "b")]
+
+
 def test_quarantine_takes_a_document_once_even_after_ids_restart(spark, warehouse):
     # Broken on purpose for the test.
     for text in ("{bad", "{bad", "{worse"):

@@ -38,10 +38,10 @@ def test_rows_are_numbered_without_gaps(spark, any_size):
     assert number_rows(frame(spark, "id bigint", []), ["id"]).isEmpty()
 
 
-def test_keys_get_the_same_numbers_in_one_task_and_in_blocks(spark):
+def test_keys_get_the_same_numbers_however_they_are_partitioned(spark, any_size):
     keys = frame(spark, "k string", [(None,), ("",), *((f"k{n}",) for n in range(98))])
-    together = rows_of(number_keys(keys, "k", 7, row_count=100), "row_no", "k")
-    apart = rows_of(number_keys(keys.repartition(3), "k", 7, row_count=10**9), "row_no", "k")
+    together = rows_of(number_keys(keys.coalesce(1), "k", 7), "row_no", "k")
+    apart = rows_of(number_keys(keys.repartition(3), "k", 7), "row_no", "k")
     assert together == apart
     assert [row_no for row_no, _ in apart] == list(range(1, 101))
 

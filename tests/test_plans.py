@@ -1,15 +1,22 @@
 """The properties of the physical plans that the jobs rely on at scale."""
 
+import re
+
 import pytest
 
 from carbonloom.jobs import gold
+from carbonloom.jobs.landing import copy_documents, land_documents
 from carbonloom.jobs.transform import load_silver
 from carbonloom.operators.keys import aggregate, join_nullsafe
+from carbonloom.operators.ordering import even_ranges
 from carbonloom.plans.feeds import ESTIMATES, FACTORS
 from carbonloom.plans.report import slice_report
 from carbonloom.plans.snapshot import Snapshot
-from carbonloom.runtime import spread
-from tests.builders import ESTIMATE_DOCUMENTS, FACTOR_DOCUMENTS, bronze
+from carbonloom.runtime import materialize, spread, staged
+from carbonloom.sources.dataset import Dataset
+from carbonloom.sources.paging import PagedSearch
+from carbonloom.warehouse.tables import BRONZE_FACTORS
+from tests.builders import ESTIMATE_DOCUMENTS, FACTOR_DOCUMENTS, bronze, rows_of, unreadable
 
 
 @pytest.fixture
@@ -61,7 +68,46 @@ def test_gold_reads_silver_in_place_and_filters_reach_the_scans(
 
     configure({"autoBroadcastJoinThreshold": "-1"})
     plans = []
-    monkeypatch.setattr(gold, "_append_with_ids", lambda *args: plans.append(plan_of(args[-1])))
-    gold.load_facts(warehouse)
+
+    def explained(spark, df):
+        plans.append(plan_of(df))
+        return staged(spark, df)
+
+    monkeypatch.setattr(gold, "staged", explained)
+    gold.load_facts(warehouse, source_code="other")
     assert plans[0].count("Bucketed: true") == 3
     assert "hashpartitioning(factor_id" not in plans[0]
+    gold.load_facts(warehouse, source_code="other")
+    assert plans[1].count("Bucketed: true") == plans[1].count("hashpartitioning(factor_id") == 1
+
+
+def test_only_chosen_bodies_that_were_saved_twice_are_shuffled(spark, data_dir, plan_of):
+    data = Dataset(spark, data_dir)
+    search = PagedSearch(data.table("search_responses"), data.sectors)
+    plan = plan_of(search.records(materialize(search.sound_pages())))
+    assert plan.count("Exchange hashpartitioning") == 1
+    shuffled = plan[plan.index("Exchange hashpartitioning") :]
+    assert "BroadcastHashJoin" in shuffled and "GreaterThan(copies,1)" in shuffled
+
+
+def test_the_next_bronze_id_is_known_without_reading_bronze(spark, warehouse):
+    copy_documents(warehouse, FACTORS, bronze(spark, FACTOR_DOCUMENTS[:2], first_id=70))
+    copy_documents(warehouse, FACTORS, bronze(spark, FACTOR_DOCUMENTS[:2], first_id=5))
+    with unreadable(warehouse.read(BRONZE_FACTORS).inputFiles()):
+        landed = land_documents(warehouse, FACTORS, bronze(spark, FACTOR_DOCUMENTS[:1]))
+        assert rows_of(landed, "bronze_id") == [(72,)]
+
+
+def test_snapshot_facts_pick_no_factor_again_and_shuffle_by_no_hot_key(
+    spark, data_dir, configure, plan_of
+):
+    configure({"autoBroadcastJoinThreshold": "32k"})
+    plan = plan_of(Snapshot(spark, data_dir).facts)
+    assert plan.count("Window [") == 1
+    assert not re.search(r"hashpartitioning\((coalesce\()?(region|year)", plan)
+
+
+def test_the_slices_of_a_replay_reach_the_scan(spark, data_dir, plan_of):
+    estimates = Dataset(spark, data_dir).table("raw_estimates")
+    plan = plan_of(estimates.where(even_ranges(estimates, "bronze_id", 3)[1]))
+    assert "GreaterThanOrEqual(bronze_id" in plan and "LessThanOrEqual(bronze_id" in plan

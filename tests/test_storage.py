@@ -11,13 +11,13 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from carbonloom.functions.casts import AMOUNT
 from carbonloom.runtime import materialize, run_together, scratch_scope, shared_folder
 from carbonloom.sources.database import Database, DatabaseTable
-from carbonloom.sources.export import EXPORT_SCHEMA, FactExport, read_export
+from carbonloom.sources.export import EXPORT_SCHEMA, publish_facts, read_export, republish_year
 from carbonloom.sources.factor_files import read_array_files, write_array_files
 from carbonloom.sources.lookups import read_countries
 from carbonloom.warehouse import tables
 from carbonloom.warehouse.catalog import Warehouse
 from carbonloom.warehouse.revisions import RevisedTable
-from tests.builders import bronze, factor, frame, rows_of
+from tests.builders import bronze, factor, frame, rows_of, unreadable
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
@@ -83,6 +83,12 @@ def test_revised_table_shows_the_newest_row_and_skips_old_revisions(spark, wareh
     assert [part["is_full"] for part in warehouse.partitions(table.table)].count("true") == 1
     assert rows_of(table.read(frame(spark, "sector string", [(None,)])), "pages_read") == [(1,)]
 
+    files = warehouse.read(table.table).inputFiles()
+    with unreadable(file for file in files if "revision=1/" in file or "revision=2/" in file):
+        assert (table.highest("pages_read"), table.versions().count()) == (4, 4)
+        table.replace(table.read())
+    assert {part["revision"] for part in warehouse.partitions(table.table)} == {"3", "4", "5"}
+
 
 def test_array_files_hold_every_object_unchanged(spark, tmp_path):
     documents = [factor(f"f{n % 20}", "Fernwärme\n") for n in range(30)]
@@ -131,13 +137,24 @@ def test_countries_can_come_from_the_iso_list(spark, tmp_path):
 def test_republishing_a_year_touches_no_other_folder(spark, tmp_path):
     facts = frame(spark, EXPORT_SCHEMA, [(f"k{year}", "", None, "", year) for year in (2020, 2021)])
     folder = tmp_path / "export"
-    export = FactExport(facts, str(folder))
-    untouched = set((folder / "year=2020").iterdir())
-    export.republish_year(facts, 2021)
-    assert set((folder / "year=2020").iterdir()) == untouched
+    publish_facts(facts, str(folder))
+    untouched = set((folder / "year=2020").rglob("*"))
+    republish_year(facts, str(folder), 2021)
+    assert set((folder / "year=2020").rglob("*")) == untouched
     assert rows_of(read_export(spark, str(folder)), "year", "export_no") == [(2020, 1), (2021, 2)]
     with pytest.raises(AnalysisException, match="already exists"):
-        FactExport(facts, str(folder))
+        publish_facts(facts, str(folder))
+
+
+def test_a_later_job_can_fill_a_year_and_empty_it_again(spark, tmp_path):
+    folder, later = str(tmp_path / "export"), spark.newSession()
+    publish_facts(frame(spark, EXPORT_SCHEMA, []), folder)
+    assert read_export(spark, folder).isEmpty()
+    facts = frame(later, EXPORT_SCHEMA, [(f"k{year}", "", None, "", year) for year in (-1, 2021)])
+    for year in (-1, 2021):
+        republish_year(facts, folder, year)
+    republish_year(facts.where("year <> 2021"), folder, 2021)
+    assert rows_of(read_export(spark, folder), "year", "export_no") == [(-1, 2)]
 
 
 def test_database_keeps_values_intact_and_skips_stored_keys(spark):

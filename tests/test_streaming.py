@@ -23,6 +23,7 @@ from tests.builders import (
     rows_of,
     search_call,
     table,
+    unreadable,
 )
 
 
@@ -47,9 +48,9 @@ def run(spark, tmp_path, monkeypatch):
         if dying_at:
             append = Warehouse.append
 
-            def die(warehouse, target, rows):
+            def die(warehouse, target, *rows):
                 assert target != dying_at, "killed for the test"
-                append(warehouse, target, rows)
+                return append(warehouse, target, *rows)
 
             with monkeypatch.context() as patch:
                 patch.setattr(Warehouse, "append", die)
@@ -82,7 +83,8 @@ def test_each_chunk_lands_once(spark, warehouse, tmp_path, run):
     run(job, dying_at=tables.ANSWERED_CHUNKS)
     again = [estimate_call(4 + n, n, {"results": [estimate(f"retry{n}")]}) for n in range(3)]
     inbox.add(table(spark, "estimate_responses", first + again))
-    run(job)
+    with unreadable(warehouse.read(tables.BRONZE_ESTIMATES).inputFiles()):
+        run(job)
     landed = rows_of(warehouse.read(tables.BRONZE_ESTIMATES), "bronze_id", "activity_id")
     assert landed == [(1, "act-a"), (2, None), (3, "act-retry2")]
     assert rows_of(warehouse.read(tables.FAILED_CALLS), "call_id") == [(3,)]
@@ -160,3 +162,5 @@ def test_early_pages_wait_and_an_earlier_reply_replaces_a_later(spark, warehouse
     assert status_after(second) == [(0, 0, False, 1, 1)]
     assert status_after(search_call(8, 1, page(2, 4)), second) == [(2, 4, True, None, 0)]
     assert status_after(search_call(1, 1, page(1, 4))) == [(2, 3, False, 3, 0)]
+    with unreadable(warehouse.read(tables.SEARCH_CALLS).inputFiles()):
+        assert (1, 1, True, None, 0) in status_after(search_call(20, 1, page(1, 1), run=2))
