@@ -71,3 +71,54 @@ def fit_label_model(
             specificity = np.maximum(specificity, 1 - sensitivity + _LEAST_SKILL)
             model = LabelModel((true @ counts + 1) / (counts.sum() + 2), sensitivity, specificity)
     return model
+
+
+@dataclass(frozen=True)
+class DefectModel:
+    """A label model for items that can be bad in several ways, each of which only some labellers see.
+
+    With one bad class, their errors would be far from independent, and the class would settle on a
+    single defect. Here class 0 holds the good items, and there is one more class for each labeller:
+    the defects that it objects to. ``approval`` is each labeller's chance to vote yes in each class.
+    """
+
+    shares: np.ndarray
+    approval: np.ndarray
+
+    @property
+    def sensitivity(self) -> np.ndarray:
+        """How often each labeller is right on good items."""
+        return self.approval[0]
+
+    @property
+    def specificity(self) -> np.ndarray:
+        """How often each labeller is right on bad items."""
+        return np.average(1 - self.approval[1:], axis=0, weights=self.shares[1:])
+
+    def memberships(self, votes: np.ndarray) -> np.ndarray:
+        """The probability of each class for each row of ``votes``."""
+        logs = (votes > 0) @ np.log(self.approval).T + (votes < 0) @ np.log1p(-self.approval).T
+        logs[:, 1:][votes >= 0] = -np.inf
+        joint = self.shares * np.exp(logs - logs.max(axis=1, keepdims=True))
+        return joint / joint.sum(axis=1, keepdims=True)
+
+    def posterior(self, votes: np.ndarray) -> np.ndarray:
+        """The probability that each row of ``votes`` is about a good item."""
+        return self.memberships(votes)[:, 0]
+
+
+def fit_defect_model(votes: np.ndarray, counts: np.ndarray, steps: int = 100) -> DefectModel:
+    """Fit to patterns of ``votes`` seen ``counts`` times.
+
+    The first guess is that one objection alone is a false alarm, and that several mean a defect.
+    """
+    objections = (votes < 0).sum(axis=1, keepdims=True)
+    memberships = np.hstack([objections < 2, (votes < 0) * (objections > 1) / objections.clip(1)])
+    for _ in range(steps):
+        weights = memberships.T * counts
+        approval = (weights @ (votes > 0) + 0.5) / (weights @ (votes != 0) + 1)
+        # Believing in a few good items keeps a class that explains nothing new from growing.
+        sizes = weights.sum(axis=1) + np.r_[_PRIOR_VOTES, np.full(votes.shape[1], 0.01)]
+        model = DefectModel(sizes / sizes.sum(), approval)
+        memberships = model.memberships(votes)
+    return model

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonloom.llm.label_model import LabelModel, fit_label_model, sigmoid
+from carbonloom.llm.label_model import DefectModel, fit_defect_model, sigmoid
 from carbonloom.llm.rows import drawn, unwrap, wrap
 from carbonloom.llm.tasks import Batches, from_binary, offsets_of, sum_over_tasks, text_portions
 from carbonloom.llm.words import STRIDE, count_per_text, scramble, split_words
@@ -123,11 +123,11 @@ def _per_text(texts: pa.Array, measure: Callable[[_Texts], np.ndarray]) -> np.nd
 class QualityModel:
     """The accuracies of ``LABELLERS``, and the scorer's weight for each hashed feature."""
 
-    labels: LabelModel
+    labels: DefectModel
     weights: np.ndarray
 
 
-def _fit_labels(texts: DataFrame) -> tuple[LabelModel, int]:
+def _fit_labels(texts: DataFrame) -> tuple[DefectModel, int]:
     """The label model, and the number of distinct texts. Copies vote once, so no crowd sways it."""
 
     @F.arrow_udf("binary")
@@ -138,10 +138,10 @@ def _fit_labels(texts: DataFrame) -> tuple[LabelModel, int]:
     patterns = sorted(aggregate(voted, ["votes"], "count(DISTINCT digest)").collect())
     votes = np.frombuffer(b"".join(votes for votes, _ in patterns), np.int8)
     counts = np.array([count for _, count in patterns])
-    return fit_label_model(votes.reshape(-1, len(LABELLERS)), counts), int(counts.sum())
+    return fit_defect_model(votes.reshape(-1, len(LABELLERS)), counts), int(counts.sum())
 
 
-def _descend(texts: pa.Array, labels: LabelModel, weights: np.ndarray) -> np.ndarray:
+def _descend(texts: pa.Array, labels: DefectModel, weights: np.ndarray) -> np.ndarray:
     """Improve ``weights`` on one shard of the sample, by AdaGrad on the logistic loss."""
     examples = []
     for portion in map(_Texts, text_portions(texts)):
@@ -157,7 +157,7 @@ def _descend(texts: pa.Array, labels: LabelModel, weights: np.ndarray) -> np.nda
     return weights
 
 
-def _mixing_round(sample: DataFrame, labels: LabelModel, weights: np.ndarray) -> np.ndarray:
+def _mixing_round(sample: DataFrame, labels: DefectModel, weights: np.ndarray) -> np.ndarray:
     """Train every shard from the same weights and average them (McDonald et al., 2010)."""
 
     def train(shard: pa.Table) -> pa.Table:

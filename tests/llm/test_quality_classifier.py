@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from carbonloom.llm.label_model import fit_label_model
+from carbonloom.llm.label_model import fit_defect_model, fit_label_model
 from carbonloom.llm.quality_classifier import fit_quality_model, score_quality
 from carbonloom.llm.queries import weak_label_quality
 from tests.builders import frame, rows_of
@@ -53,6 +53,19 @@ def test_accuracies_are_recovered_without_labels(symmetric):
     assert np.mean(by_model == truth[:, 0]) > np.mean(by_majority == truth[:, 0])
 
 
+def test_every_kind_of_defect_is_found_and_a_noisy_labeller_is_not_believed():
+    rng = np.random.default_rng(2)
+    kinds = rng.choice(3, 40_000, p=[0.85, 0.1, 0.05])
+    seen_by = np.array([[0, 0, 0, 0, 0, 0, 0], [1, 1, 1, 0, 0, 0, 0], [0, 0, 0, 1, 1, 1, 0]])
+    false_alarms = np.array([0.01] * 6 + [0.2])
+    objects = rng.random((40_000, 7)) < np.where(seen_by[kinds], 0.95, false_alarms)
+    votes = np.where(objects, -1, 1)
+    fitted = fit_defect_model(*np.unique(votes, axis=0, return_counts=True))
+    assert fitted.sensitivity == pytest.approx(1 - false_alarms, abs=0.02)
+    assert fitted.specificity[0] > fitted.specificity[3] > fitted.specificity[6]
+    assert np.mean((fitted.posterior(votes) > 0.5) == (kinds == 0)) > 0.99
+
+
 def test_held_out_texts_are_told_apart(spark, model):
     texts, truth = zip(*labelled_texts(2, 200))
     got = rows_of(score_quality(documents(spark, texts), model), "doc_id", "kept")
@@ -62,7 +75,7 @@ def test_held_out_texts_are_told_apart(spark, model):
 def test_query_agrees_with_labels_that_it_never_saw(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     judged = rows_of(weak_label_quality(spark, data_dir).join(labels, "doc_id"), "quality", "kept")
-    assert np.mean([kept == quality for quality, kept in judged]) > 0.95
+    assert np.mean([kept == quality for quality, kept in judged]) > 0.99
     assert np.mean([kept for quality, kept in judged if quality]) > 0.99
 
 
