@@ -17,7 +17,7 @@ class Detector:
     condition ``hint`` are searched. A ``certain`` detector proposes only its well-formed matches,
     and those are reported whatever the votes.
 
-    - The format labeller votes yes if ``well_formed``, else no if ``malformed``: SQL over ``value``.
+    - The format labeller votes yes if ``well_formed``, else no if ``malformed``: SQL on ``value``.
     - The gazetteer votes no if it finds ``harmless`` in the span, else yes if it finds ``listed``.
     - The context labeller votes yes if one of the words in ``cues`` comes shortly before the span.
     """
@@ -39,7 +39,9 @@ def _any_of(words: str) -> str:
 
 
 # Words that announce a number or code which is nobody's personal data.
-IMPERSONAL_CUES = _any_of("version release build isbn issn doi order invoice serial commit checksum")
+IMPERSONAL_CUES = _any_of(
+    "version release build isbn issn doi order invoice serial commit checksum"
+)
 
 # Common given names in English, German, French and Spanish.
 _GIVEN_NAMES = _any_of("""
@@ -77,7 +79,7 @@ _LUHN_SUM = """aggregate(
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 
-# An account number is valid if, with its first four characters moved to the end, it leaves 1 mod 97.
+# An IBAN is valid if, with its first four characters moved to the end, it leaves 1 mod 97.
 _IBAN_CHECKS = """aggregate(
     split(replace(substr(value, 5) || left(value, 4), ' '), ''), 0,
     (rest, sign) -> (rest * if(sign < 'A', 10, 100) + int(conv(sign, 36, 10))) % 97) = 1"""

@@ -75,11 +75,11 @@ def fit_label_model(
 
 @dataclass(frozen=True)
 class DefectModel:
-    """A label model for items that can be bad in several ways, each of which only some labellers see.
+    """A label model for items that can be bad in several ways, each seen by only some labellers.
 
     With one bad class, their errors would be far from independent, and the class would settle on a
-    single defect. Here class 0 holds the good items, and there is one more class for each labeller:
-    the defects that it objects to. ``approval`` is each labeller's chance to vote yes in each class.
+    single defect. Here class 0 holds the good items, and each labeller has a class for the defects
+    that it objects to. ``approval`` is each labeller's chance to vote yes in each class.
     """
 
     shares: np.ndarray

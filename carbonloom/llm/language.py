@@ -55,7 +55,7 @@ class TextModel:
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of the trigram around each byte, 0 unless that is a letter's, and the texts' offsets."""
+    """The slot of the trigram around each byte, 0 unless a letter's, and the texts' offsets."""
     data, offsets = text_bytes(pc.utf8_lower(texts), _LETTERS)
     fours = np.ndarray(offsets[-1], "<u4", data, strides=(1,))
     slots = ((fours & 0xFFFFFF) * np.uint32(0x9E3779B1) >> (32 - _SLOT_BITS)) + 1
@@ -65,7 +65,7 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def fit_text_model(
     docs: DataFrame, rows_per_language: int = 1000, max_languages: int = 256
 ) -> TextModel:
-    """Count the trigrams of at most ``rows_per_language`` distinct texts for each value of ``lang``.
+    """Count the trigrams of at most ``rows_per_language`` distinct texts for each ``lang``.
 
     Rows without a label or a text are passed over, as are all but the commonest ``max_languages``.
     """
@@ -83,7 +83,8 @@ def fit_text_model(
         for batch in batches:
             for language in pc.unique(batch["number"]):
                 own = counts.reshape(-1, _SLOTS + 1)[language.as_py()]
-                for portion in text_portions(batch["text"].filter(pc.equal(batch["number"], language))):
+                texts = batch["text"].filter(pc.equal(batch["number"], language))
+                for portion in text_portions(texts):
                     own += np.bincount(_trigrams(portion)[0], minlength=len(own))
 
     valid = sample.selectExpr("number", "make_valid_utf8(text) AS text")
@@ -94,7 +95,7 @@ def fit_text_model(
 
 
 def weigh_texts(docs: DataFrame, model: TextModel) -> DataFrame:
-    """Add ``likelihoods``: the log-likelihood of the whole text per language, null without letters."""
+    """Add ``likelihoods``: the whole text's log-likelihood per language, null without letters."""
     log_ratios = docs.sparkSession.sparkContext.broadcast(model.log_ratios)
 
     def weigh(portion: pa.Array) -> pa.Array:
@@ -176,7 +177,7 @@ def fuse_evidence(
     rows = materialize(
         wrap(
             weighed,
-            own=f"transform({_normalised('likelihoods')}, belief -> bigint(round(belief * {_UNIT})))",
+            own=f"transform({_normalised('likelihoods')}, p -> bigint(round(p * {_UNIT})))",
             claim=F.when(listed > 0, listed).when(primary != "", width).otherwise(0),
             host=F.lower(host),
             salt=f"pmod(xxhash64(monotonically_increasing_id()), {_SALTS})",
@@ -185,10 +186,11 @@ def fuse_evidence(
     mix, chances = _declarations(rows, width)
     others = f"zip_with(level, own, (mass, mine) -> (mass - mine) / {_UNIT})"
     smoothed = f"zip_with(others, above, (seen, was) -> (seen + {_PRIOR_TEXTS}D * was) / texts)"
-    smoothed = let("others", others, let("texts", f"{_total('others')} + {_PRIOR_TEXTS}D", smoothed))
+    texts = f"{_total('others')} + {_PRIOR_TEXTS}D"
+    smoothed = let("others", others, let("texts", texts, smoothed))
     prior = f"aggregate(coalesce(levels, array()), {doubles(mix)}, (above, level) -> {smoothed})"
     context = f"zip_with({prior}, chances, (prior, chance) -> ln(prior * chance))"
-    beliefs = _normalised(f"zip_with({context}, row.likelihoods, (outside, text) -> outside + text)")
+    beliefs = _normalised(f"zip_with({context}, row.likelihoods, (rest, text) -> rest + text)")
     fused = (
         join_nullsafe(rows, _address_counts(rows, width), ["host", "salt"], "left")
         .join(F.broadcast(chances), "claim")

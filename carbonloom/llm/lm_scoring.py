@@ -92,7 +92,7 @@ def _count_words(texts: DataFrame, symbols: int) -> Vocabulary:
 
 
 def _encoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace ``text`` by its ``symbols``, the end included, and the hashes of its ``rare`` words."""
+    """Replace ``text`` by its ``symbols``, the end included, and its hashed ``rare`` words."""
     frequent = rows.sparkSession.sparkContext.broadcast(pd.Index(vocabulary.frequent))
 
     def encode_portion(portion: pa.Array) -> pa.Array:
@@ -172,7 +172,8 @@ def _scored(encoded: DataFrame, model: LanguageModel) -> DataFrame:
     """Score stored rows of ``_encoded`` that have a unique ``row_id``."""
     vocabulary, masses = model.vocabulary, model.vocabulary.masses()
     is_listed = np.arange(len(masses)) != _RARE
-    tables = [np.log10(masses) * is_listed, (vocabulary.symbol_counts > 0) & is_listed, *model.chain]
+    is_seen = vocabulary.symbol_counts > 0
+    tables = [np.log10(masses) * is_listed, is_seen & is_listed, *model.chain]
     shared = encoded.sparkSession.sparkContext.broadcast(tables)
 
     @F.arrow_udf("tokens bigint, known bigint, log_masses double, chain double")
@@ -211,7 +212,8 @@ def _scored(encoded: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _stored(docs: DataFrame, vocabulary: Vocabulary, **working: str) -> DataFrame:
     rows = wrap(docs, text="text", row_id="monotonically_increasing_id()", **working)
-    return materialize(_encoded(rows.withColumn("row", F.col("row").dropFields("text")), vocabulary))
+    rows = rows.withColumn("row", F.col("row").dropFields("text"))
+    return materialize(_encoded(rows, vocabulary))
 
 
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:

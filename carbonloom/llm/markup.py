@@ -17,7 +17,8 @@ def read_pages(pages: DataFrame) -> DataFrame:
 
     Each is null where its column is null or says nothing. Broken markup is read as far as it goes.
     """
-    found = (f"nullif(regexp_extract(html, r'{one}'), '')" for one in (_LANG_ATTRIBUTE, _LANG_HEADER))
+    declarations = (_LANG_ATTRIBUTE, _LANG_HEADER)
+    found = (f"nullif(regexp_extract(html, r'{pattern}'), '')" for pattern in declarations)
     read = wrap(
         pages,
         text=f"regexp_replace(html, r'(?is)(?=[<&])(?:{_NOT_CONTENT}|{_TAGS_AND_ENTITIES})', ' ')",

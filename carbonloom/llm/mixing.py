@@ -72,7 +72,7 @@ def plan_mix(
     seed: int = 0,
     size: str = word_count("text"),
 ) -> DataFrame:
-    """Add ``size``, ``source_size``, the source's ``target``, and the ``copies`` that the mix takes.
+    """Add ``size``, ``source_size``, the source's ``target``, and the ``copies`` to take.
 
     ``size`` is SQL for the amount that is mixed. Null and empty texts have size 0, and are taken at
     their source's rate; a source of size 0 gives nothing. Null is a source like any other. Every
@@ -115,6 +115,7 @@ def plan_mix(
 
 def mix_sources(docs: DataFrame, weighting: Weighting, **options) -> DataFrame:
     """The mix itself: each row as often as ``plan_mix`` takes it, with ``copy`` counting from 0."""
-    planned = plan_mix(wrap(docs, doc_id="doc_id", source="source", text="text"), weighting, **options)
+    rows = wrap(docs, doc_id="doc_id", source="source", text="text")
+    planned = plan_mix(rows, weighting, **options)
     copies = planned.selectExpr("row", "posexplode(array_repeat(0, copies)) AS (copy, unused)")
     return unwrap(copies, copy="copy")

@@ -48,8 +48,8 @@ _MOST_BANDS = 63
 class Similarity:
     """Texts are linked if their sets of ``shingle_words`` words overlap by ``percent`` or more.
 
-    A block holds about ``block_docs`` documents and ``block_shingles`` shingles at most. That bounds
-    the memory of a task and has no effect on the result.
+    A block holds about ``block_docs`` documents and ``block_shingles`` shingles at most. That
+    bounds the memory of a task and has no effect on the result.
     """
 
     shingle_words: int = 5
@@ -111,9 +111,11 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         fingerprints = list(map(xxhash.xxh3_128_digest, sets))
         return pa.StructArray.from_arrays([fingerprints, sets], ["fingerprint", "shingles"])
 
+    # Marked so that the filter below, which tells apart rows of one id, does not run it again.
+    own = shingle.asNondeterministic()("text").alias("own")
     return (
         docs.join(wanted, "doc_id")
-        .select("doc_id", "fingerprint", "registers", shingle.asNondeterministic()("text").alias("own"))
+        .select("doc_id", "fingerprint", "registers", own)
         .where("own.fingerprint = fingerprint")
         .select("doc_id", "registers", "own.shingles")
     )
@@ -221,8 +223,8 @@ def _components(docs: DataFrame, originals: DataFrame, similarity: Similarity) -
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    The component is the smallest ``doc_id`` reachable by links, and that document is kept. Words are
-    split at ASCII white space, with A-Z in lower case. A null text or one without words has no
+    The component is the smallest ``doc_id`` reachable by links, and that document is kept. Words
+    are split at ASCII white space, with A-Z in lower case. A null text or one without words has no
     shingles; it links with nothing, nor does a row without an id, and both are kept. Rows that
     repeat an id count as one document. Other columns are ignored, and no rows give no rows.
     """
@@ -233,9 +235,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     classes = originals.join(_components(docs, originals, similarity), "doc_id", "left").selectExpr(
         "fingerprint", "coalesce(reached, doc_id) AS smallest"
     )
+    component = "nvl2(doc_id, nvl(smallest, doc_id), NULL) AS component_id"
     return (
         join_nullsafe(sketches, classes, ["fingerprint"], "left")
-        .selectExpr("doc_id", "n_shingles", "nvl2(doc_id, nvl(smallest, doc_id), NULL) AS component_id")
+        .selectExpr("doc_id", "n_shingles", component)
         .selectExpr("*", "doc_id <=> component_id AS kept")
     )
 

@@ -202,7 +202,7 @@ def pack_documents(
     """One row per piece of a document, with its ``token_ids`` as little-endian 32-bit numbers.
 
     A piece is ``length`` of the ``doc_tokens`` ids of ``doc_id``, from ``start`` on, and lies at
-    ``offset`` in window ``sequence_id``. Every id is in exactly one piece; a long text fills several
+    ``offset`` in window ``sequence_id``. Every id is in exactly one piece; a long text fills many
     windows. A null or empty text is just the end id. Each repeat of a row is packed too, under its
     own ``occurrence``, and away from the others where possible. Equal scores go to the earlier
     document in the shard. Other columns are ignored, and no rows give no rows.
@@ -228,7 +228,8 @@ def pack_documents(
         return pa.StructArray.from_arrays([*columns, crowd.fill_null(total_docs)], names)
 
     def pack(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        return _pack_shard(pa.Table.from_batches(batches), key[0].as_py(), idf.value, packing, dtype)
+        shard = pa.Table.from_batches(batches)
+        return _pack_shard(shard, key[0].as_py(), idf.value, packing, dtype)
 
     # No more documents can follow a word than hold it. Where these might fill over an eighth of a
     # shard, as a large group of copies would, they are dealt out over that many more shards.

@@ -161,7 +161,8 @@ def _accepted(classifier: SpanClassifier, threshold: float) -> str:
     scored = f"""transform({backed}, one -> struct(
         one.start, -one.end AS longest, NOT one.certain AS doubtful, one.end, one.kind,
         {classifier.probability("one")} AS probability))"""
-    ordered = f"sort_array(filter({scored}, one -> NOT one.doubtful OR one.probability >= {threshold}))"
+    is_likely = f"one -> NOT one.doubtful OR one.probability >= {threshold}"
+    ordered = f"sort_array(filter({scored}, {is_likely}))"
     outermost = "(one, at) -> NOT one.doubtful OR one.end > coalesce(get(reach, at - 1), 0)"
     reported = f"""transform(filter(ordered, {outermost}), one -> struct(
         array({names})[one.kind] AS kind, one.start, one.end, NOT one.doubtful AS certain,
@@ -203,7 +204,8 @@ def redact_personal_data(
 
     def between(start: str, end: str) -> str:
         # In UTF-32 a position is found at once; in a string, each cut would scan from the start.
-        return f"decode(X'0000FEFF' || substr(wide, 4 * {start} + 1, 4 * ({end} - {start})), 'UTF-32')"
+        cut = f"substr(wide, 4 * {start} + 1, 4 * ({end} - {start}))"
+        return f"decode(X'0000FEFF' || {cut}, 'UTF-32')"
 
     done = "coalesce(get(reach, at - 1), 0)"
     tagged = f"{between(done, 'one.start')} || '[' || upper(one.kind) || ']'"

@@ -100,9 +100,8 @@ class _Texts:
         }
         votes = []
         for name, (fewest_words, good, tolerable) in LABELLERS.items():
-            within = (
-                (low <= measures[name]) & (measures[name] <= high) for low, high in (good, tolerable)
-            )
+            measure = measures[name]
+            within = ((low <= measure) & (measure <= high) for low, high in (good, tolerable))
             votes.append((sum(within) - 1) * (self.sizes >= fewest_words))
         return np.stack(votes, axis=1).astype(np.int8)
 

@@ -66,7 +66,7 @@ def set_sketch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data of every document: counts and a digest of the certain spans, and all spans."""
+    """Every document's spans of personal data, with counts and a digest of the certain ones."""
     kinds = ", ".join(f"'{detector.kind}'" for detector in DETECTORS)
 
     def listed(spans: str) -> str:
@@ -93,7 +93,8 @@ def pivot_index_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in windows of 2048 tokens, with a checksum."""
-    return with_checksums(pack_documents(_texts(spark, data_dir), tokenizer_file())).drop("token_ids")
+    pieces = pack_documents(_texts(spark, data_dir), tokenizer_file())
+    return with_checksums(pieces).drop("token_ids")
 
 
 def systematic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +117,8 @@ def language_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
     plain = documents.selectExpr("doc_id", "text", "source AS host")
     model = fit_text_model(documents)
     weighed = weigh_texts(plain.unionByName(pages, allowMissingColumns=True), model)
-    return fuse_evidence(weighed.select("doc_id", "page_id", "host", "declared", "likelihoods"), model.languages)
+    evidence = weighed.select("doc_id", "page_id", "host", "declared", "likelihoods")
+    return fuse_evidence(evidence, model.languages)
 
 
 def hidden_markov_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def _with_permutations(vectors: DataFrame, pivots: np.ndarray, nearest: int) ->
 
 
 def _overlaps(own: np.ndarray, others: np.ndarray, pivot: int) -> tuple[np.ndarray, np.ndarray]:
-    """For all pairs: how many pivots they share, and if ``own`` ranks one of them above ``pivot``."""
+    """For each pair: how many pivots it shares, and if ``own`` ranks one above ``pivot``."""
     holders = np.zeros((max(own.max(initial=0), others.max(initial=0)) + 1, len(others)), np.uint8)
     holders[others, np.arange(len(others))[:, None]] = 1
     shared = np.zeros((len(own), len(others)), np.uint8)
@@ -174,12 +174,15 @@ def find_vector_duplicates(vectors: DataFrame, index: PivotIndex = PivotIndex())
         )
     )
     pivots = _choose_pivots(distinct, index)
-    links = materialize(_links(materialize(_with_permutations(distinct, pivots, index.nearest)), index))
+    indexed = materialize(_with_permutations(distinct, pivots, index.nearest))
+    links = materialize(_links(indexed, index))
     components = connected_components(links.select("vec_id", "reached")).toDF("vec_id", "smallest")
     classes = (
         distinct.join(aggregate(links, ["vec_id"], "sum(links) AS links"), "vec_id", "left")
         .join(components, "vec_id", "left")
-        .selectExpr("digest", "nvl(links, 0) + copies - 1 AS links", "nvl(smallest, vec_id) AS smallest")
+        .selectExpr(
+            "digest", "nvl(links, 0) + copies - 1 AS links", "nvl(smallest, vec_id) AS smallest"
+        )
     )
     return (
         join_nullsafe(rows, classes, ["digest"], "left")

@@ -38,7 +38,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their weights. Repeats keep their id."""
+    """Drop and repeat documents until the sources have their weights. Repeats keep their id."""
     return mix_sources(docs, repeating_weights(SOURCE_WEIGHTS)).select(*DOCUMENT_COLUMNS)
 
 

@@ -19,7 +19,8 @@ SHARED_WORD = "taxi"
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
-    rows = [(code, f"{SHARED_WORD} {prose(rng, 60, code)}") for code in SYLLABLES for _ in range(60)]
+    codes = [code for code in SYLLABLES for _ in range(60)]
+    rows = [(code, f"{SHARED_WORD} {prose(rng, 60, code)}") for code in codes]
     rows += [(None, "no label"), ("en", None), ("", "empty label")]
     return fit_text_model(frame(spark, "lang string, text string", rows), rows_per_language=50)
 
@@ -74,7 +75,8 @@ def test_pages_give_their_text_declaration_and_host(spark):
         (3, None, None),
     ]
     pages = read_pages(frame(spark, "page_id int, url string, html string", rows))
-    assert rows_of(pages, "page_id", r"trim(regexp_replace(text, r'\s+', ' '))", "declared", "host") == [
+    squeezed = r"trim(regexp_replace(text, r'\s+', ' '))"
+    assert rows_of(pages, "page_id", squeezed, "declared", "host") == [
         (1, "Gr ß dich", "DE", "www.example.at"),
         (2, "oui", "fr", None),
         (3, None, None, None),

@@ -28,7 +28,8 @@ def sketches(*sets):
 
 def plain_groups(texts, width, percent):
     def shingles(found):
-        return {tuple(found[at : at + width]) for at in range(max(len(found) - width + 1, 1))} - {()}
+        starts = range(max(len(found) - width + 1, 1))
+        return {tuple(found[at : at + width]) for at in starts} - {()}
 
     sets = [shingles(lower_words(text)) for text in texts]
     links = (

@@ -35,7 +35,8 @@ def window_sizes(pieces):
 @pytest.mark.parametrize("rare", ["", "\ufdd1"])
 def test_ids_are_those_of_the_tokenizers_library(plain_ids, rare):
     rng = random.Random(1)
-    parts = [*"ab1.,'é😀語 \n\t\x85\u00a0\u2003\x1c", "'s", "'ll", "  ", " the", "<|endoftext|>", rare]
+    parts = [*"ab1.,'é😀語 \n\t\x85\u00a0\u2003\x1c", "'s", "'ll", "  ", " the"]
+    parts += ["<|endoftext|>", rare]
     texts = [text or "" for text in ODD_TEXTS]
     texts += ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(3000)]
     tokenizer = Tokenizer(tokenizer_file())
@@ -83,7 +84,8 @@ def test_neighbours_in_a_window_share_their_topic(spark):
     topics = [[f"topic{topic}word{n}" for n in range(12)] for topic in range(20)]
     texts = [f"{prose(rng, 20)} {' '.join(rng.choices(topics[n % 20], k=8))}" for n in range(400)]
     docs, packing = documents(spark, texts), Packing(window=400)
-    order = rows_of(pack_documents(docs, tokenizer_file(), packing), "sequence_id", "offset", "doc_id")
+    pieces = pack_documents(docs, tokenizer_file(), packing)
+    order = rows_of(pieces, "sequence_id", "offset", "doc_id")
     alike = [a[2] % 20 == b[2] % 20 for a, b in zip(order, order[1:]) if a[0] == b[0]]
     assert np.mean(alike) > 0.8
     again = pack_documents(docs.repartition(5), tokenizer_file(), packing)

@@ -28,7 +28,10 @@ SPOILERS = [
 def labelled_texts(seed, count):
     rng = random.Random(seed)
     texts = [prose(rng, rng.randint(30, 200), rng.choice(["en", "fr"])) for _ in range(count)]
-    return [(text, True) if n % 5 else (rng.choice(SPOILERS)(text), False) for n, text in enumerate(texts)]
+    return [
+        (text, True) if n % 5 else (rng.choice(SPOILERS)(text), False)
+        for n, text in enumerate(texts)
+    ]
 
 
 @pytest.fixture(scope="module")

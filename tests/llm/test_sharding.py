@@ -51,7 +51,8 @@ def test_a_hot_key_stays_in_one_shard(records):
 
 
 def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
-    rows = with_clashing_columns(frame(spark, "doc_id bigint", [(None,), (None,), (1,), (1,), (2,)]))
+    ids = [(None,), (None,), (1,), (1,), (2,)]
+    rows = with_clashing_columns(frame(spark, "doc_id bigint", ids))
     assigned = assign_shards(rows, [1, 1])
     assert assigned.count() == 5
     assert_gapless(assigned)
@@ -68,7 +69,8 @@ def test_unusable_weights_are_refused(weights):
 def test_texts_survive_the_files_and_match_their_digests(spark, tmp_path):
     docs = documents(spark, ODD_TEXTS)
     write_shards(assign_shards(docs, [1] * 24), str(tmp_path / "shards"))
-    written = rows_of(spark.read.parquet(str(tmp_path / "shards")), "doc_id", "text", "shard", "slot")
+    stored = spark.read.parquet(str(tmp_path / "shards"))
+    written = rows_of(stored, "doc_id", "text", "shard", "slot")
     assert [row[1] for row in written] == ODD_TEXTS
 
     docs.write.parquet(str(tmp_path / "documents.parquet"))

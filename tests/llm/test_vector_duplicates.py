@@ -73,4 +73,5 @@ def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_index(spark, rows):
-    assert rows_of(find_vector_duplicates(frame(spark, SCHEMA, rows))) == [(1, 0, 1, True)][: len(rows)]
+    found = find_vector_duplicates(frame(spark, SCHEMA, rows))
+    assert rows_of(found) == [(1, 0, 1, True)][: len(rows)]
