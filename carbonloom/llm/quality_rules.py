@@ -3,9 +3,13 @@
 The cheapest cascade puts first the rule that rejects most per unit of cost, among the documents
 that the earlier rules let through (Babu et al., "Adaptive Ordering of Pipelined Stream Filters",
 2004). Both figures are measured on a sample. The order changes the work, never who is kept.
+
+A count is computed only when the cascade reaches a rule that reads it, unless the caller wants it
+of every document.
 """
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,7 +21,30 @@ from carbonloom.operators.keys import aggregate
 
 log = logging.getLogger(__name__)
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+def _repeated_words() -> str:
+    """How many of ``word_list`` lie in a three-word window that occurs more than once.
+
+    Sorting brings equal windows together, so a long text costs ``n log n`` and no shuffle.
+    """
+    code = "xxhash64(word_list[at], word_list[at + 1], word_list[at + 2])"
+    windows = f"""sort_array(transform(
+        sequence(0, size(word_list) - 3), at -> struct({code} AS code, at AS place)))"""
+    has_twin = "one.code = get(windows, at - 1).code OR one.code = get(windows, at + 1).code"
+    starts = let("windows", windows, f"filter(windows, (one, at) -> {has_twin}).place")
+    covered = f"array_distinct(flatten(transform({starts}, at -> array(at, at + 1, at + 2))))"
+    return f"if(size(word_list) < 4, 0, size({covered}))"
+
+
+_LINES = f"filter(split(text, chr(10)), line -> line RLIKE r'{WORD[:-1]}')"
+
+COUNTS = {
+    "n_words": "bigint(size(word_list))",
+    "word_chars": "bigint(length(concat_ws('', word_list)))",
+    "n_symbols": count_characters("text", "#*$%&|<>"),
+    "n_dup_lines": let("lines", _LINES, "bigint(size(lines) - size(array_distinct(lines)))"),
+    "n_repeat_words": f"bigint({_repeated_words()})",
+}
 
 # Each rule is SQL over ``text`` and ``COUNTS`` that is true of the documents it rejects.
 BASE_RULES = {
@@ -38,33 +65,25 @@ DEFAULT_RULES = BASE_RULES | {
 _CLOCK = "bigint(java_method('java.lang.System', 'nanoTime'))"
 
 
-def _repeated_words(word_list: str) -> str:
-    """How many words lie in a three-word window that occurs more than once.
+def _counted(docs: DataFrame, shown: Sequence[str]) -> DataFrame:
+    """Wrapped rows with ``text``, its ``word_list`` and the ``shown`` counts.
 
-    Sorting brings equal windows together, so a long text costs ``n log n`` and no shuffle.
+    They are computed under a generator, so that no rule and no filter gets a copy of its own.
     """
-    windows = f"""sort_array(transform(sequence(0, size({word_list}) - 3), at -> struct(
-        xxhash64({word_list}[at], {word_list}[at + 1], {word_list}[at + 2]) AS code, at AS place)))"""
-    has_twin = "one.code = get(windows, at - 1).code OR one.code = get(windows, at + 1).code"
-    starts = let("windows", windows, f"filter(windows, (one, at) -> {has_twin}).place")
-    covered = f"array_distinct(flatten(transform({starts}, at -> array(at, at + 1, at + 2))))"
-    return f"if(size({word_list}) < 4, 0, size({covered}))"
-
-
-def _counted(docs: DataFrame) -> DataFrame:
-    """The wrapped rows with ``text`` and ``COUNTS``, under a generator so that no filter copies them."""
-    lines = f"filter(split(text, chr(10)), line -> line RLIKE r'{WORD[:-1]}')"
-    counts = f"""struct(
-        bigint(size(word_list)) AS n_words,
-        bigint(length(concat_ws('', word_list))) AS word_chars,
-        {count_characters("text", "#*$%&|<>")} AS n_symbols,
-        bigint({let("lines", lines, "size(lines) - size(array_distinct(lines))")}) AS n_dup_lines,
-        bigint({_repeated_words("word_list")}) AS n_repeat_words)"""
+    counts = ", ".join(["word_list AS word_list", *(f"{COUNTS[name]} AS {name}" for name in shown)])
     return wrap(docs, text="coalesce(text, '')").selectExpr(
-        "*", f"inline(transform(array({words('text')}), word_list -> {counts}))"
+        "*", f"inline(transform(array({words('text')}), word_list -> struct({counts})))"
     )
 
 
+def _with_own_counts(rule: str, shown: Sequence[str]) -> str:
+    """``rule``, made to compute for itself the counts that it reads and that are not ``shown``."""
+    for name, count in COUNTS.items():
+        if name not in shown and re.search(rf"\b{name}\b", rule):
+            rule = let(name, count, rule)
+    return rule
+
+
 @dataclass(frozen=True)
 class RuleProfile:
     """What a sample showed: nanoseconds per document, and how many broke each set of rules."""
@@ -90,15 +109,20 @@ class RuleProfile:
 
 
 def profile_rules(
-    docs: DataFrame, rules: Mapping[str, str] = DEFAULT_RULES, sample_rows: int = 2000
+    docs: DataFrame,
+    rules: Mapping[str, str] = DEFAULT_RULES,
+    counts: Sequence[str] = (),
+    sample_rows: int = 2000,
 ) -> RuleProfile:
     """Run every rule on about ``sample_rows`` documents, reading the JVM's clock between rules.
 
-    A cost is the median over the sample, which pauses for garbage collection don't disturb.
+    A cost is the median over the sample, which pauses for garbage collection don't disturb. The
+    ``counts`` that every document gets anyway cost a rule nothing.
     """
     sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
-    steps = (f"struct(({rule}) IS TRUE AS broken, {_CLOCK} AS clock)" for rule in rules.values())
-    trials = _counted(sample).selectExpr(
+    tests = (_with_own_counts(rule, counts) for rule in rules.values())
+    steps = (f"struct(({test}) IS TRUE AS broken, {_CLOCK} AS clock)" for test in tests)
+    trials = _counted(sample, counts).selectExpr(
         f"array(struct(false AS broken, {_CLOCK} AS clock), {', '.join(steps)}) AS steps"
     )
     times = (f"steps[{at + 1}].clock - steps[{at}].clock" for at in range(len(rules)))
@@ -123,17 +147,20 @@ def profile_rules(
 
 
 def apply_rules(
-    docs: DataFrame, rules: Mapping[str, str] = DEFAULT_RULES, profile: RuleProfile | None = None
+    docs: DataFrame,
+    rules: Mapping[str, str] = DEFAULT_RULES,
+    profile: RuleProfile | None = None,
+    counts: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``COUNTS``, ``kept``, and ``rejected_by``: the rule at which the cascade stopped.
+    """Add the named ``counts``, ``kept``, and ``rejected_by``: the rule that stopped the cascade.
 
     Without a ``profile`` one is measured, so a document that breaks several rules may name another
     of them next time. A null text counts as empty, and is too short. A rule that gives null rejects
     nothing. Each row is judged alone and whole, repeated or not, and no rows give no rows.
     """
-    order = (profile or profile_rules(docs, rules)).best_order()
+    order = (profile or profile_rules(docs, rules, counts)).best_order()
     log.info("quality rules run in the order %s", ", ".join(order))
-    cascade = " ".join(f"WHEN {rules[name]} THEN '{name}'" for name in order)
-    judged = _counted(docs).selectExpr("*", f"CASE {cascade} END AS rejected_by")
-    counts = {name: name for name in COUNTS}
-    return unwrap(judged, **counts, rejected_by="rejected_by", kept="rejected_by IS NULL")
+    steps = (f"WHEN {_with_own_counts(rules[name], counts)} THEN '{name}'" for name in order)
+    judged = _counted(docs, counts).selectExpr("*", f"CASE {' '.join(steps)} END AS rejected_by")
+    shown = {name: name for name in (*counts, "rejected_by")}
+    return unwrap(judged, **shown, kept="rejected_by IS NULL")

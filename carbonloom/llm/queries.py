@@ -55,7 +55,7 @@ def rendezvous_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word and repetition counts, and whether it passes the quality rules."""
     base_failed = " OR ".join(BASE_RULES.values())
-    return apply_rules(_texts(spark, data_dir)).selectExpr(
+    return apply_rules(_texts(spark, data_dir), counts=list(COUNTS)).selectExpr(
         "doc_id", *COUNTS, f"{base_failed} AS base_failed", "kept"
     )
 

@@ -34,7 +34,7 @@ def test_counts_match_plain_python(spark):
     noisy = ["".join(rng.choices("ab#<é \n\t", k=rng.randrange(80))) for _ in range(300)]
     half = prose(rng, 60_000)
     texts = [*ODD_TEXTS, *noisy, f"{half}\n{prose(rng, 30_000)}\n{half}"]
-    got = rows_of(apply_rules(documents(spark, texts)), "doc_id", *COUNTS)
+    got = rows_of(apply_rules(documents(spark, texts), counts=list(COUNTS)), "doc_id", *COUNTS)
     assert got == [(id, *plain_counts(text)) for id, text in enumerate(texts)]
 
 
@@ -93,9 +93,17 @@ def test_rules_after_the_first_broken_one_are_not_run(spark):
     assert rows_of(apply_rules(documents(spark, ["a b"]), rules, profile), "kept") == [(False,)]
 
 
+def test_a_count_is_computed_only_if_the_cascade_reaches_its_rule(spark, monkeypatch):
+    monkeypatch.setitem(COUNTS, "n_repeat_words", "bigint(raise_error(text))")
+    rules = {"repetitive": "n_repeat_words > 0", "too_short": "n_words < 5"}
+    profile = RuleProfile({"repetitive": 9, "too_short": 1}, {})
+    judged = apply_rules(documents(spark, ["a b"]), rules, profile)
+    assert rows_of(judged, "rejected_by") == [("too_short",)]
+
+
 def test_null_and_repeated_ids_clashing_columns_and_no_rows(spark):
     rows = frame(spark, "doc_id bigint, text string", [(None, "a"), (1, "a b"), (1, "a b")])
-    judged = apply_rules(with_clashing_columns(rows))
+    judged = apply_rules(with_clashing_columns(rows), counts=["n_words"])
     assert rows_of(judged, "doc_id", "n_words") == [(1, 2), (1, 2), (None, 1)]
     assert_columns_survive(judged, "kept", "n_words")
     assert apply_rules(rows.limit(0)).isEmpty()
