@@ -17,7 +17,8 @@ class Detector:
     condition ``hint`` are searched. A ``certain`` detector proposes only its well-formed matches,
     and those are reported whatever the votes.
 
-    - The format labeller votes yes if ``well_formed``, else no if ``malformed``: SQL on ``value``.
+    - The format labeller votes yes if ``well_formed``, else no if ``malformed``: SQL on ``value``
+      and the text ``before`` it.
     - The gazetteer votes no if it finds ``harmless`` in the span, else yes if it finds ``listed``.
     - The context labeller votes yes if one of the words in ``cues`` comes shortly before the span.
     """
@@ -69,6 +70,7 @@ _CARD_ISSUERS = r"^(?:2[2-7]|3[47]|4|5[1-5]|6[025])"
 _EMAIL_CUES = _any_of("e-?mail contact write kontakt courriel correo")
 _IP_CUES = _any_of("ip ipv6 host client address")
 _CARD_CUES = _any_of("card visa mastercard amex kreditkarte carte tarjeta")
+_ACCOUNT_CUES = _any_of("iban account konto compte cuenta")
 _PHONE_CUES = _any_of("call fax mobile phone tel telephone telefon téléphone teléfono")
 _SECRET_CUES = _any_of("apikey bearer key passwd password passwort pwd secret token contraseña")
 
@@ -149,6 +151,14 @@ DETECTORS = (
         harmless=r"^[01789]",
         cues=_CARD_CUES,
     ),
+    # A number as long as a card's that fails the checksum is a mistyped one, or an account's.
+    Detector(
+        "account",
+        r"\d(?<![\w.,-]\d)\d{15}(?!\w|[.,]\d)",
+        well_formed=rf"before NOT RLIKE r'(?i){IMPERSONAL_CUES}\W*+\z'",
+        harmless=r"^(\d)\1{7}",
+        cues=_ACCOUNT_CUES,
+    ),
     Detector(
         "phone",
         r"(?=[+(\d])(?<![\w+.-])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
@@ -171,7 +181,7 @@ DETECTORS = (
         well_formed=_IBAN_CHECKS,
         malformed="true",
         listed=f"^{_any_of('AT BE CH DE ES FR GB IE IT LU NL PL PT')}",
-        cues=_any_of("iban account konto compte cuenta"),
+        cues=_ACCOUNT_CUES,
     ),
     Detector(
         "secret",
