@@ -76,13 +76,14 @@ def extract(warehouse: Warehouse, args: Namespace) -> None:
 
 def catch_up(warehouse: Warehouse, args: Namespace) -> None:
     """Get the estimates that silver's energy factors still lack, and reload silver and gold."""
+    options = _options(args)
     if args.saved:
         replies = Dataset(warehouse.spark, args.saved).table("request_replies")
         countries = read_countries(warehouse.spark, args.countries)
-        sent = catch_up_from_replies(warehouse, replies, countries, _options(args), args.source_code)
+        sent = catch_up_from_replies(warehouse, replies, countries, options, args.source_code)
         sent.groupBy().sum("waiting_factors", "gained_estimates", "gained_facts").show()
         return
-    runs = run_catch_up(warehouse, _live_service(args, args.run_id), _options(args))
+    runs = run_catch_up(warehouse, _live_service(args, args.run_id), options)
     runs.show(args.rows)
     transform(warehouse, args)
     gold(warehouse, args)
@@ -115,7 +116,8 @@ def restate(warehouse: Warehouse, args: Namespace) -> None:
 
 def dashboard(warehouse: Warehouse, args: Namespace) -> None:
     """Show the filter options, the chart and its report rows, and save them in full if asked to."""
-    shown = run_dashboard(warehouse, settings.Selection(tuple(args.country), args.sector, args.year))
+    selection = settings.Selection(tuple(args.country), args.sector, args.year)
+    shown = run_dashboard(warehouse, selection)
     if args.output:
         shown.write(args.output)
     for table in (shown.options.orderBy("facet", "sort_order", "value"), shown.chart, shown.rows):

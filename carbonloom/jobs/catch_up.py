@@ -64,13 +64,14 @@ def catch_up_from_replies(
 ) -> DataFrame:
     """Answer the backlog from saved ``replies``, land the answers, and reload silver and gold.
 
-    Returns every request with its reply, if any, and how many of the factors that waited for it have
-    ``gained_estimates`` and ``gained_facts``. A request without a reply holds up no other.
+    Returns every request with its reply, if any, and how many of the factors that waited for it
+    have ``gained_estimates`` and ``gained_facts``. A request without a reply holds up no other.
     """
     waiting = materialize(_waiting_factors(warehouse))
     backlog = assign_chunks(distinct_requests(waiting), ["first_bronze_id"], [], options.chunk_size)
     store_chunks(warehouse, _as_run(backlog, None), options)
-    sent = materialize(join_nullsafe(backlog, first_answers(replies, options), REQUEST_KEYS, "left"))
+    saved = first_answers(replies, options)
+    sent = materialize(join_nullsafe(backlog, saved, REQUEST_KEYS, "left"))
     answers = sent.where("reply_id IS NOT NULL").selectExpr(
         "row_no", "body AS raw_data", "fetched_at", "reply_id AS origin_id"
     )
@@ -83,4 +84,5 @@ def catch_up_from_replies(
         waiting = waiting.join(stored, "factor_id", "left")
     counts = ("count(has_estimate) AS gained_estimates", "count(has_fact) AS gained_facts")
     shown = [*REQUEST_KEYS, "chunk_no", "waiting_factors", "reply_id", "answered_factor_id"]
-    return join_nullsafe(sent.select(*shown), aggregate(waiting, REQUEST_KEYS, *counts), REQUEST_KEYS)
+    gains = aggregate(waiting, REQUEST_KEYS, *counts)
+    return join_nullsafe(sent.select(*shown), gains, REQUEST_KEYS)

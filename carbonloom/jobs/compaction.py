@@ -27,8 +27,8 @@ def compact_table(warehouse: Warehouse, table: Table, file_bytes: int) -> None:
 def run_compaction(warehouse: Warehouse, file_bytes: int | None = None) -> None:
     """Compact every table but those kept by run or by revision, whose partitions mean something.
 
-    A job that had taken in all loads of a table goes on from there. One that had not meets all of its
-    rows again, and skips those that it knows.
+    A job that had taken in all loads of a table goes on from there. One that had not meets all
+    its rows again, and skips those that it knows.
     """
     stored = [table for table in ALL_TABLES if not table.partitioned_by and warehouse.exists(table)]
     compact = partial(compact_table, warehouse, file_bytes=file_bytes or warehouse.file_bytes)

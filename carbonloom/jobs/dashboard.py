@@ -60,8 +60,8 @@ def publish_dashboard(
 ) -> None:
     """Write every page of the dashboard, for all or some ``countries``, as new Parquet tables.
 
-    ``option`` has the filter options, whatever is selected. A page is an offered sector and year. It
-    has its report rows in ``table`` and its bars in ``chart``, or else a notice in ``no_data``.
+    ``option`` has the filter options, whatever is selected. A page is an offered sector and year.
+    It has its report rows in ``table`` and its bars in ``chart``, or else a notice in ``no_data``.
     """
     report = materialize(warehouse.report())
     rows = report if countries is None else report.where(F.col("country_name").isin([*countries]))

@@ -109,7 +109,7 @@ def _report_problems(runs: DataFrame) -> None:
 
 
 def require_success(runs: DataFrame) -> None:
-    """Raise ``ExtractionFailed`` unless all ``runs`` are complete, naming the first failed calls."""
+    """Raise ``ExtractionFailed`` unless all ``runs`` are complete, naming failed calls."""
     failed = runs.where("status <> 'complete'").select("run_id", *FAILED_CALL)
     if count := failed.count():
         named = (
@@ -150,8 +150,8 @@ def run_extract(
     """Run the whole extraction, and return each run's status, landed rows and failed call.
 
     A run is ``complete``, ``estimates_failed`` (its factors stay) or ``search_failed`` (nothing
-    lands). A failed run does not hold up the others, and a ``resumable`` one keeps the pages that it
-    has read for ``resume_extract``. The result is also kept in bronze.
+    lands). A failed run does not hold up the others, and a ``resumable`` one keeps the pages that
+    it has read for ``resume_extract``. The result is also kept in bronze.
     """
     search = PagedSearch(service.search(sectors, options), sectors, options)
     if resumable:

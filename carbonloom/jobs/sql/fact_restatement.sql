@@ -22,7 +22,8 @@ restated AS (
 actions AS (
     SELECT 'unchanged' AS action, * FROM (FROM restated INTERSECT FROM facts)
     UNION ALL
-    SELECT 'updated', * FROM (FROM restated EXCEPT FROM facts) SEMI JOIN facts USING (source_system_key)
+    SELECT 'updated', *
+    FROM (FROM restated EXCEPT FROM facts) SEMI JOIN facts USING (source_system_key)
     UNION ALL
     SELECT 'inserted', * FROM restated ANTI JOIN facts USING (source_system_key)
     UNION ALL

@@ -60,8 +60,8 @@ def _is_final(call: dict) -> bool:
 class ServiceClient:
     """Makes calls and returns a record of each, failed or not; Spark decides what they mean.
 
-    The clock is cut into slots, which belong to the ``callers`` tasks in turn. So together they keep
-    to the pauses, as far as their clocks agree. A call that may succeed later is tried up to
+    The clock is cut into slots, which belong to the ``callers`` tasks in turn. So together they
+    keep to the pauses, as far as their clocks agree. A call that may succeed later is tried up to
     ``tries`` times, with growing pauses.
     """
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbonloom.operators.documents import read_fields
 from carbonloom.plans.feeds import ESTIMATES, FACTORS
-from carbonloom.plans.requests import REQUEST_KEYS, chunk_requests
+from carbonloom.plans.requests import CAN_REQUEST, REQUEST_KEYS, chunk_requests
 from carbonloom.plans.snapshot import Snapshot
 from carbonloom.runtime import materialize, scratch_path
 from carbonloom.settings import REPLAY_OPTIONS, ExtractOptions
@@ -60,7 +60,8 @@ def batch_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     search = _search(data)
     records = search.records(search.sound_pages())
     factors = read_fields(records, "raw_data", FACTORS.pick("unit_type", *REQUEST_KEYS))
-    chunks = chunk_requests(materialize(factors.drop("raw_data")), [*ORDER_IN_RUN, "pos"], ["run_id"])
+    asking = materialize(factors.where(CAN_REQUEST).drop("raw_data"))
+    chunks = chunk_requests(asking, [*ORDER_IN_RUN, "pos"], ["run_id"])
     return chunk_outcomes(chunks, data.estimate_responses)
 
 

@@ -115,7 +115,7 @@ class LiveService:
         endpoint: Endpoint,
         last_id: int,
     ) -> DataFrame:
-        """Deal pages or chunks out to the callers in turn; their calls get ids above ``last_id``."""
+        """Deal pages or chunks to the callers in turn; their calls get ids above ``last_id``."""
         callers, call_id = self.client.callers, endpoint.call_id
         schema = StructType.fromDDL(SCHEMAS[endpoint.table])
         arrow_schema = to_arrow_schema(schema)

@@ -42,8 +42,8 @@ class Warehouse:
     folder. No stored file is ever deleted: an emptied, reset or rewritten table moves on to a new
     folder. One job at a time may write a table.
 
-    Bucketed tables start with ``buckets``, and get more as soon as a load would overfill them: about
-    one per ``file_bytes``. Both default to session settings, and never depend on the cluster.
+    Bucketed tables start with ``buckets``, and get more as soon as a load would overfill them:
+    about one per ``file_bytes``. Both default to session settings, and never depend on the cluster.
     """
 
     def __init__(
@@ -91,7 +91,7 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.qualified(table))
 
     def create(self, *wanted: Table) -> None:
-        """Create tables and their databases where absent, or finish a rewrite that was cut short."""
+        """Create tables and their databases where absent, or finish an interrupted rewrite."""
         missing = [table for table in wanted if not self.exists(table)]
         for layer in {table.layer for table in missing}:
             place = f"{self.location}/{layer}"

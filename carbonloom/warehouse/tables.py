@@ -38,7 +38,7 @@ class Table:
 
     @property
     def load_types(self) -> dict[str, str]:
-        """The partition columns that name a load. They say where a row lies, and are not its data."""
+        """The partition columns that name a load. They only say where a row lies."""
         if not self.by_load:
             return {}
         return {"load_id": "string"} | ({"last_id": "bigint"} if self.serial else {})

@@ -101,7 +101,8 @@ def estimate_call(call_id, chunk_no, body, run=1, status=200, fetched_at=START):
 
 
 def reply(reply_id, activity_id, body, region="US", status=200, energy=1000):
-    return (reply_id, activity_id, region, 2021, "20.20", energy, "kWh", status, as_text(body), START)
+    request = (activity_id, region, 2021, "20.20", energy, "kWh")
+    return (reply_id, *request, status, as_text(body), START)
 
 
 # A catalog and its estimates, with one row for each rule of the loads.

@@ -13,7 +13,8 @@ from tests.builders import COUNTRIES, estimate, estimate_call, page, rows_of, se
 @pytest.fixture
 def command(warehouse, capsys):
     def run(*words):
-        cli.main(["--warehouse", warehouse.name, "--location", warehouse.location, *map(str, words)])
+        place = ["--warehouse", warehouse.name, "--location", warehouse.location]
+        cli.main([*place, *map(str, words)])
         return capsys.readouterr().out
 
     return run

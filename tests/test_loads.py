@@ -52,7 +52,8 @@ def test_first_load_gives_the_known_report_and_chart(warehouse, load):
     assert run_dashboard(warehouse, Selection(countries=())).is_empty
     assert run_dashboard(warehouse, Selection(sector="energy")).is_empty
 
-    catalog = Catalog(*map(warehouse.read, (tables.SILVER[FACTORS], tables.REGIONS, tables.YEAR_DIM)))
+    stored = (tables.SILVER[FACTORS], tables.REGIONS, tables.YEAR_DIM)
+    catalog = Catalog(*map(warehouse.read, stored))
     unmatched = find_unmatched(warehouse.read(tables.SILVER[ESTIMATES]), catalog)
     assert rows_of(unmatched, "factor_id", "reason") == [
         ("f7", "no_sector"),

@@ -52,7 +52,8 @@ def test_a_batch_that_would_overfill_the_buckets_gets_more(spark, warehouse):
 def test_compaction_changes_no_row_and_loading_goes_on(warehouse, load):
     load([factor("a")], [estimate("a"), estimate("waits")])
     load([factor("b", region="DE"), factor("c")], [estimate("b"), estimate("c")])
-    before, files = record_fingerprints(warehouse), list(Path(warehouse.location).rglob("*.parquet"))
+    before = record_fingerprints(warehouse)
+    files = list(Path(warehouse.location).rglob("*.parquet"))
     run_compaction(warehouse)
     assert set(rows_of(count_files(warehouse), "files")) == {(1,)}
     changes = rows_of(changes_since(warehouse, before), "rows_now - rows_before", "rows_changed")
@@ -173,9 +174,10 @@ def test_the_mirror_enforces_its_keys_and_reports_like_the_warehouse(spark, ware
     assert len(report) == 9 and rows_of(mirrored_report(spark, database), *columns) == report
 
     fact = warehouse.read(tables.FACT).where("fact_id = 1")
+    orphan = fact.replace(1, 99).withColumn("source_system_key", fact.factor_id)
     breaches = [
         (tables.FACT, fact.replace(1, 99, "fact_id"), "duplicate key"),
-        (tables.FACT, fact.replace(1, 99).withColumn("source_system_key", fact.factor_id), "foreign"),
+        (tables.FACT, orphan, "foreign key"),
     ]
     for dimension in tables.DIMENSIONS.values():
         again = warehouse.read(dimension).replace(1, 99, f"{dimension.name}_id")
