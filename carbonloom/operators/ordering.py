@@ -52,12 +52,9 @@ def _windowed(
     )
 
 
-def _inside_blocks(
-    blocks: DataFrame, amounts: Mapping[str, str], order: Sequence[str], within: Sequence[str]
-) -> DataFrame:
-    """Running totals that start anew in each ``_block``."""
-    # Hashing the few block numbers would pile several blocks on one task and leave others idle.
-    return _windowed(blocks.repartitionByRange("_block"), amounts, order, [*within, "_block"])
+def _one_task_each(blocks: DataFrame, count: int) -> DataFrame:
+    """Hashing the few block numbers would pile several blocks on one task and leave others idle."""
+    return blocks.repartitionById(count, "_block")
 
 
 def _across_blocks(
@@ -88,8 +85,9 @@ def running_totals(
 
     ``df`` is read a second time to sample the cuts, so store one that is costly to compute.
     """
-    blocks = _in_ranges(df, [*within, *order])
-    inside = materialize(_inside_blocks(blocks, {**amounts, "_rows": "1"}, order, within))
+    most_blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = _one_task_each(_in_ranges(df, [*within, *order]), most_blocks)
+    inside = materialize(_windowed(blocks, {**amounts, "_rows": "1"}, order, [*within, "_block"]))
     sums = inside.where("_rows_so_far = 1").selectExpr(
         *within, "_block", *(f"{name}_in_all AS _{name}" for name in amounts)
     )
@@ -112,7 +110,7 @@ def number_keys(df: DataFrame, key: str, blocks: int) -> DataFrame:
     writing the result there makes one file per bucket.
     """
     hashed = df.selectExpr("*", f"pmod(hash({key}), {blocks:d}) AS _block")
-    inside = _inside_blocks(hashed, {"rows": "1"}, [key], ())
+    inside = _windowed(_one_task_each(hashed, blocks), {"rows": "1"}, [key], ["_block"])
     sums = aggregate(hashed, ["_block"], "count(*) AS _rows")
     return _as_row_numbers(_across_blocks(inside, sums, ["rows"], ()))
 

@@ -59,8 +59,8 @@ class Warehouse:
         self.spark = spark
         self.name = name
         self.location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name}"
-        self.buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, "4"))
-        self.file_bytes = file_bytes or int(spark.conf.get(FILE_BYTES_SETTING, str(2**27)))
+        self.buckets = buckets or int(spark.conf.get(BUCKETS_SETTING, "8"))
+        self.file_bytes = file_bytes or int(spark.conf.get(FILE_BYTES_SETTING, str(2**26)))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -224,7 +224,9 @@ class Warehouse:
         All loads become one that has the name of the newest, so a bookmark on that stays good.
         """
         rows = self.read(table)
-        if not table.bucketed:
+        if table.bucketed:
+            files = min(files, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        else:
             # Files that each hold a range of ids can be skipped by their statistics.
             rows = rows.repartitionByRange(files, rows.columns[0], F.xxhash64(*rows.columns[:2]))
         newest = max(self.partitions(table), key=lambda load: load["load_id"], default=None)
