@@ -2,10 +2,11 @@
 
 import math
 from functools import partial
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 
-from carbonloom.operators.keys import union_all
+from carbonloom.operators.keys import aggregate
 from carbonloom.runtime import run_together
 from carbonloom.warehouse.catalog import Warehouse
 from carbonloom.warehouse.tables import ALL_TABLES, CORE_TABLES, Table
@@ -14,14 +15,20 @@ from carbonloom.warehouse.tables import ALL_TABLES, CORE_TABLES, Table
 def compact_table(warehouse: Warehouse, table: Table, file_bytes: int) -> None:
     """Rewrite a table as files of about ``file_bytes``; a bucketed one gets a bucket for each.
 
-    No row changes, and the old files stay where they are. A table that has no more files than that,
-    and none twice as large, is left alone.
+    No row changes, and no old file is deleted. The oldest loads of bronze are left alone if their
+    files are large enough, so what one compaction has merged the next does not copy again.
     """
-    measures = ("count(*)", "coalesce(sum(file_size), 0)", "coalesce(max(file_size), 0)")
-    files, size, largest = warehouse.files(table).selectExpr(*measures).first()
-    wanted = math.ceil(size / file_bytes)
-    if files > wanted or largest > 2 * file_bytes:
-        warehouse.reshape(table, wanted)
+    measures = ("count(*) AS files", "sum(file_size) AS size", "max(file_size) AS largest")
+    loads = sorted(aggregate(warehouse.files(table), ["load_id"], *measures).collect())
+    loose = loads
+    if table.by_load and not table.bucketed:
+        loose = list(dropwhile(lambda load: 2 * load.size >= load.files * file_bytes, loads))
+    if not loose:
+        return
+    rows = warehouse.read(table, [load.load_id for load in loose] if table.by_load else None)
+    wanted = math.ceil(sum(load.size for load in loose) / file_bytes)
+    if len(rows.inputFiles()) > wanted or any(load.largest > 2 * file_bytes for load in loose):
+        warehouse.reshape(table, wanted, settled=len(loads) - len(loose))
 
 
 def run_compaction(warehouse: Warehouse, file_bytes: int | None = None) -> None:
@@ -36,8 +43,6 @@ def run_compaction(warehouse: Warehouse, file_bytes: int | None = None) -> None:
 
 
 def count_files(warehouse: Warehouse) -> DataFrame:
-    """The number of ``files`` that hold the rows of each core table."""
-    return union_all(
-        warehouse.files(table).selectExpr(f"'{table.label}' AS table_name", "count(*) AS files")
-        for table in CORE_TABLES
-    )
+    """The number of ``files`` that make up each core table."""
+    counts = (f"('{t.label}', {len(warehouse.read(t).inputFiles())}L)" for t in CORE_TABLES)
+    return warehouse.spark.sql(f"VALUES {', '.join(counts)} AS counted (table_name, files)")

@@ -228,6 +228,8 @@ def resume_extract(
     if not (landed := warehouse.read(tables.BRONZE_FACTORS).where(own)).isEmpty():
         run = earlier.selectExpr(f"{run_id:d}L AS run_id", "max(capped_scans) AS capped_scans")
         return _finish_runs(warehouse, service, run, landed, options)
+    if earlier.isEmpty():
+        raise ExtractionFailed(f"there is no run {run_id} to resume")
 
     search = _attempt_search(warehouse, service, sectors, options)
     progress = RevisedTable(warehouse, tables.SCAN_PROGRESS).read().where(own)

@@ -225,7 +225,7 @@ def warehouse_compaction(
 
     for ranges in zip(*(even_ranges(first[feed], "bronze_id", 3) for feed in FEEDS)):
         load({feed: first[feed].where(own) for feed, own in zip(FEEDS, ranges)})
-    rows, files = record_fingerprints(warehouse), materialize(count_files(warehouse))
+    rows, files = record_fingerprints(warehouse), count_files(warehouse)
     run_compaction(warehouse, file_bytes)
     compared = materialize(
         changes_since(warehouse, rows)

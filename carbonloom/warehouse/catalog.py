@@ -4,7 +4,8 @@ import json
 import math
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -35,6 +36,10 @@ def _successor(table: Table) -> Table:
     return replace(table, name=f"{table.name}_next")
 
 
+def _spec(partition: Mapping[str, str]) -> str:
+    return f"PARTITION ({', '.join(f'{name} = {value!r}' for name, value in partition.items())})"
+
+
 class Warehouse:
     """The databases ``<name>_bronze``, ``<name>_silver`` and ``<name>_gold``.
 
@@ -145,10 +150,11 @@ class Warehouse:
         return self.spark.table(self.report_view)
 
     def files(self, table: Table) -> DataFrame:
-        """``file_path`` and ``file_size`` of every file that holds rows of a table."""
+        """``load_id``, if any, ``file_path`` and ``file_size`` of a table's files with rows."""
         self.spark.catalog.refreshTable(self.qualified(table))
+        load = "load_id" if table.by_load else "'' AS load_id"
         stored = self.spark.table(self.qualified(table))
-        return stored.select("_metadata.file_path", "_metadata.file_size").distinct()
+        return stored.selectExpr(load, "_metadata.file_path", "_metadata.file_size").distinct()
 
     def partitions(self, table: Table) -> list[dict[str, str]]:
         """The partitions that the catalog lists for a table; no data is read."""
@@ -169,8 +175,7 @@ class Warehouse:
         """The number of buckets of a table, else the number that new tables get."""
         if not table.bucketed:
             return self.buckets
-        [details] = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").first()
-        return int(json.loads(details)["num_buckets"])
+        return int(self._details(table)["num_buckets"])
 
     def notes(self, table: Table) -> dict[str, str | None]:
         """What the job that fills a table has noted on it. Emptying the table clears this."""
@@ -216,21 +221,31 @@ class Warehouse:
         """
         self.create(table)
         last_id = self.last_id(table) + new_ids if table.serial else 0
-        self._swap(table, rows, self.bucket_count(table), self._next_load(table, last_id))
+        buckets = self.bucket_count(table)
+        if table.bucketed:
+            rows = rows.repartition(buckets, *table.key)
+        with self._succession(table, buckets) as successor:
+            self._insert(successor, rows, self._next_load(table, last_id))
 
-    def reshape(self, table: Table, files: int) -> None:
-        """Move a table, unchanged, to a new folder of so many ``files``, or buckets if it has any.
+    def reshape(self, table: Table, files: int, settled: int = 0) -> None:
+        """Move a table's rows, unchanged, into so many new ``files``, or buckets if it has any.
 
-        All loads become one that has the name of the newest, so a bookmark on that stays good.
+        The first ``settled`` loads of a table without buckets stay where they are. The others
+        become one that has the name of the newest, so a bookmark on that stays good.
         """
-        rows = self.read(table)
+        loads = sorted(self.partitions(table), key=lambda load: load["load_id"])
+        rows = self.read(table, self.loads(table)[settled:] if settled else None)
         if table.bucketed:
             files = min(files, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+            rows = rows.repartition(files, *table.key)
         else:
             # Files that each hold a range of ids can be skipped by their statistics.
             rows = rows.repartitionByRange(files, rows.columns[0], F.xxhash64(*rows.columns[:2]))
-        newest = max(self.partitions(table), key=lambda load: load["load_id"], default=None)
-        self._swap(table, rows, files, newest or self._next_load(table, 0))
+        with self._succession(table, files) as successor:
+            for load in map(_spec, loads[:settled]):
+                folder = self._details(table, load)["location"]
+                self._alter(successor, f"ADD {load} LOCATION {folder!r}")
+            self._insert(successor, rows, loads[-1] if loads else self._next_load(table, 0))
 
     def make_room(self, table: Table, batch: DataFrame) -> None:
         """Give a table more buckets if the stored ``batch`` would fill them over twice.
@@ -244,8 +259,11 @@ class Warehouse:
     def forget_partitions(self, table: Table, partitions: Sequence[Mapping[str, str]]) -> None:
         """Take some of a table's ``partitions`` out of the catalog."""
         for partition in partitions:
-            spec = ", ".join(f"{name} = '{value}'" for name, value in partition.items())
-            self._alter(table, f"DROP PARTITION ({spec})")
+            self._alter(table, f"DROP {_spec(partition)}")
+
+    def _details(self, table: Table, part: str = "") -> dict:
+        [row] = self.spark.sql(f"DESC EXTENDED {self.qualified(table)} {part} AS JSON").collect()
+        return json.loads(row[0])
 
     def _next_load(self, table: Table, last_id: int) -> dict[str, str]:
         if not table.by_load:
@@ -266,15 +284,18 @@ class Warehouse:
             rows=rows,
         )
 
-    def _swap(self, table: Table, rows: DataFrame, buckets: int, load: Mapping[str, str]) -> None:
-        """The old table goes only once the new one is complete, so ``create`` always finds one."""
+    @contextmanager
+    def _succession(self, table: Table, buckets: int) -> Iterator[Table]:
+        """Lend an empty copy of a table, which replaces it if the block ends well.
+
+        The old table goes only once the new one is complete, so ``create`` always finds one.
+        """
         successor = _successor(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(successor)}")
         self._define(successor, buckets)
-        self.keep_notes(successor, self.notes(table))
-        if table.bucketed:
-            rows = rows.repartition(buckets, *table.key)
-        self._insert(successor, rows, load)
+        if notes := self.notes(table):
+            self.keep_notes(successor, notes)
+        yield successor
         self.spark.sql(f"DROP TABLE {self.qualified(table)}")
         self._alter(successor, f"RENAME TO {self.qualified(table)}")
 

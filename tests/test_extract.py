@@ -193,6 +193,8 @@ def test_a_stopped_run_is_finished_and_lands_every_digit_once(spark, warehouse):
         runs = resume_extract(warehouse, saved(spark, searches, answers), 1, sectors)
         return rows_of(runs, "status", "factors_landed", "estimates_landed")
 
+    with pytest.raises(ExtractionFailed, match="no run 2"):
+        resume_extract(warehouse, saved(spark, []), 2, sectors)
     with pytest.raises(ExtractionFailed, match="1 unfinished"):
         resume([search_call(2, 2, None, status=500)])
     assert resume([search_call(3, 2, last)]) == [("estimates_failed", 3, 0)]

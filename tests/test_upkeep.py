@@ -10,6 +10,7 @@ from carbonloom.jobs.catch_up import catch_up_from_replies
 from carbonloom.jobs.compaction import compact_table, count_files, run_compaction
 from carbonloom.jobs.dashboard import publish_dashboard, read_dashboard
 from carbonloom.jobs.gold import run_gold
+from carbonloom.jobs.landing import copy_documents
 from carbonloom.jobs.mirror import mirrored, mirrored_report, run_mirror
 from carbonloom.jobs.refresh import refresh_charts, stored_charts
 from carbonloom.jobs.restatement import run_restatement
@@ -67,6 +68,19 @@ def test_compaction_changes_no_row_and_loading_goes_on(warehouse, load):
     assert warehouse.last_id(tables.BRONZE_FACTORS) == 5
 
 
+def test_compaction_does_not_copy_the_large_files_of_old_loads(spark, warehouse):
+    stored = tables.BRONZE_FACTORS
+    large = copy_documents(warehouse, FACTORS, bronze(spark, map(factor, range(5000))).coalesce(1))
+    [large_file] = large.inputFiles()
+    for id in (6000, 7000):
+        copy_documents(warehouse, FACTORS, bronze(spark, [factor(id)], first_id=id))
+    before = rows_of(warehouse.read(stored))
+    compact_table(warehouse, stored, file_bytes=50_000)
+    files = warehouse.read(stored).inputFiles()
+    assert len(files) == 2 and large_file in files
+    assert rows_of(warehouse.read(stored)) == before and warehouse.last_id(stored) == 7000
+
+
 def test_a_rewrite_that_dies_between_two_tables_loses_nothing(spark, warehouse, monkeypatch):
     load_silver(warehouse, {FACTORS: bronze(spark, [factor("a")])})
     before, alter = rows_of(warehouse.read(SILVER_FACTORS)), Warehouse._alter
