@@ -84,8 +84,8 @@ def plan_mix(
         source="source",
         size=f"coalesce(bigint({size}), 0)",
         turn=f"xxhash64({seed:d}, doc_id)",
-    ).selectExpr("row", "turn", f"struct(source, size, pmod(turn, {_SALTS}) AS salt) AS block")
-    blocks = materialize(rows.groupBy("block").count().select("block.*", "count"))
+    ).selectExpr("*", f"pmod(turn, {_SALTS}) AS salt")
+    blocks = materialize(rows.groupBy("source", "size", "salt").count())
     sizes = aggregate(blocks, ["source"], "sum(size * count) AS source_size")
     targets = source_targets(materialize(weighting(sizes)), share, max_copies).selectExpr(
         "*", f"cast(coalesce(try_divide(target, source_size), 0) AS {_COPIES}) AS rate"
@@ -94,19 +94,27 @@ def plan_mix(
     rated = join_nullsafe(blocks, targets, ["source"])
     summed = running_totals(rated, {"copies": "rate * int(count)"}, ["size", "salt"], ["source"])
     offset = f"int(pmod(xxhash64({seed:d}, 'offset', source), 1000000000)) * 0.000000001"
+    # A key without nulls lets the window and the join below share one shuffle of the documents.
+    label, block = "nvl2(source, '+' || source, '') AS label", ["label", "size", "salt"]
     starts = summed.selectExpr(
-        "struct(source, size, salt) AS block",
+        label,
+        "size",
+        "salt",
         "source_size",
         "target",
         "rate",
         f"cast(copies_so_far AS decimal(30, 15)) - rate * int(count) + {offset} AS block_start",
     )
-    lined_up = rows.join(starts, "block").selectExpr(
-        "*", "block_start + rate * row_number() OVER (PARTITION BY block ORDER BY turn) AS reach"
+    place = f"row_number() OVER (PARTITION BY {', '.join(block)} ORDER BY turn)"
+    lined_up = (
+        rows.selectExpr("*", label)
+        .selectExpr("*", f"{place} AS place")
+        .join(starts, block, "left")
+        .selectExpr("*", "block_start + rate * place AS reach")
     )
     return unwrap(
         lined_up,
-        size="block.size",
+        size="size",
         source_size="source_size",
         target="target",
         copies="int(floor(reach) - floor(reach - rate))",
