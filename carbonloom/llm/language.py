@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from carbonloom.llm.expressions import doubles, let
 from carbonloom.llm.rows import drawn, unwrap, wrap
@@ -35,6 +36,8 @@ _SLOT_BITS = 16
 _SLOTS = 2**_SLOT_BITS
 _LETTERS = bytes(b if b > 127 or chr(b) in string.ascii_lowercase else 32 for b in range(256))
 
+_LOT_ROWS = 10
+
 # The share of every language's trigrams that may be anything: names, loan words, noise.
 _NOISE = 0.1
 
@@ -77,7 +80,11 @@ def fit_text_model(
     chosen = labelled.select(number.cast("int").alias("number"), "text").where(
         f"text <> '' AND {drawn('text', f'get({shares}, number)')}"
     )
-    sample = first_per_key(chosen.distinct(), ["number"], [F.xxhash64("text")], rows_per_language)
+    # Each language's quota is split over many lots, so that its texts do not meet in one task.
+    lots = max(1, rows_per_language // _LOT_ROWS)
+    dealt = chosen.distinct().selectExpr("*", f"pmod(hash(text), {lots}) AS lot")
+    quota = rows_per_language // lots
+    sample = first_per_key(dealt, ["number", "lot"], [F.xxhash64("text")], quota)
 
     def count(batches: Batches, counts: np.ndarray) -> None:
         for batch in batches:
@@ -129,9 +136,9 @@ def _summed(column: str, width: int) -> str:
     return f"array({', '.join(f'coalesce(sum({column}[{at}]), 0)' for at in range(width))})"
 
 
-def _address_counts(rows: DataFrame, width: int) -> DataFrame:
+def _address_counts(sites: DataFrame, width: int) -> DataFrame:
     """For each ``host`` and ``salt``: the beliefs summed over its suffix, domains and itself."""
-    sites = materialize(aggregate(rows, ["host", "salt"], f"{_summed('own', width)} AS mass"))
+    sites = aggregate(sites, ["host", "salt"], f"{_summed('mass', width)} AS mass")
     chain = ", ".join(f"substring_index(host, '.', {-labels})" for labels in (1, 2, 3))
     levels = sites.where("host <> ''").selectExpr(
         "*", f"posexplode(array_distinct(array({chain}, host))) AS (depth, name)"
@@ -144,19 +151,19 @@ def _address_counts(rows: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _declarations(rows: DataFrame, width: int) -> tuple[np.ndarray, DataFrame]:
+def _declarations(sites: DataFrame, width: int) -> tuple[np.ndarray, DataFrame]:
     """The corpus's mix of languages, and each ``claim``'s chance under every language.
 
     Claim 0 is silence, which says nothing. Until counts say otherwise, nine claims in ten are true.
     """
     counts = np.zeros((width + 1, width))
-    for claim, mass in aggregate(rows, ["claim"], _summed("own", width)).collect():
+    for claim, mass in aggregate(sites, ["claim"], _summed("mass", width)).collect():
         counts[claim] = np.array(mass) / _UNIT
     mix = (counts.sum(axis=0) + 1) / (counts.sum() + width)
     made = counts[1:] + _PRIOR_TEXTS * (0.9 * np.eye(width) + 0.1 / width)
     chances = [np.ones(width), *(made / made.sum(axis=0))]
     table = pa.table({"claim": range(width + 1), "chances": chances})
-    return mix, rows.sparkSession.createDataFrame(table)
+    return mix, sites.sparkSession.createDataFrame(table)
 
 
 def fuse_evidence(
@@ -168,22 +175,28 @@ def fuse_evidence(
 ) -> DataFrame:
     """Add ``language``, ``confidence``, ``text_language`` and ``kept`` to rows of ``weigh_texts``.
 
-    ``declared`` and ``host`` name columns in which null or empty means unknown. A row is left out of
-    its own address's counts, so that its text is heard only once.
+    ``declared`` and ``host`` name columns in which null or empty means unknown. A row is left out
+    of its own address's counts, so that its text is heard only once. The rows are read twice and
+    never stored, and are shuffled only if the hosts are too many to broadcast.
     """
     width, names = len(languages), F.lit(list(languages))
     primary = F.regexp_extract(F.lower(declared), "^ *([a-z]*)", 1)
     listed = F.greatest(F.array_position(names, F.col(declared)), F.array_position(names, primary))
-    rows = materialize(
-        wrap(
-            weighed,
-            own=f"transform({_normalised('likelihoods')}, p -> bigint(round(p * {_UNIT})))",
-            claim=F.when(listed > 0, listed).when(primary != "", width).otherwise(0),
-            host=F.lower(host),
-            salt=f"pmod(xxhash64(monotonically_increasing_id()), {_SALTS})",
-        )
+    rows = wrap(
+        weighed,
+        own=f"transform({_normalised('likelihoods')}, p -> bigint(round(p * {_UNIT})))",
+        claim=F.when(listed > 0, listed).when(primary != "", width).otherwise(0),
+        host=F.lower(host),
     )
-    mix, chances = _declarations(rows, width)
+    # Whichever columns tell the rows apart also share out those of a large host.
+    plain = (one for one in weighed.schema if isinstance(one.dataType, IntegralType | StringType))
+    identity = F.xxhash64("host", *(F.col("row")[column.name] for column in plain))
+    rows = rows.withColumn("salt", F.pmod(identity, _SALTS))
+    mass = f"{_summed('own', width)} AS mass"
+    once = rows.selectExpr("host", "salt", "claim", "explode(array(own)) AS own")
+    sites = materialize(aggregate(once, ["host", "salt", "claim"], mass))
+    mix, chances = _declarations(sites, width)
+    addresses = materialize(_address_counts(sites, width).hint("rebalance"))
     others = f"zip_with(level, own, (mass, mine) -> (mass - mine) / {_UNIT})"
     smoothed = f"zip_with(others, above, (seen, was) -> (seen + {_PRIOR_TEXTS}D * was) / texts)"
     texts = f"{_total('others')} + {_PRIOR_TEXTS}D"
@@ -192,7 +205,7 @@ def fuse_evidence(
     context = f"zip_with({prior}, chances, (prior, chance) -> ln(prior * chance))"
     beliefs = _normalised(f"zip_with({context}, row.likelihoods, (rest, text) -> rest + text)")
     fused = (
-        join_nullsafe(rows, _address_counts(rows, width), ["host", "salt"], "left")
+        join_nullsafe(rows, addresses, ["host", "salt"], "left")
         .join(F.broadcast(chances), "claim")
         .selectExpr("row", f"explode(array({beliefs})) AS beliefs")
     )

@@ -118,7 +118,7 @@ def language_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_text_model(documents)
     weighed = weigh_texts(plain.unionByName(pages, allowMissingColumns=True), model)
     evidence = weighed.select("doc_id", "page_id", "host", "declared", "likelihoods")
-    return fuse_evidence(evidence, model.languages)
+    return fuse_evidence(materialize(evidence), model.languages)
 
 
 def hidden_markov_scores(spark: SparkSession, data_dir: str) -> DataFrame:
