@@ -32,7 +32,7 @@ from carbonloom.llm.tiles import in_tiles, tile_sides
 from carbonloom.llm.words import STRIDE, scramble, split_words
 from carbonloom.operators.components import connected_components
 from carbonloom.operators.keys import aggregate, first_per_key, join_nullsafe
-from carbonloom.runtime import materialize
+from carbonloom.runtime import materialize, staged
 
 # The accepted chance that a pair right at the threshold shares no band.
 _MISS = 1e-5
@@ -188,8 +188,12 @@ def _components(docs: DataFrame, originals: DataFrame, similarity: Similarity) -
     """``doc_id`` and ``component`` of the ``originals`` that reach a smaller document."""
     groups = materialize(_groups(originals, similarity))
     candidates = originals.join(groups.select("doc_id").distinct(), "doc_id")
-    sets = materialize(_full_sets(docs, candidates, similarity.shingle_words))
+    with staged(docs.sparkSession, _full_sets(docs, candidates, similarity.shingle_words)) as sets:
+        return _link_groups(groups, sets, similarity)
 
+
+def _link_groups(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compare inside each block, then across blocks for the members that are still apart."""
     load = (
         f"greatest(count(*) / {similarity.block_docs}, "
         f"sum(n_shingles) / {similarity.block_shingles}) AS load"
@@ -246,6 +250,6 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``find_near_duplicates`` keeps, with all their columns, one for each id."""
     dropped = find_near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
-    rows = wrap(docs, doc_id="doc_id").join(dropped, "doc_id", "left_anti")
+    rows = wrap(docs, doc_id="doc_id").join(materialize(dropped), "doc_id", "left_anti")
     turn = "row_number() OVER (PARTITION BY doc_id ORDER BY xxhash64(row.text)) AS turn"
     return unwrap(rows.selectExpr("*", turn).where("turn = 1 OR doc_id IS NULL"))
