@@ -47,11 +47,11 @@ def add_members(
     stored, member_id = warehouse.read(dimension), f"{dimension.name}_id"
     absent = join_nullsafe(members, stored.select(*dimension.key), dimension.key, "left_anti")
     with staged(warehouse.spark, absent) as new:
-        if new.isEmpty():
+        numbered, count = number_keys(new, dimension.key[0], warehouse.files_for(new))
+        if not count:
             return
         highest = stored.agg(F.greatest(F.max(member_id), F.lit(0))).scalar()
         described = lineage(dimension.key[0], source_code) | audit_times(at)
-        numbered = number_keys(new, dimension.key[0], warehouse.buckets)
         warehouse.append(
             dimension, numbered.withColumns({member_id: highest + F.col("row_no"), **described})
         )
@@ -138,13 +138,12 @@ def load_facts(
     offered = _open_estimates(warehouse, estimates, facts, source_code)
     factors, years = warehouse.read(SILVER[FACTORS]), warehouse.read(YEAR_DIM)
     with staged(warehouse.spark, with_dimension_ids(warehouse, offered, factors, years)) as judged:
-        new = judged.where(QUALIFIES)
-        if count := new.count():
-            warehouse.make_room(FACT, judged)
+        warehouse.make_room(FACT, judged)
+        new, count = number_keys(judged.where(QUALIFIES), "factor_id", warehouse.bucket_count(FACT))
+        if count:
             last_id = warehouse.last_id(FACT)
             added = {"fact_id": last_id + F.col("row_no")} | lineage("factor_id", source_code)
-            numbered = number_keys(new, "factor_id", warehouse.bucket_count(FACT))
-            warehouse.append(FACT, numbered.withColumns(added | audit_times(at)), last_id + count)
+            warehouse.append(FACT, new.withColumns(added | audit_times(at)), last_id + count)
         waiting = judged.where(f"NOT ({QUALIFIES})").withColumnRenamed("region_code", "region")
         warehouse.rewrite(WAITING_ESTIMATES, waiting)
     bookmarks = estimates.bookmark | Arrivals(warehouse, FACT, {}).bookmark

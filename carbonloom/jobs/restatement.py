@@ -68,11 +68,12 @@ def _apply(warehouse: Warehouse, decided: DataFrame, others: DataFrame, at: date
     modified = F.when(F.col("action") == "updated", at).otherwise(F.col("modified"))
     remaining = decided.where("action IN ('updated', 'unchanged')").withColumn("modified", modified)
     new = decided.where("action = 'inserted'")
-    inserted = number_keys(new, "factor_id", warehouse.bucket_count(FACT)).withColumns(
+    numbered, count = number_keys(new, "factor_id", warehouse.bucket_count(FACT))
+    inserted = numbered.withColumns(
         {"fact_id": warehouse.last_id(FACT) + F.col("row_no"), **audit_times(at)}
     )
     restated = (rows.select(*_HISTORY, "new.*") for rows in (remaining, inserted))
-    warehouse.rewrite(FACT, union_all([others, *restated]), new_ids=new.count())
+    warehouse.rewrite(FACT, union_all([others, *restated]), new_ids=count)
 
 
 def run_restatement(

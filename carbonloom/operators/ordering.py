@@ -5,7 +5,7 @@ inside each block, and one summary row per block carries the result across the c
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,27 +57,6 @@ def _one_task_each(blocks: DataFrame, count: int) -> DataFrame:
     return blocks.repartitionById(count, "_block")
 
 
-def _across_blocks(
-    inside: DataFrame, sums: DataFrame, names: Sequence[str], within: Sequence[str]
-) -> DataFrame:
-    """Raise the totals ``inside`` each block by what the group has in its other blocks.
-
-    ``sums`` has one row per group and block, with its total of each amount as ``_<name>``.
-    """
-    per_block = {"_pieces": "1"} | {f"_{name}": f"_{name}" for name in names}
-    # Only groups that cross a cut are kept: at most two rows per block, so safe to broadcast.
-    carried = _windowed(sums, per_block, ["_block"], within).where("_pieces_in_all > 1")
-    raised = {
-        f"{name}_{total}": f"coalesce(_{name}_{total} - _{name}, 0)"
-        for total in ("so_far", "in_all")
-        for name in names
-    }
-    return join_nullsafe(inside, F.broadcast(carried), [*within, "_block"], "left").selectExpr(
-        *(name for name in inside.columns if name not in ("_block", *raised)),
-        *(f"{total} + {elsewhere} AS {total}" for total, elsewhere in raised.items()),
-    )
-
-
 def running_totals(
     df: DataFrame, amounts: Mapping[str, str], order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
@@ -85,34 +64,47 @@ def running_totals(
 
     ``df`` is read a second time to sample the cuts, so store one that is costly to compute.
     """
+    piece = [*within, "_block"]
     most_blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = _one_task_each(_in_ranges(df, [*within, *order]), most_blocks)
-    inside = materialize(_windowed(blocks, {**amounts, "_rows": "1"}, order, [*within, "_block"]))
-    sums = inside.where("_rows_so_far = 1").selectExpr(
-        *within, "_block", *(f"{name}_in_all AS _{name}" for name in amounts)
-    )
-    return _across_blocks(inside.drop("_rows_so_far", "_rows_in_all"), sums, list(amounts), within)
+    inside = materialize(_windowed(blocks, {**amounts, "_place": "1"}, order, piece))
 
-
-def _as_row_numbers(counted: DataFrame) -> DataFrame:
-    return counted.drop("rows_in_all").withColumnRenamed("rows_so_far", "row_no")
+    sums = inside.where("_place_so_far = 1").selectExpr(
+        *piece, *(f"{name}_in_all AS _{name}" for name in amounts)
+    )
+    per_block = {"_pieces": "1"} | {f"_{name}": f"_{name}" for name in amounts}
+    # Only groups that cross a cut are kept: at most two rows per block, so safe to broadcast.
+    carried = _windowed(sums, per_block, ["_block"], within).where("_pieces_in_all > 1")
+    return join_nullsafe(inside, F.broadcast(carried), piece, "left").selectExpr(
+        *df.columns,
+        *(
+            f"{name}_{total} + coalesce(_{name}_{total} - _{name}, 0) AS {name}_{total}"
+            for total in ("so_far", "in_all")
+            for name in amounts
+        ),
+    )
 
 
 def number_rows(df: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``row_no``: 1, 2, 3 and so on in ``order``, per group ``within``."""
-    return _as_row_numbers(running_totals(df, {"rows": "1"}, order, within))
+    counted = running_totals(df, {"rows": "1"}, order, within)
+    return counted.drop("rows_in_all").withColumnRenamed("rows_so_far", "row_no")
 
 
-def number_keys(df: DataFrame, key: str, blocks: int) -> DataFrame:
-    """Add a gapless, repeatable ``row_no``, in the hash order of ``key``.
+def number_keys(stored: DataFrame, key: str, blocks: int) -> tuple[DataFrame, int]:
+    """Add a gapless, repeatable ``row_no``, in the hash order of ``key``, and count the rows.
 
     The blocks are the buckets of a table that is bucketed ``blocks`` ways by the unique ``key``, so
-    writing the result there makes one file per bucket.
+    writing the result there makes one file per bucket. Only their sizes are fetched.
     """
-    hashed = df.selectExpr("*", f"pmod(hash({key}), {blocks:d}) AS _block")
-    inside = _windowed(_one_task_each(hashed, blocks), {"rows": "1"}, [key], ["_block"])
-    sums = aggregate(hashed, ["_block"], "count(*) AS _rows")
-    return _as_row_numbers(_across_blocks(inside, sums, ["rows"], ()))
+    hashed = stored.selectExpr("*", f"pmod(hash({key}), {blocks:d}) AS _block")
+    sizes = dict(hashed.groupBy("_block").count().collect())
+    *starts, count = accumulate((sizes.get(block, 0) for block in range(blocks)), initial=0)
+    start = f"from_json('{starts}', 'array<bigint>')[_block]"
+    numbered = _one_task_each(hashed, blocks).selectExpr(
+        *stored.columns, f"{start} + row_number() {_over(['_block'], [key])} AS row_no"
+    )
+    return numbered, count
 
 
 def value_runs(df: DataFrame, key: str, time: str, tiebreak: str, value: str) -> DataFrame:

@@ -49,8 +49,8 @@ class SavedService:
 
     def of_run(self, run_id: int) -> "SavedService":
         """The calls of one run alone."""
-        saved = (self.search_responses, self.estimate_responses)
-        return SavedService(*(calls.where(F.col("run_id") == run_id) for calls in saved if calls))
+        saved, own = (self.search_responses, self.estimate_responses), F.col("run_id") == run_id
+        return SavedService(*(calls.where(own) for calls in saved if calls is not None))
 
     def search(
         self, sectors: DataFrame, options: ExtractOptions, progress: DataFrame | None = None

@@ -247,12 +247,16 @@ class Warehouse:
                 self._alter(successor, f"ADD {load} LOCATION {folder!r}")
             self._insert(successor, rows, loads[-1] if loads else self._next_load(table, 0))
 
+    def files_for(self, batch: DataFrame) -> int:
+        """How many files a stored ``batch`` would fill."""
+        return max(1, math.ceil(stored_bytes(batch) / self.file_bytes))
+
     def make_room(self, table: Table, batch: DataFrame) -> None:
         """Give a table more buckets if the stored ``batch`` would fill them over twice.
 
         The number at least doubles each time, so a growing table is rewritten only a few times.
         """
-        needed = math.ceil(stored_bytes(batch) / self.file_bytes)
+        needed = self.files_for(batch)
         if needed > 2 and needed > 2 * self.bucket_count(table):
             self.reshape(table, needed)
 

@@ -40,9 +40,10 @@ def test_rows_are_numbered_without_gaps(spark, any_size):
 
 def test_keys_get_the_same_numbers_however_they_are_partitioned(spark, any_size):
     keys = frame(spark, "k string", [(None,), ("",), *((f"k{n}",) for n in range(98))])
-    together = rows_of(number_keys(keys.coalesce(1), "k", 7), "row_no", "k")
-    apart = rows_of(number_keys(keys.repartition(3), "k", 7), "row_no", "k")
-    assert together == apart
+    together = rows_of(number_keys(keys.coalesce(1), "k", 7)[0], "row_no", "k")
+    numbered, count = number_keys(keys.repartition(3), "k", 7)
+    apart = rows_of(numbered, "row_no", "k")
+    assert together == apart and count == 100
     assert [row_no for row_no, _ in apart] == list(range(1, 101))
 
 
