@@ -232,6 +232,7 @@ def identify_language(
     A text without letters, null included, has no language and is not kept; nor is an undetermined
     one, or one whose language is less likely than not. If the model knows no language at all, there
     is nothing to judge by, and all texts with letters are kept. Ties go to the language with more
-    labelled rows. Repeated rows each count and get the same answer, and no rows give no rows.
+    labelled rows. Repeated rows each count and get the same answer, and no rows give no rows. Other
+    columns pass through, unless a result takes their name.
     """
     return fuse_evidence(weigh_texts(docs, model), model.languages, declared, host)

@@ -235,7 +235,8 @@ def score_corpus(docs: DataFrame, learn_from: str, training: Training = Training
     ``base_score`` (log10 probability by smoothed word frequencies alone) and ``score`` (that by the
     model). Tokens are the words, with A-Z in lower case, and one end; a null or empty text is just
     the end. Texts of any length are scored exactly. Repeated rows each count and score alike. With
-    nothing to learn from, all tokens are unknown. No rows give no rows.
+    nothing to learn from, all tokens are unknown. No rows give no rows. Other columns pass through,
+    unless a result takes their name.
     """
     vocabulary = _count_words(docs.where(learn_from).select("text"), training.symbols)
     encoded = _stored(docs, vocabulary, is_training=learn_from)

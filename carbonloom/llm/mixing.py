@@ -77,7 +77,8 @@ def plan_mix(
     ``size`` is SQL for the amount that is mixed. Null and empty texts have size 0, and are taken at
     their source's rate; a source of size 0 gives nothing. Null is a source like any other. Every
     row is a document, even if it repeats another; ties in size are ordered by the hash of
-    ``doc_id``. Reruns with one ``seed`` agree, and no rows give no rows.
+    ``doc_id``. Reruns with one ``seed`` agree, and no rows give no rows. Other columns pass
+    through, unless a result takes their name.
     """
     rows = wrap(
         docs,

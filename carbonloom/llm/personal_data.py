@@ -189,7 +189,7 @@ def find_personal_data(
     Positions count code points from 0, the end excluded. Certain spans are always reported, even
     where kinds overlap; others need ``threshold``. Without a ``classifier``, one is fitted on
     ``docs``. Null and empty texts have no spans. Each row is searched alone and whole, repeated or
-    not, and no rows give no rows.
+    not, and no rows give no rows. Other columns pass through, unless a result takes their name.
     """
     return unwrap(_with_spans(docs, classifier, threshold), spans="spans")
 

@@ -194,7 +194,8 @@ def score_quality(
     """Add ``quality_score``, from 0 to 1, and ``kept``: whether it reaches ``threshold``.
 
     Without a ``model``, one is fitted on ``docs``. A null text or one without words scores 0. Texts
-    are read whole, equal texts score alike, and no rows give no rows.
+    are read whole, equal texts score alike, and no rows give no rows. Other columns pass through,
+    unless a result takes their name.
     """
     weights = docs.sparkSession.sparkContext.broadcast((model or fit_quality_model(docs)).weights)
 

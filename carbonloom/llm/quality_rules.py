@@ -156,7 +156,8 @@ def apply_rules(
 
     Without a ``profile`` one is measured, so a document that breaks several rules may name another
     of them next time. A null text counts as empty, and is too short. A rule that gives null rejects
-    nothing. Each row is judged alone and whole, repeated or not, and no rows give no rows.
+    nothing. Each row is judged alone and whole, repeated or not, and no rows give no rows. Other
+    columns pass through, unless a result takes their name.
     """
     order = (profile or profile_rules(docs, rules, counts)).best_order()
     log.info("quality rules run in the order %s", ", ".join(order))

@@ -39,6 +39,7 @@ def assign_shards(
     Records with one ``key`` share a shard; null is a key like any other. Slots follow the hash of
     ``record_id`` and are counted in blocks, so neither a shard nor a hot key meets in one task.
     Rows that repeat an id get neighbouring slots. Texts play no part, and no rows give no rows.
+    Other columns pass through, unless a result takes their name.
     """
     blocks = math.ceil(_BLOCKS / max(len(weights), 1))
     placed = wrap(records, shard=shard_of(key, weights), turn=f"xxhash64('slot', {record_id})")

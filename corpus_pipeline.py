@@ -1,7 +1,8 @@
 """From raw documents to packed training windows, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``; other columns are dropped, whatever they are called. Texts
+of any length are read whole, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,30 +21,47 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in no known language, and correct the ``lang`` of the others."""
+    """Drop the documents in no known language, and correct the ``lang`` of the others.
+
+    Null texts and those without letters go. A null ``lang`` or ``source`` is just no evidence, and
+    repeated rows stay or go together.
+    """
     identified = identify_language(docs, fit_text_model(docs), declared="lang", host="source")
     language = F.nullif(F.col("language"), F.lit(UNDETERMINED))
     return identified.where("kept").withColumn("lang", language).select(*DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    The smallest id stays, once, however often it is repeated. So do texts without words, and rows
+    without an id.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by tags, and bring ``n_chars`` up to date."""
+    """Replace personal data and secrets by tags, and bring ``n_chars`` up to date.
+
+    Every row stays. A text with nothing to replace is unchanged, and a null one has no length.
+    """
     redacted = redact_personal_data(docs.select(*DOCUMENT_COLUMNS))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources have their weights. Repeats keep their id."""
+    """Drop and repeat documents until the sources have their weights. Repeats keep their id.
+
+    Null is a source of its own, a null text has no words, and each repeated row is a document.
+    """
     return mix_sources(docs, repeating_weights(SOURCE_WEIGHTS)).select(*DOCUMENT_COLUMNS)
 
 
 def pack_into_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' token ids into pieces that fill windows of related texts."""
+    """Cut the documents' token ids into pieces that fill windows of related texts.
+
+    A null or empty text is just the end id. Each repeat is packed under its own ``occurrence``.
+    """
     return with_checksums(pack_documents(docs, tokenizer_file()))
 
 
