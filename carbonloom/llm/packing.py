@@ -237,11 +237,15 @@ def pack_documents(
     salt = f"pmod(xxhash64(doc_id), greatest(1, ceil(8 * crowd * {load})))"
     own = prepare(F.make_valid_utf8("text")).alias("own")
     prepared = docs.select("doc_id", F.octet_length("text").alias("bytes"), own)
+    # Shards go to the tasks in turn. Hashing so few keys would give some tasks several too many.
+    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
         prepared.select("doc_id", "bytes", "own.*")
         .withColumn("shard", F.expr(f"pmod(xxhash64(topic, {salt}), {shards})"))
+        .withColumn("task", F.expr(f"int(shard % {tasks})"))
         .drop("bytes", "crowd")
-        .groupBy("shard")
+        .repartitionById(tasks, "task")
+        .groupBy("shard", "task")
         .applyInArrow(pack, _PIECES)
     )
 
