@@ -24,7 +24,7 @@ from pyspark.sql.types import IntegralType, StringType
 
 from carbonloom.llm.expressions import doubles, let
 from carbonloom.llm.rows import drawn, unwrap, wrap
-from carbonloom.llm.tasks import Batches, sum_over_tasks, text_portions
+from carbonloom.llm.tasks import Batches, sum_over_tasks, text_portions, use_small_batches
 from carbonloom.llm.words import text_bytes
 from carbonloom.operators.keys import aggregate, first_per_key, join_nullsafe
 from carbonloom.runtime import materialize
@@ -72,6 +72,7 @@ def fit_text_model(
 
     Rows without a label or a text are passed over, as are all but the commonest ``max_languages``.
     """
+    use_small_batches(docs.sparkSession)
     labelled = docs.where(f"lang NOT IN ('', '{UNDETERMINED}')").selectExpr("lang", "text")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
     languages = [size.lang for size in sizes]
@@ -103,6 +104,7 @@ def fit_text_model(
 
 def weigh_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     """Add ``likelihoods``: the whole text's log-likelihood per language, null without letters."""
+    use_small_batches(docs.sparkSession)
     log_ratios = docs.sparkSession.sparkContext.broadcast(model.log_ratios)
 
     def weigh(portion: pa.Array) -> pa.Array:

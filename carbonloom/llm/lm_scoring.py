@@ -26,6 +26,7 @@ from carbonloom.llm.tasks import (
     sum_over_tasks,
     text_portions,
     to_binary,
+    use_small_batches,
 )
 from carbonloom.llm.words import split_words
 from carbonloom.operators.keys import aggregate, join_nullsafe
@@ -74,6 +75,7 @@ def _count_words(texts: DataFrame, symbols: int) -> Vocabulary:
             words, counts = count_sorted(np.sort(np.concatenate(hashes).view(np.int64)))
             yield pa.record_batch({"word": words, "uses": counts})
 
+    use_small_batches(texts.sparkSession)
     partial = texts.mapInArrow(count, "word bigint, uses bigint")
     counts = materialize(aggregate(partial, ["word"], "sum(uses) AS uses"))
     # One row per distinct count: fewer than the root of twice the number of tokens.

@@ -26,7 +26,7 @@ from carbonloom.llm.tasks import (
     offsets_of,
     ranges,
     text_portions,
-    to_binary,
+    use_small_batches,
 )
 from carbonloom.llm.tiles import in_tiles, tile_sides
 from carbonloom.llm.words import STRIDE, scramble, split_words
@@ -232,6 +232,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     shingles; it links with nothing, nor does a row without an id, and both are kept. Rows that
     repeat an id count as one document. Other columns are ignored, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     sketches = materialize(_sketches(docs, similarity.shingle_words))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")

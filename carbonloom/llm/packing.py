@@ -31,6 +31,7 @@ from carbonloom.llm.tasks import (
     sum_over_tasks,
     text_portions,
     to_binary,
+    use_small_batches,
 )
 from carbonloom.llm.tokens import Tokenizer
 from carbonloom.llm.words import TERMS, count_per_text, split_words
@@ -207,6 +208,7 @@ def pack_documents(
     own ``occurrence``, and away from the others where possible. Equal scores go to the earlier
     document in the shard. Other columns are ignored, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     context, statistics = docs.sparkSession.sparkContext, _statistics(docs)
     mean_words, total_docs = statistics.mean_words, statistics.docs

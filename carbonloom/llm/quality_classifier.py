@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from carbonloom.llm.label_model import DefectModel, fit_defect_model, sigmoid
 from carbonloom.llm.rows import drawn, unwrap, wrap
-from carbonloom.llm.tasks import Batches, from_binary, offsets_of, sum_over_tasks, text_portions
+from carbonloom.llm.tasks import (
+    Batches,
+    from_binary,
+    offsets_of,
+    sum_over_tasks,
+    text_portions,
+    use_small_batches,
+)
 from carbonloom.llm.words import STRIDE, count_per_text, scramble, split_words
 from carbonloom.operators.keys import aggregate, first_per_key
 from carbonloom.runtime import materialize
@@ -174,6 +181,7 @@ def _mixing_round(sample: DataFrame, labels: DefectModel, weights: np.ndarray) -
 
 def fit_quality_model(docs: DataFrame, sample_rows: int = 24_000) -> QualityModel:
     """Fit the label model on all of ``docs``, and the scorer on at most ``sample_rows`` of them."""
+    use_small_batches(docs.sparkSession)
     texts = docs.selectExpr("text", "xxhash64(text) AS digest")
     labels, distinct_texts = _fit_labels(texts)
     shards = max(1, math.ceil(min(sample_rows, distinct_texts) / _SHARD_ROWS))
@@ -197,6 +205,7 @@ def score_quality(
     are read whole, equal texts score alike, and no rows give no rows. Other columns pass through,
     unless a result takes their name.
     """
+    use_small_batches(docs.sparkSession)
     weights = docs.sparkSession.sparkContext.broadcast((model or fit_quality_model(docs)).weights)
 
     def scores(portion: _Texts) -> np.ndarray:

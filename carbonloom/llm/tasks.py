@@ -6,12 +6,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
 _SLICE = 2**14
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time, unless the session already names a size.
+
+    A batch is copied several times outside the heap. At Spark's default of 64 MB, those copies can
+    outgrow the memory that a small executor has beside its heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive stretches of these sizes begins, and where the last one ends."""
