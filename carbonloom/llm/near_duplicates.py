@@ -220,8 +220,10 @@ def _link_groups(groups: DataFrame, sets: DataFrame, similarity: Similarity) ->
         pmod(xxhash64(doc_id), open_blocks)) AS block"""
     blocks = join_nullsafe(large, materialize(cores), ["leader"]).selectExpr("*", block)
     tiles = in_tiles(blocks, "open_blocks + if(component = core, 0, core_blocks)")
-    links = found.unionByName(_compare(tiles, sets, similarity))
-    return connected_components(links).toDF("doc_id", "reached")
+    # These links join whole components, so only the components' smallest documents are walked.
+    merged = connected_components(_compare(tiles, sets, similarity)).toDF("reached", "root")
+    members = join_nullsafe(found, merged, ["reached"], "left")
+    return members.selectExpr("doc_id", "coalesce(root, reached) AS reached").union(merged)
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
