@@ -144,8 +144,12 @@ def _links(indexed: DataFrame, index: PivotIndex) -> DataFrame:
     key = ["width", "pivot_no"]
     postings = indexed.selectExpr("*", "explode(permutation) AS pivot_no").drop("digest")
     lists = aggregate(postings, key, f"ceil(count(*) / {index.block_rows}) AS blocks")
-    blocks = join_nullsafe(postings, lists, key).selectExpr(
-        "*", "pmod(xxhash64(vec_id), blocks) AS block"
+    # Once stored, the few long lists have a measured size and can be sent to the postings.
+    long_lists = materialize(lists.where("blocks > 1"))
+    blocks = (
+        join_nullsafe(postings, long_lists, key, "left")
+        .fillna(1, "blocks")
+        .selectExpr("*", "pmod(xxhash64(vec_id), blocks) AS block")
     )
     by_tile = in_tiles(blocks).groupBy(*key, "tile")
     return by_tile.applyInArrow(link, "vec_id bigint, reached bigint, links bigint")
