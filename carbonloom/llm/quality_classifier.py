@@ -174,7 +174,8 @@ def _mixing_round(sample: DataFrame, labels: DefectModel, weights: np.ndarray) -
         for batch in batches:
             total += from_binary(batch["sums"], float)[0].reshape(-1, len(total)).sum(axis=0)
 
-    trained = sample.groupBy("shard").applyInArrow(train, "sums binary")
+    # Stored in between, so that a task needs one Python worker and not two.
+    trained = materialize(sample.groupBy("shard").applyInArrow(train, "sums binary"))
     sums = sum_over_tasks(trained, add, len(weights) + 1)
     return sums[:-1] / max(sums[-1], 1)
 
