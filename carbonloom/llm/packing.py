@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from carbonloom.llm.tasks import (
     Batches,
+    WithCode,
     count_sorted,
     from_binary,
     offsets_of,
@@ -218,7 +219,7 @@ def pack_documents(
     frequencies = context.broadcast(statistics.frequencies)
     idf = context.broadcast(_idf(statistics.frequencies, total_docs))
     loaded = Tokenizer(tokenizer_path)
-    tokenizer, dtype = context.broadcast(loaded), loaded.id_type
+    tokenizer, dtype = context.broadcast(WithCode(loaded)), loaded.id_type
 
     @F.arrow_udf("token_ids binary, terms binary, impacts binary, topic bigint, crowd float")
     def prepare(texts: pa.Array) -> pa.Array:

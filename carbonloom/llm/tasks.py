@@ -1,11 +1,13 @@
 """Moving arrays between Arrow batches and numpy inside tasks, and summing them across tasks."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterator[pa.RecordBatch]
@@ -25,6 +27,16 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "8m")
 
 
+class WithCode:
+    """Unpickles as ``value``, class included. A plain broadcast would only name the class."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive stretches of these sizes begins, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

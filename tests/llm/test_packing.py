@@ -1,6 +1,9 @@
 """Packing, as an exact round trip through the tokenizer."""
 
+import pickle
 import random
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 
@@ -12,6 +15,7 @@ import tokenizers
 
 from carbonloom.llm.packing import Packing, assemble_windows, pack_documents
 from carbonloom.llm.queries import retrieval_packing, tokenizer_file
+from carbonloom.llm.tasks import WithCode
 from carbonloom.llm.tokens import Tokenizer
 from tests.builders import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -46,6 +50,12 @@ def test_ids_are_those_of_the_tokenizers_library(plain_ids, rare):
         assert got == [plain_ids(text) for text in batch]
 
 
+def test_a_broadcast_tokenizer_works_where_the_library_is_not_installed(tmp_path):
+    script = "import pickle, sys, pyarrow as a; pickle.load(sys.stdin.buffer).encode(a.array('b'))"
+    sent = pickle.dumps(WithCode(Tokenizer(tokenizer_file())))
+    subprocess.run([sys.executable, "-E", "-c", script], input=sent, cwd=tmp_path, check=True)
+
+
 def test_every_id_lies_in_exactly_one_piece(spark, plain_ids):
     rng = random.Random(2)
     texts = [*ODD_TEXTS, prose(rng, 40_000), *[prose(rng, 30)] * 100]
