@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from carbonloom.functions.json_text import with_member
 from carbonloom.operators.documents import read_fields
-from carbonloom.operators.ordering import number_rows, running_totals
+from carbonloom.operators.ordering import number_ids, running_totals
 from carbonloom.plans.feeds import ESTIMATES, FACTORS, Feed
 from carbonloom.sources.paging import LANDING_ORDER
 from carbonloom.sources.replies import ESTIMATE, SEARCH, Endpoint, reply_documents
@@ -42,8 +42,7 @@ def land_documents(warehouse: Warehouse, feed: Feed, documents: DataFrame) -> Da
     Only the ids are sorted and numbered; the documents join them afterwards.
     """
     old = documents.drop("origin_id").withColumnRenamed("bronze_id", "origin_id")
-    numbers = number_rows(old.select("origin_id"), ["origin_id"])
-    return land_numbered(warehouse, feed, old.join(numbers, "origin_id"), old.count())
+    return land_numbered(warehouse, feed, number_ids(old, "origin_id"), old.count())
 
 
 def with_shown_fields(documents: DataFrame, feed: Feed) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carbonloom.plans.feeds import FACTORS, FEEDS, IS_VALID, Feed, shred
 from carbonloom.plans.silver import first_valid, name_regions, region_codes
-from carbonloom.runtime import run_together, staged
+from carbonloom.runtime import DENSE_FILES, run_together, staged
 from carbonloom.warehouse.arrivals import Arrivals
 from carbonloom.warehouse.catalog import Warehouse, audit_times
 from carbonloom.warehouse.tables import BRONZE, QUARANTINE, REGIONS, SILVER
@@ -27,7 +27,7 @@ def shredded(
         *feed.columns,
         f"if({IS_VALID}, NULL, raw_data) AS raw_data",
     )
-    return staged(spark, rows)
+    return staged(spark, rows, **DENSE_FILES)
 
 
 def quarantine(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> None:
@@ -45,6 +45,19 @@ def merge_regions(warehouse: Warehouse, factor_rows: DataFrame, countries: DataF
     warehouse.insert_absent(REGIONS, name_regions(region_codes(factor_rows), countries))
 
 
+def _store_first_valid(
+    warehouse: Warehouse, feed: Feed, rows: DataFrame, at: datetime | None
+) -> None:
+    """A batch that only repeats stored ids is told by its ids alone, and its rows never move."""
+    table = SILVER[feed]
+    if warehouse.loads(table):
+        ids = rows.where(IS_VALID).select(*table.key).distinct()
+        if ids.join(warehouse.read(table), list(table.key), "left_anti").isEmpty():
+            return
+    warehouse.make_room(table, rows)
+    warehouse.insert_absent(table, first_valid(rows).withColumns(audit_times(at)))
+
+
 def merge_rows(
     warehouse: Warehouse,
     feed: Feed,
@@ -57,10 +70,8 @@ def merge_rows(
     Factor rows also extend the regions if ``countries`` is given.
     """
     warehouse.create(SILVER[feed])
-    warehouse.make_room(SILVER[feed], rows)
-    offered = first_valid(rows).withColumns(audit_times(at))
     steps = [
-        partial(warehouse.insert_absent, SILVER[feed], offered),
+        partial(_store_first_valid, warehouse, feed, rows, at),
         partial(quarantine, warehouse, feed, rows),
     ]
     if feed == FACTORS and countries is not None:

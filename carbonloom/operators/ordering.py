@@ -91,6 +91,26 @@ def number_rows(df: DataFrame, order: Sequence[str], within: Sequence[str] = ())
     return counted.drop("rows_in_all").withColumnRenamed("rows_so_far", "row_no")
 
 
+def number_ids(df: DataFrame, column: str) -> DataFrame:
+    """Add ``row_no`` in the order of a unique integer ``column``, for rows that are costly to move.
+
+    The ids are noted as bits, 64 neighbours to a word, and only the words are sorted and counted.
+    The rows stay where they are as long as Spark finds the words small enough to broadcast.
+    """
+    placed = df.selectExpr(
+        "*",
+        f"shiftright(bigint({column}), 6) AS _word",
+        f"shiftleft(-1L, int({column} & 63)) AS _from_own",
+    )
+    words = aggregate(placed, ["_word"], "bit_or(_from_own ^ shiftleft(_from_own, 1)) AS _bits")
+    with staged(df.sparkSession, words) as stored:
+        counted = running_totals(stored, {"_ids": "bit_count(_bits)"}, ["_word"])
+        lookup = materialize(counted.drop("_ids_in_all"))
+    return placed.join(lookup, "_word").selectExpr(
+        *df.columns, "_ids_so_far - bit_count(_bits & _from_own) + 1 AS row_no"
+    )
+
+
 def number_keys(stored: DataFrame, key: str, blocks: int) -> tuple[DataFrame, int]:
     """Add a gapless, repeatable ``row_no``, in the hash order of ``key``, and count the rows.
 

@@ -12,6 +12,9 @@ from py4j.java_gateway import JavaObject
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Write options. On JSON and ids this takes about half the space of Spark's default codec.
+DENSE_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -74,8 +77,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
-def _write_and_read(df: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    df.write.parquet(path)
+def _write_and_read(df: DataFrame, path: str, spark: SparkSession, **options: str) -> DataFrame:
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -89,14 +92,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
+def staged(spark: SparkSession, df: DataFrame, **options: str) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block; other tables made in the block outlast it."""
     with _short_lived_path(spark, "stage") as path:
-        yield _write_and_read(df, path, spark)
+        yield _write_and_read(df, path, spark, **options)
 
 
 def stored_bytes(df: DataFrame) -> int:
-    """The size of the files of a table that ``materialize`` or ``staged`` has written."""
+    """The size of the files that ``materialize`` or ``staged`` wrote; else Spark's estimate."""
     return int(df._jdf.queryExecution().analyzed().stats().sizeInBytes())
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from carbonloom.operators.keys import join_nullsafe
 from carbonloom.plans.report import report_sql
-from carbonloom.runtime import make_folder, own_commit, scratch_path, stored_bytes
+from carbonloom.runtime import DENSE_FILES, make_folder, own_commit, scratch_path, stored_bytes
 from carbonloom.warehouse import tables
 from carbonloom.warehouse.tables import Table
 
@@ -24,6 +24,9 @@ FILE_BYTES_SETTING = "spark.carbonloom.fileBytes"
 
 _NOTES = "carbonloom.notes"
 
+# Spark gives a task 4 MB of files or more, so packing a smaller load would cost its readers tasks.
+_DENSE_FROM_BYTES = 2**24
+
 
 def audit_times(at: datetime | None = None) -> dict[str, Column]:
     """``created`` and ``modified`` for the rows that a load inserts; by default, now."""
@@ -280,7 +283,10 @@ class Warehouse:
         return name | {"last_id": str(max(0, last_id, *(int(load["last_id"]) for load in stored)))}
 
     def _insert(self, table: Table, rows: DataFrame, load: Mapping[str, str]) -> None:
-        options = ", ".join(f"'{name}' = '{value}'" for name, value in own_commit().items())
+        settings = own_commit()
+        if stored_bytes(rows) >= _DENSE_FROM_BYTES:
+            settings |= DENSE_FILES
+        options = ", ".join(f"'{name}' = '{value}'" for name, value in settings.items())
         named = (f"{kind}('{load[name]}') AS {name}" for name, kind in table.load_types.items())
         rows.sparkSession.sql(
             f"INSERT INTO {self.qualified(table)} WITH ({options})"

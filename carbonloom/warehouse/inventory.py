@@ -1,11 +1,13 @@
 """What a warehouse holds, and what has become of the rows that it held earlier."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from carbonloom.operators.keys import aggregate, union_all
 from carbonloom.runtime import materialize
 from carbonloom.warehouse.catalog import Warehouse
-from carbonloom.warehouse.tables import CORE_TABLES, REPORT_VIEW
+from carbonloom.warehouse.tables import CORE_TABLES, REPORT_VIEW, Table
+
+_HASHES = ("hash_1", "hash_2")
 
 
 def count_rows(warehouse: Warehouse) -> DataFrame:
@@ -23,40 +25,61 @@ def count_rows(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _fingerprints(warehouse: Warehouse) -> DataFrame:
-    exact_times = """map('timestampFormat', "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", 'timeZone', 'UTC')"""
-    return union_all(
-        warehouse.read(table).selectExpr(
-            f"'{table.label}' AS table_name",
-            f"unhex(sha2(to_json(struct(*), {exact_times}), 256)) AS fingerprint",
-        )
-        for table in CORE_TABLES
+def _fingerprints(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Two 64-bit hashes of each row, and its ``serial`` id if the table has one, else 0."""
+    # The hash skips nulls, so it is also told where they are.
+    values = ", ".join(f"{name}, isnull({name})" for name in table.types)
+    return warehouse.read(table).selectExpr(
+        f"'{table.label}' AS table_name",
+        f"{table.serial or '0L'} AS serial",
+        *(f"xxhash64('{name}', {values}) AS {name}" for name in _HASHES),
     )
 
 
 def record_fingerprints(warehouse: Warehouse) -> DataFrame:
     """Note a hash of every row in the core tables, ids and audit times included."""
-    return materialize(_fingerprints(warehouse))
+    return materialize(
+        union_all(
+            _fingerprints(warehouse, table).selectExpr(
+                "table_name",
+                f"{warehouse.last_id(table) if table.serial else 0:d}L AS last_id",
+                *_HASHES,
+            )
+            for table in CORE_TABLES
+        )
+    )
+
+
+def _digests(fingerprints: DataFrame, among: str, *more: str) -> dict[str, Row]:
+    """Per table, its ``rows`` and a ``digest`` of those ``among`` them, whatever their order."""
+    sums = ", ".join(f"sum(if({among}, CAST({name} AS decimal(20,0)), NULL))" for name in _HASHES)
+    measures = ("count(*) AS rows", f"array(count_if({among}), {sums}) AS digest", *more)
+    digests = aggregate(fingerprints, ["table_name"], *measures)
+    return {row.table_name: row for row in digests.collect()}
 
 
 def changes_since(warehouse: Warehouse, recorded: DataFrame) -> DataFrame:
-    """Per core table: ``rows_before``, ``rows_now``, and how many earlier rows changed or left."""
-    labels = ", ".join(f"'{table.label}'" for table in CORE_TABLES)
-    every_table = warehouse.spark.sql(f"SELECT explode(array({labels})) AS table_name")
-    both = recorded.selectExpr("*", "true AS is_old").unionByName(
-        _fingerprints(warehouse).selectExpr("*", "false AS is_old")
-    )
-    copies = aggregate(
-        both,
-        ["table_name", "fingerprint"],
-        "count_if(is_old) AS old",
-        "count_if(NOT is_old) AS new",
+    """Per core table: ``rows_before``, ``rows_now``, and how many earlier rows changed or left.
+
+    A table is unchanged if the hashes of its rows, up to the last id that it had then, still have
+    the same sums. Only the other tables are shuffled, to be compared row by row.
+    """
+    before = _digests(recorded, "true", "max(last_id) AS last_id")
+    stored = {table.label: _fingerprints(warehouse, table) for table in CORE_TABLES}
+    bounded = (
+        rows.selectExpr("*", f"{before[label].last_id if label in before else 0:d}L AS last_id")
+        for label, rows in stored.items()
     )
-    totals = aggregate(
-        copies,
-        ["table_name"],
-        "sum(old) AS rows_before",
-        "sum(new) AS rows_now",
-        "sum(greatest(old - new, 0)) AS rows_changed",
+    now = _digests(union_all(bounded), "serial <= last_id")
+
+    def compared(label: str) -> str:
+        old, new, changed = before.get(label), now.get(label), 0
+        if old and not (new and new.digest == old.digest):
+            earlier = recorded.where(f"table_name = '{label}'").select(*_HASHES)
+            changed = earlier.exceptAll(stored[label].select(*_HASHES)).count()
+        return f"('{label}', {old.rows if old else 0}L, {new.rows if new else 0}L, {changed}L)"
+
+    return warehouse.spark.sql(
+        f"VALUES {', '.join(map(compared, stored))}"
+        " AS compared (table_name, rows_before, rows_now, rows_changed)"
     )
-    return every_table.join(totals, "table_name", "left").fillna(0)
