@@ -10,7 +10,16 @@ ITEMS, _END, _MARK = (f"_{secrets.token_hex(7)}_" for _ in range(3))
 
 _STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 _UP_TO_A_FRACTION = rf"""(?:[^"0-9-]+|{_STRING}|-?[0-9]++(?![.eE]))*+"""
-_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+[,}\]])"
+_DECIMALS = r"(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*+[,}\]])"
+_FRACTION = rf"-?(?:0|[1-9][0-9]*+){_DECIMALS}"
+
+# Java finds listed characters faster than a range. Unless the number follows the end of a key,
+# group 1 holds the character before it.
+_LIKELY_FRACTION = (
+    r"[-0123456789](?<=[:,\[ \t\r\n].)"
+    r'(?>(?<=\w": ?.)|(?<!\w\s.)(?<=([\s\S]).))'
+    rf"(?:(?<=-)[0-9])?+(?:(?<=0)|(?<=[1-9])[0-9]*+)(?=[.eE]){_DECIMALS}"
+)
 
 
 def parse(text: str, schema: str) -> str:
@@ -40,11 +49,16 @@ def holds_one_object(items: str) -> str:
 def protect_numbers(text: str) -> str:
     """Turn every number with a fraction or an exponent into a marked string.
 
-    The parser would pass it through a double; it keeps strings and integers to the last digit. Each
-    match goes on where the last one ended, so nothing inside a string is touched.
+    The parser would pass it through a double; it keeps strings and integers to the last digit.
+
+    A number right after a key cannot lie inside a string, so a plain search settles most texts. If
+    it meets any other, the text is walked string by string instead, at twice the cost.
     """
     pattern = rf"\G({_UP_TO_A_FRACTION})({_FRACTION})"
-    return f"""regexp_replace({text}, r'{pattern}', '$1"{_MARK}$2"')"""
+    walked = f"""regexp_replace({text}, r'{pattern}', '$1"{_MARK}$2"')"""
+    searched = f"""regexp_replace({text}, r'{_LIKELY_FRACTION}', '"{_MARK}$1$0"')"""
+    in_doubt = f"_marked RLIKE '{_MARK}[^-0-9]'"
+    return f"transform(array({searched}), _marked -> if({in_doubt}, {walked}, _marked))[0]"
 
 
 def restore_number(value: str) -> str:

@@ -10,6 +10,7 @@ from carbonloom.functions.json_text import with_member
 from carbonloom.operators.documents import read_fields
 from carbonloom.operators.ordering import number_ids, running_totals
 from carbonloom.plans.feeds import ESTIMATES, FACTORS, Feed
+from carbonloom.runtime import materialize
 from carbonloom.sources.paging import LANDING_ORDER
 from carbonloom.sources.replies import ESTIMATE, SEARCH, Endpoint, reply_documents
 from carbonloom.warehouse.catalog import Warehouse
@@ -55,7 +56,8 @@ def _numbered_results(
 ) -> tuple[DataFrame, int]:
     """The documents in ``replies`` and their count. The replies' sizes give each its ``row_no``."""
     sizes = replies.select(*order, endpoint.call_id, "copies", "records")
-    placed = running_totals(sizes, {"records": "records"}, order)
+    # Stored, so that Spark knows its size before it would start to shuffle the bodies.
+    placed = materialize(running_totals(sizes, {"records": "records"}, order))
     documents = reply_documents(calls, placed, endpoint).selectExpr(
         "*", "records_so_far - records + pos + 1 AS row_no", f"{endpoint.call_id} AS origin_id"
     )

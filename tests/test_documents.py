@@ -187,3 +187,17 @@ def test_regions_are_named_by_the_text_before_the_first_hyphen(spark, countries)
     expected |= dict.fromkeys(["GLOBAL", "US_CA", " US", "-US", "ZZ-01", ""], "Unknown")
     codes = frame(spark, "region_code string", [(code,) for code in expected])
     assert dict(rows_of(name_regions(codes, countries))) == expected
+
+
+def test_numbers_are_told_from_text_that_looks_like_them(spark):
+    rng = random.Random(11)
+    pieces = [*'a":,[]} \\\n', '": ', "1.50", "-2e3", "0.10,"]
+    documents, expected = [], []
+    for _ in range(5000):
+        key, name = ("".join(rng.choices(pieces, k=rng.randint(0, 6))) for _ in range(2))
+        gap, number = rng.choice(["", " ", "  ", "\n\t"]), rng.choice(["1.50", "-0.10", "20E+1"])
+        inner, compact = rng.choice([("%s", "%s"), (f"[{gap}%s]", "[%s]"), ("[1, %s]", "[1,%s]")])
+        member = f"{{{json.dumps(key)}:{gap}{inner % number}{gap}}}"
+        documents.append(f'{{"name": {json.dumps(name)}, "unit": {member}, "id":{gap}{number}}}')
+        expected.append((name, f"{{{json.dumps(key)}:{compact % number}}}", number))
+    assert read(spark, documents, "name", "unit", "factor_id") == expected

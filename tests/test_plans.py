@@ -5,7 +5,7 @@ import re
 import pytest
 
 from carbonloom.jobs import gold
-from carbonloom.jobs.landing import copy_documents, land_documents
+from carbonloom.jobs.landing import copy_documents, land_documents, land_pages
 from carbonloom.jobs.transform import load_silver
 from carbonloom.operators.keys import aggregate, join_nullsafe
 from carbonloom.operators.ordering import even_ranges
@@ -111,3 +111,15 @@ def test_the_slices_of_a_replay_reach_the_scan(spark, data_dir, plan_of):
     estimates = Dataset(spark, data_dir).table("raw_estimates")
     plan = plan_of(estimates.where(even_ranges(estimates, "bronze_id", 3)[1]))
     assert "GreaterThanOrEqual(bronze_id" in plan and "LessThanOrEqual(bronze_id" in plan
+
+
+def test_landing_pages_leaves_the_bodies_where_they_are(
+    spark, warehouse, data_dir, plan_of, monkeypatch
+):
+    data = Dataset(spark, data_dir)
+    search = PagedSearch(data.table("search_responses"), data.sectors)
+    plans = []
+    monkeypatch.setattr(warehouse, "append", lambda _, rows, last_id: plans.append(plan_of(rows)))
+    land_pages(warehouse, search.responses, search.sound_pages())
+    assert plans[0].count("Exchange hashpartitioning") == 1
+    assert plans[0].count("Inner, BuildRight") == 2
