@@ -13,10 +13,11 @@ from carbonloom.plans.feeds import ESTIMATES, shred
 from carbonloom.runtime import scratch_scope
 from carbonloom.settings import DEFAULT_OPTIONS, ExtractOptions
 from carbonloom.sources.paging import SCAN, pinned, summarise_scans, walk_pages
-from carbonloom.sources.replies import runs_spanned, summarise_calls
+from carbonloom.sources.replies import summarise_calls
 from carbonloom.warehouse import tables
 from carbonloom.warehouse.catalog import Warehouse
 from carbonloom.warehouse.revisions import RevisedTable
+from carbonloom.warehouse.spans import RunSpan, create_spanned
 
 # Enough for those counters; the rows are counted before the shuffle, by as many tasks as read them.
 STATE_PARTITIONS = 4
@@ -92,17 +93,17 @@ def watch_scans(
 ) -> DataStreamWriter:
     """Keep each scan's status: complete, or waiting for which page.
 
-    A summary of every call is stored by run, and the scans that a batch touches are walked again
+    A summary of every call is stored, and the scans that a batch touches are walked again
     over those summaries. The order in which pages and retries arrive therefore cannot matter.
     """
-    warehouse.create(tables.SEARCH_CALLS)
+    create_spanned(warehouse, tables.SEARCH_CALLS)
     table = RevisedTable(warehouse, tables.SCAN_STATUS)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         summaries = summarise_calls(batch, options).dropDuplicates(["response_id"])
-        runs = runs_spanned(batch)
-        warehouse.insert_absent(tables.SEARCH_CALLS, summaries, runs)
-        stored = warehouse.read(tables.SEARCH_CALLS).where(runs)
+        runs = RunSpan(warehouse, batch)
+        runs.insert_absent(tables.SEARCH_CALLS, summaries)
+        stored = runs.read(tables.SEARCH_CALLS)
         calls = join_nullsafe(stored, batch.select(*SCAN).distinct(), SCAN, "left_semi")
         with scratch_scope(warehouse.spark):
             scans = summarise_scans(walk_pages(calls, sectors, options.record_cap))

@@ -57,6 +57,12 @@ def _by_run(name: str, schema: str, key: tuple[str, ...]) -> Table:
     return Table("bronze", name, schema, key, partitioned_by=("run_id",))
 
 
+def _by_span(name: str, schema: str, key: tuple[str, ...]) -> Table:
+    """A table of calls, in partitions that each name a range of runs; see ``RunSpan``."""
+    schema = f"{schema}, first_run bigint, last_run bigint"
+    return Table("bronze", name, schema, key, partitioned_by=("first_run", "last_run"))
+
+
 def _revised(layer: str, name: str, schema: str, key: tuple[str, ...]) -> Table:
     """A table whose rows can change; see ``RevisedTable``."""
     schema = f"{schema}, revision bigint, is_full boolean"
@@ -157,7 +163,7 @@ FAILED_CALLS = _by_run("failed_estimate_calls", SCHEMAS["estimate_responses"], (
 ANSWERED_CHUNKS = _by_run(
     "answered_chunks", "run_id bigint, chunk_no int, call_id bigint", ("run_id", "chunk_no")
 )
-SEARCH_CALLS = _by_run(
+SEARCH_CALLS = _by_span(
     "search_calls",
     "response_id bigint, run_id bigint, sector string, page int, http_status int, "
     "failure string, records bigint, total_results bigint",

@@ -1,5 +1,7 @@
 """Streaming jobs under late data, redelivery and a crash in the middle of a batch."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -19,6 +21,7 @@ from tests.builders import (
     estimate,
     estimate_call,
     factor,
+    frame,
     page,
     rows_of,
     search_call,
@@ -164,3 +167,27 @@ def test_early_pages_wait_and_an_earlier_reply_replaces_a_later(spark, warehouse
     assert status_after(search_call(1, 1, page(1, 4))) == [(2, 3, False, 3, 0)]
     with unreadable(warehouse.read(tables.SEARCH_CALLS).inputFiles()):
         assert (1, 1, True, None, 0) in status_after(search_call(20, 1, page(1, 1), run=2))
+
+
+def test_the_calls_of_many_runs_share_a_file(spark, warehouse, tmp_path, run):
+    first = [search_call(n, 1, page(1, 2), run=n) for n in range(40)]
+    inbox = Inbox(tmp_path / "in", table(spark, "search_responses", first))
+    job = monitors.watch_scans(warehouse, inbox.stream, list_sectors(spark))
+    run(job, dying_at=tables.SCAN_STATUS)
+    inbox.add(table(spark, "search_responses", [first[7], search_call(50, 2, page(1, 2), run=7)]))
+    run(job)
+    stored = warehouse.read(tables.SEARCH_CALLS)
+    assert (stored.count(), len(stored.inputFiles())) == (41, 2)
+    status = RevisedTable(warehouse, tables.SCAN_STATUS).read()
+    assert rows_of(status, "run_id", "complete") == [(n, n == 7) for n in range(40)]
+
+
+def test_calls_stored_in_a_partition_per_run_still_count(spark, warehouse, tmp_path, run):
+    schema = tables.SEARCH_CALLS.schema.split(", first_run")[0]
+    per_run = replace(tables.SEARCH_CALLS, schema=schema, partitioned_by=("run_id",))
+    warehouse.create(per_run)
+    warehouse.append(per_run, frame(spark, schema, [(1, 1, "Energy", 1, 200, None, 1, 2)]))
+    second = table(spark, "search_responses", [search_call(2, 2, page(1, 2))])
+    run(monitors.watch_scans(warehouse, Inbox(tmp_path / "in", second).stream, list_sectors(spark)))
+    status = RevisedTable(warehouse, tables.SCAN_STATUS).read()
+    assert rows_of(status, "pages_read", "complete") == [(2, True)]
