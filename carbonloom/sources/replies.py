@@ -63,12 +63,6 @@ def report_failures(summaries: DataFrame, endpoint: Endpoint) -> dict[str, int]:
     return counts
 
 
-def runs_spanned(calls: DataFrame) -> str:
-    """A condition on ``run_id`` by which a table kept by run skips what ``calls`` cannot touch."""
-    first, last = calls.selectExpr("min(run_id)", "max(run_id)").first()
-    return "false" if first is None else f"run_id BETWEEN {first:d}L AND {last:d}L"
-
-
 def first_replies(summaries: DataFrame, endpoint: Endpoint) -> DataFrame:
     """One row per request: the summary of its earliest usable call, or nulls if all failed.
 

@@ -18,40 +18,42 @@ from carbonloom.operators.keys import aggregate, join_nullsafe, union_all
 from carbonloom.plans.feeds import ESTIMATES, FACTORS, IS_VALID
 from carbonloom.runtime import materialize, run_together, scratch_scope
 from carbonloom.settings import SOURCE_SYSTEM_CODE
-from carbonloom.sources.replies import ESTIMATE, first_replies, runs_spanned, summarise_calls
+from carbonloom.sources.replies import ESTIMATE, first_replies, summarise_calls
 from carbonloom.warehouse import tables
 from carbonloom.warehouse.arrivals import Arrivals
 from carbonloom.warehouse.catalog import Warehouse
+from carbonloom.warehouse.spans import RunSpan, create_spanned
 
 
 def land_replies(warehouse: Warehouse, calls: DataFrame) -> DataStreamWriter:
     """Land the first usable reply to each chunk in bronze, and set the failed calls aside."""
     bronze, answered = tables.BRONZE_ESTIMATES, tables.ANSWERED_CHUNKS
-    warehouse.create(bronze, answered, tables.FAILED_CALLS)
+    warehouse.create(bronze)
+    create_spanned(warehouse, answered, tables.FAILED_CALLS)
     chunk = list(ESTIMATE.request)
 
-    def set_aside(batch: DataFrame, summaries: DataFrame, runs: str) -> None:
+    def set_aside(batch: DataFrame, summaries: DataFrame, runs: RunSpan) -> None:
         failures = summaries.where("failure IS NOT NULL").select("call_id")
         failed = join_nullsafe(batch, failures, ["call_id"], "left_semi")
-        warehouse.insert_absent(tables.FAILED_CALLS, failed.dropDuplicates(["call_id"]), runs)
+        runs.insert_absent(tables.FAILED_CALLS, failed.dropDuplicates(["call_id"]))
 
-    def land(batch: DataFrame, summaries: DataFrame, runs: str) -> None:
+    def land(batch: DataFrame, summaries: DataFrame, runs: RunSpan) -> None:
         # Only after a stop between the two writes below, or after another job has landed estimates,
         # does bronze have loads whose chunks are not marked as answered.
         unmarked = Arrivals(warehouse, bronze, warehouse.notes(answered))
         if unmarked.loads:
             landed = aggregate(unmarked.rows().where("pos = 0"), chunk, "min(origin_id) AS call_id")
-            warehouse.insert_absent(answered, landed)
+            RunSpan(warehouse, landed).insert_absent(answered, landed)
         replies = first_replies(summaries.where("failure IS NULL"), ESTIMATE)
-        new = materialize(replies.join(warehouse.read(answered).where(runs), chunk, "left_anti"))
+        new = materialize(replies.join(runs.read(answered), chunk, "left_anti"))
         land_estimates(warehouse, batch, new)
-        warehouse.append(answered, new.hint("rebalance", "run_id"))
+        runs.append(answered, new)
         warehouse.keep_notes(answered, Arrivals(warehouse, bronze, {}).bookmark)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
             summaries = materialize(summarise_calls(batch))
-            runs = runs_spanned(summaries)
+            runs = RunSpan(warehouse, summaries)
             steps = (partial(step, batch, summaries, runs) for step in (set_aside, land))
             run_together(warehouse.spark, *steps)
 

@@ -52,11 +52,6 @@ def _by_load(name: str, schema: str, serial: str | None = None) -> Table:
     return Table("bronze", name, schema, by_load=True, serial=serial)
 
 
-def _by_run(name: str, schema: str, key: tuple[str, ...]) -> Table:
-    """A table of calls, of which a micro-batch reads only the runs that it touches."""
-    return Table("bronze", name, schema, key, partitioned_by=("run_id",))
-
-
 def _by_span(name: str, schema: str, key: tuple[str, ...]) -> Table:
     """A table of calls, in partitions that each name a range of runs; see ``RunSpan``."""
     schema = f"{schema}, first_run bigint, last_run bigint"
@@ -159,8 +154,8 @@ SCAN_PROGRESS = _revised(
     "run_id bigint, sector string, pages_read int, records bigint, stop_reason string",
     _SCAN,
 )
-FAILED_CALLS = _by_run("failed_estimate_calls", SCHEMAS["estimate_responses"], ("call_id",))
-ANSWERED_CHUNKS = _by_run(
+FAILED_CALLS = _by_span("failed_estimate_calls", SCHEMAS["estimate_responses"], ("call_id",))
+ANSWERED_CHUNKS = _by_span(
     "answered_chunks", "run_id bigint, chunk_no int, call_id bigint", ("run_id", "chunk_no")
 )
 SEARCH_CALLS = _by_span(

@@ -191,3 +191,18 @@ def test_calls_stored_in_a_partition_per_run_still_count(spark, warehouse, tmp_p
     run(monitors.watch_scans(warehouse, Inbox(tmp_path / "in", second).stream, list_sectors(spark)))
     status = RevisedTable(warehouse, tables.SCAN_STATUS).read()
     assert rows_of(status, "pages_read", "complete") == [(2, True)]
+
+
+def test_the_chunks_and_failures_of_many_runs_share_a_file(spark, warehouse, tmp_path, run):
+    answers = [estimate_call(n, 0, {"results": [estimate("a")]}, run=n) for n in range(40)]
+    failures = [estimate_call(40 + n, 1, None, run=n, status=500) for n in range(40)]
+    inbox = Inbox(tmp_path / "in", table(spark, "estimate_responses", answers + failures))
+    job = loads.land_replies(warehouse, inbox.stream)
+    run(job)
+    retry = estimate_call(99, 0, {"results": [estimate("b")]}, run=7)
+    inbox.add(table(spark, "estimate_responses", [retry, failures[9]]))
+    run(job)
+    for kept in map(warehouse.read, (tables.ANSWERED_CHUNKS, tables.FAILED_CALLS)):
+        assert (kept.count(), len(kept.inputFiles())) == (40, 1)
+    landed = warehouse.read(tables.BRONZE_ESTIMATES)
+    assert rows_of(landed, "run_id", "origin_id") == [(n, n) for n in range(40)]
