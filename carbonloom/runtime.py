@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 # Write options. On JSON and ids this takes about half the space of Spark's default codec.
 DENSE_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
+# Write options for documents yet to be parsed. A row group is read by a single task, and one of the
+# default size holds minutes of parsing.
+SPLITTABLE_FILES = {"parquet.block.size": str(2**21)}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from carbonloom.operators.ordering import even_ranges
-from carbonloom.runtime import run_together, scratch_path
+from carbonloom.runtime import SPLITTABLE_FILES, run_together, scratch_path
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS_LOCK = Lock()
@@ -30,7 +30,8 @@ class Replay:
         """Add the next slice to the stream. False if none was left."""
         in_slice = next(self._undelivered, None)
         if in_slice is not None:
-            self._table.where(in_slice).write.parquet(self._inbox, mode="append")
+            writer = self._table.where(in_slice).write.options(**SPLITTABLE_FILES)
+            writer.parquet(self._inbox, mode="append")
         return in_slice is not None
 
 

@@ -8,6 +8,7 @@ from carbonloom.jobs import transform
 from carbonloom.jobs.landing import copy_documents
 from carbonloom.operators.ordering import number_ids
 from carbonloom.plans.feeds import FACTORS
+from carbonloom.streaming.replay import Replay, run_replay
 from carbonloom.warehouse import tables
 from carbonloom.warehouse.inventory import changes_since, record_fingerprints
 from tests.builders import bronze, factor, frame, rows_of
@@ -48,3 +49,21 @@ def test_a_moved_null_and_a_lost_copy_count_as_changes(spark, warehouse):
     before = record_fingerprints(warehouse)
     warehouse.rewrite(regions, frame(spark, regions.schema, [(None, "a"), ("b", "x"), ("bx", "")]))
     assert rows_of(changes_since(warehouse, before))[-1] == ("silver.regions", 3, 3, 2)
+
+
+def bulky_documents(spark):
+    """One partition of about 25 MB that compresses poorly."""
+    return spark.range(200_000, numPartitions=1).selectExpr(
+        "id AS bronze_id", "sha2(string(id), 512) AS raw_data", "timestamp_seconds(0) AS fetched_at"
+    )
+
+
+def busy_tasks(scan):
+    return scan.selectExpr("spark_partition_id()").distinct().count()
+
+
+def test_a_slice_that_one_task_delivered_is_read_by_several(spark):
+    replay, tasks = Replay(bulky_documents(spark), "bronze_id", slices=1), []
+    job = replay.stream.writeStream.foreachBatch(lambda batch, _: tasks.append(busy_tasks(batch)))
+    run_replay(job, replay)
+    assert len(tasks) == 1 and tasks[0] >= 3
