@@ -108,7 +108,7 @@ def _open_estimates(
     if estimates.is_resumed:
         offered = (
             offered.unionByName(warehouse.read(WAITING_ESTIMATES))
-            .repartition(warehouse.bucket_count(SILVER[FACTORS]), "factor_id")
+            .repartition(warehouse.task_count(SILVER[FACTORS]), "factor_id")
             .dropDuplicates(["factor_id"])
         )
     settled = [facts.rows()]
@@ -126,7 +126,7 @@ def load_facts(
     """Add a fact for every silver estimate that has none yet and now qualifies.
 
     An estimate that finds no match waits, and gets another chance each time. The factors are
-    bucketed by their id and stay where they are.
+    bucketed by their id and stay where they are, unless they fill only a few buckets.
     """
     warehouse.create(FACT, WAITING_ESTIMATES)
     notes = warehouse.notes(WAITING_ESTIMATES)
@@ -136,10 +136,10 @@ def load_facts(
         facts, estimates = (Arrivals(warehouse, table, {}) for table in (FACT, SILVER[ESTIMATES]))
 
     offered = _open_estimates(warehouse, estimates, facts, source_code)
-    factors, years = warehouse.read(SILVER[FACTORS]), warehouse.read(YEAR_DIM)
+    factors, years = warehouse.read_by_key(SILVER[FACTORS]), warehouse.read(YEAR_DIM)
     with staged(warehouse.spark, with_dimension_ids(warehouse, offered, factors, years)) as judged:
         warehouse.make_room(FACT, judged)
-        new, count = number_keys(judged.where(QUALIFIES), "factor_id", warehouse.bucket_count(FACT))
+        new, count = number_keys(judged.where(QUALIFIES), "factor_id", warehouse.task_count(FACT))
         if count:
             last_id = warehouse.last_id(FACT)
             added = {"fact_id": last_id + F.col("row_no")} | lineage("factor_id", source_code)

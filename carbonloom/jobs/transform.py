@@ -52,7 +52,7 @@ def _store_first_valid(
     table = SILVER[feed]
     if warehouse.loads(table):
         ids = rows.where(IS_VALID).select(*table.key).distinct()
-        if ids.join(warehouse.read(table), list(table.key), "left_anti").isEmpty():
+        if ids.join(warehouse.read_by_key(table), list(table.key), "left_anti").isEmpty():
             return
     warehouse.make_room(table, rows)
     warehouse.insert_absent(table, first_valid(rows).withColumns(audit_times(at)))

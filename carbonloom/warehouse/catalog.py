@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from carbonloom.operators.keys import join_nullsafe
 from carbonloom.plans.report import report_sql
-from carbonloom.runtime import DENSE_FILES, make_folder, own_commit, scratch_path, stored_bytes
+from carbonloom.runtime import (
+    DENSE_FILES,
+    SPLITTABLE_FILES,
+    make_folder,
+    own_commit,
+    scratch_path,
+    stored_bytes,
+)
 from carbonloom.warehouse import tables
 from carbonloom.warehouse.tables import Table
 
@@ -180,6 +187,19 @@ class Warehouse:
             return self.buckets
         return int(self._details(table)["num_buckets"])
 
+    def task_count(self, table: Table) -> int:
+        """How many tasks share a load of a bucketed table; each serves a single bucket.
+
+        A table that was compacted into few buckets still gets as many tasks as a new one.
+        """
+        buckets = self.bucket_count(table)
+        return buckets * math.ceil(self.buckets / buckets)
+
+    def read_by_key(self, table: Table) -> DataFrame:
+        """A bucketed table in ``task_count`` parts. Only one with few buckets has to move."""
+        rows, tasks = self.read(table), self.task_count(table)
+        return rows if tasks == self.bucket_count(table) else rows.repartition(tasks, *table.key)
+
     def notes(self, table: Table) -> dict[str, str | None]:
         """What the job that fills a table has noted on it. Emptying the table clears this."""
         listed = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
@@ -201,17 +221,17 @@ class Warehouse:
         self._insert(table, rows, load)
         return [load["load_id"]] if load else []
 
-    def insert_absent(self, table: Table, rows: DataFrame, among: str = "true") -> None:
+    def insert_absent(self, table: Table, rows: DataFrame) -> None:
         """Add those of ``rows``, one per key, whose key the table lacks; null equals null.
 
         Stored rows never change and only their keys are read, so a load can simply be run again.
-        ``among`` narrows the search to the partitions that can hold those keys.
         """
-        stored = self.read(table).where(among).select(*table.key)
         if table.bucketed:
-            aligned = rows.repartition(self.bucket_count(table), *table.key)
+            stored = self.read_by_key(table).select(*table.key)
+            aligned = rows.repartition(self.task_count(table), *table.key)
             self.append(table, aligned.join(stored, list(table.key), "left_anti"))
         else:
+            stored = self.read(table).select(*table.key)
             absent = join_nullsafe(rows, stored, table.key, "left_anti")
             if table.partitioned_by:
                 absent = absent.hint("rebalance", *table.partitioned_by)
@@ -286,6 +306,8 @@ class Warehouse:
         settings = own_commit()
         if stored_bytes(rows) >= _DENSE_FROM_BYTES:
             settings |= DENSE_FILES
+        if table.layer == "bronze":
+            settings |= SPLITTABLE_FILES
         options = ", ".join(f"'{name}' = '{value}'" for name, value in settings.items())
         named = (f"{kind}('{load[name]}') AS {name}" for name, kind in table.load_types.items())
         rows.sparkSession.sql(

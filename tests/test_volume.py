@@ -5,13 +5,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from carbonloom.jobs import transform
+from carbonloom.jobs.compaction import run_compaction
 from carbonloom.jobs.landing import copy_documents
 from carbonloom.operators.ordering import number_ids
 from carbonloom.plans.feeds import FACTORS
 from carbonloom.streaming.replay import Replay, run_replay
 from carbonloom.warehouse import tables
 from carbonloom.warehouse.inventory import changes_since, record_fingerprints
-from tests.builders import bronze, factor, frame, rows_of
+from tests.builders import bronze, estimate, factor, frame, rows_of
 
 
 def footers(stored):
@@ -67,3 +68,21 @@ def test_a_slice_that_one_task_delivered_is_read_by_several(spark):
     job = replay.stream.writeStream.foreachBatch(lambda batch, _: tasks.append(busy_tasks(batch)))
     run_replay(job, replay)
     assert len(tasks) == 1 and tasks[0] >= 3
+
+
+def test_a_load_that_one_task_landed_is_read_by_several(spark, warehouse):
+    assert busy_tasks(copy_documents(warehouse, FACTORS, bulky_documents(spark))) >= 3
+
+
+def test_a_load_after_compaction_is_shared_by_several_tasks(warehouse, load, configure):
+    configure({"autoBroadcastJoinThreshold": "-1"})
+    ids = [f"f{n}" for n in range(30)]
+    load(map(factor, ids[:10]), map(estimate, ids[:10]))
+    run_compaction(warehouse)
+    load(map(factor, ids), map(estimate, ids))
+    for table in (*tables.SILVER.values(), tables.FACT):
+        assert warehouse.bucket_count(table) == 1
+        newest = warehouse.files(table).where(f"load_id = '{warehouse.loads(table)[-1]}'")
+        assert newest.count() == warehouse.buckets
+        assert rows_of(warehouse.read(table), "factor_id") == [(id,) for id in sorted(ids)]
+    assert rows_of(warehouse.facts(), "fact_id") == [(n,) for n in range(1, 31)]
